@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or fetch a session. Under ``spark-submit`` leave ``master`` to the cluster."""
@@ -25,6 +31,29 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value unless the session's owner has chosen one.
+
+    Blocks may overlap in several threads; the setting is withdrawn when the last one ends.
+    """
+    key = (spark, setting)
+    with _SETTINGS_LOCK:
+        ours = key in _SETTING_USERS or spark.conf.get(setting, None) is None
+        if ours:
+            _SETTING_USERS[key] += 1
+            spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if ours:
+            with _SETTINGS_LOCK:
+                _SETTING_USERS[key] -= 1
+                if not _SETTING_USERS[key]:
+                    del _SETTING_USERS[key]
+                    spark.conf.unset(setting)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

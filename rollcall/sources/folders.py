@@ -10,15 +10,26 @@ from pyspark.sql import SparkSession
 # A local disk lets a rename replace its target, so threads take turns to test and rename.
 _RENAME_LOCK = threading.Lock()
 
+# On a mounted disk Hadoop puts a checksum file beside every file, which doubles the files that a
+# write creates. Parquet pages carry their own checksums.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Paths passed in are relative to it."""
+    """A folder on a Hadoop-compatible file system. Paths passed in are relative to it.
+
+    ``options`` are those with which Spark should write Parquet there.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString().rstrip("/")
+        self.options = _NO_CHECKSUM_FILES if self.path.startswith("file:") else {}
 
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder, sorted; none if it does not exist."""

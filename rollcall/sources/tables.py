@@ -15,10 +15,8 @@ was read from, and a job may read the table it replaces. Nothing is ever deleted
 from __future__ import annotations
 
 import json
-import threading
 import uuid
-from collections.abc import Callable, Container, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -28,16 +26,17 @@ from pyspark.sql.types import StructType
 
 from rollcall.days import ALL_DAYS, DAY, NO_DAYS, DayRange, merge_ranges, shift
 from rollcall.functions.names import quote
-from rollcall.session import no_rows, scratch_folder
+from rollcall.session import no_rows, preferring, scratch_folder
 from rollcall.sources.folders import Folder
 
 GENERATED_TIME = "generated_time"
 
 _UNPARTITIONED = ""
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 # Up to this many folders are listed sooner directly than by a Spark job with a task for each.
-_DIRECT_LISTING_FOLDERS = 128
-_LISTING_LOCK = threading.Lock()
+_DIRECT_LISTING = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
+# Opening a file takes longer than filling it with a small day, so small days are not merged
+# into one task that would open theirs one after another.
+_PARALLEL_SMALL_DAYS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 Notes = Mapping[str, object]
 
@@ -107,7 +106,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        with _direct_listing(self.spark):
+        with preferring(self.spark, *_DIRECT_LISTING):
             return reader.parquet(*folders).selectExpr(*map(quote, schema.names))
 
     def create(self, schema: str) -> None:
@@ -162,11 +161,14 @@ class Table:
     def _write(self, rows: DataFrame, many_days: bool = True) -> tuple[str, list[str]]:
         """Write ``rows`` to a new folder; returns its id and the days it holds."""
         write = f"w{uuid.uuid4().hex}"
-        if self.day_column and many_days:
-            # Gives each day few, well-sized files; a large day is split over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
         target = f"{self.path}/{self._subfolder(_UNPARTITIONED, write)}"
-        rows.write.parquet(target, partitionBy=self.day_column)
+        options = {"format": "parquet", "partitionBy": self.day_column, **self._folder.options}
+        if self.day_column and many_days:
+            # Rebalancing gives each day few, well-sized files, and a large day many tasks.
+            with preferring(rows.sparkSession, *_PARALLEL_SMALL_DAYS):
+                rows.hint("rebalance", self.day_column).write.save(target, **options)
+        else:
+            rows.write.save(target, **options)
         written = self._days_in(write)
         if "__HIVE_DEFAULT_PARTITION__" in written:
             raise ValueError(f"rows for {self.path} have a null {self.day_column}")
@@ -254,14 +256,3 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
 
 def _manifest_file(version: int) -> str:
     return f"manifests/{version:010d}.json"
-
-
-@contextmanager
-def _direct_listing(spark: SparkSession) -> Iterator[None]:
-    with _LISTING_LOCK:
-        threshold = spark.conf.get(_LISTING_THRESHOLD)
-        spark.conf.set(_LISTING_THRESHOLD, max(int(threshold), _DIRECT_LISTING_FOLDERS))
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_THRESHOLD, threshold)
