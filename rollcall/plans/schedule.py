@@ -55,10 +55,17 @@ def scheduled_day_run(
 
 def publish_views(spark: SparkSession, warehouse_dir: str) -> None:
     """Publish the views over all stored aggregates in this session, computing nothing."""
-    stored = Warehouse(spark, warehouse_dir).table
-    desktop.totals_view(stored("desktop_active_users").read())
-    mobile.products_view(mobile.dimensions_view(stored("mobile_active_users").read()))
-    accounts.totals_view(accounts.dimensions_view(stored("accounts_active_users").read()))
+    views = {
+        "desktop_active_users": [desktop.totals_view],
+        "mobile_active_users": [mobile.dimensions_view, mobile.products_view],
+        "accounts_active_users": [accounts.dimensions_view, accounts.totals_view],
+    }
+    for name, layers in views.items():
+        table = Warehouse(spark, warehouse_dir).table(name)
+        if table.exists():
+            rows = table.read()
+            for publish in layers:
+                rows = publish(rows)
 
 
 def _report(family: Family, day: date) -> DataFrame:

@@ -1,23 +1,25 @@
--- The starting state is read as rows on the days that its counters point to.
+-- A row without a client keeps the days going when the state is empty.
 -- uses: desktop_days
-SELECT submission_date,
-    count(age) AS mau, count(*) FILTER (age <= 6) AS wau, count(*) FILTER (age <= 0) AS dau,
-    count(*) FILTER (visited_age <= 27) AS visited_5_uri_mau,
-    count(*) FILTER (only_inherited) AS inherited
-FROM (
-    SELECT submission_date, client_id,
-        min(submission_date - day) FILTER (submission_date - day <= 27) AS age,
-        CASE WHEN age IS NOT NULL THEN min(submission_date - visited_day) END AS visited_age,
-        age IS NOT NULL AND bool_and(from_state) AS only_inherited
-    FROM (SELECT DATE '2019-02-01' + CAST(n AS INTEGER) AS submission_date FROM range(89) days(n))
-    LEFT JOIN (
-        SELECT client_id, day, CASE WHEN visited THEN day END AS visited_day, false AS from_state
-        FROM desktop_days WHERE day >= DATE '2019-02-01'
-        UNION ALL
-        SELECT client_id, submission_date - CAST(days_since_seen AS INTEGER),
-            submission_date - CAST(days_since_visited_5_uri AS INTEGER), true
+WITH RECURSIVE states AS (
+    FROM (
+        SELECT submission_date, client_id, days_since_seen AS age,
+            days_since_visited_5_uri AS visited_age, true AS only_inherited
         FROM desktop_state WHERE submission_date = DATE '2019-01-31'
-    ) ON day <= submission_date
-    GROUP BY submission_date, client_id
+        UNION ALL SELECT DATE '2019-01-31', NULL, NULL, NULL, false
+    )
+    UNION ALL
+    SELECT (SELECT max(submission_date) + 1 FROM states), client_id,
+        CASE WHEN day IS NULL THEN age + 1 ELSE 0 END,
+        CASE WHEN visited THEN 0 WHEN visited_age < 27 THEN visited_age + 1 END,
+        only_inherited AND day IS NULL
+    FROM (FROM states WHERE age < 27 OR client_id IS NULL)
+    FULL JOIN (FROM desktop_days WHERE day - 1 IN (SELECT submission_date FROM states))
+        USING (client_id)
+    WHERE (SELECT max(submission_date) FROM states) < DATE '2019-04-30'
 )
+SELECT submission_date,
+    count(age) AS mau, count(*) FILTER (age < 7) AS wau, count(*) FILTER (age < 1) AS dau,
+    count(visited_age) AS visited_5_uri_mau, count(*) FILTER (only_inherited) AS inherited
+FROM states
+WHERE submission_date >= DATE '2019-02-01'
 GROUP BY ALL

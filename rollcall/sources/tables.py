@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -151,12 +152,19 @@ class Table:
     def unused_paths(self) -> list[str]:
         """Superseded folders and manifests. A write that is still running is among them."""
         manifest = self._manifest()
-        used = {self._subfolder(*partition) for partition in self._partitions(manifest)}
-        used.add(_manifest_file(manifest.version))
-        writes = [name.partition("=")[2] for name in self._folder.names("data")]
-        present = [self._subfolder(day, write) for write in writes for day in self._days_in(write)]
-        present += [f"manifests/{name}" for name in self._folder.names("manifests")]
-        return [f"{self.path}/{path}" for path in present if path not in used]
+        manifests = (f"manifests/{name}" for name in self._folder.names("manifests"))
+        unused = [path for path in manifests if path < _manifest_file(manifest.version)]
+        days_in_use = defaultdict(set)
+        for day, write in self._partitions(manifest):
+            days_in_use[self._subfolder(_UNPARTITIONED, write)].add(day)
+        for folder in (f"data/{name}" for name in self._folder.names("data")):
+            if folder not in days_in_use:
+                unused.append(folder)
+                continue
+            for name in self._folder.names(folder):
+                if "=" in name and name.partition("=")[2] not in days_in_use[folder]:
+                    unused.append(f"{folder}/{name}")
+        return [f"{self.path}/{path}" for path in sorted(unused)]
 
     def _write(self, rows: DataFrame, many_days: bool = True) -> tuple[str, list[str]]:
         """Write ``rows`` to a new folder; returns its id and the days it holds."""

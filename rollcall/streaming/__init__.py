@@ -4,3 +4,20 @@ No row is ever too late for these tables, so they use no watermark. Each ``strea
 catches up with the files present and returns the table; call it again with the same
 ``warehouse_dir`` to go on from there. To keep running, ``start`` the job's class instead.
 """
+
+from rollcall.streaming import accounts, desktop, pings
+
+STREAMS = {
+    job.name: job
+    for job in (
+        pings.DistinctDocuments,
+        pings.ClientDays,
+        pings.ClonedIdAlerts,
+        accounts.UserDays,
+        accounts.MonthlyUsers,
+        accounts.HourlyCounts,
+        accounts.Sessions,
+        desktop.UsersByChannel,
+        desktop.LandingIngest,
+    )
+}
