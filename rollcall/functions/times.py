@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 def time_slice(time: str, seconds: int) -> Column:
     """The number of the slice that a time falls in, when time is cut every ``seconds``."""
-    since_year_one = f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', {time})"
-    return F.expr(f"{since_year_one} DIV {seconds:d}")
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {seconds:d} SECONDS")
 
 
 def hour_start(time: str) -> Column:

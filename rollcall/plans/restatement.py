@@ -48,17 +48,24 @@ def replace_partitions(
     return spread_struct(table.read(), "attribution").withColumn("restated", restated)
 
 
-def repair_last_seen(
-    family: Family, daily: DataFrame, changed_days: Collection[date], until: date
-) -> None:
-    """Rewrite the last-seen partitions that ``changed_days`` can reach, all in one step.
+def repair(family: Family, daily: DataFrame, changed_days: Collection[date], until: date) -> None:
+    """Rewrite the stored partitions that ``changed_days`` can reach, from the corrected ``daily``.
 
-    Those are the days themselves and the 27 after each. ``daily`` holds the corrected rows.
+    In the last-seen table those are the days themselves and the 27 after each, which change in
+    one step. The daily and active-users tables are corrected too if the warehouse has them, so
+    that neither later runs nor the views go on using the old rows.
     """
     ranges = influenced_by(changed_days, until)
-    if ranges:
-        rows = reduce(DataFrame.unionByName, (history(family.rule, daily, days) for days in ranges))
-        family.last_seen.replace(stamped(rows), *ranges)
+    if not ranges:
+        return
+    if family.daily.exists():
+        changed = daily.where(F.col(DAY).isin(*changed_days))
+        family.daily.replace(stamped(changed), *map(DayRange.single, changed_days))
+    rows = reduce(DataFrame.unionByName, (history(family.rule, daily, days) for days in ranges))
+    family.last_seen.replace(stamped(rows), *ranges)
+    if family.active_users.exists():
+        for days in ranges:
+            family.store_active_users(days)
 
 
 def repair_after_restatement(
@@ -81,7 +88,7 @@ def repair_after_restatement(
     keys, values = [DAY, "client_id"], ["country", "days_since_seen", "days_since_visited_5_uri"]
     before = desktop.last_seen.read(reached).selectExpr(*keys, *values)
     corrected = original.where(~F.col(DELIVERY_DAY).isin(restated_days)).unionByName(restated)
-    repair_last_seen(desktop, identified_rows(corrected).distinct(), restated_days, span.last)
+    repair(desktop, identified_rows(corrected).distinct(), restated_days, span.last)
     after = desktop.last_seen.read(reached).selectExpr(*keys, *values)
 
     return differences(before, after, keys).selectExpr(
