@@ -1,6 +1,7 @@
 """Exact daily, weekly and monthly active users, and the tables behind them, on Apache Spark."""
 
+from rollcall import plans, reports
 from rollcall.days import DayRange
 from rollcall.session import build_session
 
-__all__ = ["DayRange", "build_session"]
+__all__ = ["DayRange", "build_session", "plans", "reports"]

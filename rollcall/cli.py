@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall import models, reports
+from rollcall import models, plans, reports
 from rollcall.days import MONTH_DAYS, DayRange
-from rollcall.functions.fingerprint import fingerprint_bucket
-from rollcall.functions.ids import id_bucket
+from rollcall.functions import fingerprint_bucket, id_bucket, register_functions
 from rollcall.plans import loading, restatement, schedule
-from rollcall.plans.accounts import ExportedAccounts
+from rollcall.plans.audit import FAULTY, audit_tables
 from rollcall.plans.backfill import backfill_in_chunks
-from rollcall.session import build_session
+from rollcall.plans.family import Family
+from rollcall.plans.lifetime import client_lifetimes
+from rollcall.session import build_session, materialize
+from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.sources.tables import Warehouse
 from rollcall.streaming import STREAMS
 
-FAMILIES = {family.name: family for family in (*schedule.LIVE_FAMILIES, ExportedAccounts)}
+FAMILIES = {family.name: family for family in schedule.FAMILIES}
 BUCKETS = {"md5": id_bucket, "fingerprint": fingerprint_bucket}
 LOADERS = {"desktop": loading.load_desktop_ndjson, "export": loading.load_export_csv}
-REPORTS = {name: getattr(part, name) for part in (reports, models) for name in part.__all__}
+JOBS = {name: getattr(part, name) for part in (plans, reports, models) for name in part.__all__}
 
 
 def run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -31,17 +34,38 @@ def run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return schedule.scheduled_day_run(spark, args.source, args.date, args.warehouse, bucket)
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build all derived tables from the whole raw history."""
+    return schedule.warehouse_rebuild(spark, args.source, args.warehouse, BUCKETS[args.buckets])
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a family's last-seen and active-users tables for a range; repeat to resume."""
-    family = FAMILIES[args.family](spark, args.source, args.warehouse, BUCKETS[args.buckets])
-    days = DayRange(args.first, args.last)
+    family, days = _family(spark, args), DayRange(args.first, args.last)
     backfill_in_chunks(family, days, args.chunk_days, args.label)
     family.store_active_users(days)
 
 
-def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Correct the desktop tables for redelivered days, and list the changes."""
-    return restatement.repair_after_restatement(spark, args.source, args.warehouse)
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite what some days can reach, after their raw rows have changed or come late."""
+    family = _family(spark, args)
+    restatement.repair(family, args.dates, until=max([*family.last_seen.days(), *args.dates]))
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a family's stored tables against each other, and fail if they disagree."""
+    findings = audit_tables(_family(spark, args), DayRange(args.first, args.last))
+    faulty = materialize(findings.where(FAULTY))
+    if count := faulty.count():
+        faulty.show(count)
+        raise SystemExit(f"the {args.family} tables disagree on {count} days")
+
+
+def lifetimes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a range of desktop days into the table of first and last sightings."""
+    delivered = Inputs(spark, args.source).read("desktop_daily")
+    batch = delivered.where(DayRange(args.first, args.last).holds(DELIVERY_DAY))
+    return client_lifetimes([batch], Warehouse(spark, args.warehouse))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,14 +83,30 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.catch_up()
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute a report or a model from the raw tables."""
-    return REPORTS[args.name](spark, args.source)
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one job, report or model by name; see 'jobs'."""
+    job = JOBS[args.name]
+    accepted = inspect.signature(job).parameters
+    arguments = {"warehouse_dir": args.warehouse} if args.warehouse else {}
+    if args.since or (args.date and "days" in accepted):
+        arguments["days"] = DayRange(args.since or args.date, args.date or args.since)
+    elif args.date:
+        arguments["cutoff" if "cutoff" in accepted else "submission_date"] = args.date
+    if unknown := sorted(arguments.keys() - accepted.keys()):
+        raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
+    return job(spark, args.source, **arguments)
+
+
+def jobs() -> None:
+    """List the jobs, reports and models that 'run' knows."""
+    for name, job in JOBS.items():
+        print(f"{name}\n    {job.__doc__.splitlines()[0]}")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL over the views of the stored aggregates."""
+    """Run SQL over the stored tables and their views, with the library's functions."""
     schedule.publish_views(spark, args.warehouse)
+    register_functions(spark)
     return spark.sql(args.query)
 
 
@@ -79,45 +119,61 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    a_day = {"type": date.fromisoformat}
     options = {
-        "source": {"required": True, "help": "folder of the input"},
-        "warehouse": {"required": True, "help": "folder of the derived tables"},
-        "buckets": {"choices": BUCKETS, "default": "md5", "help": "hash behind id_bucket"},
-        "output": {"help": "new folder for the result as Parquet, instead of showing its top"},
+        "family": {"choices": FAMILIES},
+        "date": a_day,
+        "dates": a_day | {"nargs": "+"},
+        "first": a_day,
+        "last": a_day,
+        "--date": a_day | {"help": "the day to run for, or the last of several"},
+        "--since": a_day | {"help": "the first of several days"},
+        "--source": {"required": True, "help": "folder of the input"},
+        "--warehouse": {"required": True, "help": "folder of the derived tables"},
+        "--buckets": {"choices": BUCKETS, "default": "md5", "help": "hash behind id_bucket"},
+        "--output": {"help": "new folder for the result as Parquet, instead of showing its top"},
     }
 
-    def command(run, *option_names: str) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(action: Callable, *option_names: str) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
         for option in option_names:
-            added.add_argument(f"--{option}", **options[option])
+            added.add_argument(option, **options[option])
         return added
 
-    command(run_day, *options).add_argument("date", type=date.fromisoformat)
-    ranged = command(backfill, "source", "warehouse", "buckets")
-    ranged.add_argument("family", choices=FAMILIES)
-    ranged.add_argument("first", type=date.fromisoformat)
-    ranged.add_argument("last", type=date.fromisoformat)
-    ranged.add_argument("--chunk-days", type=int, default=MONTH_DAYS)
-    ranged.add_argument("--label", default="initial", help="take a new one to redo a range")
-    command(repair, "source", "warehouse", "output")
-    command(load, "source", "warehouse", "output").add_argument("kind", choices=LOADERS)
-    streamed = command(stream, "source", "warehouse", "output")
+    folders, writing = ["--source", "--warehouse"], ["--source", "--warehouse", "--buckets"]
+    command(rebuild, *writing, "--output")
+    command(run_day, "date", *writing, "--output")
+    chunked = command(backfill, "family", "first", "last", *writing)
+    chunked.add_argument("--chunk-days", type=int, default=MONTH_DAYS)
+    chunked.add_argument("--label", default="initial", help="take a new one to redo a range")
+    command(repair, "family", "dates", *writing)
+    command(audit, "family", "first", "last", *writing)
+    command(lifetimes, "first", "last", *folders, "--output")
+    command(load, *folders, "--output").add_argument("kind", choices=LOADERS)
+    streamed = command(stream, *folders, "--output")
     streamed.add_argument("job", choices=STREAMS)
     streamed.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    command(report, "source", "output").add_argument("name", choices=REPORTS)
-    command(sql, "warehouse", "output").add_argument("query")
-    command(unused, "warehouse").add_argument("table")
+    named = command(run, "--source", "--date", "--since", "--output")
+    named.add_argument("name", choices=JOBS, metavar="name")
+    named.add_argument("--warehouse", help="folder of the derived tables, for a job that has any")
+    command(jobs)
+    command(sql, "--warehouse", "--output").add_argument("query")
+    command(unused, "--warehouse").add_argument("table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(arguments)
-    result = args.run(spark or build_session(), args)
+    result = jobs() if args.action is jobs else args.action(spark or build_session(), args)
     if result is None:
         return
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(100, truncate=60)
+
+
+def _family(spark: SparkSession, args: argparse.Namespace) -> Family:
+    return FAMILIES[args.family](spark, args.source, args.warehouse, BUCKETS[args.buckets])

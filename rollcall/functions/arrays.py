@@ -3,51 +3,54 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def most_frequent(values: str) -> Column:
+# Short and unanimous lists, which are nearly all, are settled in generated code. The others are
+# sorted and scanned once for their longest run, so a long list costs n log n.
+MODE_LAST = """CASE
+    WHEN size({items}) < 3 THEN coalesce(get({items}, 1), get({items}, 0))
+    WHEN array_min({items}) <=> array_max({items}) THEN array_min({items})
+    ELSE aggregate(
+        sort_array(filter(
+            transform({items}, (v, i) -> named_struct('value', v, 'position', i)),
+            e -> e.value IS NOT NULL)),
+        named_struct(
+            'best', named_struct('length', 0, 'position', -1, 'value', get({items}, -1)),
+            'run', named_struct('length', 0, 'position', -1, 'value', get({items}, -1))),
+        (s, e) -> named_struct(
+            'best', greatest(s.best, s.run),
+            'run', named_struct(
+                'length', if(e.value = s.run.value, s.run.length + 1, 1),
+                'position', e.position,
+                'value', e.value)),
+        s -> greatest(s.best, s.run).value)
+    END"""
+
+GET_KEY = "get(({entries}).value, int(array_position(({entries}).key, {wanted})) - 1)"
+
+
+def mode_last(items: str) -> Column:
     """The most frequent non-null element of a list, or null if it has none.
 
-    Among tied values, the one whose last occurrence stands latest in the list wins. Short and
-    unanimous lists, which are nearly all, are settled in generated code. The others are sorted
-    and scanned once for their longest run, so a long list costs n log n.
+    Among tied values, the one whose last occurrence stands latest in the list wins.
     """
-    in_runs = f"""sort_array(filter(
-        transform({values}, (v, i) -> named_struct('value', v, 'position', i)),
-        e -> e.value IS NOT NULL))"""
-    no_run = f"named_struct('length', 0, 'position', -1, 'value', get({values}, -1))"
-    return F.expr(f"""CASE
-        WHEN size({values}) < 3 THEN coalesce(get({values}, 1), get({values}, 0))
-        WHEN array_min({values}) <=> array_max({values}) THEN array_min({values})
-        ELSE aggregate(
-            {in_runs},
-            named_struct('best', {no_run}, 'run', {no_run}),
-            (s, e) -> named_struct(
-                'best', greatest(s.best, s.run),
-                'run', named_struct(
-                    'length', if(e.value = s.run.value, s.run.length + 1, 1),
-                    'position', e.position,
-                    'value', e.value)),
-            s -> greatest(s.best, s.run).value)
-        END""")
-
-
-def occurrences(values: str, value: str) -> Column:
+    return F.expr(MODE_LAST.format(items=items))
+
+
+def occurrences(items: str, value: str) -> Column:
     """How often ``value`` occurs in a list; 0 if either is null."""
-    others = f"array_size(array_remove({values}, {value}))"
-    return F.expr(f"bigint(coalesce(array_size({values}) - {others}, 0))")
+    others = f"array_size(array_remove({items}, {value}))"
+    return F.expr(f"bigint(coalesce(array_size({items}) - {others}, 0))")
 
 
-def value_for_key(entries: str, key: object) -> Column:
+def get_key(entries: str, key: str) -> Column:
     """The value of the first entry with this key in a list of (key, value), else null.
 
     Keys may repeat in such lists, which is why they are not turned into maps.
     """
-    position = F.array_position(F.expr(f"({entries}).key"), key).cast("int")
-    return F.get(F.expr(f"({entries}).value"), position - 1)
+    return F.expr(GET_KEY.format(entries=entries, wanted=key))
 
 
-def median(values: str) -> Column:
+def median(items: str) -> Column:
     """The median of a non-empty list of numbers without nulls."""
-    ordered, length = f"sort_array({values})", f"size({values})"
+    ordered, length = f"sort_array({items})", f"size({items})"
     lower, upper = f"int(({length} - 1) DIV 2)", f"int({length} DIV 2)"
     return F.expr(f"({ordered}[{lower}] + {ordered}[{upper}]) / 2")

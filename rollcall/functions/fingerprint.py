@@ -5,6 +5,7 @@ through the algorithm and are hashed together, as numpy vectors of wrapping 64-b
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ SEED = np.uint64(81)
 
 def fingerprint64(text: str) -> Column:
     """Fingerprint64 of a string's UTF-8 bytes as a signed integer; null for null."""
-    return F.arrow_udf(fingerprint_batch, "bigint")(F.expr(f"binary({text})"))
+    return fingerprint_udf()(F.expr(f"binary({text})"))
 
 
 def bucket_of(fingerprint: Column, buckets: int = ID_BUCKETS) -> Column:
@@ -39,6 +40,11 @@ def fingerprint_bucket(identifier: str, buckets: int = ID_BUCKETS) -> Column:
     return bucket_of(fingerprint64(identifier), buckets)
 
 
+def fingerprint_udf() -> Callable[[Column], Column]:
+    """``fingerprint_batch`` as a Spark function of a string or binary column."""
+    return F.arrow_udf(fingerprint_batch, "bigint")
+
+
 def fingerprint_batch(values: pa.Array) -> pa.Array:
     """Fingerprints of an Arrow array of byte strings."""
     values = values.cast(pa.large_binary())

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from rollcall.vocabulary import ID_BUCKETS
 
+ID_BUCKET = "bigint(conv(substr(md5({id}), 1, 8), 16, 10)) % {buckets}"
+
+DECODE_INT64 = "if(length({raw}) = 8, bigint(conv(hex({raw}), 16, -10)), NULL)"
+
+# Both factors are reduced first, which keeps their product within 38 decimal digits. A base of
+# 10 reads the halves as unsigned numbers, and one of -10 as signed.
+MOD_128 = """if(length({raw}) = 16, bigint(pmod(
+    pmod(conv(hex(substr({raw}, 1, 8)), 16, {base})::DECIMAL(20), abs({divisor}::DECIMAL(19)))
+        * pmod(18446744073709551616BD, abs({divisor}::DECIMAL(19)))
+        + conv(hex(substr({raw}, 9, 8)), 16, {base})::DECIMAL(20),
+    abs({divisor}::DECIMAL(19)))), NULL)"""
+
 
 def id_bucket(identifier: str, buckets: int = ID_BUCKETS) -> Column:
     """The first 32 bits of the id's MD5, modulo ``buckets``. Any SQL engine can reproduce it."""
-    return F.expr(f"bigint(conv(substr(md5({identifier}), 1, 8), 16, 10)) % {buckets:d}")
+    return F.expr(ID_BUCKET.format(id=identifier, buckets=int(buckets)))
 
 
 def uuid_bytes(text: str) -> Column:
@@ -19,7 +31,7 @@ def uuid_bytes(text: str) -> Column:
 
 def decode_int64(raw: str) -> Column:
     """Eight big-endian bytes as a signed integer; null for any other length."""
-    return F.expr(f"if(length({raw}) = 8, bigint(conv(hex({raw}), 16, -10)), NULL)")
+    return F.expr(DECODE_INT64.format(raw=raw))
 
 
 def mod_uint128(raw: str, divisor: int, signed_halves: bool = False) -> Column:
@@ -30,11 +42,4 @@ def mod_uint128(raw: str, divisor: int, signed_halves: bool = False) -> Column:
     """
     if not 0 < abs(divisor) <= 2**63:
         raise ValueError(f"the divisor must be a non-zero 64-bit integer, not {divisor}")
-    modulus = f"{abs(divisor)}BD"
-    base = -10 if signed_halves else 10
-    high, low = (
-        f"pmod(CAST(conv(hex(substr({raw}, {start}, 8)), 16, {base}) AS DECIMAL(20)), {modulus})"
-        for start in (1, 9)
-    )
-    remainder = f"pmod({high} * {2**64 % abs(divisor)}BD + {low}, {modulus})"
-    return F.expr(f"if(length({raw}) = 16, bigint({remainder}), NULL)")
+    return F.expr(MOD_128.format(raw=raw, divisor=abs(divisor), base=-10 if signed_halves else 10))

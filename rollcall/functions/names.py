@@ -1,4 +1,4 @@
-"""Handling column names that come from a table's schema rather than from code."""
+"""Handling names that come from a table's schema or from a caller rather than from code."""
 
 from collections.abc import Iterable
 
@@ -11,6 +11,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A string as a SQL constant. It is spelt in hex, so nothing in it can be taken for syntax."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def listed(names: Iterable[str]) -> str:
     """Column names as a quoted, comma-separated SQL list."""
     return ", ".join(map(quote, names))

@@ -31,7 +31,8 @@ def desktop_dau_forecast(
     ahead = DayRange(shift(cutoff, 1), shift(cutoff, horizon_days))
     past = DayRange.single(cutoff).with_lookback(TRAINING_DAYS - 1)
     recent = DayRange.single(cutoff).with_lookback().holds()
-    clients = Desktop(spark, source_dir).client_days("country", days=DayRange(past.first, ahead.last))
+    needed = DayRange(past.first, ahead.last)
+    clients = Desktop(spark, source_dir).client_days("country", days=needed)
     counts = materialize(clients.groupBy(DAY, "country").agg(F.expr("count(*) AS dau")))
 
     days = ", ".join(map(sql_date, sorted({*distinct_days(counts), *ahead})))

@@ -58,7 +58,7 @@ def pathological_client_scores(spark: SparkSession, source_dir: str) -> DataFram
     profiles = materialize(id_profiles(flat_pings(Inputs(spark, source_dir).read("core_pings"))))
     signals = [signal for group in SIGNALS.values() for signal in group]
     norms = profiles.selectExpr(
-        *(f"nvl(percentile_approx({signal}, array(0.5, 0.95)), array(0D, 0D))" for signal in signals)
+        *(f"nvl(percentile_approx({one}, array(0.5, 0.95)), array(0D, 0D))" for one in signals)
     ).first()
     steps = {
         signal: f"({signal} - {median}D) / {max(upper - median, MIN_STEP)}D"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, distinct_days
+from rollcall.functions.times import count_days
 from rollcall.plans.desktop import Desktop
 from rollcall.session import materialize
 from rollcall.sources.inputs import DELIVERY_DAY
@@ -33,21 +34,24 @@ def learn_segments(rows: DataFrame, features: Sequence[str], count: int) -> Colu
         " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(features, centre))
         for centre in sorted(map(tuple, model.clusterCenters()))
     ]
-    options = (f"struct({far} AS distance, {index} AS segment)" for index, far in enumerate(distances))
+    options = (f"struct({far} AS distance, {n} AS segment)" for n, far in enumerate(distances))
     return F.expr(f"array_min(array({', '.join(options)})).segment")
 
 
 def desktop_usage_segments(spark: SparkSession, source_dir: str, segments: int = 5) -> DataFrame:
     """Give every desktop client a learned usage segment; 0 is the least active."""
     desktop = Desktop(spark, source_dir)
-    delivered = distinct_days(desktop.inputs.read("desktop_daily"), DELIVERY_DAY)
+    delivered = distinct_days(desktop.delivered(), DELIVERY_DAY)
+    months = desktop.client_months().agg(
+        count_days(DAY).alias("days"),
+        count_days(DAY, f"weekday({DAY}) >= 5").alias("weekend_days"),
+        count_days(DAY, VISITED_5_URI).alias("visited_days"),
+    )
     clients = materialize(
-        desktop.client_days(f"{VISITED_5_URI} AS visited")
-        .groupBy("client_id")
-        .agg(
-            F.expr(f"try_divide(count(*), {len(delivered)}) AS active_share"),
-            F.expr(f"count_if(weekday({DAY}) >= 5) / count(*) AS weekend_share"),
-            F.expr("count_if(visited) / count(*) AS visited_share"),
+        months.groupBy("client_id").agg(
+            F.expr(f"try_divide(sum(days), {len(delivered)}) AS active_share"),
+            F.expr("sum(weekend_days) / sum(days) AS weekend_share"),
+            F.expr("sum(visited_days) / sum(days) AS visited_share"),
         )
     )
     return clients.withColumn("segment", learn_segments(clients, FEATURES, segments))

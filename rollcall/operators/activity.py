@@ -23,6 +23,7 @@ def rolling_activity(
     qualifies: str = "false",
     derived: Mapping[str, Column] | None = None,
     window: int = MONTH_DAYS,
+    once_a_day: bool = False,
 ) -> DataFrame:
     """For each of ``days``, one row per id with a sighting in the ``window`` days ending there.
 
@@ -30,7 +31,8 @@ def rolling_activity(
     the lowest such k. ``qualified_bits`` and ``days_since_qualified`` say the same of sightings
     that meet the SQL condition ``qualifies``. The ``dimensions`` are those of the latest
     sighting, and ``derived`` columns are computed from ids and dimensions once per block rather
-    than once per day. An id may be sighted any number of times a day, with equal dimensions.
+    than once per day. An id may be sighted any number of times a day, with equal dimensions;
+    ``once_a_day`` promises that it is not, which saves a shuffle.
 
     Sightings shrink to one bit mask per id and block before they are shuffled, so copies and
     busy ids cost nothing, and no id's history is ever sorted. The daily rows are unfolded after
@@ -42,7 +44,7 @@ def rolling_activity(
     first, last = (f"unix_date({sql_date(day)})" for day in (days.first, days.last))
     recent = sightings.where(days.with_lookback(window - 1).holds())
     unfolded = (
-        _masks(recent, ids, dimensions, qualifies)
+        _masks(recent, ids, dimensions, qualifies, once_a_day)
         .where(f"_block <= {last} AND _block > {first} - {BLOCK_DAYS}")
         .withColumns(derived)
         .selectExpr(
@@ -75,7 +77,11 @@ def rolling_activity(
 
 
 def _masks(
-    sightings: DataFrame, ids: Sequence[str], dimensions: Sequence[str], qualifies: str
+    sightings: DataFrame,
+    ids: Sequence[str],
+    dimensions: Sequence[str],
+    qualifies: str,
+    once_a_day: bool,
 ) -> DataFrame:
     """One row per id, block and set of dimensions, with masks over that block and the one before.
 
@@ -83,20 +89,23 @@ def _masks(
     the days with this row's dimensions; ``_seen`` and ``_qualified`` cover the id as a whole.
     """
     keys = [*ids, *dimensions]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "_block").agg(
+            F.expr("bit_or(_own) AS _own"), F.expr("bit_or(_qualified) AS _qualified")
+        )
+
     place = f"pmod(unix_date({DAY}), {BLOCK_DAYS})"
     bit = f"shiftleft(1L, {BLOCK_DAYS - 1} - {place})"
-    merged = [F.expr("bit_or(_own) AS _own"), F.expr("bit_or(_qualified) AS _qualified")]
-    blocks = (
-        sightings.selectExpr(
-            *keys,
-            f"unix_date({DAY}) - {place} AS _block",
-            f"{bit} AS _own",
-            f"if({qualifies}, {bit}, 0) AS _qualified",
-        )
-        .groupBy(*keys, "_block")
-        .agg(*merged)
+    bits = sightings.selectExpr(
+        *keys,
+        f"unix_date({DAY}) - {place} AS _block",
+        f"{bit} AS _own",
+        f"if({qualifies}, {bit}, 0) AS _qualified",
     )
-    with_previous = (
+    # An id's rows may meet in one task only once the calendar bounds their number.
+    blocks = merged(bits.repartition(*ids)) if once_a_day else merged(bits).repartition(*ids)
+    with_previous = merged(
         blocks.selectExpr(
             *keys,
             f"""stack(2,
@@ -104,9 +113,6 @@ def _masks(
                 _block + {BLOCK_DAYS}, _own << {BLOCK_DAYS}, _qualified << {BLOCK_DAYS}
             ) AS (_block, _own, _qualified)""",
         )
-        .repartition(*ids, "_block")
-        .groupBy(*keys, "_block")
-        .agg(*merged)
     )
     if not dimensions:
         return with_previous.selectExpr("*", "_own AS _seen")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import time_slice
 from rollcall.session import materialize
 
-SLICE_SECONDS = 3600
+SLICE_SECONDS = 60
 
 
 def latest_known(
@@ -21,8 +21,8 @@ def latest_known(
     without a match gets nulls.
 
     No probe is paired with more than one fact. Both sides are merged into one timeline that is
-    cut into slices of an hour, so a busy key is spread over as many tasks as it has hours. Each
-    slice starts with the last fact of the key's earlier slices, found from one row per slice.
+    cut into slices of a minute, so a busy key is spread over as many tasks as it has minutes.
+    Each slice starts with the last fact of the key's earlier slices, found from one row per slice.
     """
     sliced = time_slice(time, SLICE_SECONDS).alias("_slice")
     asked = probes.where(f"{key} IS NOT NULL").select(
@@ -30,9 +30,9 @@ def latest_known(
     )
     known = (
         facts.where(f"{key} IS NOT NULL AND {time} IS NOT NULL AND {value} IS NOT NULL")
-        .join(materialize(asked.select(key).distinct()), key, "semi")
         .groupBy(key, time)
         .agg(F.min(value).alias(value))
+        .join(materialize(asked.select(key).distinct()), key, "semi")
         .select(key, sliced, time, F.expr(f"struct({time} AS at, {value} AS value) AS _fact"))
     )
     timeline = materialize(known).unionByName(asked, allowMissingColumns=True)

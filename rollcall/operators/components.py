@@ -49,6 +49,4 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` by their labels, where they have one."""
     names = labels.selectExpr(f"vertex AS {column}", "component AS _label")
     labelled = rows.join(names, column, "left")
-    return labelled.selectExpr(
-        *(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import time_slice
 
-SLICE_SECONDS = 600
+SLICE_SECONDS = 60
 
 
 def steps_reached(

@@ -1,9 +1,8 @@
 """Reducing a group of rows to its most frequent values, with ties broken by the rows' order.
 
-Both operators return one row per group: its ``keys``, its ``totals`` and, for each of ``fields``
-on its own, the most frequent non-null value or null. Among tied values the one seen first wins,
-as told by the SQL expression ``order``, which must not be null. ``totals`` maps columns to
-'sum', 'min' or 'max'.
+Each row votes with the column that ``ballot`` makes. Both operators return one row per group: its
+``keys``, its ``totals`` and, for each field of the ballot on its own, the most frequent non-null
+value or null. ``totals`` maps columns to 'sum', 'min' or 'max'.
 """
 
 from __future__ import annotations
@@ -13,15 +12,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.arrays import most_frequent
-from rollcall.functions.names import listed
+from rollcall.functions.arrays import mode_last
+
+
+def ballot(fields: Sequence[str], order: Column) -> Column:
+    """A row's vote on ``fields``. Of tied values, the one with the least ``order`` wins.
+
+    ``order`` must not be null. The ballot is one struct, so that sorts and shuffles on the way
+    move it as a single block of bytes however many fields it has.
+    """
+    return F.struct(order.alias("_order"), *fields).alias("_ballot")
 
 
 def tallied_modes(
     rows: DataFrame,
     keys: Sequence[str],
-    fields: Sequence[str],
-    order: str,
     totals: Mapping[str, str],
     weight: str = "1",
     votes: Mapping[str, str] | None = None,
@@ -29,19 +34,20 @@ def tallied_modes(
     """Modes of groups of any size, by counting each value and then keeping the best count.
 
     Both steps aggregate before they shuffle and hold a fixed amount of state per key, so a huge
-    group spreads over the cluster. Values that also tie in ``order`` go to the smallest. A row
-    counts ``weight`` times. ``votes`` maps fields to output columns for the winner's count.
+    group spreads over the cluster. Values that also tie in order go to the smallest. A row counts
+    ``weight`` times. ``votes`` maps fields to output columns for the winner's count.
     """
-    as_text = ", ".join(f"string({field})" for field in fields)
-    ballots = rows.selectExpr(
+    fields = _field_types(rows)
+    as_text = ", ".join(f"string(_ballot.{field})" for field in fields)
+    cast_votes = rows.selectExpr(
         *keys,
         *totals,
-        f"{order} AS _order",
+        "_ballot._order",
         f"{weight} AS _weight",
         f"posexplode(array({as_text})) AS (_field, _value)",
     )
-    # Every row casts one ballot per field, so the totals ride along with the first field's.
-    tallies = ballots.groupBy(*keys, "_field", "_value").agg(
+    # Every row casts one vote per field, so the totals ride along with the first field's.
+    tallies = cast_votes.groupBy(*keys, "_field", "_value").agg(
         F.expr("sum(_weight) AS _votes"),
         F.expr("min(_order) AS _order"),
         *_totals(totals, "FILTER (WHERE _field = 0)"),
@@ -56,11 +62,10 @@ def tallied_modes(
             for index, field in enumerate(fields)
         ),
     )
-    types = dict(rows.dtypes)
     return winners.selectExpr(
         *keys,
         *totals,
-        *(f"CAST(_winner_{field}._value AS {types[field]}) AS {field}" for field in fields),
+        *(f"CAST(_winner_{field}._value AS {kind}) AS {field}" for field, kind in fields.items()),
         *(
             f"coalesce(-_winner_{field}._rank, 0) AS {name}"
             for field, name in (votes or {}).items()
@@ -68,25 +73,23 @@ def tallied_modes(
     )
 
 
-def gathered_modes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str],
-    order: str,
-    totals: Mapping[str, str],
-) -> DataFrame:
+def gathered_modes(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Modes of groups that are known to be small, by gathering each into one sorted list.
 
     With many fields this is several times cheaper than ``tallied_modes``, which multiplies the
     rows by the fields. The caller must first take out the groups that ``crowded_keys`` names.
     """
-    ballot = f"struct({order} AS _order, {listed(fields)})"
     gathered = rows.groupBy(*keys).agg(
-        F.expr(f"sort_array(collect_list({ballot}), false) AS _newest_first"), *_totals(totals)
+        F.expr("sort_array(collect_list(_ballot), false) AS _newest_first"), *_totals(totals)
     )
-    modes = [most_frequent(f"_newest_first.{field}").alias(field) for field in fields]
+    modes = [mode_last(f"_newest_first.{field}").alias(field) for field in _field_types(rows)]
     return gathered.select(*keys, *totals, *modes)
 
 
+def _field_types(rows: DataFrame) -> dict[str, str]:
+    _, *fields = rows.schema["_ballot"].dataType
+    return {field.name: field.dataType.simpleString() for field in fields}
+
+
 def _totals(totals: Mapping[str, str], clause: str = "") -> list[Column]:
     return [F.expr(f"{how}({name}) {clause} AS {name}") for name, how in totals.items()]

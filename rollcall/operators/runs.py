@@ -11,20 +11,36 @@ from rollcall.days import DAY
 from rollcall.functions.names import listed
 from rollcall.functions.times import time_slice
 
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def spells(id_days: DataFrame, identity: str, max_gap_days: int) -> DataFrame:
+
+def spells(
+    sightings: DataFrame, identity: str, max_gap_days: int, opening: Sequence[str] = ()
+) -> DataFrame:
     """One row per run of an id's days that are at most ``max_gap_days`` apart.
 
-    ``id_days`` has one row per id and day, so the calendar bounds each id's window.
+    The ``opening`` columns are those of the spell's first day. A day may repeat any number of
+    times, with equal values in them. Days are cut into blocks too short to hold a gap and shrink
+    to their extent within each before the shuffle, so only a few rows per id are put in order.
     """
-    in_order = f"OVER (PARTITION BY {identity} ORDER BY {DAY})"
-    numbered = id_days.selectExpr(
-        "*", f"datediff({DAY}, lag({DAY}) {in_order}) <= {max_gap_days:d} AS _continues"
-    ).selectExpr("*", f"int(count_if(_continues IS NOT TRUE) {in_order}) AS spell_number")
-    return numbered.groupBy(identity, "spell_number").agg(
+    place = f"pmod(unix_date({DAY}), {min(max_gap_days + 1, 64)})"
+    pieces = sightings.groupBy(identity, F.expr(f"date_sub({DAY}, {place})"), *opening).agg(
         F.expr(f"min({DAY}) AS first_day"),
         F.expr(f"max({DAY}) AS last_day"),
-        F.expr("count(*) AS active_days"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, {place}))) AS active_days"),
+    )
+    in_order = f"PARTITION BY {identity} ORDER BY first_day"
+    reached = f"max(last_day) OVER ({in_order} {_EARLIER_ROWS})"
+    return (
+        pieces.selectExpr("*", f"datediff(first_day, {reached}) > {max_gap_days:d} AS _opens")
+        .selectExpr("*", f"int(count_if(_opens) OVER ({in_order})) + 1 AS spell_number")
+        .groupBy(identity, "spell_number")
+        .agg(
+            *(F.expr(f"min_by({name}, first_day) AS {name}") for name in opening),
+            F.expr("min(first_day) AS first_day"),
+            F.expr("max(last_day) AS last_day"),
+            F.expr("sum(active_days) AS active_days"),
+        )
     )
 
 
@@ -65,7 +81,7 @@ def merge_sessions(pieces: DataFrame, identity: str, gap_seconds: int) -> DataFr
         F.expr("sum(events) AS events"),
     ]
     in_order = f"PARTITION BY {identity} ORDER BY session_start"
-    reached = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max(session_end) OVER ({in_order} {_EARLIER_ROWS})"
     return (
         pieces.groupBy(identity, time_slice("session_start", gap_seconds).alias("_slice"))
         .agg(*extent)

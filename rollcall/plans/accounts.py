@@ -7,7 +7,7 @@ own daily and last-seen tables, so no 28-day window mixes them; they share the a
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, shift
 from rollcall.functions.dimensions import is_tier1_code, is_tier1_name, tier1_code_or_other
 from rollcall.operators.activity import user_counts, user_subtotals, user_totals
 from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
-from rollcall.operators.modes import tallied_modes
+from rollcall.operators.modes import ballot, tallied_modes
 from rollcall.plans.family import Days, Family, stored_rows
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import GENERATED_TIME, Table, publish_view, stamped
@@ -37,9 +37,9 @@ def log_events(read: Callable[[str], DataFrame]) -> DataFrame:
     """The three nested logs as one flat one. ``read`` gives a log's table or stream by name."""
 
     def flattened(log: str, table: str) -> DataFrame:
-        located = [
+        context = [
             f"string(NULL) AS {name}" if log == "bounce" else f"json_payload.fields.{name}"
-            for name in ("country", "device_id")
+            for name in ("country", "device_id", "service")
         ]
         return read(table).selectExpr(
             f"'{log}' AS log_name",
@@ -49,7 +49,7 @@ def log_events(read: Callable[[str], DataFrame]) -> DataFrame:
             "receive_timestamp",
             "json_payload.fields.user_id",
             "json_payload.fields.event_type",
-            *located,
+            *context,
         )
 
     return reduce(DataFrame.unionByName, (flattened(*log) for log in LOGS.items()))
@@ -67,16 +67,15 @@ def user_days(events: DataFrame) -> DataFrame:
     ``country`` is the most frequent one, ties going to the first seen and then the smallest.
     ``seen_in_tier1_country`` looks at all of the day's events, not only at that country.
     """
-    marked = events.withColumns(
-        {"events": F.lit(1), "seen_in_tier1_country": is_tier1_name("country")}
-    )
-    reduced = tallied_modes(
-        marked,
-        keys=["user_id", DAY],
-        fields=["country"],
-        order=f"coalesce(event_time, {_BEFORE_ALL_TIME})",
-        totals={"events": "sum", "seen_in_tier1_country": "max"},
+    marked = events.select(
+        "user_id",
+        DAY,
+        F.lit(1).alias("events"),
+        is_tier1_name("country").alias("seen_in_tier1_country"),
+        ballot(["country"], order=F.expr(f"coalesce(event_time, {_BEFORE_ALL_TIME})")),
     )
+    totals = {"events": "sum", "seen_in_tier1_country": "max"}
+    reduced = tallied_modes(marked, ["user_id", DAY], totals)
     return reduced.selectExpr(DAY, "user_id", "events", "country", "seen_in_tier1_country")
 
 
@@ -111,6 +110,9 @@ class Accounts(Family):
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
         return user_days(self.active_events(days)).drop("events")
 
+    def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
+        return self.daily_rows(days) if dimensions else self.active_events(days)
+
     def count_users(self, users: DataFrame) -> DataFrame:
         inclusive = F.expr(f"count_if({QUALIFIED_AGE} < {MONTH_DAYS}) AS mau_tier1_inclusive")
         return users.groupBy(DAY, "id_bucket", "country").agg(*user_counts(), inclusive)
@@ -136,10 +138,25 @@ class ExportedAccounts(Accounts):
         return self.inputs.read("account_export_events").withColumnRenamed("event_date", DAY)
 
 
-def reported_days(live: LiveAccounts) -> DayRange:
-    """All days that have account figures: the export's, then the logs' up to their last day."""
-    exported = ExportedAccounts.reported
-    return DayRange(exported.first, max(exported.last, live.span().last))
+class AllAccounts:
+    """Both sources as one series of figures: the export until the cutover, then the live logs."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
+        self.export = ExportedAccounts(spark, source_dir, warehouse_dir)
+        self.live = LiveAccounts(spark, source_dir, warehouse_dir)
+
+    def resolve(self, days: Days) -> DayRange:
+        """Like ``Family.resolve``. All days are the export's, then the logs' up to their last."""
+        if days is not None:
+            return self.live.resolve(days)
+        exported = self.export.reported
+        return DayRange(exported.first, max(exported.last, self.live.span().last))
+
+    def spliced(self, rows: Callable[[Accounts, DayRange], DataFrame], days: DayRange) -> DataFrame:
+        """The ``rows`` of each source for its share of ``days``."""
+        in_force = [source for source in (self.export, self.live) if days & source.reported]
+        shares = (rows(source, days & source.reported) for source in in_force or [self.live])
+        return reduce(DataFrame.unionByName, shares)
 
 
 def account_all_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,13 +203,10 @@ def account_mau_raw(
     Users count under their latest country. ``mau_tier1_inclusive`` instead counts everyone who
     was in a tier-1 country at any time in the window.
     """
-    live = LiveAccounts(spark, source_dir, warehouse_dir)
-    export = ExportedAccounts(spark, source_dir, live.warehouse.folder)
-    days = reported_days(live) if days is None else live.resolve(days)
-    sources = [source for source in (export, live) if days & source.reported] or [live]
-    rows = reduce(DataFrame.unionByName, (source.active_user_rows(days) for source in sources))
-    live.active_users.replace(stamped(rows), days)
-    return stored_rows(live.active_users, days)
+    accounts = AllAccounts(spark, source_dir, warehouse_dir)
+    days, table = accounts.resolve(days), accounts.live.active_users
+    table.replace(stamped(accounts.spliced(Accounts.active_user_rows, days)), days)
+    return stored_rows(table, days)
 
 
 def dimensions_view(active_users: DataFrame) -> DataFrame:
@@ -207,8 +221,9 @@ def dimensions_view(active_users: DataFrame) -> DataFrame:
 def account_mau_by_dimensions(
     spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the account aggregate and serve it with two-letter country codes."""
-    return dimensions_view(account_mau_raw(spark, source_dir, days, warehouse_dir))
+    """Serve the account aggregate as a view with the browsers' two-letter country codes."""
+    accounts = AllAccounts(spark, source_dir, warehouse_dir)
+    return dimensions_view(accounts.spliced(Accounts.served_active_users, accounts.resolve(days)))
 
 
 def totals_view(by_dimensions: DataFrame) -> DataFrame:
@@ -224,7 +239,7 @@ def totals_view(by_dimensions: DataFrame) -> DataFrame:
 def account_mau_total(
     spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the account aggregate and serve the headline figures as a view over it."""
+    """Serve each day's account users, overall and in tier 1, as a view over the aggregate."""
     return totals_view(account_mau_by_dimensions(spark, source_dir, days, warehouse_dir))
 
 

@@ -37,8 +37,10 @@ def backfill_in_chunks(
     records = {chunk: f"backfill {label} {chunk}" for chunk in days.chunks(chunk_days)}
     pending = [chunk for chunk, record in records.items() if not family.last_seen.note(record)]
     due = pending[:max_chunks]
-    jobs = (partial(family.backfill_last_seen, chunk, {records[chunk]: True}) for chunk in due)
-    side_by_side(family.spark, jobs)
+    side_by_side(
+        family.spark,
+        (partial(family.backfill_last_seen, chunk, notes={records[chunk]: True}) for chunk in due),
+    )
     return pending[len(due) :]
 
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.days import ALL_DAYS, DAY, DayRange, shift
 from rollcall.functions.names import spread_struct
 from rollcall.operators.activity import user_counts, user_totals
-from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
+from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule, snapshot
+from rollcall.operators.ranking import without_copies
 from rollcall.plans.family import Days, Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.sources.tables import publish_view
+from rollcall.sources.tables import Table, publish_view, stamped
 from rollcall.vocabulary import VISITED_5_URI
 
 
@@ -41,22 +44,54 @@ class Desktop(Family):
         "country",
         "distribution_id",
     )
+    votes = False
+
+    @cached_property
+    def deliveries(self) -> Table:
+        """Days that were accepted into the warehouse. They stand in for those of the source."""
+        return self.warehouse.table("desktop_deliveries", DELIVERY_DAY)
+
+    def delivered(self, all_columns: bool = False) -> DataFrame:
+        """The newest delivery of each day, in its declared columns or in all that it has."""
+        read = self.inputs.read_as_delivered if all_columns else self.inputs.read
+        original = read("desktop_daily")
+        if not (self.warehouse_dir and self.deliveries.exists()):
+            return original
+        standing = original.where(~F.col(DELIVERY_DAY).isin(self.deliveries.days()))
+        return standing.unionByName(self.deliveries.read(), allowMissingColumns=True)
+
+    def accept(self, delivery: DataFrame) -> list[date]:
+        """Let the days of a delivery replace the earlier ones, all in one step; returns them."""
+        return self.deliveries.replace_delivered(
+            without_copies(delivery, ["client_id", DELIVERY_DAY])
+        )
 
     def span(self) -> DayRange:
-        return DayRange.spanning(self.inputs.read("desktop_daily"), DELIVERY_DAY)
+        return DayRange.spanning(self.delivered(), DELIVERY_DAY)
 
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        rows = identified_rows(self.inputs.read_as_delivered("desktop_daily"), days)
-        # For a single day the id alone is the key, and the merge that follows reuses its shuffle.
-        return rows.dropDuplicates(["client_id"]) if len(days) == 1 else rows.distinct()
+        rows = identified_rows(self.delivered(all_columns=True), days)
+        if len(days) == 1:
+            # The id alone is the key here, and the merge that follows reuses this shuffle.
+            return rows.dropDuplicates(["client_id"])
+        return without_copies(rows, ["client_id", DAY])
+
+    def seed_last_seen(self, day: date) -> None:
+        # Copies cannot change which row is the latest, so no shuffle is spent on dropping them.
+        rows = snapshot(self.rule, identified_rows(self.delivered(all_columns=True)), day)
+        self.last_seen.replace(stamped(rows), DayRange.single(day))
 
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
-        return identified_rows(self.inputs.read("desktop_daily"), days)
+        return identified_rows(self.delivered(), days)
 
     def client_days(self, *columns: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """One row per client and day, with just the given columns or SQL expressions."""
         return self.sightings(days).selectExpr("client_id", DAY, *columns).distinct()
 
+    def client_months(self, *columns: str) -> GroupedData:
+        """The rows grouped by client, month and the given columns, ready for ``count_days``."""
+        return self.sightings().groupBy("client_id", F.trunc(DAY, "month"), *columns)
+
     def count_users(self, users: DataFrame) -> DataFrame:
         return users.groupBy(
             DAY, "id_bucket", *(path.rpartition(".")[2] for path in self.dimensions)
@@ -127,8 +162,9 @@ def totals_view(active_users: DataFrame) -> DataFrame:
 def desktop_mau_total(
     spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the desktop aggregate and serve the headline figures as a view over it."""
-    return totals_view(desktop_mau_by_dimensions(spark, source_dir, days, warehouse_dir))
+    """Serve each day's total desktop users as a view over the aggregate by dimensions."""
+    desktop = Desktop(spark, source_dir, warehouse_dir)
+    return totals_view(desktop.served_active_users(desktop.resolve(days)))
 
 
 def mostly_materialized_view(

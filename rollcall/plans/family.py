@@ -11,7 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,6 +38,8 @@ class Family(ABC):
     dimensions: tuple[str, ...]
     # The days on which this family feeds its active-users table.
     reported: DayRange = ALL_DAYS
+    # Whether an id's raw rows of a day can disagree, so that its dimensions have to be voted on.
+    votes: bool = True
 
     def __init__(
         self,
@@ -48,12 +50,12 @@ class Family(ABC):
     ):
         self.spark = spark
         self.inputs = Inputs(spark, source_dir)
-        self._warehouse_dir = warehouse_dir
+        self.warehouse_dir = warehouse_dir
         self._bucket = bucket
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self._warehouse_dir)
+        return Warehouse(self.spark, self.warehouse_dir)
 
     @cached_property
     def daily(self) -> Table:
@@ -79,9 +81,12 @@ class Family(ABC):
     def count_users(self, users: DataFrame) -> DataFrame:
         """Aggregate rows that hold a day, a user's bucket, dimensions and days since seen."""
 
+    @abstractmethod
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
-        """Daily rows as far as ``activity`` needs them: they may repeat and lack other columns."""
-        return self.daily_rows(days)
+        """The cheapest rows that tell on which days each id was seen, with which ``dimensions``.
+
+        They are one per id and day if that takes a vote, and otherwise raw rows that may repeat.
+        """
 
     def activity(
         self,
@@ -104,14 +109,17 @@ class Family(ABC):
             qualifies="_qualifies",
             derived={"id_bucket": self._bucket(identity)},
             window=window,
+            once_a_day=self.votes and bool(dimensions),
         )
 
     def resolve(self, days: Days) -> DayRange:
+        """The range that a job's ``days`` argument stands for."""
         if days is None:
             return self.span()
         return DayRange.single(days) if isinstance(days, date) else days
 
     def store_daily(self, days: DayRange) -> None:
+        """Write the daily partitions of ``days`` from the raw rows."""
         self.daily.replace(stamped(self.daily_rows(days)), days)
 
     def store_last_seen(self, days: DayRange) -> None:
@@ -123,10 +131,13 @@ class Family(ABC):
         else:
             self.seed_last_seen(days.first)
 
-    def backfill_last_seen(self, days: DayRange, notes: Notes | None = None) -> None:
-        """Write the last-seen partitions of a range in one pass, with no earlier state."""
-        rows = history(self.rule, self._daily_input(days.with_lookback()), days)
-        self.last_seen.replace(stamped(rows), days, notes=notes)
+    def backfill_last_seen(self, *ranges: DayRange, notes: Notes | None = None) -> None:
+        """Write the last-seen partitions of some ranges in one step, with no earlier state."""
+        rows = reduce(
+            DataFrame.unionByName,
+            (history(self.rule, self._daily_input(days.with_lookback()), days) for days in ranges),
+        )
+        self.last_seen.replace(stamped(rows), *ranges, notes=notes)
 
     def seed_last_seen(self, day: date) -> None:
         """Write one last-seen partition from 28 days of daily rows, with no earlier state."""
@@ -143,6 +154,7 @@ class Family(ABC):
         self.last_seen.replace(stamped(rows), days)
 
     def store_active_users(self, days: DayRange) -> None:
+        """Write the active-users partitions of those ``days`` on which this family is reported."""
         self.active_users.replace(stamped(self.active_user_rows(days)), days & self.reported)
 
     def active_user_rows(self, days: DayRange) -> DataFrame:
@@ -155,6 +167,13 @@ class Family(ABC):
         bucket = self._bucket(self.rule.id_column)
         return self.count_users(users.selectExpr("*", *nested).withColumn("id_bucket", bucket))
 
+    def served_active_users(self, days: DayRange) -> DataFrame:
+        """The rows behind a view: stored if the table has all ``days``, else computed on read."""
+        days &= self.reported
+        if self.active_users.covers(days):
+            return stored_rows(self.active_users, days)
+        return self.active_user_rows(days)
+
     def _daily_input(self, days: DayRange) -> DataFrame:
         return stored_rows(self.daily, days) if self.daily.covers(days) else self.daily_rows(days)
 

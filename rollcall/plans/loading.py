@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.names import leaf_paths
-from rollcall.session import side_by_side
+from rollcall.session import materialize, side_by_side
 from rollcall.sources.detection import detect_json_schema
-from rollcall.sources.files import read_files, read_lines
+from rollcall.sources.files import on_all_cores, read_files, read_lines
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.sources.parsing import accepted, parse_csv_lines, parse_json_lines, rejected
 from rollcall.sources.tables import Table, Warehouse
@@ -31,19 +31,22 @@ EXPORT_LINE_SCHEMA = """
 def landing_lines(inputs: Inputs, extension: str, files_dir: str | None = None) -> DataFrame:
     """The lines waiting to be loaded: from the files in ``files_dir``, or the landing table."""
     if files_dir:
-        return read_lines(inputs.spark, files_dir, extension)
+        return on_all_cores(read_lines(inputs.spark, files_dir, extension))
     lines = inputs.read("landing_lines")
-    return lines.where(lines.file_name.endswith(extension))
+    return on_all_cores(lines.where(lines.file_name.endswith(extension)))
 
 
-def store_parsed(parsed: DataFrame, warehouse: Warehouse, name: str, day_column: str) -> None:
-    """Replace table ``name`` by the good lines' rows, and ``<name>_quarantine`` by the others."""
+def load_parsed(parsed: DataFrame, warehouse: Warehouse, name: str, day_column: str) -> DataFrame:
+    """Replace table ``name`` by the good lines' rows, and ``<name>_quarantine`` by the others.
+
+    Returns each line's id, status and values. All three come from a single pass of the parser.
+    """
+    judged = materialize(parsed)
     table = warehouse.table(name, day_column)
     quarantine = warehouse.table(f"{name}_quarantine", day_column=None)
-    side_by_side(
-        warehouse.spark,
-        [partial(table.overwrite, accepted(parsed)), partial(quarantine.overwrite, rejected(parsed))],
-    )
+    loads = [(table, accepted(judged)), (quarantine, rejected(judged))]
+    side_by_side(warehouse.spark, (partial(target.overwrite, rows) for target, rows in loads))
+    return judged.selectExpr("line_id", "status", *leaf_paths(judged.schema["record"]))
 
 
 def load_desktop_ndjson(
@@ -60,8 +63,7 @@ def load_desktop_ndjson(
     """
     lines = landing_lines(Inputs(spark, source_dir), ".ndjson", files_dir)
     parsed = parse_json_lines(lines, schema)
-    store_parsed(parsed, Warehouse(spark, warehouse_dir), "desktop_loaded", day_column)
-    return _line_report(parsed)
+    return load_parsed(parsed, Warehouse(spark, warehouse_dir), "desktop_loaded", day_column)
 
 
 def load_export_csv(
@@ -75,8 +77,7 @@ def load_export_csv(
     """Load CSV lines into ``export_loaded``, and return each line's status and values."""
     lines = landing_lines(Inputs(spark, source_dir), ".csv", files_dir)
     parsed = parse_csv_lines(lines, schema)
-    store_parsed(parsed, Warehouse(spark, warehouse_dir), "export_loaded", day_column)
-    return _line_report(parsed)
+    return load_parsed(parsed, Warehouse(spark, warehouse_dir), "export_loaded", day_column)
 
 
 def load_files(table: Table, path: str, schema: str) -> None:
@@ -100,7 +101,3 @@ def detect_landing_schema(
 ) -> DataFrame:
     """Detect the schema of the waiting JSON files over all their lines, and show conflicts."""
     return detect_json_schema(landing_lines(Inputs(spark, source_dir), ".ndjson", files_dir))
-
-
-def _line_report(parsed: DataFrame) -> DataFrame:
-    return parsed.selectExpr("line_id", "status", *leaf_paths(parsed.schema["record"]))

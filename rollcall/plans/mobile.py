@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import ALL_DAYS, DAY, DayRange
 from rollcall.functions.dimensions import is_tier1_code, mobile_product
 from rollcall.functions.measures import date_or_null, plausible_count
+from rollcall.functions.times import time_then_number
 from rollcall.operators.activity import user_counts, user_subtotals, user_totals
 from rollcall.operators.last_seen import LastSeenRule
-from rollcall.operators.modes import gathered_modes, tallied_modes
+from rollcall.operators.modes import ballot, gathered_modes, tallied_modes
 from rollcall.operators.ranking import first_row
 from rollcall.operators.skew import CROWD_ROWS, crowded_keys
 from rollcall.plans.family import Days, Family, stored_rows
@@ -93,16 +94,25 @@ def client_days(
     ``crowd_rows`` pings are split by document and then by value, and never meet in one task.
     """
     totals = {"pings": "sum", "profile_date": "min", **dict.fromkeys(COUNTERS, "sum")}
-    summary = (CLIENT_DAY, fields, f"struct({', '.join(PING_ORDER)})", totals)
+
+    def voters(rows: DataFrame, order: Column) -> DataFrame:
+        return rows.select(
+            *CLIENT_DAY,
+            *DOCUMENT,
+            *PING_ORDER,
+            F.lit(1).alias("pings"),
+            "profile_date",
+            *(plausible_count(name).alias(name) for name in COUNTERS),
+            ballot(fields, order),
+        )
+
     crowded = crowded_keys(pings, CLIENT_DAY, crowd_rows)
-    counted = pings.withColumns(
-        {"pings": F.lit(1), **{name: plausible_count(name) for name in COUNTERS}}
-    )
-    ordinary = counted.where(f"NOT ({crowded})") if crowded else counted
-    reduced = gathered_modes(latest_versions(ordinary.repartition(*CLIENT_DAY)), *summary)
+    ordinary = pings.where(f"NOT ({crowded})") if crowded else pings
+    together = voters(ordinary, F.struct(*PING_ORDER)).repartition(*CLIENT_DAY)
+    reduced = gathered_modes(latest_versions(together), CLIENT_DAY, totals)
     if crowded:
-        spread = tallied_modes(latest_versions(counted.where(crowded)), *summary)
-        reduced = reduced.unionByName(spread)
+        apart = voters(pings.where(crowded), time_then_number(*PING_ORDER))
+        reduced = reduced.unionByName(tallied_modes(latest_versions(apart), CLIENT_DAY, totals))
     dated = reduced.withColumn("profile_date", date_or_null("profile_date"))
     return dated.selectExpr(DAY, f"* EXCEPT ({DAY})")
 
@@ -198,5 +208,6 @@ def products_view(by_dimensions: DataFrame) -> DataFrame:
 def mobile_mau_by_product(
     spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the mobile aggregate and serve users per product as a view over it."""
-    return products_view(mobile_mau_by_dimensions(spark, source_dir, days, warehouse_dir))
+    """Serve users per product, overall and in tier 1, as a view over the aggregate."""
+    mobile = Mobile(spark, source_dir, warehouse_dir)
+    return products_view(dimensions_view(mobile.served_active_users(mobile.resolve(days))))

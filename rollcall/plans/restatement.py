@@ -1,22 +1,20 @@
-"""Taking in desktop days that upstream has repaired and delivered again."""
+"""Taking in days that upstream has repaired and delivered again."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, DayRange, distinct_days, influenced_by
+from rollcall.days import DAY, DayRange, distinct_days, influenced_by, merge_ranges
 from rollcall.functions.names import spread_struct
 from rollcall.operators.diff import differences
-from rollcall.operators.last_seen import history
-from rollcall.plans.desktop import Desktop, identified_rows
+from rollcall.plans.desktop import Desktop
 from rollcall.plans.family import Family
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
-from rollcall.sources.tables import Warehouse, stamped
+from rollcall.sources.tables import Warehouse
 
 
 def partition_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,62 +34,59 @@ def replace_partitions(
 ) -> DataFrame:
     """Swap redelivered days into the stored desktop deliveries, and return the whole table.
 
-    All redelivered days change in one step and no other day is written. On first use the table
-    is filled from the original delivery.
+    All redelivered days change in one step and no other day is written. Days that the table has
+    never held are first filled from the original delivery.
     """
-    inputs = Inputs(spark, source_dir)
-    table = Warehouse(spark, warehouse_dir).table("desktop_deliveries", DELIVERY_DAY)
-    if not table.exists():
-        table.replace_delivered(inputs.read("desktop_daily").distinct())
-    table.replace_delivered(inputs.read("desktop_restated").distinct())
-    restated = F.col(DELIVERY_DAY).isin(table.days(last_write_only=True))
-    return spread_struct(table.read(), "attribution").withColumn("restated", restated)
+    desktop = Desktop(spark, source_dir, warehouse_dir)
+    original = desktop.inputs.read_as_delivered("desktop_daily")
+    desktop.accept(original.where(~F.col(DELIVERY_DAY).isin(desktop.deliveries.days())))
+    restated_days = desktop.accept(desktop.inputs.read_as_delivered("desktop_restated"))
+    stored = spread_struct(desktop.deliveries.read(), "attribution")
+    return stored.withColumn("restated", F.col(DELIVERY_DAY).isin(restated_days))
 
 
-def repair(family: Family, daily: DataFrame, changed_days: Collection[date], until: date) -> None:
-    """Rewrite the stored partitions that ``changed_days`` can reach, from the corrected ``daily``.
+def repair(family: Family, changed_days: Collection[date], until: date) -> None:
+    """Rewrite the partitions that a change to the raw rows of some days can reach.
 
-    In the last-seen table those are the days themselves and the 27 after each, which change in
-    one step. The daily and active-users tables are corrected too if the warehouse has them, so
-    that neither later runs nor the views go on using the old rows.
+    They are the days themselves and the 27 after each, up to ``until``, and they change in one
+    step in the last-seen table. The daily and active-users tables are corrected too if the
+    warehouse has them, so that neither later runs nor the views go on using the old rows.
     """
-    ranges = influenced_by(changed_days, until)
-    if not ranges:
-        return
     if family.daily.exists():
-        changed = daily.where(F.col(DAY).isin(*changed_days))
-        family.daily.replace(stamped(changed), *map(DayRange.single, changed_days))
-    rows = reduce(DataFrame.unionByName, (history(family.rule, daily, days) for days in ranges))
-    family.last_seen.replace(stamped(rows), *ranges)
+        for days in merge_ranges(map(DayRange.single, changed_days)):
+            family.store_daily(days)
+    reached = influenced_by(changed_days, until)
+    if reached:
+        family.backfill_last_seen(*reached)
     if family.active_users.exists():
-        for days in ranges:
+        for days in reached:
             family.store_active_users(days)
 
 
 def repair_after_restatement(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Repair the desktop last-seen table after a redelivery, and list the states that changed.
+    """Accept a redelivery, repair the desktop tables, and list the last-seen rows that changed.
 
-    Days that the table does not hold yet are first built from the original delivery.
+    Days that the last-seen table does not hold yet are first built from the earlier delivery.
     """
-    desktop = Desktop(spark, source_dir, warehouse_dir)
-    original = desktop.inputs.read_as_delivered("desktop_daily")
+    desktop = Desktop(spark, source_dir, Warehouse(spark, warehouse_dir).folder)
     restated = desktop.inputs.read_as_delivered("desktop_restated")
-    span = DayRange.spanning(original.unionByName(restated), DELIVERY_DAY)
+    both = desktop.delivered().unionByName(restated, allowMissingColumns=True)
+    span = DayRange.spanning(both, DELIVERY_DAY)
     unbuilt = desktop.last_seen.unfinished(span)
     if unbuilt or not desktop.last_seen.exists():
         desktop.backfill_last_seen(unbuilt)
 
-    restated_days = distinct_days(restated, DELIVERY_DAY)
+    restated_days = desktop.accept(restated)
     reached = {day for days in influenced_by(restated_days, span.last) for day in days}
     keys, values = [DAY, "client_id"], ["country", "days_since_seen", "days_since_visited_5_uri"]
     before = desktop.last_seen.read(reached).selectExpr(*keys, *values)
-    corrected = original.where(~F.col(DELIVERY_DAY).isin(restated_days)).unionByName(restated)
-    repair(desktop, identified_rows(corrected).distinct(), restated_days, span.last)
+    repair(desktop, restated_days, span.last)
     after = desktop.last_seen.read(reached).selectExpr(*keys, *values)
 
-    return differences(before, after, keys).selectExpr(
+    # Spark sorts by the first key's leading bytes, so the id goes before the few days.
+    return differences(before, after, ["client_id", DAY]).selectExpr(
         *keys,
         "status AS change_kind",
         *(f"{side}.{value} AS {side}_{value}" for value in values for side in ("old", "new")),

@@ -1,4 +1,4 @@
-"""The daily run: everything that a scheduler has to trigger for one date."""
+"""Jobs over the whole warehouse: the first build, the daily run, the audit and the views."""
 
 from __future__ import annotations
 
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from rollcall.days import DAY, DayRange, shift, sql_date
 from rollcall.functions.ids import id_bucket
 from rollcall.plans import accounts, desktop, mobile
+from rollcall.plans.audit import audit_tables
 from rollcall.plans.family import Family
 from rollcall.session import side_by_side
-from rollcall.sources.tables import Warehouse
+from rollcall.sources.tables import Warehouse, publish_view
 
 LIVE_FAMILIES = (desktop.Desktop, mobile.Mobile, accounts.LiveAccounts)
+FAMILIES = (*LIVE_FAMILIES, accounts.ExportedAccounts)
 
 
 def run_day(family: Family, day: date) -> None:
@@ -53,17 +55,41 @@ def scheduled_day_run(
     return reduce(DataFrame.unionByName, (_report(family, submission_date) for family in live))
 
 
+def warehouse_rebuild(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    bucket: Callable[[str], Column] = id_bucket,
+) -> DataFrame:
+    """Build every table of every family from the whole raw history, and audit each day written.
+
+    This is the way to start a warehouse, or to redo it after a change of definitions.
+    """
+    folder = Warehouse(spark, warehouse_dir).folder
+
+    def rebuild(family: Family) -> DataFrame:
+        days = family.span()
+        family.store_daily(days.with_lookback())
+        family.backfill_last_seen(days)
+        family.store_active_users(days)
+        return audit_tables(family, days)
+
+    jobs = (partial(rebuild, family(spark, source_dir, folder, bucket)) for family in FAMILIES)
+    return reduce(DataFrame.unionByName, side_by_side(spark, jobs))
+
+
 def publish_views(spark: SparkSession, warehouse_dir: str) -> None:
-    """Publish the views over all stored aggregates in this session, computing nothing."""
-    views = {
+    """Publish all stored tables and the views over them in this session, computing nothing."""
+    layers_over = {
+        **{f"{family.name}_{step}": [] for family in FAMILIES for step in ("daily", "last_seen")},
         "desktop_active_users": [desktop.totals_view],
         "mobile_active_users": [mobile.dimensions_view, mobile.products_view],
         "accounts_active_users": [accounts.dimensions_view, accounts.totals_view],
     }
-    for name, layers in views.items():
+    for name, layers in layers_over.items():
         table = Warehouse(spark, warehouse_dir).table(name)
         if table.exists():
-            rows = table.read()
+            rows = publish_view(name, table.read())
             for publish in layers:
                 rows = publish(rows)
 
@@ -74,7 +100,7 @@ def _report(family: Family, day: date) -> DataFrame:
     states = family.last_seen.read({shift(day, -1), day}).selectExpr(
         identity, f"if({DAY} = {sql_date(day)}, 'today', 'yesterday') AS place"
     )
-    places = [F.expr(f"any(place = '{name}') AS {name}") for name in ("daily", "today", "yesterday")]
+    places = [F.expr(f"any(place = '{at}') AS {at}") for at in ("daily", "today", "yesterday")]
     ids = daily.unionByName(states).groupBy(identity).agg(*places)
     return ids.selectExpr(
         f"'{family.name}' AS family",

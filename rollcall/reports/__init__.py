@@ -7,6 +7,7 @@ from rollcall.reports.account_usage import (
     account_activity_spells,
     account_calendar_actives,
     account_device_clusters,
+    account_mau_by_service,
     account_signup_funnel,
     account_source_reconciliation,
     bounce_country_fill,
@@ -30,6 +31,7 @@ from rollcall.reports.headline import (
     desktop_mau_cube,
     desktop_stickiness_confidence,
     kpi_all_products,
+    kpi_change_confidence,
 )
 from rollcall.reports.ids import client_split_uint128, device_id_decode, fingerprint_id_buckets
 from rollcall.reports.mobile_usage import (
@@ -42,6 +44,7 @@ from rollcall.reports.mobile_usage import (
 )
 from rollcall.reports.pings import extract_search_keys, ping_dedup_latest, ping_network_mode
 from rollcall.reports.quality import (
+    account_arrival_completeness,
     desktop_dau_anomalies,
     partition_volume_check,
     pathological_clients,
@@ -53,12 +56,15 @@ from rollcall.reports.retention import (
     desktop_growth_accounting,
     desktop_survival_curve,
     mobile_cohort_retention,
+    mobile_new_profile_retention,
 )
 
 __all__ = [
     "account_activity_spells",
+    "account_arrival_completeness",
     "account_calendar_actives",
     "account_device_clusters",
+    "account_mau_by_service",
     "account_signup_funnel",
     "account_source_reconciliation",
     "approx_cap_quantiles",
@@ -84,10 +90,12 @@ __all__ = [
     "extract_search_keys",
     "fingerprint_id_buckets",
     "kpi_all_products",
+    "kpi_change_confidence",
     "mobile_cohort_retention",
     "mobile_daily_searches",
     "mobile_days_active_histogram",
     "mobile_engagement",
+    "mobile_new_profile_retention",
     "mobile_tier1_inclusive",
     "mobile_version_adoption",
     "partition_volume_check",

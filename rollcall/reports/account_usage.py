@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rollcall.days import DAY, MONTH_DAYS, DayRange, sql_date
 from rollcall.functions.dimensions import is_tier1_name
+from rollcall.functions.times import count_days
+from rollcall.operators.activity import rolling_activity, user_counts
 from rollcall.operators.asof import latest_known
 from rollcall.operators.components import connected_components
 from rollcall.operators.funnel import steps_reached
@@ -38,15 +40,13 @@ def account_calendar_actives(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         LiveAccounts(spark, source_dir)
         .active_events()
-        .groupBy("user_id", DAY)
-        .agg(F.bool_or(is_tier1_name("country")).alias("tier1"))
         .selectExpr(
             "*",
             f"stack(2, 'week', trunc({DAY}, 'week'), 'month', trunc({DAY}, 'month'))"
             " AS (period_kind, period_start)",
         )
         .groupBy(*period, "user_id")
-        .agg(F.expr("count(*) AS days"), F.expr("any(tier1) AS tier1"))
+        .agg(count_days(DAY).alias("days"), F.bool_or(is_tier1_name("country")).alias("tier1"))
         .groupBy(*period)
         .agg(
             F.expr("count(*) AS users"),
@@ -56,6 +56,14 @@ def account_calendar_actives(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def account_mau_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users of each service. A user counts in each of their own, so rows do not add up."""
+    live = LiveAccounts(spark, source_dir)
+    events = live.active_events().where("service IS NOT NULL")
+    users = rolling_activity(events, ["user_id", "service"], live.span())
+    return users.groupBy(DAY, "service").agg(*user_counts())
+
+
 def account_source_reconciliation(
     spark: SparkSession, source_dir: str, days: DayRange = OVERLAP_DAYS
 ) -> DataFrame:
@@ -95,8 +103,7 @@ def bounce_country_fill(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_activity_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's unbroken spells as a monthly user: the last-seen history in a few rows."""
     live = LiveAccounts(spark, source_dir)
-    active_days = live.active_events().select("user_id", DAY).distinct()
-    return spells(active_days, "user_id", MONTH_DAYS).selectExpr(
+    return spells(live.active_events(), "user_id", MONTH_DAYS).selectExpr(
         "*", f"datediff({sql_date(live.span().last)}, last_day) < {MONTH_DAYS} AS is_open"
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.days import DAY, MONTH_DAYS
 from rollcall.functions.dimensions import is_tier1_code
-from rollcall.operators.modes import tallied_modes
+from rollcall.functions.times import count_days
+from rollcall.operators.modes import ballot, tallied_modes
 from rollcall.operators.runs import validity_intervals
 from rollcall.plans.desktop import Desktop
 from rollcall.vocabulary import VISITED_5_URI
@@ -32,12 +33,12 @@ def desktop_activity_bits(spark: SparkSession, source_dir: str) -> DataFrame:
 def desktop_usual_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's most frequent country, channel and version, ties going to the most recent."""
     fields = ["country", "normalized_channel", "app_version"]
+    months = Desktop(spark, source_dir).client_months(*fields)
     usual = tallied_modes(
-        Desktop(spark, source_dir).client_days(*fields).selectExpr("*", "1 AS active_days"),
+        months.agg(count_days(DAY).alias("active_days"), ballot(fields, -F.unix_date(F.max(DAY)))),
         keys=["client_id"],
-        fields=fields,
-        order=f"-unix_date({DAY})",
         totals={"active_days": "sum"},
+        weight="active_days",
         votes={"country": "country_days"},
     )
     return usual.selectExpr("client_id", *fields, "active_days", "country_days")

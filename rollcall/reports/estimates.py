@@ -112,10 +112,10 @@ def approx_cap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     ranks = ", ".join(f"{permille / 1000}D" for permille in PERMILLES)
+    quantiles = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
     return measures.selectExpr(
         "* EXCEPT (sketch)",
-        f"inline(arrays_zip(array{PERMILLES}, kll_sketch_get_quantile_bigint(sketch, array({ranks}))))"
-        " AS (permille, approx_value)",
+        f"inline(arrays_zip(array{PERMILLES}, {quantiles})) AS (permille, approx_value)",
     ).selectExpr("measure_name", "permille", "value_count", "above_cap", "approx_value")
 
 

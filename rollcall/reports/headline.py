@@ -2,52 +2,63 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, WINDOWS
 from rollcall.functions.dimensions import is_tier1_code, is_tier1_name, mobile_product
+from rollcall.functions.names import listed
 from rollcall.operators.activity import user_counts, user_totals
 from rollcall.operators.jackknife import ratio_with_error, total_with_error
 from rollcall.operators.ranking import top_rows
 from rollcall.operators.series import with_earlier_weeks
-from rollcall.plans.accounts import ExportedAccounts, LiveAccounts, reported_days
+from rollcall.plans.accounts import Accounts, AllAccounts
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.mobile import Mobile
+from rollcall.session import side_by_side
 
 # The 97.5th percentile of Student's t for 20 id buckets, that is 19 degrees of freedom.
 T_95 = 2.093
 
 
+def users_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline counts of every ``family`` per day and id bucket, with ``tier1_mau``."""
+
+    def desktop() -> DataFrame:
+        users = Desktop(spark, source_dir).activity(dimensions=["country"])
+        return counted("desktop", users, is_tier1_code("country"))
+
+    def mobile() -> DataFrame:
+        users = Mobile(spark, source_dir).activity(dimensions=["app_name", "os", "country"])
+        known = users.where(mobile_product().isNotNull())
+        return counted("mobile", known, is_tier1_code("country"))
+
+    def accounts() -> DataFrame:
+        sources = AllAccounts(spark, source_dir)
+        by_country = partial(Accounts.activity, dimensions=["country"])
+        users = sources.spliced(by_country, sources.resolve(None))
+        return counted("accounts", users, is_tier1_name("country"))
+
+    def counted(family: str, users: DataFrame, in_tier1: Column) -> DataFrame:
+        buckets = users.groupBy(F.lit(family).alias("family"), DAY, "id_bucket")
+        return buckets.agg(*user_counts(), F.count_if(in_tier1).alias("tier1_mau"))
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, [desktop, mobile, accounts]))
+
+
 def kpi_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily users of desktop, mobile and accounts, with the change in monthly users over a week.
 
     'all_browsers' adds desktop and mobile. Accounts stay out of it, as their users are people
     who also use one of the browsers.
     """
-    desktop = Desktop(spark, source_dir).activity(dimensions=["country"])
-    mobile = Mobile(spark, source_dir).activity(dimensions=["app_name", "os", "country"])
-    export, live = ExportedAccounts(spark, source_dir), LiveAccounts(spark, source_dir)
-    account_days = reported_days(live)
-    sources = [
-        ("desktop", desktop, is_tier1_code),
-        ("mobile", mobile.where(mobile_product().isNotNull()), is_tier1_code),
-        ("accounts", export.activity(account_days & export.reported, ["country"]), is_tier1_name),
-        ("accounts", live.activity(account_days & live.reported, ["country"]), is_tier1_name),
-    ]
-    counts = (
-        users.groupBy(F.lit(family).alias("family"), DAY).agg(
-            *user_counts(), F.count_if(is_tier1("country")).alias("tier1_mau")
-        )
-        for family, users, is_tier1 in sources
-    )
     counted_under = "if(family = 'accounts', array(family), array(family, 'all_browsers'))"
     a_week_ago = f"PARTITION BY family ORDER BY {DAY} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     return (
-        reduce(DataFrame.unionByName, counts)
+        users_by_bucket(spark, source_dir)
         .withColumn("family", F.expr(f"explode({counted_under})"))
         .groupBy("family", DAY)
         .agg(*user_totals(), F.expr("sum(tier1_mau) AS tier1_mau"))
@@ -55,6 +66,30 @@ def kpi_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def kpi_change_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell for each family and day whether the week's change in monthly users exceeds noise.
+
+    Most users are the same on both days, so the error of the change is far below that of either
+    count. Taking the change within each id bucket first captures that.
+    """
+    keys = ["family", DAY]
+    buckets = with_earlier_weeks(
+        users_by_bucket(spark, source_dir), ["family", "id_bucket"], "mau", weeks=1
+    )
+    whole_day = f"OVER (PARTITION BY {listed(keys)})"
+    changes = buckets.selectExpr(
+        *keys,
+        "mau - earlier[0] AS mau_week_change",
+        f"max(mau) {whole_day} > 0 AND max(earlier[0]) {whole_day} > 0 AS on_both_days",
+    )
+    return total_with_error(changes.where("on_both_days"), keys, "mau_week_change").selectExpr(
+        *keys,
+        "mau_week_change",
+        "standard_error",
+        f"abs(mau_week_change) > {T_95} * standard_error AS is_significant",
+    )
+
+
 def desktop_mau_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Desktop user counts with 95% intervals, to tell a real change from sampling noise."""
     by_bucket = Desktop(spark, source_dir).activity().groupBy(DAY, "id_bucket").agg(*user_counts())

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.days import DAY
 from rollcall.functions.fingerprint import bucket_of, fingerprint64
 from rollcall.functions.ids import decode_int64, mod_uint128, uuid_bytes
+from rollcall.functions.times import count_days
 from rollcall.plans.accounts import log_events
 from rollcall.plans.desktop import Desktop
 from rollcall.session import materialize
@@ -50,9 +52,10 @@ def client_split_uint128(spark: SparkSession, source_dir: str, groups: int = 100
     bucket = mod_uint128("id_bytes", groups)
     clients = (
         Desktop(spark, source_dir)
-        .client_days(f"{VISITED_5_URI} AS visited")
+        .client_months()
+        .agg(count_days(DAY).alias("days"), count_days(DAY, VISITED_5_URI).alias("visited_days"))
         .groupBy("client_id")
-        .agg(F.expr("count(*) AS days"), F.expr("count_if(visited) AS visited_days"))
+        .agg(F.expr("sum(days) AS days"), F.expr("sum(visited_days) AS visited_days"))
         .withColumn("id_bytes", uuid_bytes("client_id"))
     )
     split = materialize(

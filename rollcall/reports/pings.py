@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY
-from rollcall.functions.arrays import most_frequent, occurrences, value_for_key
+from rollcall.functions.arrays import get_key, mode_last, occurrences
+from rollcall.functions.names import sql_text
 from rollcall.plans.mobile import CLIENT_DAY, DOCUMENT, PING_ORDER, flat_pings
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 
@@ -42,7 +43,7 @@ def ping_network_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """The network type that most of each ping's sessions used, ties going to the latest."""
     pings = Inputs(spark, source_dir).read("core_pings")
     return (
-        pings.withColumn("network", most_frequent("networks"))
+        pings.withColumn("network", mode_last("networks"))
         .select("ingest_id", "network", occurrences("networks", "network").alias("occurrences"))
         .distinct()
     )
@@ -55,5 +56,7 @@ def extract_search_keys(
     names = {re.sub(r"\W", "_", key): key for key in keys}
     if len(names) < len(keys):
         raise ValueError(f"some of the keys {list(keys)} would share a column name")
-    values = [value_for_key("searches.key_value", key).alias(name) for name, key in names.items()]
+    values = [
+        get_key("searches.key_value", sql_text(key)).alias(name) for name, key in names.items()
+    ]
     return Inputs(spark, source_dir).read("core_pings").select("ingest_id", *values).distinct()

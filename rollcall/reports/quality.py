@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from rollcall.functions.dimensions import mobile_product
 from rollcall.functions.measures import date_or_null
 from rollcall.operators.ranking import top_rows
 from rollcall.operators.series import with_earlier_weeks
-from rollcall.plans.accounts import LOGS
+from rollcall.plans.accounts import LOGS, LiveAccounts
 from rollcall.plans.backfill import DEFAULT_DAYS
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.mobile import COUNTERS, DOCUMENT, flat_pings
@@ -99,6 +100,27 @@ def partition_volume_check(
     )
 
 
+def account_arrival_completeness(
+    spark: SparkSession, source_dir: str, waits: Sequence[int] = (0, 1, 6, 24, 72)
+) -> DataFrame:
+    """The share of each day's account users that a run some hours after midnight would find.
+
+    Events arrive late, so this tells when to schedule the daily run and how far back to repeat it.
+    """
+    arrived = "first_received <= timestampadd(HOUR, 24 + hours_waited, day_start)"
+    return (
+        LiveAccounts(spark, source_dir)
+        .active_events()
+        .groupBy("user_id", DAY)
+        .agg(F.expr("min(receive_timestamp) AS first_received"))
+        .withColumn("day_start", F.col(DAY).cast("timestamp_ntz"))
+        .withColumn("hours_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy(DAY, "hours_waited")
+        .agg(F.expr("count(*) AS dau"), F.expr(f"count_if({arrived}) AS users_found"))
+        .selectExpr("*", "users_found / dau AS completeness")
+    )
+
+
 def desktop_dau_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag days on which a country's daily users depart from that weekday's usual level.
 
@@ -172,5 +194,6 @@ def unknown_app_names(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return names.withColumn("nearest", nearest).selectExpr(
-        "* EXCEPT (nearest)", f"if(nearest.edits <= {MAX_TYPOS}, nearest.name, NULL) AS nearest_known"
+        "* EXCEPT (nearest)",
+        f"if(nearest.edits <= {MAX_TYPOS}, nearest.name, NULL) AS nearest_known",
     )

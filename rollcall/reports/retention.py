@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
+from rollcall.functions.dimensions import mobile_product
+from rollcall.operators.runs import spells
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.mobile import Mobile
 from rollcall.vocabulary import VISITED_5_URI
@@ -57,6 +59,29 @@ def mobile_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def mobile_new_profile_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the profiles that report on the day they are created, the share back in the second week.
+
+    A creation date tells a new client from one that is merely new to the data, so this needs no
+    warm-up. A profile counts once its first 14 days have passed, under the product it last used.
+    """
+    fortnight = 14
+    users = Mobile(spark, source_dir).activity(
+        dimensions=["app_name", "os"], qualifies=f"profile_date = {DAY}", window=fortnight
+    )
+    return (
+        users.where(f"getbit(qualified_bits, {fortnight - 1}) = 1")
+        .withColumn("product", mobile_product())
+        .where("product IS NOT NULL")
+        .groupBy(F.date_sub(DAY, fortnight - 1).alias("profile_date"), "product")
+        .agg(
+            F.expr("count(*) AS new_profiles"),
+            F.expr("count_if(days_since_seen < 7) AS retained"),
+        )
+        .selectExpr("*", "retained / new_profiles AS retention")
+    )
+
+
 def desktop_attribution_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge campaigns by their new clients: active browsing in week one, any use in week four.
 
@@ -97,21 +122,13 @@ def desktop_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     span = desktop.span()
     observed = DayRange(shift(span.first, MONTH_DAYS), shift(span.last, -MONTH_DAYS))
     horizon = sql_date(observed.last)
-    gap = f"datediff(lead({DAY}) OVER (PARTITION BY client_id ORDER BY {DAY}), {DAY})"
-    clients = (
-        desktop.client_days("normalized_channel")
-        .selectExpr("*", f"coalesce({gap} > {MONTH_DAYS}, true) AS lapses")
-        .groupBy("client_id")
-        .agg(
-            F.expr(f"min({DAY}) AS first_day"),
-            F.expr(f"min_by(normalized_channel, {DAY}) AS normalized_channel"),
-            F.expr(f"min({DAY}) FILTER (WHERE lapses) AS lapse_day"),
-        )
-        .where(observed.holds("first_day"))
+    all_spells = spells(desktop.sightings(), "client_id", MONTH_DAYS, ["normalized_channel"])
+    age = F.expr(f"datediff(least(last_day, {horizon}), first_day) AS age_days")
+    by_age = (
+        all_spells.where(f"spell_number = 1 AND {observed.holds('first_day')}")
+        .groupBy("normalized_channel", age)
+        .agg(F.expr("count(*) AS ended"), F.expr(f"count_if(last_day <= {horizon}) AS lapsed"))
     )
-    by_age = clients.groupBy(
-        "normalized_channel", F.expr(f"datediff(least(lapse_day, {horizon}), first_day) AS age_days")
-    ).agg(F.expr("count(*) AS ended"), F.expr(f"count_if(lapse_day <= {horizon}) AS lapsed"))
 
     channel = Window.partitionBy("normalized_channel")
     survival = F.product(F.expr("1 - lapsed / at_risk")).over(channel.orderBy("age_days"))

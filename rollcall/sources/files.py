@@ -44,3 +44,12 @@ def stream_lines(
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(folder, pathGlobFilter=f"*{extension}", recursiveFileLookup=True)
     return files.selectExpr("bigint(NULL) AS line_id", *_LINE_COLUMNS)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out ahead of costly work, if they come from fewer files than there are cores.
+
+    A compressed file is read by one task however large it is.
+    """
+    few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if few_files else rows

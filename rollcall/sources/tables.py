@@ -129,10 +129,11 @@ class Table:
             raise ValueError(f"rows for {self.path} carry days outside the run: {strays}")
         self._publish(rows.schema, write, written, in_ranges, notes, finished=ranges)
 
-    def replace_delivered(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace each day that occurs in ``rows``, and no other."""
+    def replace_delivered(self, rows: DataFrame, notes: Notes | None = None) -> list[date]:
+        """Replace each day that occurs in ``rows``, and no other. Returns those days."""
         write, written = self._write(rows)
         self._publish(rows.schema, write, written, set(written).__contains__, notes)
+        return [date.fromisoformat(day) for day in written if day != _UNPARTITIONED]
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole content of the table."""

@@ -94,7 +94,7 @@ class HourlyCounts(KeyedRefresh):
     keys = ("log_name", "hour_start")
 
     def source(self) -> DataFrame:
-        events = log_events(self.stream).drop("device_id")
+        events = log_events(self.stream).drop("device_id", "service")
         return events.withColumns(
             {
                 "hour_start": hour_start("event_time"),

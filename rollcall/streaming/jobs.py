@@ -107,7 +107,8 @@ class KeyedRefresh(StreamJob):
             replace_days(summaries, self.summarise(facts), days, batch_id)
             return
         touched = materialize(ledger.read(last_write_only=True).select(*self.keys).distinct())
-        fresh = self.summarise(facts.join(touched, list(self.keys), "semi"))
+        # Summarised straight from the join, a busy key would stay in the one task that joined it.
+        fresh = self.summarise(materialize(facts.join(touched, list(self.keys), "semi")))
         untouched = summaries.read(days).join(touched, list(self.keys), "anti")
         replace_days(summaries, fresh.unionByName(untouched), days, batch_id)
 

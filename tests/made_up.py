@@ -159,11 +159,12 @@ def _log_entry(rng, ids, number):
     happened, fields = _event(rng, ids, DAYS[3:])
     neighbour = ids[max(ids.index(fields["user_id"]) - (rng.random() < 0.15), 0)]
     delay = timedelta(hours=rng.choice([-1, 0, 1, 50]), microseconds=rng.randrange(2))
+    context = {"device_id": neighbour, "service": [None, "", "sync", "Sync"][number % 4]}
     return {
         "entry_id": number,
         "log_timestamp": happened,
         "receive_timestamp": happened + delay,
-        "json_payload": _mostly(rng, {"fields": _mostly(rng, fields | {"device_id": neighbour})}),
+        "json_payload": _mostly(rng, {"fields": _mostly(rng, fields | context)}),
     }
 
 

@@ -1,7 +1,8 @@
 import pytest
 
-from rollcall.cli import main
+from rollcall.cli import JOBS, main
 from tests.helpers import assert_same_rows, defined_rows
+from tests.made_up import DAYS, odd_tables, write_tables
 
 
 @pytest.fixture
@@ -24,12 +25,58 @@ def test_a_backfill_can_be_queried(spark, odd_dir, warehouse_dir, run):
 
 
 def test_a_report_is_written_or_shown(spark, odd_dir, run, capsys):
-    arguments = ["report", "unknown_app_names", "--source", odd_dir]
+    arguments = ["run", "unknown_app_names", "--source", odd_dir]
     assert_same_rows(run(*arguments), defined_rows(odd_dir, "unknown_app_names"))
     main(arguments, spark)
     assert "nearest_known" in capsys.readouterr().out
 
 
+def test_a_job_runs_for_the_days_given(odd_dir, warehouse_dir, run):
+    folders = ["--source", odd_dir, "--warehouse", warehouse_dir]
+    days = ["--since", "2019-02-02", "--date", "2019-02-08"]
+    rows = run("run", "export_users_daily", *days, *folders)
+    within = "WHERE submission_date BETWEEN '2019-02-02' AND '2019-02-08'"
+    assert_same_rows(rows, defined_rows(odd_dir, "export_users_daily", clauses=within))
+
+
+def test_an_option_that_a_job_cannot_use_is_refused(spark, odd_dir):
+    with pytest.raises(SystemExit, match="takes no submission_date"):
+        main(["run", "unknown_app_names", "--date", "2019-02-02", "--source", odd_dir], spark)
+
+
+def test_jobs_are_listed_with_their_purpose(capsys):
+    main(["jobs"])
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[::2] == list(JOBS) and all(line.endswith(".") for line in lines[1::2])
+
+
+def test_the_audit_fails_after_late_rows_until_they_are_repaired(spark, tmp_path, warehouse_dir):
+    tables = odd_tables()
+    events = tables["account_export_events"]
+    late = [row for row in events if row["event_date"] == DAYS[0]]
+    on_time = [row for row in events if row["event_date"] in DAYS[1:3]]
+    source = write_tables(tmp_path / "source", tables | {"account_export_events": on_time})
+    folders = ["--source", source, "--warehouse", warehouse_dir]
+    first, last = str(DAYS[0]), str(DAYS[2])
+    store_daily = ["run", "export_users_daily", "--since", first, "--date", last, *folders]
+    audit = ["audit", "export", first, last, *folders]
+
+    main(["backfill", "export", first, last, *folders], spark)
+    write_tables(source, {"account_export_events": late}, "late")
+    main(store_daily, spark)
+    with pytest.raises(SystemExit, match="disagree"):
+        main(audit, spark)
+    main(["repair", "export", first, *folders], spark)
+    main(audit, spark)
+
+
+def test_lifetimes_are_merged_range_by_range(spark, odd_dir, warehouse_dir, run):
+    folders = ["--source", odd_dir, "--warehouse", warehouse_dir]
+    main(["lifetimes", "2019-03-01", "2019-04-30", *folders], spark)
+    merged = run("lifetimes", "2019-02-01", "2019-03-01", *folders)
+    assert_same_rows(merged, defined_rows(odd_dir, "client_lifetimes"))
+
+
 def test_a_load_counts_its_lines(tmp_path, warehouse_dir, run):
     # One made-up event, and a made-up line with too few fields.
     (tmp_path / "events.csv").write_text("u,login,France,2019-02-01,\nu,login\n")

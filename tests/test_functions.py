@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from rollcall.functions.arrays import median, most_frequent, occurrences, value_for_key
+from rollcall.functions import register_functions
+from rollcall.functions.arrays import get_key, median, mode_last, occurrences
 from rollcall.functions.dimensions import is_tier1_code, mobile_product, tier1_code_or_other
 from rollcall.functions.fingerprint import (
     bucket_of,
@@ -16,7 +18,8 @@ from rollcall.functions.fingerprint import (
 )
 from rollcall.functions.ids import decode_int64, id_bucket, mod_uint128, uuid_bytes
 from rollcall.functions.measures import date_or_null, plausible_count
-from rollcall.functions.times import hour_start
+from rollcall.functions.names import sql_text
+from rollcall.functions.times import count_days, hour_start, time_then_number
 from rollcall.reports.ids import fingerprint_id_buckets
 from tests.helpers import assert_same_rows, defined_rows, frame, query
 
@@ -38,19 +41,19 @@ def guava_fingerprint(spark):
     return lambda data: hasher.hashBytes(data).asLong()
 
 
-def test_most_frequent_agrees_with_counting_on_every_short_list(evaluate):
+def test_mode_last_agrees_with_counting_on_every_short_list(evaluate):
     lists = [list(c) for n in range(7) for c in itertools.product(["a", "b", "", None], repeat=n)]
 
     def by_counting(values):
         return max((v for v in reversed(values) if v is not None), key=values.count, default=None)
 
-    assert evaluate(most_frequent("x"), "ARRAY<STRING>", lists) == list(map(by_counting, lists))
+    assert evaluate(mode_last("x"), "ARRAY<STRING>", lists) == list(map(by_counting, lists))
 
 
-def test_most_frequent_takes_any_type_and_long_lists(evaluate):
+def test_mode_last_takes_any_type_and_long_lists(evaluate):
     lists = [None, [*range(50_000), 7, 3]]
-    assert evaluate(most_frequent("x"), "ARRAY<BIGINT>", lists) == [None, 3]
-    assert evaluate(most_frequent("x"), "ARRAY<BOOLEAN>", [[True, False, None]]) == [False]
+    assert evaluate(mode_last("x"), "ARRAY<BIGINT>", lists) == [None, 3]
+    assert evaluate(mode_last("x"), "ARRAY<BOOLEAN>", [[True, False, None]]) == [False]
 
 
 def test_occurrences_and_median(evaluate):
@@ -69,7 +72,7 @@ def test_the_first_entry_with_a_key_wins_even_if_its_value_is_null(evaluate):
         [],
         None,
     ]
-    found = evaluate(value_for_key("x", "k"), "ARRAY<STRUCT<key: STRING, value: INT>>", lists)
+    found = evaluate(get_key("x", "'k'"), "ARRAY<STRUCT<key: STRING, value: INT>>", lists)
     assert found == [3, None, None, None, None]
 
 
@@ -88,6 +91,43 @@ def test_an_hour_that_the_session_zone_skips_still_exists(evaluate):
     assert evaluate(hour_start("x"), "TIMESTAMP_NTZ", times) == [datetime(2019, 3, 10, 2)]
 
 
+def test_one_number_sorts_like_a_time_and_a_number(spark):
+    times = [None, datetime.min, datetime(2019, 3, 10, 2), datetime(2019, 3, 10, 2, 0, 0, 1)]
+    pairs = list(itertools.product([*times, datetime.max], [-(2**63), -1, 0, 2**63 - 1]))
+    rows = frame(spark, "t TIMESTAMP_NTZ, n BIGINT", pairs).select(time_then_number("t", "n"))
+    keys = [key for (key,) in rows.collect()]
+    assert keys == sorted(set(keys))
+
+
+def test_days_are_counted_once(evaluate):
+    days = [date(2019, 1, n) for n in (1, 1, 2, 31, 31)]
+    assert evaluate(count_days("x"), "DATE", days) == [3]
+    assert evaluate(count_days("x", "nullif(day(x), 2) > 1"), "DATE", days) == [1]
+
+
+@pytest.mark.parametrize("text", ["it's", "\\", "\\'; --", "a\\nb\n", "${spark.master}", "\\u0041"])
+def test_any_text_survives_as_a_literal(evaluate, text):
+    assert evaluate(F.expr(sql_text(text)), "INT", [0]) == [text]
+
+
+def test_the_functions_work_from_sql(spark):
+    session = spark.newSession()
+    register_functions(session)
+    half_set = "X'0000000000000000FFFFFFFFFFFFFFFF'"
+    calls = {
+        "mode_last(array('a', 'b', 'c', 'b', 'c', NULL, NULL, 'd'))": "c",
+        "get_key(array(struct('k' AS key, 1L AS value), struct('k' AS key, 2L AS value)), 'k')": 1,
+        "decode_int64(X'FFFFFFFFFFFFFFFE')": -2,
+        f"mod_uint128({half_set}, 1000)": 615,
+        f"mod_uint128({half_set}, 1000, signed_halves => true)": 999,
+        "id_bucket('abc')": 0x90015098 % 20,
+        "fingerprint64('abc')": 2640714258260161385,
+    }
+    assert list(session.sql(f"SELECT {', '.join(calls)}").first()) == list(calls.values())
+    with pytest.raises(ArithmeticException):
+        session.sql(f"SELECT mod_uint128({half_set}, 0)").collect()
+
+
 def test_countries_and_products(evaluate):
     assert evaluate(is_tier1_code("x"), "STRING", ["UK", "GB", "us", None]) == [True, *[False] * 3]
     names = ["Germany", "DE", None]

@@ -57,7 +57,11 @@ def test_one_day_carries_updates_and_adds_clients(spark):
 
 
 def test_a_day_without_rows_only_ages_the_state(spark):
-    state = [(day(0), "a", "x", 9, 26, 26), (day(0), "b", "x", 9, 27, 27), (day(0), "c", "x", 1, 0, 27)]
+    state = [
+        (day(0), "a", "x", 9, 26, 26),
+        (day(0), "b", "x", 9, 27, 27),
+        (day(0), "c", "x", 1, 0, 27),
+    ]
     aged = advance(RULE, frame(spark, STATE, state), frame(spark, DAILY, []), day(1))
     assert_same_rows(aged, [(day(1), "a", "x", 9, 27, 27), (day(1), "c", "x", 1, 1, None)])
 

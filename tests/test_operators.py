@@ -9,7 +9,7 @@ import pytest
 from rollcall.operators.asof import latest_known
 from rollcall.operators.components import connected_components
 from rollcall.operators.funnel import steps_reached
-from rollcall.operators.modes import gathered_modes, tallied_modes
+from rollcall.operators.modes import ballot, gathered_modes, tallied_modes
 from rollcall.operators.ranking import exact_percentiles
 from rollcall.operators.runs import merge_sessions
 from rollcall.operators.skew import crowded_keys
@@ -52,7 +52,8 @@ def test_modes_break_ties_by_first_sight(spark, rng, modes):
         orders, texts, flags = zip(*sorted(members))
         expected.append((key, sum(orders), mode(texts), mode(flags)))
     table = frame(spark, "key STRING, n BIGINT, text STRING, flag BOOLEAN", rows)
-    assert_same_rows(modes(table, ["key"], ["text", "flag"], "n", {"n": "sum"}), expected)
+    voters = table.select("key", "n", ballot(["text", "flag"], order=table.n))
+    assert_same_rows(modes(voters, ["key"], {"n": "sum"}), expected)
 
 
 def test_crowded_keys_are_named_unless_there_are_none_or_too_many(spark):
@@ -105,7 +106,10 @@ def test_latest_known_looks_across_slices_up_to_the_age_limit(spark, rng):
 
 
 def test_funnel_steps_must_come_in_order_and_in_time(spark, rng):
-    rows = [(skewed_key(rng, 150), minute(rng.randrange(40)), rng.choice("abcdx")) for _ in range(4000)]
+    rows = [
+        (skewed_key(rng, 150), minute(rng.randrange(160) / 4), rng.choice("abcdx"))
+        for _ in range(4000)
+    ]
     expected = []
     for key, events in grouped(rows).items():
         reached = []

@@ -84,6 +84,31 @@ def test_the_desktop_step_continues_from_a_seed_and_carries_new_columns(
     assert_same_rows(filled, [(True, 1), (False, None)])
 
 
+def test_a_column_of_maps_is_carried_through_a_backfill(spark, odd_dir, tmp_path):
+    delivered = Inputs(spark, odd_dir).read("desktop_daily")
+    tagged = delivered.selectExpr("*", "map('country', country) AS tags")
+    tagged.write.parquet(f"{tmp_path}/desktop_daily.parquet")
+    days = DayRange(DAYS[4], DAYS[6])
+    rows = desktop.desktop_last_seen_backfill(spark, str(tmp_path), days)
+    carried = rows.withColumn("country", rows.tags["country"]).drop("tags")
+    assert_same_rows(carried, defined_on(odd_dir, "desktop_last_seen_backfill", days))
+
+
+@pytest.mark.parametrize(
+    "store, view",
+    [
+        (desktop.desktop_mau_by_dimensions, desktop.desktop_mau_total),
+        (mobile.mobile_mau_by_dimensions, mobile.mobile_mau_by_product),
+        (accounts.account_mau_raw, accounts.account_mau_total),
+    ],
+)
+def test_a_view_over_stored_days_needs_no_raw_rows(spark, odd_dir, warehouse_dir, store, view):
+    days = DayRange(shift(CUTOVER, -1), CUTOVER)
+    store(spark, odd_dir, days, warehouse_dir)
+    served = view(spark, "nowhere", days, warehouse_dir)
+    assert_same_rows(served, defined_on(odd_dir, view.__name__, days))
+
+
 def test_aggregates_can_use_fingerprint_buckets(spark, odd_dir):
     today = DayRange.single(DAYS[-1])
     counts = desktop.Desktop(spark, odd_dir, bucket=fingerprint_bucket).active_user_rows(today)
@@ -159,6 +184,9 @@ def test_a_repair_equals_a_rebuild_and_spares_distant_days(spark, odd_dir, tmp_p
     assert_same_rows(stored_rows(family.active_users, span), recounted)
     assert_same_rows(stored_rows(family.daily), desktop.Desktop(spark, new_dir).daily_rows())
 
+    rerun = desktop.desktop_last_seen_backfill(spark, odd_dir, warehouse_dir=warehouse_dir)
+    assert_same_rows(rerun, repaired)
+
 
 def test_the_view_stores_a_day_once_a_newer_one_has_arrived(spark, tmp_path, warehouse_dir):
     rows, source = odd_tables()["desktop_daily"], tmp_path / "source"

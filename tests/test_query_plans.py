@@ -58,8 +58,9 @@ def test_plain_activity_reads_two_columns_and_sorts_nothing(spark, odd_dir, plan
     assert "Sort" not in text
 
 
-def test_a_filter_on_a_view_reaches_the_stored_partitions(spark, odd_dir, plan):
-    view = desktop_mau_total(spark, odd_dir, TODAY.with_lookback(2))
+def test_a_filter_on_a_view_reaches_the_stored_partitions(spark, odd_dir, warehouse_dir, plan):
+    Desktop(spark, odd_dir, warehouse_dir).store_active_users(TODAY.with_lookback(2))
+    view = desktop_mau_total(spark, odd_dir, TODAY.with_lookback(2), warehouse_dir)
     [pruned] = entries(plan(view.where(TODAY.holds())), "PartitionFilters")
     assert "2019-04-30" in pruned
 
