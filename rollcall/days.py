@@ -61,6 +61,15 @@ class DayRange:
         """This range and the days before it that can influence it."""
         return DayRange(shift(self.first, -days), self.last) if self else self
 
+    def without(self, others: Iterable[DayRange]) -> list[DayRange]:
+        """The pieces of this range that are left when other ranges are taken out."""
+        pieces, rest = [], self
+        for taken in merge_ranges(other & self for other in others):
+            if taken.first > rest.first:
+                pieces.append(DayRange(rest.first, shift(taken.first, -1)))
+            rest = DayRange(shift(taken.last, 1), self.last) if taken.last < self.last else NO_DAYS
+        return [*pieces, rest] if rest else pieces
+
     def chunks(self, length: int) -> list[DayRange]:
         """Consecutive pieces of ``length`` days, counted from the first day."""
         if length < 1:

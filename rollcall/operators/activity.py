@@ -43,29 +43,28 @@ def rolling_activity(
     derived = derived or {}
     first, last = (f"unix_date({sql_date(day)})" for day in (days.first, days.last))
     recent = sightings.where(days.with_lookback(window - 1).holds())
+    block_end = f"_block + {BLOCK_DAYS - 1}"
     unfolded = (
         _masks(recent, ids, dimensions, qualifies, once_a_day)
-        .where(f"_block <= {last} AND _block > {first} - {BLOCK_DAYS}")
-        .withColumns(derived)
+        .where(f"_block <= {last} AND {block_end} >= {first}")
+        .withColumns({**derived, "_end": F.expr(f"date_from_unix_date({block_end})")})
         .selectExpr(
             "*",
-            f"explode(sequence(greatest(_block, {first}),"
-            f" least(_block + {BLOCK_DAYS - 1}, {last}))) AS _day",
+            f"explode(sequence(greatest({block_end} - {last}, 0),"
+            f" least({block_end} - {first}, {BLOCK_DAYS - 1}))) AS _days_back",
         )
     )
 
     def in_window(mask: str) -> str:
-        return f"(shiftrightunsigned({mask}, _block + {BLOCK_DAYS - 1} - _day) & {2**window - 1}L)"
-
-    def lowest(bits: str) -> str:
-        return f"({bits} & -{bits})"
+        return f"(shiftrightunsigned({mask}, _days_back) & {2**window - 1}L)"
 
     def age(bits: str) -> str:
-        return f"if({bits} = 0, NULL, bigint(bit_count({lowest(bits)} - 1)))"
+        return f"if({bits} = 0, NULL, bigint(bit_count(~{bits} & ({bits} - 1))))"
 
     seen, qualified = in_window("_seen"), in_window("_qualified")
-    return unfolded.where(f"({in_window('_own')} & {lowest(seen)}) != 0").selectExpr(
-        f"date_from_unix_date(_day) AS {DAY}",
+    has_latest_sighting = f"({in_window('_own')} & ~({seen} - 1)) != 0"
+    return unfolded.where(has_latest_sighting).selectExpr(
+        f"date_sub(_end, _days_back) AS {DAY}",
         *ids,
         *dimensions,
         *derived,

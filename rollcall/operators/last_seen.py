@@ -26,6 +26,9 @@ SEEN_AGE = "days_since_seen"
 QUALIFIED_AGE = "days_since_qualified"
 OLDEST_AGE = MONTH_DAYS - 1
 
+# Enough for weeks to rarely share one. Spark then splits or merges them by their real size.
+_WEEK_PARTITIONS = 1024
+
 
 @dataclass(frozen=True)
 class LastSeenRule:
@@ -90,12 +93,14 @@ def snapshot(rule: LastSeenRule, daily: DataFrame, day: date) -> DataFrame:
 
 
 def history(rule: LastSeenRule, daily: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of all ``days`` at once.
+    """The rows of all ``days`` at once, with only a few days in each task, ready to be written.
 
     A daily row stands for its id until the id's next row, for 28 days at most, so it is simply
-    repeated for those days. However busy an id is, its window holds one row per day at most.
+    repeated for those days. However busy an id is, its window holds one row per day at most. The
+    repeats are made after the last shuffle, which carries a row once per week rather than per day.
     """
     by_day = f"OVER (PARTITION BY {rule.id_column} ORDER BY _seen_on)"
+    ends = f"lead(_seen_on) {by_day} - 1, _seen_on + {OLDEST_AGE}, {sql_date(days.last)}"
     reigns = (
         _sightings(rule, daily, days.with_lookback())
         .selectExpr(
@@ -103,13 +108,18 @@ def history(rule: LastSeenRule, daily: DataFrame, days: DayRange) -> DataFrame:
             "_attributes",
             "_seen_on",
             f"max(_qualified_on) {by_day} AS _qualified_on",
-            f"greatest(_seen_on, {sql_date(days.first)}) AS _from",
-            f"least(lead(_seen_on) {by_day} - 1, _seen_on + {OLDEST_AGE}, {sql_date(days.last)})"
-            " AS _until",
+            f"greatest(datediff(_seen_on, {sql_date(days.first)}), 0) AS _from",
+            f"datediff(least({ends}), {sql_date(days.first)}) AS _until",
         )
         .where("_from <= _until")
     )
-    repeated = reigns.selectExpr("*", f"explode(sequence(_from, _until)) AS {DAY}")
+    repeated = (
+        reigns.selectExpr("*", "explode(sequence(_from - _from % 7, _until, 7)) AS _week")
+        .hint("rebalance", _WEEK_PARTITIONS, "_week")
+        .selectExpr("*", "sequence(greatest(_from, _week), least(_until, _week + 6)) AS _days")
+        .selectExpr("*", "explode(_days) AS _day")
+        .withColumn(DAY, F.expr(f"date_add({sql_date(days.first)}, _day)"))
+    )
     return _laid_out(rule, _aged(repeated))
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, merge_ranges, sql_date
 from rollcall.operators.activity import user_counts
 from rollcall.operators.series import on_every_day
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.family import Family
 from rollcall.plans.mobile import Mobile
-from rollcall.session import side_by_side
-from rollcall.sources.tables import Warehouse
+from rollcall.session import JOBS_AT_ONCE, side_by_side
+from rollcall.sources.tables import Notes, Table, Warehouse
 
 DEFAULT_DAYS = DayRange(date(2019, 2, 1), date(2019, 4, 30))
 
@@ -29,19 +31,30 @@ def backfill_in_chunks(
 ) -> list[DayRange]:
     """Write the chunks of ``days`` that are not finished yet, and return those still left.
 
-    A chunk reads its own 27 days of look-back from the daily rows, so chunks need nothing from
-    each other and run side by side. It is recorded as finished under ``label`` in the same step
-    that publishes its rows: repeat a label to resume, and take a new one to redo the range.
-    ``max_chunks`` ends the call early, for a backfill that has to fit between other work.
+    A chunk needs only daily rows, its own and those of the 27 days before, so chunks need nothing
+    from each other and run side by side. Their daily rows are stored first, which spares the next
+    chunk from reducing the same raw rows again for its look-back.
+
+    A chunk is recorded as finished under ``label`` in the same step that publishes its rows:
+    repeat a label to resume, and take a new one to redo the range. ``max_chunks`` ends the call
+    early, for a backfill that has to fit between other work.
     """
     records = {chunk: f"backfill {label} {chunk}" for chunk in days.chunks(chunk_days)}
-    pending = [chunk for chunk, record in records.items() if not family.last_seen.note(record)]
-    due = pending[:max_chunks]
-    side_by_side(
-        family.spark,
-        (partial(family.backfill_last_seen, chunk, notes={records[chunk]: True}) for chunk in due),
-    )
-    return pending[len(due) :]
+
+    def pending(table: Table, chunks: Iterable[DayRange]) -> list[DayRange]:
+        return [chunk for chunk in chunks if not table.note(records[chunk])]
+
+    def finishing(written: DayRange) -> Notes:
+        return {record: True for chunk, record in records.items() if chunk & written}
+
+    unfinished = pending(family.last_seen, records)
+    due = unfinished[:max_chunks]
+    for wave in batched(due, JOBS_AT_ONCE):
+        for stretch in merge_ranges(pending(family.daily, wave)):
+            family.store_daily(stretch, notes=finishing(stretch))
+        jobs = (partial(family.backfill_last_seen, one, notes=finishing(one)) for one in wave)
+        side_by_side(family.spark, jobs)
+    return unfinished[len(due) :]
 
 
 def replay_day_by_day(family: Family, state: DataFrame, days: DayRange) -> None:

@@ -118,9 +118,9 @@ class Family(ABC):
             return self.span()
         return DayRange.single(days) if isinstance(days, date) else days
 
-    def store_daily(self, days: DayRange) -> None:
+    def store_daily(self, days: DayRange, notes: Notes | None = None) -> None:
         """Write the daily partitions of ``days`` from the raw rows."""
-        self.daily.replace(stamped(self.daily_rows(days)), days)
+        self.daily.replace(stamped(self.daily_rows(days)), days, notes=notes)
 
     def store_last_seen(self, days: DayRange) -> None:
         """Write the last-seen partitions of ``days`` in the cheapest way that is open."""
@@ -137,7 +137,7 @@ class Family(ABC):
             DataFrame.unionByName,
             (history(self.rule, self._daily_input(days.with_lookback()), days) for days in ranges),
         )
-        self.last_seen.replace(stamped(rows), *ranges, notes=notes)
+        self.last_seen.replace(stamped(rows), *ranges, notes=notes, arranged=True)
 
     def seed_last_seen(self, day: date) -> None:
         """Write one last-seen partition from 28 days of daily rows, with no earlier state."""
@@ -175,7 +175,15 @@ class Family(ABC):
         return self.active_user_rows(days)
 
     def _daily_input(self, days: DayRange) -> DataFrame:
-        return stored_rows(self.daily, days) if self.daily.covers(days) else self.daily_rows(days)
+        """The daily rows of ``days``: as stored where they are, and from raw rows elsewhere."""
+        if self.daily.covers(days):
+            return stored_rows(self.daily, days)
+        gaps = self.daily.gaps(days)
+        if not days or gaps == [days]:
+            return self.daily_rows(days)
+        computed = self.daily_rows(DayRange(gaps[0].first, gaps[-1].last))
+        missing = computed.where(" OR ".join(gap.holds() for gap in gaps))
+        return missing.unionByName(stored_rows(self.daily, days), allowMissingColumns=True)
 
 
 def stored_rows(table: Table, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -44,7 +44,7 @@ def load_parsed(parsed: DataFrame, warehouse: Warehouse, name: str, day_column:
     judged = materialize(parsed)
     table = warehouse.table(name, day_column)
     quarantine = warehouse.table(f"{name}_quarantine", day_column=None)
-    loads = [(table, accepted(judged)), (quarantine, rejected(judged))]
+    loads = [(table, accepted(judged)), (quarantine, rejected(judged).hint("rebalance"))]
     side_by_side(warehouse.spark, (partial(target.overwrite, rows) for target, rows in loads))
     return judged.selectExpr("line_id", "status", *leaf_paths(judged.schema["record"]))
 

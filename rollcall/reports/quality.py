@@ -143,17 +143,13 @@ def desktop_dau_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def pathological_clients(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Each day's busiest mobile ids, with the devices and countries that give a clone away."""
     keys = [DAY, "client_id"]
-    habits = materialize(
-        flat_pings(Inputs(spark, source_dir).read("core_pings"))
-        .where("client_id IS NOT NULL")
-        .groupBy(*keys, "device", "country")
-        .agg(F.expr("count(DISTINCT ingest_id) AS own_pings"))
-    )
-    clients = habits.groupBy(*keys).agg(F.expr("sum(own_pings) AS pings"))
-    totals = habits.groupBy(DAY).agg(F.expr("sum(own_pings) AS all_pings"))
+    pings = flat_pings(Inputs(spark, source_dir).read("core_pings")).dropna(subset=keys)
+    clients = pings.groupBy(*keys).agg(F.expr("count(DISTINCT ingest_id) AS pings"))
+    totals = clients.groupBy(DAY).agg(F.expr("sum(pings) AS all_pings"))
     busiest = top_rows(clients, [DAY], "pings DESC, client_id", top, "client_rank")
+    # Devices and countries are counted in a second pass, for the few winners alone.
     return (
-        habits.join(busiest.join(totals, DAY), keys)
+        pings.join(materialize(busiest.join(totals, DAY)), keys)
         .groupBy(*keys, "client_rank", "pings", "all_pings")
         .agg(
             F.expr("count(DISTINCT device) AS devices"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+JOBS_AT_ONCE = 4
 
 Result = TypeVar("Result")
 
@@ -84,8 +85,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent jobs four at a time, so that one's idle cores work for the others."""
+    """Run independent jobs a few at a time, so that one's idle cores work for the others."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
         running = [pool.submit(in_session(job)) for job in jobs]
         return [job.result() for job in running]

@@ -81,17 +81,18 @@ class Table:
         stored = self._partitions(self._manifest(), last_write_only)
         return sorted({date.fromisoformat(day) for day, _ in stored})
 
+    def gaps(self, days: DayRange) -> list[DayRange]:
+        """The parts of ``days`` that ``replace`` has never written, not even with no rows."""
+        return days.without(self._manifest().finished_ranges)
+
     def unfinished(self, days: DayRange) -> DayRange:
-        """The rest of ``days``, from the first one that ``replace`` has not written yet."""
-        for finished in self._manifest().finished_ranges:
-            if days.first in finished:
-                rest = DayRange(shift(finished.last, 1), days.last)
-                return NO_DAYS if days.last in finished else rest
-        return days
+        """The rest of ``days``, from their first gap."""
+        gaps = self.gaps(days)
+        return DayRange(gaps[0].first, days.last) if gaps else NO_DAYS
 
     def covers(self, days: DayRange) -> bool:
-        """Whether ``replace`` has written all of a non-empty range, be it with no rows."""
-        return bool(days) and not self.unfinished(days)
+        """Whether ``days`` are not empty and have no gap."""
+        return bool(days) and not self.gaps(days)
 
     def read(self, days: Container[date] = ALL_DAYS, last_write_only: bool = False) -> DataFrame:
         """The rows of ``days`` as they are now. Other days' folders are not even listed."""
@@ -115,16 +116,19 @@ class Table:
         if not self.exists():
             self._publish(StructType.fromDDL(schema), None, [], lambda day: False, None)
 
-    def replace(self, rows: DataFrame, *ranges: DayRange, notes: Notes | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, *ranges: DayRange, notes: Notes | None = None, arranged: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of the given days, emptying those without rows.
 
-        A row of any other day is an error, and then the table stays as it was.
+        A row of any other day is an error, and then the table stays as it was. Rows that are
+        ``arranged`` have only a few days in each task, and are written without another shuffle.
         """
 
         def in_ranges(day: str) -> bool:
             return any(date.fromisoformat(day) in days for days in ranges)
 
-        write, written = self._write(rows, many_days=sum(map(len, ranges)) > 1)
+        write, written = self._write(rows, sum(map(len, ranges)) > 1, arranged)
         if strays := [day for day in written if not in_ranges(day)]:
             raise ValueError(f"rows for {self.path} carry days outside the run: {strays}")
         self._publish(rows.schema, write, written, in_ranges, notes, finished=ranges)
@@ -167,15 +171,18 @@ class Table:
                     unused.append(f"{folder}/{name}")
         return [f"{self.path}/{path}" for path in sorted(unused)]
 
-    def _write(self, rows: DataFrame, many_days: bool = True) -> tuple[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, many_days: bool = True, arranged: bool = False
+    ) -> tuple[str, list[str]]:
         """Write ``rows`` to a new folder; returns its id and the days it holds."""
         write = f"w{uuid.uuid4().hex}"
         target = f"{self.path}/{self._subfolder(_UNPARTITIONED, write)}"
         options = {"format": "parquet", "partitionBy": self.day_column, **self._folder.options}
         if self.day_column and many_days:
             # Rebalancing gives each day few, well-sized files, and a large day many tasks.
+            by_day = rows if arranged else rows.hint("rebalance", self.day_column)
             with preferring(rows.sparkSession, *_PARALLEL_SMALL_DAYS):
-                rows.hint("rebalance", self.day_column).write.save(target, **options)
+                by_day.write.save(target, **options)
         else:
             rows.write.save(target, **options)
         written = self._days_in(write)

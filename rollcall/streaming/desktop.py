@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.days import DAY, NO_DAYS, DayRange, influenced_by, merge_ranges
 from rollcall.operators.activity import rolling_activity, user_counts
 from rollcall.plans.loading import DESKTOP_LINE_SCHEMA
-from rollcall.sources.files import stream_lines
+from rollcall.sources.files import on_all_cores, stream_lines
 from rollcall.sources.inputs import DELIVERY_DAY
 from rollcall.sources.parsing import accepted, parse_json_lines, rejected
 from rollcall.sources.tables import Table
@@ -38,7 +38,7 @@ class UsersByChannel(StreamJob):
         known = sightings.days()
         span = DayRange(known[0], known[-1]) if known else NO_DAYS
         reached = influenced_by(sightings.days(last_write_only=True), span.last)
-        stale = merge_ranges([*reached, counts.unfinished(span)]) or [NO_DAYS]
+        stale = merge_ranges([*reached, *counts.gaps(span)]) or [NO_DAYS]
         rows = reduce(DataFrame.unionByName, (self._count(sightings, days) for days in stale))
         counts.replace(rows, *stale, notes={LAST_BATCH: batch_id})
 
@@ -76,18 +76,16 @@ class LandingIngest(StreamJob):
 
     def source(self) -> DataFrame:
         if self.files_dir:
-            lines = stream_lines(self.spark, self.files_dir, self.extension, self.files_per_batch)
-        else:
-            lines = self.stream("landing_lines").where(F.col("file_name").endswith(self.extension))
-        return parse_json_lines(lines, DESKTOP_LINE_SCHEMA)
+            return stream_lines(self.spark, self.files_dir, self.extension, self.files_per_batch)
+        return self.stream("landing_lines").where(F.col("file_name").endswith(self.extension))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = parse_json_lines(on_all_cores(batch), DESKTOP_LINE_SCHEMA).persist()
         try:
-            append_once(self.accepted, accepted(batch, "file_name"), batch_id)
-            append_once(self.quarantine, rejected(batch), batch_id)
+            append_once(self.accepted, accepted(parsed, "file_name"), batch_id)
+            append_once(self.quarantine, rejected(parsed).hint("rebalance"), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         good = self.accepted.read().selectExpr("file_name", "client_id", "true AS good")

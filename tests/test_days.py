@@ -1,3 +1,4 @@
+import itertools
 from datetime import date
 
 import pytest
@@ -10,6 +11,15 @@ def span(first, last):
     return DayRange(day(first), day(last))
 
 
+def test_taking_ranges_out_leaves_the_other_days():
+    ranges = [DayRange(day(a), day(b)) for a in range(6) for b in range(a - 1, 6)]
+    for whole, one, other in itertools.product(ranges, repeat=3):
+        left = whole.without([one, other])
+        assert [d for piece in left for d in piece] == sorted({*whole} - {*one, *other})
+        assert left == merge_ranges(left)
+    assert ALL_DAYS.without([ALL_DAYS]) == []
+
+
 def test_a_range_includes_both_ends():
     assert list(span(0, 2)) == [day(0), day(1), day(2)]
     assert day(2) in span(0, 2) and day(3) not in span(0, 2)
