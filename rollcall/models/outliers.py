@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY
@@ -11,67 +11,111 @@ from rollcall.reports.quality import ping_faults
 from rollcall.session import materialize
 from rollcall.sources.inputs import Inputs
 
-# The signals that point to each kind of trouble. All are logarithms and grow with suspicion.
-# Faults are counted against a tenth of the pings, so one bad ping does not condemn a quiet id.
+# What one installation rarely changes.
+STEADY_FIELDS = ("device", "country", "profile_date")
+
+# For each kind of trouble, the counts that point to it and what each ordinarily grows with.
 SIGNALS = {
-    "cloned": ("log1p(devices)", "log1p(countries)", "log1p(profiles)"),
-    "automated": ("log1p(pings / active_days)", "log1p(busiest_day)"),
-    "corrupt": ("log1p(out_of_range / (1 + pings / 10))", "log1p(undated / (1 + pings / 10))"),
+    "cloned": {f"{field}_changes": "chances_to_change" for field in STEADY_FIELDS},
+    "automated": {"pings": "active_days", "busiest_day": "log2(1 + active_days)"},
+    "corrupt": {"out_of_range": "pings", "bad_profile_date": "pings"},
 }
-# Even if nearly all ids agree on a signal, a doubling counts as one step away from them at most.
-MIN_STEP = 0.7
+# Added to both a count and its expectation, so that one odd ping does not condemn a quiet id.
+BENEFIT_OF_DOUBT = 2
 CANDIDATE_SCORE = 2.5
 
 
 def id_profiles(pings: DataFrame) -> DataFrame:
-    """One row per id from ``flat_pings``. Distinct counts are sketched, so state stays small."""
-    varied = {"devices": "device", "countries": "country", "profiles": "profile_date"}
-    distinct = (
+    """One row per id from ``flat_pings``, with the counts behind all signals.
+
+    A field's values are hashed into the 64 bits of a number. That bounds its changes from below,
+    within each day and over all days, in a fixed space however many values a cloned id has.
+    """
+    faults = ["out_of_range", "bad_profile_date"]
+    marks = [
+        f"if({field} IS NULL, 0, shiftleft(1L, hash({field}) & 63)) AS {field}"
+        for field in STEADY_FIELDS
+    ]
+    days = (
         pings.where("client_id IS NOT NULL")
         .withColumns(ping_faults())
-        .selectExpr(
-            "ingest_id", "client_id", DAY, "out_of_range", "bad_profile_date", *varied.values()
-        )
+        .selectExpr("ingest_id", "client_id", DAY, *faults, *marks)
         .distinct()
+        .groupBy("client_id", DAY)
+        .agg(
+            F.expr("count(*) AS pings"),
+            *(F.count_if(fault).alias(fault) for fault in faults),
+            *(F.bit_or(field).alias(field) for field in STEADY_FIELDS),
+        )
     )
-    days = distinct.groupBy("client_id", DAY).agg(
-        F.expr("count(*) AS pings"),
-        F.expr("count_if(out_of_range) AS out_of_range"),
-        F.expr("count_if(bad_profile_date) AS undated"),
-        *(F.approx_count_distinct(field, 0.1).alias(name) for name, field in varied.items()),
-    )
+
+    def changes(field: str) -> Column:
+        within_days = f"sum(greatest(bit_count({field}) - 1, 0))"
+        return F.expr(f"greatest({within_days}, bit_count(bit_or({field})) - 1) AS {field}_changes")
+
     return days.groupBy("client_id").agg(
         F.expr("count(*) AS active_days"),
         F.expr("max(pings) AS busiest_day"),
-        *(F.expr(f"sum({name}) AS {name}") for name in ("pings", "out_of_range", "undated")),
-        *(F.expr(f"max({name}) AS {name}") for name in varied),
+        F.expr("sum(least(pings, 64)) AS chances_to_change"),
+        *(F.sum(name).alias(name) for name in ("pings", *faults)),
+        *map(changes, STEADY_FIELDS),
     )
 
 
+def learn_scores(profiles: DataFrame) -> dict[str, str]:
+    """For each signal, a SQL expression for how many steps a profile lies above the ordinary.
+
+    A count is first held against what an ordinary id with as much activity would show. The median
+    id is then at 0 and the 99th percentile at one step, but a step is at least a doubling. Every
+    id weighs the same in this, so the busy ones that are sought cannot shift it.
+    """
+    bases = {count: base for signals in SIGNALS.values() for count, base in signals.items()}
+    rates = profiles.selectExpr(
+        *(f"nvl(expm1(avg(log1p({count} / {base}))), 0)" for count, base in bases.items())
+    ).first()
+    doublings = {
+        count: f"log2(({count} + {BENEFIT_OF_DOUBT}) / ({rate}D * {base} + {BENEFIT_OF_DOUBT}))"
+        for (count, base), rate in zip(bases.items(), rates)
+    }
+    spreads = profiles.selectExpr(
+        *(f"percentile_approx({one}, array(0.5, 0.99))" for one in doublings.values())
+    ).first()
+    scores = {}
+    for (count, excess), spread in zip(doublings.items(), spreads):
+        median, upper = spread or (0, 0)
+        scores[count] = f"greatest(({excess} - {median}D) / {max(upper - median, 1)}D, 0)"
+    return scores
+
+
 def pathological_client_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every mobile id for being cloned, automated or corrupt, as candidates for exclusion.
 
-    The ids themselves show what is ordinary: for each signal, the median id is at 0 and the 95th
-    percentile at one step. Each id weighs the same in that, however many pings it sends. An id's
-    score is its most steps on any signal, and ``reason`` names the kind of trouble behind it.
+    The ids themselves show what is ordinary. Each kind of trouble scores as its strongest signal,
+    and ``score`` is the distance from the ordinary over all three kinds. For a candidate,
+    ``reason`` names the main kind and ``evidence`` the signal.
     """
     profiles = materialize(id_profiles(flat_pings(Inputs(spark, source_dir).read("core_pings"))))
-    signals = [signal for group in SIGNALS.values() for signal in group]
-    norms = profiles.selectExpr(
-        *(f"nvl(percentile_approx({one}, array(0.5, 0.95)), array(0D, 0D))" for one in signals)
-    ).first()
-    steps = {
-        signal: f"({signal} - {median}D) / {max(upper - median, MIN_STEP)}D"
-        for signal, (median, upper) in zip(signals, norms)
-    }
-    scores = [
-        f"greatest(0D, {', '.join(steps[signal] for signal in group)}) AS {kind}_score"
-        for kind, group in SIGNALS.items()
+    scores = learn_scores(profiles)
+    by_kind = [
+        f"greatest({', '.join(scores[count] for count in counts)}) AS {kind}_score"
+        for kind, counts in SIGNALS.items()
     ]
-    reasons = " ".join(f"WHEN {kind}_score THEN '{kind}'" for kind in SIGNALS)
-    return (
-        profiles.selectExpr("client_id", "pings", "active_days", *scores)
-        .selectExpr("*", f"greatest({', '.join(f'{kind}_score' for kind in SIGNALS)}) AS score")
-        .selectExpr("*", f"score >= {CANDIDATE_SCORE} AS is_candidate")
-        .selectExpr("*", f"if(is_candidate, CASE score {reasons} END, NULL) AS reason")
+    # Many installations behind one id also explain its volume, so clear cloning comes first.
+    findings = ", ".join(
+        f"""struct({kind == "cloned"} AND {scores[count]} >= {CANDIDATE_SCORE} AS is_clone,
+            {scores[count]} AS score, '{kind}' AS reason, '{count}' AS evidence)"""
+        for kind, counts in SIGNALS.items()
+        for count in counts
+    )
+    scored = profiles.selectExpr(
+        "client_id", "pings", "active_days", *by_kind, f"greatest({findings}) AS worst"
+    )
+    distance = f"sqrt({' + '.join(f'pow({kind}_score, 2)' for kind in SIGNALS)})"
+    is_candidate = f"{distance} >= {CANDIDATE_SCORE}"
+    return scored.selectExpr(
+        "* EXCEPT (worst)",
+        f"{distance} AS score",
+        f"{is_candidate} AS is_candidate",
+        f"if({is_candidate}, worst.reason, NULL) AS reason",
+        f"if({is_candidate}, worst.evidence, NULL) AS evidence",
     )

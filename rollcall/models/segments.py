@@ -27,7 +27,7 @@ def learn_segments(rows: DataFrame, features: Sequence[str], count: int) -> Colu
     """
     as_vector = array_to_vector(F.array(*features)).alias("features")
     points = materialize(rows.groupBy(*features).count().select(as_vector, "count"))
-    if points.isEmpty():
+    if points.count() < 2:
         return F.lit(0)
     model = KMeans(k=count, weightCol="count", seed=1, maxIter=50, tol=0.002).fit(points)
     distances = [

@@ -61,21 +61,22 @@ def only_active(events: DataFrame, inputs: Inputs) -> DataFrame:
     return attributed.join(inputs.read("passive_event_types"), "event_type", "anti")
 
 
-def user_days(events: DataFrame) -> DataFrame:
+def user_days(events: DataFrame, weight: str = "1") -> DataFrame:
     """Reduce active events to one row per user and day, with the number of ``events``.
 
     ``country`` is the most frequent one, ties going to the first seen and then the smallest.
-    ``seen_in_tier1_country`` looks at all of the day's events, not only at that country.
+    ``seen_in_tier1_country`` looks at all of the day's events, not only at that country. A row
+    stands for ``weight`` events, the first of them at its ``event_time``.
     """
     marked = events.select(
         "user_id",
         DAY,
-        F.lit(1).alias("events"),
+        F.expr(weight).alias("events"),
         is_tier1_name("country").alias("seen_in_tier1_country"),
         ballot(["country"], order=F.expr(f"coalesce(event_time, {_BEFORE_ALL_TIME})")),
     )
     totals = {"events": "sum", "seen_in_tier1_country": "max"}
-    reduced = tallied_modes(marked, ["user_id", DAY], totals)
+    reduced = tallied_modes(marked, ["user_id", DAY], totals, weight="events")
     return reduced.selectExpr(DAY, "user_id", "events", "country", "seen_in_tier1_country")
 
 

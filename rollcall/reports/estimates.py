@@ -19,6 +19,8 @@ SKETCH_BITS = 14
 # The largest quantile sketch there is. It places a value within 0.005% of its true rank.
 QUANTILE_SKETCH_SIZE = 65_535
 PERMILLES = (500, 900, 990, 999)
+# Every task makes a sketch. They are first merged in this many groups, so no task merges them all.
+MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 
 def sampled_mau_estimate(
@@ -76,8 +78,14 @@ def approx_weekly_overlap(
     """Store one theta sketch of mobile clients per week, and estimate what any two weeks share."""
     mobile = Mobile(spark, source_dir, warehouse_dir)
     table = mobile.warehouse.table("mobile_client_sketches", day_column="week")
-    sketch = F.expr(f"theta_sketch_agg(xxhash64(client_id), {SKETCH_BITS}) AS clients")
-    table.overwrite(mobile.pings().groupBy(F.expr(f"trunc({DAY}, 'week') AS week")).agg(sketch))
+    table.overwrite(
+        mobile.pings()
+        .selectExpr("client_id", f"trunc({DAY}, 'week') AS week", MERGE_GROUP)
+        .groupBy("week", "merge_group")
+        .agg(F.expr(f"theta_sketch_agg(xxhash64(client_id), {SKETCH_BITS}) AS clients"))
+        .groupBy("week")
+        .agg(F.expr(f"theta_union_agg(clients, {SKETCH_BITS}) AS clients"))
+    )
 
     weeks, last_week = table.read(), sql_date(max(table.days(), default=NO_DAYS.last))
     earlier = weeks.where(f"week < {last_week}").selectExpr(
@@ -104,12 +112,19 @@ def approx_cap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     measures = (
         pings.unpivot([], list(COUNTERS), "measure_name", "value")
         .where("value >= 0")
-        .groupBy("measure_name")
+        .selectExpr("*", MERGE_GROUP)
+        .groupBy("measure_name", "merge_group")
         .agg(
             F.expr("count(*) AS value_count"),
             F.expr(f"count_if(value > {COUNTER_CAP}) AS above_cap"),
             F.expr(f"kll_sketch_agg_bigint(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
         )
+        .groupBy("measure_name")
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr("sum(above_cap) AS above_cap"),
+            F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
     )
     ranks = ", ".join(f"{permille / 1000}D" for permille in PERMILLES)
     quantiles = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
@@ -131,10 +146,16 @@ def approx_heavy_clients(spark: SparkSession, source_dir: str, share: float = 0.
     places, counters = round(2 / share), round(40 / share)
     pings = Inputs(spark, source_dir).read("core_pings").where("client_id IS NOT NULL")
     return (
-        pings.selectExpr(
-            f"approx_top_k(lower(client_id), {places}, {counters}) AS heaviest",
-            "count(*) AS total_pings",
+        pings.selectExpr("lower(client_id) AS id", MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(id, {counters}) AS ids"), F.expr("count(*) AS pings"))
+        # Spark cannot combine zero sketches. With a key, no pings make no group.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(ids, {counters}) AS ids"),
+            F.expr("sum(pings) AS total_pings"),
         )
+        .selectExpr(f"approx_top_k_estimate(ids, {places}) AS heaviest", "total_pings")
         .selectExpr("inline(heaviest) AS (client_id, approx_pings)", "total_pings")
         .where(f"approx_pings >= {0.75 * share}D * total_pings")
     )

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -33,26 +33,29 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 @contextmanager
-def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Within the block, give a setting this value unless the session's owner has chosen one.
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session's owner has left open.
 
-    Blocks may overlap in several threads; the setting is withdrawn when the last one ends.
+    Blocks may overlap in several threads; a setting is withdrawn when the last one ends.
     """
-    key = (spark, setting)
     with _SETTINGS_LOCK:
-        ours = key in _SETTING_USERS or spark.conf.get(setting, None) is None
-        if ours:
-            _SETTING_USERS[key] += 1
-            spark.conf.set(setting, value)
+        ours = [
+            name
+            for name in settings
+            if (spark, name) in _SETTING_USERS or spark.conf.get(name, None) is None
+        ]
+        for name in ours:
+            _SETTING_USERS[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if ours:
-            with _SETTINGS_LOCK:
-                _SETTING_USERS[key] -= 1
-                if not _SETTING_USERS[key]:
-                    del _SETTING_USERS[key]
-                    spark.conf.unset(setting)
+        with _SETTINGS_LOCK:
+            for name in ours:
+                _SETTING_USERS[spark, name] -= 1
+                if not _SETTING_USERS[spark, name]:
+                    del _SETTING_USERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Spark's reader for each file extension.
 FORMATS = {
@@ -37,11 +38,16 @@ def read_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return files.selectExpr("monotonically_increasing_id() AS line_id", *_LINE_COLUMNS)
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files that also takes those moved in with an old modification time."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_lines(
     spark: SparkSession, folder: str, extension: str, files_per_batch: int
 ) -> DataFrame:
     """Like ``read_lines`` for files as they arrive. A stream cannot number its lines."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch)
     files = reader.text(folder, pathGlobFilter=f"*{extension}", recursiveFileLookup=True)
     return files.selectExpr("bigint(NULL) AS line_id", *_LINE_COLUMNS)
 

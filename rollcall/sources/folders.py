@@ -41,6 +41,9 @@ class Folder:
     def has(self, file: str) -> bool:
         return self._files.exists(self._locate(file))
 
+    def has_folder(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._locate(name)).isDirectory()
+
     def read_text(self, file: str) -> str:
         stream = self._files.open(self._locate(file))
         try:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.files import arriving_files
+from rollcall.sources.folders import Folder
 from rollcall.vocabulary import PAGES_VISITED
 
 # The column that holds the day in the raw desktop and mobile tables.
@@ -69,7 +71,8 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, starting with those already there."""
-        # As a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        name = f"{table}.parquet"
+        # A stream takes a single file only as a pattern, but finds partitions only in a folder.
+        path = name if Folder(self.spark, self.folder).has_folder(name) else f"{{{name}}}"
+        reader = arriving_files(self.spark, files_per_batch).schema(SCHEMAS[table])
+        return reader.parquet(f"{self.folder}/{path}")

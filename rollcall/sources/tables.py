@@ -34,10 +34,10 @@ GENERATED_TIME = "generated_time"
 
 _UNPARTITIONED = ""
 # Up to this many folders are listed sooner directly than by a Spark job with a task for each.
-_DIRECT_LISTING = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 # Opening a file takes longer than filling it with a small day, so small days are not merged
 # into one task that would open theirs one after another.
-_PARALLEL_SMALL_DAYS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+_PARALLEL_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Notes = Mapping[str, object]
 
@@ -108,7 +108,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        with preferring(self.spark, *_DIRECT_LISTING):
+        with preferring(self.spark, _DIRECT_LISTING):
             return reader.parquet(*folders).selectExpr(*map(quote, schema.names))
 
     def create(self, schema: str) -> None:
@@ -181,7 +181,7 @@ class Table:
         if self.day_column and many_days:
             # Rebalancing gives each day few, well-sized files, and a large day many tasks.
             by_day = rows if arranged else rows.hint("rebalance", self.day_column)
-            with preferring(rows.sparkSession, *_PARALLEL_SMALL_DAYS):
+            with preferring(rows.sparkSession, _PARALLEL_SMALL_DAYS):
                 by_day.write.save(target, **options)
         else:
             rows.write.save(target, **options)

@@ -34,8 +34,14 @@ class UserDays(KeyedRefresh):
         events = only_active(log_events(self.stream), self.inputs)
         return events.selectExpr(*self.keys, "event_time", "country")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        tallies = batch.groupBy(*self.keys, "country").agg(
+            F.expr("min(event_time) AS event_time"), F.expr("count(*) AS events")
+        )
+        super().apply(tallies, batch_id)
+
     def summarise(self, facts: DataFrame) -> DataFrame:
-        return user_days(facts)
+        return user_days(facts, weight="events")
 
 
 class MonthlyUsers(StreamJob):

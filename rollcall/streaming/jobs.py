@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.days import DAY, DayRange, distinct_days
-from rollcall.session import materialize, no_rows
+from rollcall.session import materialize, no_rows, preferring
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import Table, Warehouse
 
@@ -23,6 +23,15 @@ FILES_PER_BATCH = 10_000
 # A day that has been appended to more often than this is rewritten in one piece.
 MAX_PIECES = 32
 
+# A job's state, if it has any, lies on disk, and each batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose batches are applied to stored tables."""
@@ -62,14 +71,15 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint with a trigger such as ``processingTime="5 minutes"``."""
-        return (
+        writer = (
             self.source()
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.folder}/{self.name}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        with preferring(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived, stop, and return the result."""

@@ -15,55 +15,45 @@ from rollcall.plans.mobile import (
     client_pings,
     flat_pings,
 )
-from rollcall.session import materialize
 from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.streaming.jobs import (
-    KeyedRefresh,
-    StreamJob,
-    append_unseen,
-    has_taken,
-    replace_days,
-)
+from rollcall.streaming.jobs import KeyedRefresh, StreamJob, has_taken, replace_days
 
 
 class DistinctDocuments(StreamJob):
     """One row per document, filed under the day of its first delivery.
 
-    Copies of a ping share its day, so they are recognised among that day's deliveries alone. A
-    document can come again on any day, so each batch looks its documents up in the whole table,
-    but it rewrites only the days on which one of them is or was filed.
+    A document can come again on any day, so it is looked up in Spark's state store rather than in
+    the table. Its state names the days it came on, and only those are rewritten.
     """
 
     name = "distinct_documents"
     keys = ["document_id", "client_id"]
 
     def source(self) -> DataFrame:
-        pings = flat_pings(self.stream("core_pings")).dropna(subset=self.keys)
-        return pings.selectExpr(*self.keys, "ingest_id", DAY, "durations")
+        return (
+            flat_pings(self.stream("core_pings"))
+            .dropna(subset=self.keys)
+            .selectExpr(*self.keys, "ingest_id", DAY, "durations")
+            .dropDuplicates(["ingest_id"])
+            .groupBy(*self.keys)
+            .agg(
+                F.expr(f"min(struct(ingest_id, {DAY}, durations)) AS first"),
+                F.expr("count(*) AS deliveries"),
+                F.expr(f"collect_set({DAY}) AS days"),
+            )
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        documents = self.table("documents")
+        changes, documents = self.table("changes", day_column=None), self.table("documents")
+        # Reading the batch is what saves its state, so even a repeated one is read in full.
+        changes.overwrite(batch.selectExpr("*", f"first.{DAY}"))
         if has_taken(documents, batch_id):
             return
-        deliveries = self.table("deliveries")
-        arrived = append_unseen(deliveries, batch, ["ingest_id"], batch_id)
-        rows = arrived.groupBy(*self.keys).agg(
-            F.expr(f"min(struct(ingest_id, {DAY}, durations)) AS first"),
-            F.expr("count(*) AS deliveries"),
-            F.expr(f"collect_set({DAY}) AS days"),
-        )
-        days = set(deliveries.days(last_write_only=True))
+        rows = changes.read()
+        days = set(distinct_days(rows, "explode(days)"))
         if documents.exists():
-            rows = materialize(rows)
-            days.update(distinct_days(documents.read().join(rows, self.keys, "semi")))
-            both = rows.alias("new").join(documents.read(days).alias("old"), self.keys, "full")
-            rows = both.selectExpr(
-                *self.keys,
-                "least(old.first, new.first) AS first",
-                "nvl(old.deliveries, 0) + nvl(new.deliveries, 0) AS deliveries",
-                "coalesce(array_union(old.days, new.days), old.days, new.days) AS days",
-            )
-        replace_days(documents, rows.selectExpr("*", f"first.{DAY}"), days, batch_id)
+            rows = rows.unionByName(documents.read(days).join(rows, self.keys, "anti"))
+        replace_days(documents, rows, days, batch_id)
 
     def result(self) -> DataFrame:
         documents = self.table("documents").read()

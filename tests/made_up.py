@@ -117,6 +117,7 @@ def _ping(rng, ids, number):
     sent = datetime.combine(day - timedelta(rng.choice([0, 0, 2])), rng.choice(_TIMES))
     keys = [None, "", "findit.actionbar", "Findit.actionbar", "seekr.actionbar", "plain", ".x"]
     entry = [{"key": rng.choice(keys), "value": rng.choice(_COUNTS)} for _ in range(4)] + [None]
+    created = [None, -719163, -719162, (day - date(1970, 1, 1)).days, 2932896, 2932897, 2**62]
     return {
         "ingest_id": number,
         "submission_date_s3": day,
@@ -130,7 +131,7 @@ def _ping(rng, ids, number):
                 **_texts(rng, "geo_city", "app_build_id", "normalized_channel"),
             },
         ),
-        "profile_date": rng.choice([None, -719163, -719162, 17000, 2932896, 2932897, 2**62]),
+        "profile_date": rng.choice(created),
         **{name: rng.choice(_COUNTS) for name in ("sessions", "durations", "flash_usage")},
         "app_name": rng.choice(
             ["Heron", "Lumen", "Wren", "HeronTV"] * 3 + [None, "", "HERONT", "Wr😀n", "ren" * 900]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rollcall import models
+from rollcall.days import shift
 from rollcall.models.segments import FEATURES
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from tests.helpers import assert_same_rows, defined_rows
@@ -93,20 +94,37 @@ def test_segment_features_are_exact(spark, odd_dir):
     assert_same_rows(models.desktop_usage_segments(spark, odd_dir).drop("segment"), expected)
 
 
+def test_clients_that_are_all_alike_make_one_segment(spark, tmp_path):
+    rows = [{DELIVERY_DAY: DAYS[0], "client_id": client} for client in "abc"]
+    segments = models.desktop_usage_segments(spark, write_tables(tmp_path, {"desktop_daily": rows}))
+    assert_same_rows(segments.select("segment"), [(0,)] * 3)
+
+
 def test_planted_ids_are_flagged_for_the_right_reason(spark, tmp_path):
-    # Made-up pings: 300 ordinary clients, and one id for each kind of trouble.
-    def pings(client, count, devices=1, durations=60):
+    # Made-up pings: 300 ordinary clients, one that changes phones, and several kinds of trouble.
+    def pings(client, count, devices=1, durations=60, days=1):
         return [
-            {"client_id": client, "device": f"model {n % devices}", "durations": durations}
+            {
+                "client_id": client,
+                DELIVERY_DAY: shift(DAYS[0], n * days // count),
+                "device": f"model {n * devices // count}",
+                "durations": durations,
+            }
             for n in range(count)
         ]
 
     rows = [ping for number in range(300) for ping in pings(f"user {number}", 1 + number % 9)]
-    rows += pings("clone", 30, devices=30) + pings("bot", 900) + pings("broken", 20, durations=-1)
-    table = [row | {"ingest_id": n, DELIVERY_DAY: DAYS[0]} for n, row in enumerate(rows)]
+    rows += pings("new phone", 200, devices=2, days=50) + pings("one slip", 1, durations=-1)
+    rows += pings("clone", 30, devices=30) + pings("slow clone", 30, devices=30, days=30)
+    rows += pings("bot", 900) + pings("broken", 20, durations=-1)
+    table = [row | {"ingest_id": n} for n, row in enumerate(rows)]
     scores = models.pathological_client_scores(spark, write_tables(tmp_path, {"core_pings": table}))
-    flagged = scores.where("is_candidate").select("client_id", "reason")
-    assert_same_rows(flagged, [("clone", "cloned"), ("bot", "automated"), ("broken", "corrupt")])
+    assert dict(scores.where("is_candidate").select("client_id", "reason").collect()) == {
+        "clone": "cloned",
+        "slow clone": "cloned",
+        "bot": "automated",
+        "broken": "corrupt",
+    }
 
 
 def test_the_busiest_id_scores_highest_and_few_are_flagged(spark, large_dir):

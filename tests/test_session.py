@@ -28,8 +28,8 @@ def test_materialized_rows_come_from_files(spark, count):
 
 
 def test_a_preferred_setting_lasts_until_the_last_block_ends(spark):
-    with preferring(spark, SETTING, "77"):
-        with preferring(spark, SETTING, "77"):
+    with preferring(spark, {SETTING: "77"}):
+        with preferring(spark, {SETTING: "77"}):
             pass
         assert spark.conf.get(SETTING) == "77"
     assert spark.conf.get(SETTING, None) is None
@@ -38,7 +38,7 @@ def test_a_preferred_setting_lasts_until_the_last_block_ends(spark):
 def test_a_preferred_setting_gives_way_to_the_owner(spark):
     session = spark.newSession()
     session.conf.set(SETTING, "5")
-    with preferring(session, SETTING, "77"):
+    with preferring(session, {SETTING: "77"}):
         assert session.conf.get(SETTING) == "5"
     assert session.conf.get(SETTING) == "5"
 

@@ -1,8 +1,11 @@
 """Streams give the batch answer whatever the order of arrival, and wherever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.streaming import accounts, desktop, jobs, pings
 from tests.helpers import assert_same_rows, defined_rows, stop_before_publishing
 from tests.made_up import DAYS, odd_tables, write_tables
@@ -58,6 +61,20 @@ def test_counts_follow_days_that_come_late_or_after_a_gap(spark, tmp_path, wareh
         assert_same_rows(counts, defined_rows(source, "stream_desktop_mau"))
 
 
+def test_a_source_may_be_partitioned_by_day_and_its_files_old(
+    spark, odd_dir, tmp_path, warehouse_dir
+):
+    rows, folder = Inputs(spark, odd_dir).read("desktop_daily"), tmp_path / "desktop_daily.parquet"
+    on_time, late = (rows.where(f"month({DELIVERY_DAY}) {test} 2") for test in (">", "="))
+    on_time.write.parquet(str(folder), partitionBy=DELIVERY_DAY)
+    desktop.stream_desktop_mau(spark, str(tmp_path), warehouse_dir)
+    late.write.parquet(str(folder), mode="append", partitionBy=DELIVERY_DAY)
+    for file in folder.glob("*=2019-02-*/*.parquet"):
+        os.utime(file, (86_400, 86_400))
+    counts = desktop.stream_desktop_mau(spark, str(tmp_path), warehouse_dir)
+    assert_same_rows(counts, defined_rows(odd_dir, "stream_desktop_mau"))
+
+
 def test_users_leave_when_later_events_move_the_window(spark, tmp_path, warehouse_dir):
     source, users = tmp_path / "source", []
     for part, days in enumerate([DAYS[3:9], DAYS[-1:]]):
