@@ -90,6 +90,16 @@ class DayRange:
 ALL_DAYS = DayRange(date.min, date.max)
 NO_DAYS = DayRange(date(1970, 1, 2), date(1970, 1, 1))
 
+# What a job's ``days`` argument may be. None stands for all days of the source.
+Days = DayRange | date | None
+
+
+def as_range(days: Days) -> DayRange:
+    """``days`` as a range; the whole calendar for None."""
+    if days is None:
+        return ALL_DAYS
+    return DayRange.single(days) if isinstance(days, date) else days
+
 
 def merge_ranges(ranges: Iterable[DayRange]) -> list[DayRange]:
     """The fewest ranges that hold the same days, in order."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
 from rollcall.plans.desktop import Desktop
 from rollcall.session import materialize
+from rollcall.vocabulary import DEFAULT_DAYS
 
 HABITS = ("days_since_seen", "days_since_first", "days_active")
 
@@ -68,7 +69,7 @@ def learn_churn(examples: DataFrame) -> Column:
 
 
 def desktop_churn_model(
-    spark: SparkSession, source_dir: str, cutoff: date = date(2019, 4, 2)
+    spark: SparkSession, source_dir: str, cutoff: date = shift(DEFAULT_DAYS.last, -MONTH_DAYS)
 ) -> DataFrame:
     """Score the monthly users of ``cutoff`` for churn, beside what then happened.
 

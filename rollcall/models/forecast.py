@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, distinct_days, shift, sql_date
 from rollcall.plans.desktop import Desktop
 from rollcall.session import materialize
+from rollcall.vocabulary import DEFAULT_DAYS
 
 TRAINING_DAYS = 56
+HORIZON_DAYS = 14
 
 # Each activity state with the fewest and most days since a client in it was last seen.
 STATES = {"daily": (0, 0), "weekly": (1, 6), "monthly": (7, 27), "lapsed": (28, len(ALL_DAYS))}
 
 
 def desktop_dau_forecast(
-    spark: SparkSession, source_dir: str, cutoff: date = date(2019, 4, 16), horizon_days: int = 14
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date = shift(DEFAULT_DAYS.last, -HORIZON_DAYS),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast each country's daily users after ``cutoff``, beside the actuals and a flat mean.
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY
-from rollcall.plans.mobile import flat_pings
+from rollcall.days import DAY, Days
+from rollcall.plans.mobile import Mobile
 from rollcall.reports.quality import ping_faults
 from rollcall.session import materialize
-from rollcall.sources.inputs import Inputs
 
 # What one installation rarely changes.
 STEADY_FIELDS = ("device", "country", "profile_date")
@@ -87,14 +86,16 @@ def learn_scores(profiles: DataFrame) -> dict[str, str]:
     return scores
 
 
-def pathological_client_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def pathological_client_scores(
+    spark: SparkSession, source_dir: str, days: Days = None
+) -> DataFrame:
     """Score every mobile id for being cloned, automated or corrupt, as candidates for exclusion.
 
     The ids themselves show what is ordinary. Each kind of trouble scores as its strongest signal,
     and ``score`` is the distance from the ordinary over all three kinds. For a candidate,
     ``reason`` names the main kind and ``evidence`` the signal.
     """
-    profiles = materialize(id_profiles(flat_pings(Inputs(spark, source_dir).read("core_pings"))))
+    profiles = materialize(id_profiles(Mobile(spark, source_dir).all_pings(days)))
     scores = learn_scores(profiles)
     by_kind = [
         f"greatest({', '.join(scores[count] for count in counts)}) AS {kind}_score"

@@ -13,12 +13,12 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, shift
+from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, Days, as_range, shift
 from rollcall.functions.dimensions import is_tier1_code, is_tier1_name, tier1_code_or_other
 from rollcall.operators.activity import user_counts, user_subtotals, user_totals
 from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
 from rollcall.operators.modes import ballot, tallied_modes
-from rollcall.plans.family import Days, Family, stored_rows
+from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import GENERATED_TIME, Table, publish_view, stamped
 from rollcall.vocabulary import FIRST_EXPORT_MAU_DAY, FIRST_LIVE_MAU_DAY
@@ -101,7 +101,9 @@ class Accounts(Family):
     def events(self) -> DataFrame:
         """All events, with their day, ``event_time``, ``user_id``, ``event_type``, ``country``."""
 
-    def active_events(self, days: DayRange = ALL_DAYS) -> DataFrame:
+    def active_events(self, days: Days = None) -> DataFrame:
+        """The events of ``days`` that ``only_active`` keeps."""
+        days = as_range(days)
         events = self.events() if days == ALL_DAYS else self.events().where(days.holds())
         return only_active(events, self.inputs)
 

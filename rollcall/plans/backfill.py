@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
 from functools import partial
 from itertools import batched
 
@@ -18,8 +17,7 @@ from rollcall.plans.family import Family
 from rollcall.plans.mobile import Mobile
 from rollcall.session import JOBS_AT_ONCE, side_by_side
 from rollcall.sources.tables import Notes, Table, Warehouse
-
-DEFAULT_DAYS = DayRange(date(2019, 2, 1), date(2019, 4, 30))
+from rollcall.vocabulary import DEFAULT_DAYS
 
 
 def backfill_in_chunks(

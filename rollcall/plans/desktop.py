@@ -9,15 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import ALL_DAYS, DAY, DayRange, shift
+from rollcall.days import ALL_DAYS, DAY, DayRange, Days, shift
 from rollcall.functions.names import spread_struct
 from rollcall.operators.activity import user_counts, user_totals
 from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule, snapshot
 from rollcall.operators.ranking import without_copies
-from rollcall.plans.family import Days, Family, stored_rows
+from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY
 from rollcall.sources.tables import Table, publish_view, stamped
-from rollcall.vocabulary import VISITED_5_URI
+from rollcall.vocabulary import DEFAULT_DAYS, VISITED_5_URI
 
 
 def identified_rows(delivered: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -55,7 +55,7 @@ class Desktop(Family):
         """The newest delivery of each day, in its declared columns or in all that it has."""
         read = self.inputs.read_as_delivered if all_columns else self.inputs.read
         original = read("desktop_daily")
-        if not (self.warehouse_dir and self.deliveries.exists()):
+        if not (self.warehouse.in_use and self.deliveries.exists()):
             return original
         standing = original.where(~F.col(DELIVERY_DAY).isin(self.deliveries.days()))
         return standing.unionByName(self.deliveries.read(), allowMissingColumns=True)
@@ -101,7 +101,7 @@ class Desktop(Family):
 def desktop_last_seen_step(
     spark: SparkSession,
     source_dir: str,
-    submission_date: date = date(2019, 2, 1),
+    submission_date: date = DEFAULT_DAYS.first,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Merge one day's rows into the last-seen partition of the day before, and store the result.
@@ -118,7 +118,7 @@ def desktop_last_seen_step(
 def desktop_last_seen_init(
     spark: SparkSession,
     source_dir: str,
-    submission_date: date = date(2019, 4, 30),
+    submission_date: date = DEFAULT_DAYS.last,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Seed the last-seen table for one day from 28 days of rows, so that daily runs can follow."""
@@ -179,7 +179,7 @@ def mostly_materialized_view(
     table = desktop.warehouse.table("desktop_users_by_country")
 
     def counts(days: DayRange) -> DataFrame:
-        return desktop.activity(days, ["country"]).groupBy(DAY, "country").agg(*user_counts())
+        return desktop.users(days, ["country"]).groupBy(DAY, "country").agg(*user_counts())
 
     span = desktop.span()
     settled = DayRange(span.first, shift(span.last, -1))

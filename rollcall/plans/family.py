@@ -15,15 +15,13 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, shift
+from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, Days, as_range, shift
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity
 from rollcall.operators.last_seen import LastSeenRule, advance, history, snapshot, with_ages
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import GENERATED_TIME, Notes, Table, Warehouse, stamped
 
-Days = DayRange | date | None
-
 
 class Family(ABC):
     """One family's three tables, and the jobs that fill them.
@@ -50,13 +48,9 @@ class Family(ABC):
     ):
         self.spark = spark
         self.inputs = Inputs(spark, source_dir)
-        self.warehouse_dir = warehouse_dir
+        self.warehouse = Warehouse(spark, warehouse_dir)
         self._bucket = bucket
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse_dir)
-
     @cached_property
     def daily(self) -> Table:
         return self.warehouse.table(f"{self.name}_daily")
@@ -112,11 +106,24 @@ class Family(ABC):
             once_a_day=self.votes and bool(dimensions),
         )
 
+    def users(
+        self, days: Days = None, dimensions: Sequence[str] = (), qualified: bool = False
+    ) -> DataFrame:
+        """Each day's monthly users, with ``id_bucket``, ``dimensions`` and ``days_since_seen``.
+
+        ``qualified`` asks for ``days_since_qualified`` too. The rows come from the last-seen table
+        if that has all ``days``, and otherwise from 28 days of raw rows.
+        """
+        days = self.resolve(days)
+        if not (self.warehouse.in_use and self.last_seen.covers(days)):
+            return self.activity(days, dimensions, self.rule.qualifies if qualified else "false")
+        stored = with_ages(self.rule, self.last_seen.read(days))
+        flat = stored.selectExpr("*", *(path for path in dimensions if "." in path))
+        return flat.withColumn("id_bucket", self._bucket(self.rule.id_column))
+
     def resolve(self, days: Days) -> DayRange:
         """The range that a job's ``days`` argument stands for."""
-        if days is None:
-            return self.span()
-        return DayRange.single(days) if isinstance(days, date) else days
+        return self.span() if days is None else as_range(days)
 
     def store_daily(self, days: DayRange, notes: Notes | None = None) -> None:
         """Write the daily partitions of ``days`` from the raw rows."""
@@ -159,13 +166,7 @@ class Family(ABC):
 
     def active_user_rows(self, days: DayRange) -> DataFrame:
         """The active-users rows of those ``days`` on which this family is reported."""
-        days &= self.reported
-        if not self.last_seen.covers(days):
-            return self.count_users(self.activity(days, self.dimensions, self.rule.qualifies))
-        users = with_ages(self.rule, self.last_seen.read(days))
-        nested = [path for path in self.dimensions if "." in path]
-        bucket = self._bucket(self.rule.id_column)
-        return self.count_users(users.selectExpr("*", *nested).withColumn("id_bucket", bucket))
+        return self.count_users(self.users(days & self.reported, self.dimensions, qualified=True))
 
     def served_active_users(self, days: DayRange) -> DataFrame:
         """The rows behind a view: stored if the table has all ``days``, else computed on read."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import ALL_DAYS, DAY, DayRange
+from rollcall.days import ALL_DAYS, DAY, DayRange, Days, as_range
 from rollcall.functions.dimensions import is_tier1_code, mobile_product
 from rollcall.functions.measures import date_or_null, plausible_count
 from rollcall.functions.times import time_then_number
@@ -16,7 +16,7 @@ from rollcall.operators.last_seen import LastSeenRule
 from rollcall.operators.modes import ballot, gathered_modes, tallied_modes
 from rollcall.operators.ranking import first_row
 from rollcall.operators.skew import CROWD_ROWS, crowded_keys
-from rollcall.plans.family import Days, Family, stored_rows
+from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY
 from rollcall.sources.tables import GENERATED_TIME, publish_view
 from rollcall.vocabulary import FIRST_MOBILE_MAU_DAY, PLACEHOLDER_CLIENT, TIER1_COUNTRIES
@@ -134,8 +134,13 @@ class Mobile(Family):
     def span(self) -> DayRange:
         return DayRange.spanning(self.inputs.read("core_pings"), DELIVERY_DAY)
 
-    def pings(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        return client_pings(self.inputs.read("core_pings")).where(days.holds())
+    def all_pings(self, days: Days = None) -> DataFrame:
+        """The ``flat_pings`` of ``days``, also those that stand for no client."""
+        return flat_pings(self.inputs.read("core_pings")).where(as_range(days).holds())
+
+    def pings(self, days: Days = None) -> DataFrame:
+        """The ``client_pings`` of ``days``."""
+        return client_pings(self.inputs.read("core_pings")).where(as_range(days).holds())
 
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
         return client_days(self.pings(days)).drop("pings")

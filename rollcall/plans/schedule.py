@@ -16,6 +16,7 @@ from rollcall.plans.audit import audit_tables
 from rollcall.plans.family import Family
 from rollcall.session import side_by_side
 from rollcall.sources.tables import Warehouse, publish_view
+from rollcall.vocabulary import DEFAULT_DAYS
 
 LIVE_FAMILIES = (desktop.Desktop, mobile.Mobile, accounts.LiveAccounts)
 FAMILIES = (*LIVE_FAMILIES, accounts.ExportedAccounts)
@@ -39,7 +40,7 @@ def run_day(family: Family, day: date) -> None:
 def scheduled_day_run(
     spark: SparkSession,
     source_dir: str,
-    submission_date: date = date(2019, 4, 30),
+    submission_date: date = DEFAULT_DAYS.last,
     warehouse_dir: str | None = None,
     bucket: Callable[[str], Column] = id_bucket,
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Analyses over the same sources and definitions as the stored tables.
 
-Every report takes a session and the folder of raw tables, and returns a DataFrame.
+Every report takes a session and the folder of raw tables, and returns a DataFrame. Most also take
+``days``, one date or a ``DayRange``, and then read only the raw days that bear on those.
 """
 
 from rollcall.reports.account_usage import (

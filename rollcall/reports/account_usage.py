@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, Days, sql_date
 from rollcall.functions.dimensions import is_tier1_name
 from rollcall.functions.times import count_days
 from rollcall.operators.activity import rolling_activity, user_counts
@@ -56,11 +56,11 @@ def account_calendar_actives(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def account_mau_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_mau_by_service(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Active users of each service. A user counts in each of their own, so rows do not add up."""
     live = LiveAccounts(spark, source_dir)
     events = live.active_events().where("service IS NOT NULL")
-    users = rolling_activity(events, ["user_id", "service"], live.span())
+    users = rolling_activity(events, ["user_id", "service"], live.resolve(days))
     return users.groupBy(DAY, "service").agg(*user_counts())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS
+from rollcall.days import DAY, MONTH_DAYS, Days
 from rollcall.functions.dimensions import is_tier1_code
 from rollcall.functions.times import count_days
 from rollcall.operators.modes import ballot, tallied_modes
@@ -14,12 +14,12 @@ from rollcall.plans.desktop import Desktop
 from rollcall.vocabulary import VISITED_5_URI
 
 
-def desktop_activity_bits(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_activity_bits(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Each client's 28-day activity as bits, so that one day's rows answer any shorter window.
 
     Bit k is set if the client was seen, or visited five pages, k days earlier.
     """
-    users = Desktop(spark, source_dir).activity(qualifies=VISITED_5_URI)
+    users = Desktop(spark, source_dir).activity(days, qualifies=VISITED_5_URI)
     return users.selectExpr(
         DAY,
         "client_id",

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, sql_date
+from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, Days, sql_date
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity, user_counts
 from rollcall.plans.desktop import Desktop
-from rollcall.plans.family import Days
 from rollcall.plans.mobile import COUNTERS, Mobile
 from rollcall.sources.inputs import Inputs
 from rollcall.vocabulary import COUNTER_CAP, ID_BUCKETS

@@ -1,4 +1,7 @@
-"""The headline user counts: all products side by side, their errors, and what moves them."""
+"""The headline user counts: all products side by side, their errors, and what moves them.
+
+Given a ``warehouse_dir`` whose last-seen tables hold the days needed, these read no raw rows.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, WINDOWS
+from rollcall.days import DAY, WINDOWS, Days, as_range
 from rollcall.functions.dimensions import is_tier1_code, is_tier1_name, mobile_product
 from rollcall.functions.names import listed
 from rollcall.operators.activity import user_counts, user_totals
@@ -24,22 +27,25 @@ from rollcall.session import side_by_side
 T_95 = 2.093
 
 
-def users_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+def users_by_bucket(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The headline counts of every ``family`` per day and id bucket, with ``tier1_mau``."""
 
     def desktop() -> DataFrame:
-        users = Desktop(spark, source_dir).activity(dimensions=["country"])
+        users = Desktop(spark, source_dir, warehouse_dir).users(days, ["country"])
         return counted("desktop", users, is_tier1_code("country"))
 
     def mobile() -> DataFrame:
-        users = Mobile(spark, source_dir).activity(dimensions=["app_name", "os", "country"])
+        family = Mobile(spark, source_dir, warehouse_dir)
+        users = family.users(family.resolve(days) & family.reported, ["app_name", "os", "country"])
         known = users.where(mobile_product().isNotNull())
         return counted("mobile", known, is_tier1_code("country"))
 
     def accounts() -> DataFrame:
-        sources = AllAccounts(spark, source_dir)
-        by_country = partial(Accounts.activity, dimensions=["country"])
-        users = sources.spliced(by_country, sources.resolve(None))
+        sources = AllAccounts(spark, source_dir, warehouse_dir)
+        by_country = partial(Accounts.users, dimensions=["country"])
+        users = sources.spliced(by_country, sources.resolve(days))
         return counted("accounts", users, is_tier1_name("country"))
 
     def counted(family: str, users: DataFrame, in_tier1: Column) -> DataFrame:
@@ -49,7 +55,9 @@ def users_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, side_by_side(spark, [desktop, mobile, accounts]))
 
 
-def kpi_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_all_products(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Daily users of desktop, mobile and accounts, with the change in monthly users over a week.
 
     'all_browsers' adds desktop and mobile. Accounts stay out of it, as their users are people
@@ -58,24 +66,26 @@ def kpi_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     counted_under = "if(family = 'accounts', array(family), array(family, 'all_browsers'))"
     a_week_ago = f"PARTITION BY family ORDER BY {DAY} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     return (
-        users_by_bucket(spark, source_dir)
+        users_by_bucket(spark, source_dir, _with_week_before(days), warehouse_dir)
         .withColumn("family", F.expr(f"explode({counted_under})"))
         .groupBy("family", DAY)
         .agg(*user_totals(), F.expr("sum(tier1_mau) AS tier1_mau"))
         .selectExpr("*", f"mau - max(mau) OVER ({a_week_ago}) AS mau_week_change")
+        .where(as_range(days).holds())
     )
 
 
-def kpi_change_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_change_confidence(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell for each family and day whether the week's change in monthly users exceeds noise.
 
     Most users are the same on both days, so the error of the change is far below that of either
     count. Taking the change within each id bucket first captures that.
     """
     keys = ["family", DAY]
-    buckets = with_earlier_weeks(
-        users_by_bucket(spark, source_dir), ["family", "id_bucket"], "mau", weeks=1
-    )
+    counts = users_by_bucket(spark, source_dir, _with_week_before(days), warehouse_dir)
+    buckets = with_earlier_weeks(counts, ["family", "id_bucket"], "mau", weeks=1)
     whole_day = f"OVER (PARTITION BY {listed(keys)})"
     changes = buckets.selectExpr(
         *keys,
@@ -90,9 +100,12 @@ def kpi_change_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def desktop_mau_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_mau_confidence(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Desktop user counts with 95% intervals, to tell a real change from sampling noise."""
-    by_bucket = Desktop(spark, source_dir).activity().groupBy(DAY, "id_bucket").agg(*user_counts())
+    users = Desktop(spark, source_dir, warehouse_dir).users(days)
+    by_bucket = users.groupBy(DAY, "id_bucket").agg(*user_counts())
     by_metric = by_bucket.unpivot(DAY, list(WINDOWS), "metric", "users")
     return total_with_error(by_metric, [DAY, "metric"], "users").selectExpr(
         DAY,
@@ -104,25 +117,29 @@ def desktop_mau_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def desktop_stickiness_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_stickiness_confidence(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The share of each channel's monthly users who are there on the day, with its error."""
     keys = [DAY, "normalized_channel"]
-    users = Desktop(spark, source_dir).activity(dimensions=["normalized_channel"])
+    users = Desktop(spark, source_dir, warehouse_dir).users(days, ["normalized_channel"])
     by_bucket = users.groupBy(*keys, "id_bucket").agg(*user_counts())
     return ratio_with_error(by_bucket, keys, "dau", "mau").selectExpr(
         *keys, "mau", "dau", "ratio AS stickiness", "standard_error"
     )
 
 
-def desktop_mau_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_mau_cube(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Exact desktop users for every mix of country, source and distribution, with subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for each of the three that is left out, which tells a subtotal
     from a real null. Subtotals are summed from the finest counts, not from the clients again.
     """
     keys = [DAY, "country", "source", "distribution_id"]
-    users = Desktop(spark, source_dir).activity(
-        dimensions=["country", "attribution.source", "distribution_id"]
+    users = Desktop(spark, source_dir, warehouse_dir).users(
+        days, ["country", "attribution.source", "distribution_id"]
     )
     levels = [[DAY, *kept] for size in range(4) for kept in combinations(keys[1:], size)]
     return (
@@ -134,12 +151,19 @@ def desktop_mau_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def desktop_mau_change_drivers(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
+def desktop_mau_change_drivers(
+    spark: SparkSession,
+    source_dir: str,
+    top: int = 5,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """For each day, the countries, sources or channels whose monthly users moved most in a week."""
-    desktop = Desktop(spark, source_dir)
-    days = desktop.span()
+    desktop = Desktop(spark, source_dir, warehouse_dir)
+    days = desktop.resolve(days)
+    dimensions = ["country", "attribution.source", "normalized_channel"]
     segments = (
-        desktop.activity(days, ["country", "attribution.source", "normalized_channel"])
+        desktop.users(_with_week_before(days), dimensions)
         .groupBy(DAY, "country", "source", "normalized_channel")
         .count()
         .selectExpr(
@@ -158,3 +182,7 @@ def desktop_mau_change_drivers(spark: SparkSession, source_dir: str, top: int =
     return top_rows(changes, [DAY], order, top, "driver_rank").selectExpr(
         DAY, "driver_rank", "dimension", "segment_value", "mau", "mau_week_before", "mau_change"
     )
+
+
+def _with_week_before(days: Days) -> Days:
+    return None if days is None else as_range(days).with_lookback(7)

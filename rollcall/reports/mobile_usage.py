@@ -5,31 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY
+from rollcall.days import DAY, Days
 from rollcall.functions.dimensions import is_tier1_code, mobile_product
 from rollcall.functions.measures import plausible_count
 from rollcall.operators.activity import rolling_activity, user_counts
+from rollcall.operators.last_seen import QUALIFIED_AGE
 from rollcall.operators.ranking import exact_percentiles
 from rollcall.plans.mobile import Mobile, client_days, latest_versions
 from rollcall.session import materialize
 from rollcall.vocabulary import MOBILE_PRODUCTS
 
 
-def mobile_tier1_inclusive(spark: SparkSession, source_dir: str) -> DataFrame:
+def mobile_tier1_inclusive(
+    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tier-1 monthly users counted both ways: by latest country, and by any day in the window."""
-    users = Mobile(spark, source_dir).activity(
-        dimensions=["country"], qualifies=Mobile.rule.qualifies
-    )
+    users = Mobile(spark, source_dir, warehouse_dir).users(days, ["country"], qualified=True)
     return users.groupBy(DAY).agg(
         F.expr("count(*) AS mau"),
         F.count_if(is_tier1_code("country")).alias("tier1_mau_exclusive"),
-        F.expr("count_if(qualified_bits != 0) AS tier1_mau_inclusive"),
+        F.expr(f"count({QUALIFIED_AGE}) AS tier1_mau_inclusive"),
     )
 
 
-def mobile_daily_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+def mobile_daily_searches(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Searches and searching clients per day and engine, from the last version of each ping."""
-    entries = latest_versions(Mobile(spark, source_dir).pings()).selectExpr(
+    entries = latest_versions(Mobile(spark, source_dir).pings(days)).selectExpr(
         DAY, "client_id", "inline(searches.key_value)"
     )
     return (
@@ -41,18 +42,21 @@ def mobile_daily_searches(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def experiment_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def experiment_active_users(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Active users per experiment. A client counts in each of its own, so rows do not add up."""
     mobile = Mobile(spark, source_dir)
+    days = mobile.resolve(days)
     listed = mobile.pings().selectExpr(DAY, "client_id", "explode(experiments) AS experiment")
     enrolled = listed.where("experiment IS NOT NULL")
-    users = rolling_activity(enrolled, ["client_id", "experiment"], mobile.span())
+    users = rolling_activity(enrolled, ["client_id", "experiment"], days)
     return users.groupBy(DAY, "experiment").agg(*user_counts())
 
 
-def mobile_days_active_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def mobile_days_active_histogram(
+    spark: SparkSession, source_dir: str, days: Days = None
+) -> DataFrame:
     """For each day, how many of the last 28 days its monthly users were active on."""
-    users = Mobile(spark, source_dir).activity()
+    users = Mobile(spark, source_dir).activity(days)
     histogram = users.groupBy(DAY, F.expr("bit_count(seen_bits) AS days_active")).count()
     return histogram.selectExpr(
         DAY,
@@ -63,9 +67,9 @@ def mobile_days_active_histogram(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def mobile_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+def mobile_engagement(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Sessions and seconds of use per product and day, with exact percentiles over clients."""
-    clients = client_days(Mobile(spark, source_dir).pings(), ["app_name", "os"])
+    clients = client_days(Mobile(spark, source_dir).pings(days), ["app_name", "os"])
     return exact_percentiles(
         clients.withColumn("product", mobile_product()).where("product IS NOT NULL"),
         keys=[DAY, "product"],

@@ -8,19 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY
+from rollcall.days import DAY, Days
 from rollcall.functions.arrays import get_key, mode_last, occurrences
 from rollcall.functions.names import sql_text
-from rollcall.plans.mobile import CLIENT_DAY, DOCUMENT, PING_ORDER, flat_pings
-from rollcall.sources.inputs import DELIVERY_DAY, Inputs
+from rollcall.plans.mobile import CLIENT_DAY, DOCUMENT, PING_ORDER, Mobile
+from rollcall.sources.inputs import DELIVERY_DAY
 
 SEARCH_KEYS = ("findit.actionbar", "findit.suggestion", "seekr.actionbar")
 
 
-def ping_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+def ping_dedup_latest(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """The last version of every document, with the number of ``versions`` that were sent."""
     keys, kept = [*DOCUMENT[::-1], *CLIENT_DAY], [*PING_ORDER, "sessions", "durations"]
-    pings = flat_pings(Inputs(spark, source_dir).read("core_pings")).where("client_id IS NOT NULL")
+    pings = Mobile(spark, source_dir).all_pings(days).where("client_id IS NOT NULL")
     documents = (
         pings.selectExpr(*keys, *kept)
         .distinct()
@@ -39,9 +39,9 @@ def ping_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def ping_network_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+def ping_network_mode(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """The network type that most of each ping's sessions used, ties going to the latest."""
-    pings = Inputs(spark, source_dir).read("core_pings")
+    pings = Mobile(spark, source_dir).all_pings(days)
     return (
         pings.withColumn("network", mode_last("networks"))
         .select("ingest_id", "network", occurrences("networks", "network").alias("occurrences"))
@@ -50,7 +50,7 @@ def ping_network_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_search_keys(
-    spark: SparkSession, source_dir: str, keys: Sequence[str] = SEARCH_KEYS
+    spark: SparkSession, source_dir: str, keys: Sequence[str] = SEARCH_KEYS, days: Days = None
 ) -> DataFrame:
     """Each ping's search counts for ``keys`` as columns, named with '_' for punctuation."""
     names = {re.sub(r"\W", "_", key): key for key in keys}
@@ -59,4 +59,4 @@ def extract_search_keys(
     values = [
         get_key("searches.key_value", sql_text(key)).alias(name) for name, key in names.items()
     ]
-    return Inputs(spark, source_dir).read("core_pings").select("ingest_id", *values).distinct()
+    return Mobile(spark, source_dir).all_pings(days).select("ingest_id", *values).distinct()

@@ -9,19 +9,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, DayRange, shift
+from rollcall.days import DAY, DayRange, Days, as_range, shift
 from rollcall.functions.arrays import median
 from rollcall.functions.dimensions import mobile_product
 from rollcall.functions.measures import date_or_null
 from rollcall.operators.ranking import top_rows
 from rollcall.operators.series import with_earlier_weeks
 from rollcall.plans.accounts import LOGS, LiveAccounts
-from rollcall.plans.backfill import DEFAULT_DAYS
 from rollcall.plans.desktop import Desktop
-from rollcall.plans.mobile import COUNTERS, DOCUMENT, flat_pings
+from rollcall.plans.mobile import COUNTERS, DOCUMENT, Mobile
 from rollcall.session import materialize
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
-from rollcall.vocabulary import COUNTER_CAP, MOBILE_PRODUCTS, PLACEHOLDER_CLIENT
+from rollcall.vocabulary import COUNTER_CAP, DEFAULT_DAYS, MOBILE_PRODUCTS, PLACEHOLDER_CLIENT
 
 # An unknown app name this few edits away from a known one is taken for a misspelling.
 MAX_TYPOS = 2
@@ -39,11 +38,11 @@ def ping_faults() -> dict[str, Column]:
     }
 
 
-def ping_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def ping_quality_report(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Count per day the pings that the daily job drops, zeroes or cannot place."""
     faults = ping_faults()
     pings = (
-        flat_pings(Inputs(spark, source_dir).read("core_pings"))
+        Mobile(spark, source_dir).all_pings(days)
         .withColumns(faults)
         .groupBy("ingest_id", DAY, "client_id", *DOCUMENT, *faults)
         .agg(F.expr("count(*) AS copies"))
@@ -101,7 +100,10 @@ def partition_volume_check(
 
 
 def account_arrival_completeness(
-    spark: SparkSession, source_dir: str, waits: Sequence[int] = (0, 1, 6, 24, 72)
+    spark: SparkSession,
+    source_dir: str,
+    waits: Sequence[int] = (0, 1, 6, 24, 72),
+    days: Days = None,
 ) -> DataFrame:
     """The share of each day's account users that a run some hours after midnight would find.
 
@@ -110,7 +112,7 @@ def account_arrival_completeness(
     arrived = "first_received <= timestampadd(HOUR, 24 + hours_waited, day_start)"
     return (
         LiveAccounts(spark, source_dir)
-        .active_events()
+        .active_events(days)
         .groupBy("user_id", DAY)
         .agg(F.expr("min(receive_timestamp) AS first_received"))
         .withColumn("day_start", F.col(DAY).cast("timestamp_ntz"))
@@ -121,18 +123,21 @@ def account_arrival_completeness(
     )
 
 
-def desktop_dau_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_dau_anomalies(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Flag days on which a country's daily users depart from that weekday's usual level.
 
     The level is the median of the four weeks before. ``score`` measures the departure in standard
     deviations of a count with that mean, and three of them make an anomaly.
     """
     desktop, weeks = Desktop(spark, source_dir), 4
-    span = desktop.span()
-    counts = desktop.client_days("country").groupBy(DAY, "country").agg(F.expr("count(*) AS dau"))
+    if days is None:
+        span = desktop.span()
+        days = DayRange(shift(span.first, 7 * weeks), span.last)
+    clients = desktop.client_days("country", days=as_range(days).with_lookback(7 * weeks))
+    counts = clients.groupBy(DAY, "country").agg(F.expr("count(*) AS dau"))
     return (
         with_earlier_weeks(counts, ["country"], "dau", weeks)
-        .where(DayRange(shift(span.first, 7 * weeks), span.last).holds())
+        .where(as_range(days).holds())
         .select(DAY, "country", "dau", median("earlier").alias("expected"))
         .where("dau > 0 OR expected > 0")
         .selectExpr("*", "(dau - expected) / sqrt(expected + 1) AS score")
@@ -140,10 +145,12 @@ def desktop_dau_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def pathological_clients(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def pathological_clients(
+    spark: SparkSession, source_dir: str, top: int = 10, days: Days = None
+) -> DataFrame:
     """Each day's busiest mobile ids, with the devices and countries that give a clone away."""
     keys = [DAY, "client_id"]
-    pings = flat_pings(Inputs(spark, source_dir).read("core_pings")).dropna(subset=keys)
+    pings = Mobile(spark, source_dir).all_pings(days).dropna(subset=keys)
     clients = pings.groupBy(*keys).agg(F.expr("count(DISTINCT ingest_id) AS pings"))
     totals = clients.groupBy(DAY).agg(F.expr("sum(pings) AS all_pings"))
     busiest = top_rows(clients, [DAY], "pings DESC, client_id", top, "client_rank")
@@ -167,10 +174,10 @@ def pathological_clients(spark: SparkSession, source_dir: str, top: int = 10) ->
     )
 
 
-def unknown_app_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def unknown_app_names(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """The app names that count towards no product, with the known name each may have meant."""
     names = (
-        flat_pings(Inputs(spark, source_dir).read("core_pings"))
+        Mobile(spark, source_dir).all_pings(days)
         .where(~F.col("app_name").isin(*MOBILE_PRODUCTS))
         .groupBy("app_name")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, Days, shift, sql_date
 from rollcall.functions.dimensions import mobile_product
 from rollcall.operators.runs import spells
 from rollcall.plans.desktop import Desktop
@@ -13,7 +13,7 @@ from rollcall.plans.mobile import Mobile
 from rollcall.vocabulary import VISITED_5_URI
 
 
-def desktop_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+def desktop_growth_accounting(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
     """Explain each day's change in monthly users as new plus resurrected minus churned clients.
 
     One more day than the window shows who entered and who left it. A client who returns after
@@ -21,7 +21,7 @@ def desktop_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame
     """
     desktop = Desktop(spark, source_dir)
     flows = (
-        desktop.activity(window=MONTH_DAYS + 1)
+        desktop.activity(days, window=MONTH_DAYS + 1)
         .groupBy(DAY)
         .agg(
             F.expr(f"count_if(days_since_seen < {MONTH_DAYS}) AS mau"),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.days import ALL_DAYS, DAY, NO_DAYS, DayRange, merge_ranges, shift
+from rollcall.days import ALL_DAYS, DAY, NO_DAYS, DayRange, merge_ranges
 from rollcall.functions.names import quote
 from rollcall.session import no_rows, preferring, scratch_folder
 from rollcall.sources.folders import Folder
@@ -253,7 +253,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, "warehouse")
+        self._folder = folder
+
+    @property
+    def folder(self) -> str:
+        self._folder = self._folder or scratch_folder(self.spark, "warehouse")
+        return self._folder
+
+    @property
+    def in_use(self) -> bool:
+        """Whether it may hold anything: a folder was given, or a table has been asked for."""
+        return bool(self._folder)
 
     def table(self, name: str, day_column: str | None = DAY) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", day_column)

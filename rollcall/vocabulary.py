@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from rollcall.days import DayRange
+
 # Tier-1 countries: the long name used by account events and the code used by the browsers.
 # The code for the United Kingdom is UK; rows marked GB are not counted as tier 1.
 TIER1_COUNTRIES = {
@@ -40,3 +42,7 @@ VISITED_5_URI = f"{PAGES_VISITED} >= 5"
 FIRST_MOBILE_MAU_DAY = date(2017, 1, 28)
 FIRST_EXPORT_MAU_DAY = date(2017, 10, 28)
 FIRST_LIVE_MAU_DAY = date(2019, 3, 28)
+
+# The period for jobs that need dates and are given none. It starts the day after the desktop
+# last-seen state was handed over.
+DEFAULT_DAYS = DayRange(date(2019, 2, 1), date(2019, 4, 30))
