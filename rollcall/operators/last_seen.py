@@ -7,8 +7,8 @@ met some condition. Three operators give the same rows at different costs:
 ``snapshot``  one day, from 28 days of daily rows: the seed, which needs no stored state;
 ``history``   a range of days in one pass: the backfill, which needs no loop over days.
 
-Daily rows hold a day, an id and any attributes, with at most one row per id and day. Rows
-without an id are ignored.
+Daily rows hold a day, an id and any attributes, with one row per id and day apart from copies.
+Rows without an id are ignored.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
 from rollcall.functions.names import listed
+from rollcall.operators.copies import with_few_copies
 
 SEEN_AGE = "days_since_seen"
 QUALIFIED_AGE = "days_since_qualified"
@@ -54,18 +56,17 @@ class LastSeenRule:
 def advance(rule: LastSeenRule, state: DataFrame, daily: DataFrame, day: date) -> DataFrame:
     """The rows of ``day``, from the ``state`` rows of the day before and that day's daily rows.
 
-    An attribute that is new in the daily table is null for ids that are only carried over.
+    ``daily`` must be free of copies. A column or nested field that is new in it is null for ids
+    that are only carried over.
     """
-    attributes = rule.attributes(daily)
     today = _sightings(rule, daily, DayRange.single(day))
-    missing = [name for name in attributes if name not in state.columns]
+    ages = StructType.fromDDL(f"{SEEN_AGE} BIGINT, {QUALIFIED_AGE} BIGINT")
+    like_today = StructField("_carried", today.schema["_attributes"].dataType)
     yesterday = (
         with_ages(rule, state)
         .where(f"{DAY} = {sql_date(shift(day, -1))} AND {SEEN_AGE} < {OLDEST_AGE}")
-        .withColumns({name: F.lit(None).cast(daily.schema[name].dataType) for name in missing})
-        .selectExpr(
-            rule.id_column, f"struct({listed(attributes)}) AS _carried", SEEN_AGE, QUALIFIED_AGE
-        )
+        .selectExpr("*", "struct(*) AS _carried")
+        .to(StructType([today.schema[rule.id_column], like_today, *ages]).toNullable())
     )
     merged = today.join(yesterday, rule.id_column, "full").selectExpr(
         f"{sql_date(day)} AS {DAY}",
@@ -92,27 +93,28 @@ def snapshot(rule: LastSeenRule, daily: DataFrame, day: date) -> DataFrame:
     return _laid_out(rule, _aged(latest.withColumn(DAY, F.lit(day))))
 
 
-def history(rule: LastSeenRule, daily: DataFrame, days: DayRange) -> DataFrame:
+def history(
+    rule: LastSeenRule, daily: DataFrame, days: DayRange, has_copies: bool = False
+) -> DataFrame:
     """The rows of all ``days`` at once, with only a few days in each task, ready to be written.
 
     A daily row stands for its id until the id's next row, for 28 days at most, so it is simply
-    repeated for those days. However busy an id is, its window holds one row per day at most. The
-    repeats are made after the last shuffle, which carries a row once per week rather than per day.
+    repeated for those days. The repeats are made after the last shuffle, which carries a row once
+    per week rather than per day. An id's rows meet in one task, so say if ``daily`` has copies.
     """
+    sightings = _sightings(rule, daily, days.with_lookback())
+    if has_copies:
+        sightings = with_few_copies(sightings, [rule.id_column, "_seen_on"])
     by_day = f"OVER (PARTITION BY {rule.id_column} ORDER BY _seen_on)"
     ends = f"lead(_seen_on) {by_day} - 1, _seen_on + {OLDEST_AGE}, {sql_date(days.last)}"
-    reigns = (
-        _sightings(rule, daily, days.with_lookback())
-        .selectExpr(
-            rule.id_column,
-            "_attributes",
-            "_seen_on",
-            f"max(_qualified_on) {by_day} AS _qualified_on",
-            f"greatest(datediff(_seen_on, {sql_date(days.first)}), 0) AS _from",
-            f"datediff(least({ends}), {sql_date(days.first)}) AS _until",
-        )
-        .where("_from <= _until")
-    )
+    reigns = sightings.selectExpr(
+        rule.id_column,
+        "_attributes",
+        "_seen_on",
+        f"max(_qualified_on) {by_day} AS _qualified_on",
+        f"greatest(datediff(_seen_on, {sql_date(days.first)}), 0) AS _from",
+        f"datediff(least({ends}), {sql_date(days.first)}) AS _until",
+    ).where("_from <= _until")
     repeated = (
         reigns.selectExpr("*", "explode(sequence(_from - _from % 7, _until, 7)) AS _week")
         .hint("rebalance", _WEEK_PARTITIONS, "_week")

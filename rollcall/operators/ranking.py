@@ -25,15 +25,6 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, where rows with the same ``keys`` are equal in every column.
-
-    Comparing whole rows lets Spark hash rather than sort, but it cannot compare maps or variants.
-    """
-    comparable = not any(kind in rows.schema.simpleString() for kind in ("map<", "variant"))
-    return rows.distinct() if comparable else rows.dropDuplicates(list(keys))
-
-
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],

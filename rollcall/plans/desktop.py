@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rollcall.days import ALL_DAYS, DAY, DayRange, Days, shift
 from rollcall.functions.names import spread_struct
 from rollcall.operators.activity import user_counts, user_totals
-from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule, snapshot
-from rollcall.operators.ranking import without_copies
+from rollcall.operators.copies import without_copies
+from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
 from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.sources.tables import Table, publish_view, stamped
+from rollcall.sources.tables import Table, publish_view
 from rollcall.vocabulary import DEFAULT_DAYS, VISITED_5_URI
 
 
@@ -44,7 +44,7 @@ class Desktop(Family):
         "country",
         "distribution_id",
     )
-    votes = False
+    arrives_reduced = True
 
     @cached_property
     def deliveries(self) -> Table:
@@ -70,16 +70,14 @@ class Desktop(Family):
         return DayRange.spanning(self.delivered(), DELIVERY_DAY)
 
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        rows = identified_rows(self.delivered(all_columns=True), days)
+        rows = self.daily_rows_with_copies(days)
         if len(days) == 1:
             # The id alone is the key here, and the merge that follows reuses this shuffle.
             return rows.dropDuplicates(["client_id"])
         return without_copies(rows, ["client_id", DAY])
 
-    def seed_last_seen(self, day: date) -> None:
-        # Copies cannot change which row is the latest, so no shuffle is spent on dropping them.
-        rows = snapshot(self.rule, identified_rows(self.delivered(all_columns=True)), day)
-        self.last_seen.replace(stamped(rows), DayRange.single(day))
+    def daily_rows_with_copies(self, days: DayRange = ALL_DAYS) -> DataFrame:
+        return identified_rows(self.delivered(all_columns=True), days)
 
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return identified_rows(self.delivered(), days)

@@ -36,8 +36,8 @@ class Family(ABC):
     dimensions: tuple[str, ...]
     # The days on which this family feeds its active-users table.
     reported: DayRange = ALL_DAYS
-    # Whether an id's raw rows of a day can disagree, so that its dimensions have to be voted on.
-    votes: bool = True
+    # Whether the raw rows are daily rows already, apart from copies.
+    arrives_reduced: bool = False
 
     def __init__(
         self,
@@ -79,9 +79,13 @@ class Family(ABC):
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         """The cheapest rows that tell on which days each id was seen, with which ``dimensions``.
 
-        They are one per id and day if that takes a vote, and otherwise raw rows that may repeat.
+        Raw rows will do, repeats and all, unless they have to be reduced to learn the dimensions.
         """
 
+    def daily_rows_with_copies(self, days: DayRange = ALL_DAYS) -> DataFrame:
+        """``daily_rows`` for steps that do not mind copies, where leaving them in is cheaper."""
+        return self.daily_rows(days)
+
     def activity(
         self,
         days: Days = None,
@@ -103,7 +107,7 @@ class Family(ABC):
             qualifies="_qualifies",
             derived={"id_bucket": self._bucket(identity)},
             window=window,
-            once_a_day=self.votes and bool(dimensions),
+            once_a_day=bool(dimensions) and not self.arrives_reduced,
         )
 
     def users(
@@ -140,24 +144,26 @@ class Family(ABC):
 
     def backfill_last_seen(self, *ranges: DayRange, notes: Notes | None = None) -> None:
         """Write the last-seen partitions of some ranges in one step, with no earlier state."""
-        rows = reduce(
-            DataFrame.unionByName,
-            (history(self.rule, self._daily_input(days.with_lookback()), days) for days in ranges),
-        )
+
+        def rows_of(days: DayRange) -> DataFrame:
+            daily = self._stored_or(self.daily_rows_with_copies, days.with_lookback())
+            return history(self.rule, daily, days, has_copies=self.arrives_reduced)
+
+        rows = reduce(DataFrame.unionByName, map(rows_of, ranges))
         self.last_seen.replace(stamped(rows), *ranges, notes=notes, arranged=True)
 
     def seed_last_seen(self, day: date) -> None:
         """Write one last-seen partition from 28 days of daily rows, with no earlier state."""
         days = DayRange.single(day)
-        rows = snapshot(self.rule, self._daily_input(days.with_lookback()), day)
-        self.last_seen.replace(stamped(rows), days)
+        daily = self._stored_or(self.daily_rows_with_copies, days.with_lookback())
+        self.last_seen.replace(stamped(snapshot(self.rule, daily, day)), days)
 
     def advance_last_seen(self, day: date, state: DataFrame | None = None) -> None:
         """Write one last-seen partition from the one before, found in ``state`` or the table."""
         days = DayRange.single(day)
         if state is None:
             state = self.last_seen.read({shift(day, -1)})
-        rows = advance(self.rule, state, self._daily_input(days), day)
+        rows = advance(self.rule, state, self._stored_or(self.daily_rows, days), day)
         self.last_seen.replace(stamped(rows), days)
 
     def store_active_users(self, days: DayRange) -> None:
@@ -175,14 +181,14 @@ class Family(ABC):
             return stored_rows(self.active_users, days)
         return self.active_user_rows(days)
 
-    def _daily_input(self, days: DayRange) -> DataFrame:
-        """The daily rows of ``days``: as stored where they are, and from raw rows elsewhere."""
+    def _stored_or(self, compute: Callable[[DayRange], DataFrame], days: DayRange) -> DataFrame:
+        """The daily rows of ``days``: as stored where they are, and computed elsewhere."""
         if self.daily.covers(days):
             return stored_rows(self.daily, days)
         gaps = self.daily.gaps(days)
         if not days or gaps == [days]:
-            return self.daily_rows(days)
-        computed = self.daily_rows(DayRange(gaps[0].first, gaps[-1].last))
+            return compute(days)
+        computed = compute(DayRange(gaps[0].first, gaps[-1].last))
         missing = computed.where(" OR ".join(gap.holds() for gap in gaps))
         return missing.unionByName(stored_rows(self.daily, days), allowMissingColumns=True)
 

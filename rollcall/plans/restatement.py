@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.days import DAY, DayRange, distinct_days, influenced_by, merge_ranges
 from rollcall.functions.names import spread_struct
+from rollcall.operators.copies import without_copies
 from rollcall.operators.diff import differences
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.family import Family
@@ -22,9 +23,10 @@ def partition_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     restated = inputs.read("desktop_restated")
     on_restated_day = F.col(DELIVERY_DAY).isin(distinct_days(restated, DELIVERY_DAY))
     stored = inputs.read("desktop_daily").where(on_restated_day)
-    keys = [DELIVERY_DAY, "client_id"]
-    return differences(stored.distinct(), restated.distinct(), keys).selectExpr(
-        *keys, "status", "array_join(changed_columns, ',') AS changed_columns"
+    keys = ["client_id", DELIVERY_DAY]
+    old, new = without_copies(stored, keys), without_copies(restated, keys)
+    return differences(old, new, keys).selectExpr(
+        DELIVERY_DAY, "client_id", "status", "array_join(changed_columns, ',') AS changed_columns"
     )
 
 

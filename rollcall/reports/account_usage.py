@@ -45,7 +45,7 @@ def account_calendar_actives(spark: SparkSession, source_dir: str) -> DataFrame:
             f"stack(2, 'week', trunc({DAY}, 'week'), 'month', trunc({DAY}, 'month'))"
             " AS (period_kind, period_start)",
         )
-        .groupBy(*period, "user_id")
+        .groupBy("user_id", *period)
         .agg(count_days(DAY).alias("days"), F.bool_or(is_tier1_name("country")).alias("tier1"))
         .groupBy(*period)
         .agg(
@@ -76,7 +76,7 @@ def account_source_reconciliation(
     # For each side: null if it lacks the user that day, else whether it saw them in tier 1.
     users = (
         export.unionByName(live, allowMissingColumns=True)
-        .groupBy(DAY, "user_id")
+        .groupBy("user_id", DAY)
         .agg(F.expr("any(export) AS export"), F.expr("any(live) AS live"))
     )
     counts = users.groupBy(DAY).agg(

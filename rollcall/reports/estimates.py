@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, Days, sql_date
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity, user_counts
+from rollcall.operators.copies import without_copies
 from rollcall.plans.desktop import Desktop
 from rollcall.plans.mobile import COUNTERS, Mobile
 from rollcall.sources.inputs import Inputs
@@ -33,7 +34,8 @@ def sampled_mau_estimate(
         raise ValueError(f"a sample holds 1 to {ID_BUCKETS} id buckets, not {buckets}")
     desktop = Desktop(spark, source_dir, warehouse_dir)
     sample = desktop.warehouse.table("desktop_sample", day_column=None)
-    sample.overwrite(desktop.sightings().where(id_bucket("client_id") < buckets).distinct())
+    sampled = desktop.sightings().where(id_bucket("client_id") < buckets)
+    sample.overwrite(without_copies(sampled, ["client_id", DAY]))
     users = rolling_activity(sample.read(), ["client_id"], desktop.span())
     scaled = [f"sample_{name} * {ID_BUCKETS} DIV {buckets} AS estimated_{name}" for name in WINDOWS]
     return users.groupBy(DAY).agg(*user_counts(prefix="sample_")).selectExpr("*", *scaled)

@@ -35,7 +35,7 @@ def mobile_daily_searches(spark: SparkSession, source_dir: str, days: Days = Non
     )
     return (
         entries.where("key IS NOT NULL")
-        .groupBy(DAY, F.expr("substring_index(key, '.', 1) AS engine"), "client_id")
+        .groupBy("client_id", DAY, F.expr("substring_index(key, '.', 1) AS engine"))
         .agg(F.sum(plausible_count("value")).alias("own"))
         .groupBy(DAY, "engine")
         .agg(F.expr("sum(own) AS searches"), F.expr("count_if(own > 0) AS searching_clients"))

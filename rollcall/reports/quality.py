@@ -149,7 +149,7 @@ def pathological_clients(
     spark: SparkSession, source_dir: str, top: int = 10, days: Days = None
 ) -> DataFrame:
     """Each day's busiest mobile ids, with the devices and countries that give a clone away."""
-    keys = [DAY, "client_id"]
+    keys = ["client_id", DAY]
     pings = Mobile(spark, source_dir).all_pings(days).dropna(subset=keys)
     clients = pings.groupBy(*keys).agg(F.expr("count(DISTINCT ingest_id) AS pings"))
     totals = clients.groupBy(DAY).agg(F.expr("sum(pings) AS all_pings"))

@@ -67,7 +67,7 @@ class Inputs:
 
     def read_as_delivered(self, table: str) -> DataFrame:
         """All columns that the files hold, for jobs that carry along whatever upstream adds."""
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.parquet(f"{self.folder}/{table}.parquet", mergeSchema=True)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, starting with those already there."""

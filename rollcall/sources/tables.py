@@ -206,7 +206,7 @@ class Table:
             ranges = merge_ranges([*old.finished_ranges, *finished])
             new = _Manifest(
                 version=old.version + 1,
-                schema=schema.jsonValue(),
+                schema=(_widened(schema, old.schema) if kept else schema).jsonValue(),
                 writes_by_day=kept | {day: [*kept.get(day, []), write] for day in written},
                 last_write=write,
                 finished=[[days.first.isoformat(), days.last.isoformat()] for days in ranges],
@@ -280,5 +280,11 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _widened(schema: StructType, stored: dict) -> StructType:
+    """A write's schema, followed by the columns that only the days it leaves alone have."""
+    older = [column for column in StructType.fromJson(stored) if column.name not in schema.names]
+    return StructType([*schema, *older])
+
+
 def _manifest_file(version: int) -> str:
     return f"manifests/{version:010d}.json"

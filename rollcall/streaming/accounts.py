@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
 from rollcall.functions.dimensions import is_tier1_name
 from rollcall.functions.times import hour_start
+from rollcall.operators.copies import without_copies
 from rollcall.operators.runs import merge_sessions
 from rollcall.plans.accounts import log_events, only_active, user_days
 from rollcall.streaming.jobs import (
@@ -21,7 +22,7 @@ from rollcall.streaming.jobs import (
     replace_days,
 )
 
-ENTRY = ("log_name", "entry_id")
+ENTRY = ("entry_id", "log_name")
 
 
 class UserDays(KeyedRefresh):
@@ -113,7 +114,7 @@ class HourlyCounts(KeyedRefresh):
         super().apply(batch.selectExpr(DAY, *ENTRY, "hour_start", "user_id", "late"), batch_id)
 
     def summarise(self, facts: DataFrame) -> DataFrame:
-        hours = facts.distinct().groupBy(DAY, *self.keys)
+        hours = without_copies(facts, ENTRY).groupBy(DAY, *self.keys)
         return hours.agg(
             F.expr("count_if(NOT late) AS events"),
             F.expr("count(DISTINCT if(late, NULL, user_id)) AS users"),

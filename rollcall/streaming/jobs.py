@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.days import DAY, DayRange, distinct_days
+from rollcall.operators.copies import without_copies
 from rollcall.session import materialize, no_rows, preferring
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import Table, Warehouse
@@ -152,8 +153,8 @@ def append_unseen(ledger: Table, batch: DataFrame, ids: Sequence[str], batch_id:
     Rows with the same ``ids`` are copies and so share their day: other days are not read.
     """
     if not has_taken(ledger, batch_id):
-        rows = batch.distinct()
+        rows = without_copies(batch, ids)
         if ledger.exists():
-            rows = rows.join(ledger.read(set(distinct_days(batch))), [DAY, *ids], "anti")
+            rows = rows.join(ledger.read(set(distinct_days(batch))), [*ids, DAY], "anti")
         append_once(ledger, rows, batch_id)
     return ledger.read(last_write_only=True)

@@ -97,7 +97,7 @@ class ClonedIdAlerts(KeyedRefresh):
 
     def summarise(self, facts: DataFrame) -> DataFrame:
         return (
-            facts.groupBy(DAY, "client_id")
+            facts.groupBy(*self.keys)
             .agg(
                 F.expr("count(DISTINCT device) AS devices"),
                 F.expr("count(DISTINCT ingest_id) AS pings"),
@@ -106,7 +106,7 @@ class ClonedIdAlerts(KeyedRefresh):
         )
 
     def result(self) -> DataFrame:
-        return super().result().withColumnRenamed(DAY, DELIVERY_DAY)
+        return super().result().selectExpr(f"{DAY} AS {DELIVERY_DAY}", f"* EXCEPT ({DAY})")
 
 
 def stream_ping_dedup(

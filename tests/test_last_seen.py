@@ -73,12 +73,30 @@ def test_a_new_attribute_is_carried_whatever_its_name(spark):
     assert_same_rows(advance(RULE, state, daily, day(1)), expected)
 
 
+def test_a_new_nested_field_is_null_for_carried_clients(spark):
+    daily = frame(spark, DAILY, [(day(1), "b", "y", 1)])
+    state = frame(spark, STATE, [(day(0), "a", "x", 1, 0, None)])
+    merged = advance(
+        RULE,
+        state.selectExpr("*", "struct(place) AS origin"),
+        daily.selectExpr("*", "struct(7 AS added, place) AS origin"),
+        day(1),
+    )
+    assert_same_rows(merged.select("id", "origin.*"), [("a", None, "x"), ("b", 7, "y")])
+
+
 @pytest.mark.parametrize("days", [DayRange(day(0), day(130)), DayRange(day(45), day(50))], ids=str)
 def test_history_equals_the_walk(spark, days):
     daily = random_daily(day(0))
     assert_same_rows(history(RULE, frame(spark, DAILY, daily), days), walk(daily, days))
 
 
+def test_history_ignores_copies_even_if_most_rows_are_one(spark):
+    daily, days = random_daily(day(0)), DayRange(day(20), day(110))
+    repeated = frame(spark, DAILY, daily + daily[::3] + daily[-1:] * 6000)
+    assert_same_rows(history(RULE, repeated, days, has_copies=True), walk(daily, days))
+
+
 @pytest.mark.parametrize("offset", [28, 57, 110])
 def test_snapshot_and_advance_equal_the_walk(spark, offset):
     rows, today = random_daily(day(0)), day(offset)

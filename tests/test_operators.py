@@ -8,6 +8,7 @@ import pytest
 
 from rollcall.operators.asof import latest_known
 from rollcall.operators.components import connected_components
+from rollcall.operators.copies import with_few_copies, without_copies
 from rollcall.operators.funnel import steps_reached
 from rollcall.operators.modes import ballot, gathered_modes, tallied_modes
 from rollcall.operators.ranking import exact_percentiles
@@ -70,6 +71,14 @@ def test_crowded_client_days_come_out_like_ordinary_ones(spark, odd_dir, crowd_r
     assert_same_rows(reduced, defined_rows(odd_dir, "mobile_clients_daily"))
 
 
+def test_copies_are_dropped_everywhere_or_only_in_crowds(spark):
+    rows = [(1, "hot")] * 4 + [(2, "hot")] + [(1, None)] * 2
+    table, keys = frame(spark, "day INT, id STRING", rows), ["id", "day"]
+    assert_same_rows(without_copies(table, keys), set(rows))
+    assert_same_rows(with_few_copies(table, keys, crowd_rows=2), rows[3:])
+    assert_same_rows(with_few_copies(table, keys, crowd_rows=5), rows)
+
+
 def test_exact_percentiles(spark, rng):
     rows = [(skewed_key(rng, 9), rng.randrange(30)) for _ in range(300)]
     expected = []

@@ -74,6 +74,12 @@ def test_a_new_column_is_null_in_older_days(spark, table):
     assert_same_rows(table.read({day(1), day(2)}), [(day(1), "old", None), (day(2), "new", 1)])
 
 
+def test_rewriting_an_older_day_keeps_a_column_that_came_later(spark, table):
+    table.replace_delivered(frame(spark, f"{SCHEMA}, extra INT", [(day(2), "new", 1)]))
+    table.replace_delivered(frame(spark, SCHEMA, [(day(1), "again")]))
+    assert_same_rows(table.read({day(1), day(2)}), [(day(1), "again", None), (day(2), "new", 1)])
+
+
 def test_days_at_the_ends_of_the_calendar(table, rows):
     table.overwrite(rows((date.min, "first"), (date.max, "last")))
     assert_same_rows(table.read(), [(date.min, "first"), (date.max, "last")])
