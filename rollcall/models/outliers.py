@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, Days
-from rollcall.plans.mobile import Mobile
+from rollcall.plans.mobile import Mobile, client_days
 from rollcall.reports.quality import ping_faults
 from rollcall.session import materialize
 
@@ -120,3 +120,22 @@ def pathological_client_scores(
         f"if({is_candidate}, worst.reason, NULL) AS reason",
         f"if({is_candidate}, worst.evidence, NULL) AS evidence",
     )
+
+
+def mobile_exclusion_impact(spark: SparkSession, source_dir: str, days: Days = None) -> DataFrame:
+    """What excluding the candidates of ``pathological_client_scores`` would do to each day's sums.
+
+    A cloned id is one user at most, but it can hold a good part of all sessions and time spent.
+    """
+    scores = pathological_client_scores(spark, source_dir, days)
+    candidates = materialize(scores.where("is_candidate").select("client_id", "is_candidate"))
+    clients = client_days(Mobile(spark, source_dir).pings(days), fields=())
+    marked = clients.join(candidates, "client_id", "left")
+    measures = {"dau": "1", "sessions": "sessions", "durations": "durations"}
+    return marked.groupBy(DAY).agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in measures.items()),
+        *(
+            F.expr(f"sum(if(is_candidate, {value}, 0)) AS excluded_{name}")
+            for name, value in measures.items()
+        ),
+    )

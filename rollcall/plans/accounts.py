@@ -29,6 +29,9 @@ LOGS = {
     "bounce": "account_bounce_events",
 }
 
+# The most passive event types that are spelled out in a query plan.
+MAX_LISTED_TYPES = 200
+
 # Stands in for a missing event time, which counts as earlier than any real one.
 _BEFORE_ALL_TIME = "TIMESTAMP_NTZ '-290000-01-01'"
 
@@ -56,9 +59,16 @@ def log_events(read: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def only_active(events: DataFrame, inputs: Inputs) -> DataFrame:
-    """The events that show a known user doing something, rather than, say, being sent mail."""
+    """The events that show a known user doing something, rather than, say, being sent mail.
+
+    A short list of passive types becomes a filter in the scan. Only a long one takes a join.
+    """
     attributed = events.where("user_id IS NOT NULL AND event_type IS NOT NULL")
-    return attributed.join(inputs.read("passive_event_types"), "event_type", "anti")
+    passive = inputs.read("passive_event_types")
+    listed = [row.event_type for row in passive.take(MAX_LISTED_TYPES + 1)]
+    if len(listed) > MAX_LISTED_TYPES:
+        return attributed.join(passive, "event_type", "anti")
+    return attributed.where(~F.col("event_type").isin(listed))
 
 
 def user_days(events: DataFrame, weight: str = "1") -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_job_runs_for_the_days_given(odd_dir, warehouse_dir, run):
 
 def test_an_option_that_a_job_cannot_use_is_refused(spark, odd_dir):
     with pytest.raises(SystemExit, match="takes no submission_date"):
-        main(["run", "unknown_app_names", "--date", "2019-02-02", "--source", odd_dir], spark)
+        main(["run", "device_id_decode", "--date", "2019-02-02", "--source", odd_dir], spark)
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

@@ -133,6 +133,18 @@ def test_the_busiest_id_scores_highest_and_few_are_flagged(spark, large_dir):
     assert 0 < scores.is_candidate.mean() < 0.01
 
 
+def test_the_impact_of_exclusion_is_the_candidates_share_of_the_daily_table(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    flagged = models.pathological_client_scores(spark, source).where("is_candidate").collect()
+    excluded = f"(client_id IN {[row.client_id for row in flagged]})::INTEGER"
+    measures = ["1", "sessions", "durations"]
+    sums = [f"sum({value} * {factor})" for factor in ("1", excluded) for value in measures]
+    columns = ", ".join(["submission_date", *sums])
+    expected = defined_rows(source, "mobile_clients_daily", columns, "GROUP BY ALL")
+    assert flagged
+    assert_same_rows(models.mobile_exclusion_impact(spark, source), expected)
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_run_on_empty_sources(spark, empty_dir, name):
     rows = getattr(models, name)(spark, empty_dir).collect()

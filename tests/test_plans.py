@@ -109,6 +109,15 @@ def test_a_view_over_stored_days_needs_no_raw_rows(spark, odd_dir, warehouse_dir
     assert_same_rows(served, defined_on(odd_dir, view.__name__, days))
 
 
+@pytest.mark.parametrize("count", [0, accounts.MAX_LISTED_TYPES + 1])
+def test_any_number_of_event_types_may_be_passive(spark, tmp_path, count):
+    names = ["reg_view", *(f"unused {n}" for n in range(count))][:count]
+    passive = {"passive_event_types": [{"event_type": name} for name in names]}
+    source = write_tables(tmp_path, odd_tables() | passive)
+    rows = accounts.LiveAccounts(spark, source).daily_rows()
+    assert_same_rows(rows, defined_rows(source, "account_users_daily"))
+
+
 def test_aggregates_can_use_fingerprint_buckets(spark, odd_dir):
     today = DayRange.single(DAYS[-1])
     counts = desktop.Desktop(spark, odd_dir, bucket=fingerprint_bucket).active_user_rows(today)
