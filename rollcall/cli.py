@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import models, plans, reports
 from rollcall.days import MONTH_DAYS, DayRange
-from rollcall.functions import fingerprint_bucket, id_bucket, register_functions
+from rollcall.functions import register_functions
 from rollcall.plans import loading, restatement, schedule
 from rollcall.plans.audit import FAULTY, audit_tables
 from rollcall.plans.backfill import backfill_in_chunks
-from rollcall.plans.family import Family
+from rollcall.plans.family import BUCKET_HASHES, Family
 from rollcall.plans.lifetime import client_lifetimes
 from rollcall.session import build_session, materialize
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
@@ -23,20 +23,18 @@ from rollcall.sources.tables import Warehouse
 from rollcall.streaming import STREAMS
 
 FAMILIES = {family.name: family for family in schedule.FAMILIES}
-BUCKETS = {"md5": id_bucket, "fingerprint": fingerprint_bucket}
 LOADERS = {"desktop": loading.load_desktop_ndjson, "export": loading.load_export_csv}
 JOBS = {name: getattr(part, name) for part in (plans, reports, models) for name in part.__all__}
 
 
 def run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one date of every derived table."""
-    bucket = BUCKETS[args.buckets]
-    return schedule.scheduled_day_run(spark, args.source, args.date, args.warehouse, bucket)
+    return schedule.scheduled_day_run(spark, args.source, args.date, args.warehouse, args.buckets)
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build all derived tables from the whole raw history."""
-    return schedule.warehouse_rebuild(spark, args.source, args.warehouse, BUCKETS[args.buckets])
+    return schedule.warehouse_rebuild(spark, args.source, args.warehouse, args.buckets)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--since": a_day | {"help": "the first of several days"},
         "--source": {"required": True, "help": "folder of the input"},
         "--warehouse": {"required": True, "help": "folder of the derived tables"},
-        "--buckets": {"choices": BUCKETS, "default": "md5", "help": "hash behind id_bucket"},
+        "--buckets": {"choices": BUCKET_HASHES, "help": "hash behind id_bucket, for new tables"},
         "--output": {"help": "new folder for the result as Parquet, instead of showing its top"},
     }
 
@@ -176,4 +174,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _family(spark: SparkSession, args: argparse.Namespace) -> Family:
-    return FAMILIES[args.family](spark, args.source, args.warehouse, BUCKETS[args.buckets])
+    return FAMILIES[args.family](spark, args.source, args.warehouse, args.buckets)

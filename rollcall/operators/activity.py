@@ -13,6 +13,7 @@ from rollcall.operators.last_seen import QUALIFIED_AGE, SEEN_AGE
 
 # Days are packed in blocks of 32, so that a block and the one before it fill one BIGINT.
 BLOCK_DAYS = 32
+FEW_DIMENSIONS = 3
 
 
 def rolling_activity(
@@ -44,9 +45,12 @@ def rolling_activity(
     first, last = (f"unix_date({sql_date(day)})" for day in (days.first, days.last))
     recent = sightings.where(days.with_lookback(window - 1).holds())
     block_end = f"_block + {BLOCK_DAYS - 1}"
+    masks = _masks(recent, ids, dimensions, qualifies, once_a_day)
+    if len(dimensions) > FEW_DIMENSIONS:
+        # With so many combinations, a task can add up much only if equal ones are brought to it.
+        masks = masks.hint("rebalance", *dimensions)
     unfolded = (
-        _masks(recent, ids, dimensions, qualifies, once_a_day)
-        .where(f"_block <= {last} AND {block_end} >= {first}")
+        masks.where(f"_block <= {last} AND {block_end} >= {first}")
         .withColumns({**derived, "_end": F.expr(f"date_from_unix_date({block_end})")})
         .selectExpr(
             "*",

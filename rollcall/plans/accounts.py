@@ -20,7 +20,7 @@ from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
 from rollcall.operators.modes import ballot, tallied_modes
 from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import Inputs
-from rollcall.sources.tables import GENERATED_TIME, Table, publish_view, stamped
+from rollcall.sources.tables import GENERATED_TIME, Table, publish_view
 from rollcall.vocabulary import FIRST_EXPORT_MAU_DAY, FIRST_LIVE_MAU_DAY
 
 LOGS = {
@@ -217,9 +217,9 @@ def account_mau_raw(
     was in a tier-1 country at any time in the window.
     """
     accounts = AllAccounts(spark, source_dir, warehouse_dir)
-    days, table = accounts.resolve(days), accounts.live.active_users
-    table.replace(stamped(accounts.spliced(Accounts.active_user_rows, days)), days)
-    return stored_rows(table, days)
+    days = accounts.resolve(days)
+    accounts.live.replace_active_users(accounts.spliced(Accounts.active_user_rows, days), days)
+    return stored_rows(accounts.live.active_users, days)
 
 
 def dimensions_view(active_users: DataFrame) -> DataFrame:

@@ -16,18 +16,21 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, Days, as_range, shift
+from rollcall.functions.fingerprint import fingerprint_bucket
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity
 from rollcall.operators.last_seen import LastSeenRule, advance, history, snapshot, with_ages
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import GENERATED_TIME, Notes, Table, Warehouse, stamped
 
+BUCKET_HASHES = {"md5": id_bucket, "fingerprint": fingerprint_bucket}
+
 
 class Family(ABC):
     """One family's three tables, and the jobs that fill them.
 
-    A subclass says how raw rows become daily rows and how users are counted. ``bucket`` assigns
-    ids to the buckets of the active-users table.
+    A subclass says how raw rows become daily rows and how users are counted. ``bucket_hash`` names
+    one of ``BUCKET_HASHES`` for a new active-users table; an existing one keeps its own.
     """
 
     name: str
@@ -44,12 +47,12 @@ class Family(ABC):
         spark: SparkSession,
         source_dir: str,
         warehouse_dir: str | None = None,
-        bucket: Callable[[str], Column] = id_bucket,
+        bucket_hash: str | None = None,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self._bucket = bucket
+        self._wanted_hash = bucket_hash
 
     @cached_property
     def daily(self) -> Table:
@@ -63,6 +66,13 @@ class Family(ABC):
     def active_users(self) -> Table:
         return self.warehouse.table(f"{self.name}_active_users")
 
+    @cached_property
+    def bucket_hash(self) -> str:
+        stored = self.active_users.note("bucket_hash") if self.warehouse.in_use else None
+        if stored and self._wanted_hash not in (None, stored):
+            raise ValueError(f"{self.active_users.path} has {stored} buckets; they cannot be mixed")
+        return stored or self._wanted_hash or "md5"
+
     @abstractmethod
     def span(self) -> DayRange:
         """The first to the last day of the raw rows, including rows that the jobs ignore."""
@@ -105,7 +115,7 @@ class Family(ABC):
             days,
             dimensions=[path.rpartition(".")[2] for path in dimensions],
             qualifies="_qualifies",
-            derived={"id_bucket": self._bucket(identity)},
+            derived={"id_bucket": self._id_bucket()},
             window=window,
             once_a_day=bool(dimensions) and not self.arrives_reduced,
         )
@@ -123,7 +133,7 @@ class Family(ABC):
             return self.activity(days, dimensions, self.rule.qualifies if qualified else "false")
         stored = with_ages(self.rule, self.last_seen.read(days))
         flat = stored.selectExpr("*", *(path for path in dimensions if "." in path))
-        return flat.withColumn("id_bucket", self._bucket(self.rule.id_column))
+        return flat.withColumn("id_bucket", self._id_bucket())
 
     def resolve(self, days: Days) -> DayRange:
         """The range that a job's ``days`` argument stands for."""
@@ -168,7 +178,11 @@ class Family(ABC):
 
     def store_active_users(self, days: DayRange) -> None:
         """Write the active-users partitions of those ``days`` on which this family is reported."""
-        self.active_users.replace(stamped(self.active_user_rows(days)), days & self.reported)
+        self.replace_active_users(self.active_user_rows(days), days & self.reported)
+
+    def replace_active_users(self, rows: DataFrame, days: DayRange) -> None:
+        """Store counted rows, and with them the hash that their buckets come from."""
+        self.active_users.replace(stamped(rows), days, notes={"bucket_hash": self.bucket_hash})
 
     def active_user_rows(self, days: DayRange) -> DataFrame:
         """The active-users rows of those ``days`` on which this family is reported."""
@@ -181,6 +195,9 @@ class Family(ABC):
             return stored_rows(self.active_users, days)
         return self.active_user_rows(days)
 
+    def _id_bucket(self) -> Column:
+        return BUCKET_HASHES[self.bucket_hash](self.rule.id_column)
+
     def _stored_or(self, compute: Callable[[DayRange], DataFrame], days: DayRange) -> DataFrame:
         """The daily rows of ``days``: as stored where they are, and computed elsewhere."""
         if self.daily.covers(days):

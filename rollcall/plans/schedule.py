@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, DayRange, shift, sql_date
-from rollcall.functions.ids import id_bucket
 from rollcall.plans import accounts, desktop, mobile
 from rollcall.plans.audit import audit_tables
 from rollcall.plans.family import Family
@@ -42,13 +40,13 @@ def scheduled_day_run(
     source_dir: str,
     submission_date: date = DEFAULT_DAYS.last,
     warehouse_dir: str | None = None,
-    bucket: Callable[[str], Column] = id_bucket,
+    bucket_hash: str | None = None,
 ) -> DataFrame:
     """Run all families for one date, and report for each what was written.
 
     ``entered`` and ``expired`` count the ids that joined and left the last-seen table that day.
     """
-    arguments = (spark, source_dir, Warehouse(spark, warehouse_dir).folder, bucket)
+    arguments = (spark, source_dir, Warehouse(spark, warehouse_dir).folder, bucket_hash)
     live = [family(*arguments) for family in LIVE_FAMILIES]
     export = accounts.ExportedAccounts(*arguments)
     due = [*live, export] if submission_date in export.reported else live
@@ -60,13 +58,13 @@ def warehouse_rebuild(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    bucket: Callable[[str], Column] = id_bucket,
+    bucket_hash: str | None = None,
 ) -> DataFrame:
     """Build every table of every family from the whole raw history, and audit each day written.
 
     This is the way to start a warehouse, or to redo it after a change of definitions.
     """
-    folder = Warehouse(spark, warehouse_dir).folder
+    arguments = (spark, source_dir, Warehouse(spark, warehouse_dir).folder, bucket_hash)
 
     def rebuild(family: Family) -> DataFrame:
         days = family.span()
@@ -75,7 +73,7 @@ def warehouse_rebuild(
         family.store_active_users(days)
         return audit_tables(family, days)
 
-    jobs = (partial(rebuild, family(spark, source_dir, folder, bucket)) for family in FAMILIES)
+    jobs = (partial(rebuild, family(*arguments)) for family in FAMILIES)
     return reduce(DataFrame.unionByName, side_by_side(spark, jobs))
 
 

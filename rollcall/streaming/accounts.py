@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, shift, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, distinct_days, merge_ranges, shift, sql_date
 from rollcall.functions.dimensions import is_tier1_name
 from rollcall.functions.times import hour_start
 from rollcall.operators.copies import without_copies
 from rollcall.operators.runs import merge_sessions
 from rollcall.plans.accounts import log_events, only_active, user_days
+from rollcall.sources.tables import Table
 from rollcall.streaming.jobs import (
     LAST_BATCH,
     KeyedRefresh,
@@ -128,8 +129,8 @@ class HourlyCounts(KeyedRefresh):
 class Sessions(StreamJob):
     """Each user's visits, filed under the day on which they end.
 
-    New events can only extend or bridge sessions that end at most one gap before them, so a
-    batch reads and rewrites the days from its earliest event on and leaves older ones alone.
+    New events can only extend or bridge sessions that come within a day of theirs, so a batch
+    rewrites just the days on which those are filed.
     """
 
     name = "account_sessions"
@@ -148,8 +149,7 @@ class Sessions(StreamJob):
         )
         days = set(entries.days(last_write_only=True))
         if days and sessions.exists():
-            reach = shift(min(days), -1)
-            days.update(day for day in sessions.days() if day >= reach)
+            days.update(self._days_within_reach(sessions, days))
             pieces = pieces.unionByName(sessions.read(days).drop(DAY))
         merged = merge_sessions(pieces, "user_id", self.gap_seconds)
         replace_days(sessions, merged.withColumn(DAY, F.to_date("session_end")), days, batch_id)
@@ -157,6 +157,16 @@ class Sessions(StreamJob):
     def result(self) -> DataFrame:
         return self.table("sessions").read().drop(DAY)
 
+    @staticmethod
+    def _days_within_reach(sessions: Table, event_days: set[date]) -> list[date]:
+        reach = merge_ranges(DayRange(shift(day, -1), shift(day, 1)) for day in event_days)
+        overlaps = (
+            f"(date(session_start) <= {sql_date(days.last)} AND {DAY} >= {sql_date(days.first)})"
+            for days in reach
+        )
+        not_ended_earlier = sessions.read(DayRange(reach[0].first, date.max))
+        return distinct_days(not_ended_earlier.where(" OR ".join(overlaps)))
+
 
 def stream_account_daily(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from rollcall.days import DAY, DayRange, shift
-from rollcall.functions.fingerprint import fingerprint_bucket
 from rollcall.functions.names import spread_struct
 from rollcall.plans import accounts, desktop, mobile
 from rollcall.plans.backfill import backfill_in_chunks, replay_day_by_day
@@ -118,9 +117,12 @@ def test_any_number_of_event_types_may_be_passive(spark, tmp_path, count):
     assert_same_rows(rows, defined_rows(source, "account_users_daily"))
 
 
-def test_aggregates_can_use_fingerprint_buckets(spark, odd_dir):
-    today = DayRange.single(DAYS[-1])
-    counts = desktop.Desktop(spark, odd_dir, bucket=fingerprint_bucket).active_user_rows(today)
+def test_aggregates_can_use_fingerprint_buckets_and_then_keep_them(spark, odd_dir, warehouse_dir):
+    earlier, today = DayRange.single(DAYS[0]), DayRange.single(DAYS[-1])
+    desktop.Desktop(spark, odd_dir, warehouse_dir, "fingerprint").store_active_users(earlier)
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        desktop.Desktop(spark, odd_dir, warehouse_dir, "md5").store_active_users(today)
+    counts = desktop.desktop_mau_by_dimensions(spark, odd_dir, today, warehouse_dir)
     users = desktop.Desktop(spark, odd_dir).activity(today).selectExpr("client_id AS id")
     expected = fingerprint_id_buckets(spark, odd_dir).where("family = 'desktop'").join(users, "id")
     assert_same_rows(counts.groupBy("id_bucket").sum("mau"), expected.groupBy("id_bucket").count())

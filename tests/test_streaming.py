@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, and wherever they are stopped."""
 
 import os
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,6 +89,26 @@ def test_users_leave_when_later_events_move_the_window(spark, tmp_path, warehous
     assert users[0] - users[1]
 
 
+def test_a_late_event_bridges_to_a_long_session_and_spares_other_days(
+    spark, tmp_path, warehouse_dir
+):
+    def deliver_events(part, half_hours):
+        # Made-up logins of one user, at so many half hours into March.
+        times = {n: datetime(2019, 3, 1) + timedelta(minutes=30 * n) for n in half_hours}
+        payload = {"fields": {"user_id": "u", "event_type": "login"}}
+        log = [{"entry_id": n, "log_timestamp": times[n], "json_payload": payload} for n in times]
+        tables = dict.fromkeys(odd_tables(), []) | {"account_auth_events": log}
+        return write_tables(tmp_path / "source", tables, part)
+
+    source = deliver_events("first", [0, *range(2, 48 * 4), 48 * 9])
+    job = accounts.Sessions(spark, source, warehouse_dir)
+    job.catch_up()
+    distant = job.table("sessions").read({date(2019, 3, 10)}).inputFiles()
+    deliver_events("late", [1])
+    assert_same_rows(job.catch_up().select("events"), [(48 * 4,), (1,)])
+    assert distant and job.table("sessions").read({date(2019, 3, 10)}).inputFiles() == distant
+
+
 def test_late_events_are_set_aside_once(spark, tmp_path, warehouse_dir):
     for part in range(2):
         source = deliver(tmp_path / "source", part, 2)
