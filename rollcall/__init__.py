@@ -3,5 +3,6 @@
 from rollcall import plans, reports
 from rollcall.days import DayRange
 from rollcall.session import build_session
+from rollcall.sources.tables import Warehouse
 
-__all__ = ["DayRange", "build_session", "plans", "reports"]
+__all__ = ["DayRange", "Warehouse", "build_session", "plans", "reports"]

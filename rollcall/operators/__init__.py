@@ -1 +1,9 @@
-"""DataFrame-to-DataFrame building blocks that know no particular table."""
+"""Operators from DataFrames to a DataFrame. They know days and ids, but no product or table.
+
+last_seen, activity    the rolling 28-day state, as full rows or as bit masks
+modes, ranking         most frequent values, top rows and exact percentiles of groups
+runs, funnel, asof     spells, sessions, steps and lookups along an id's timeline
+series, jackknife      earlier weeks beside a daily count, and errors from id buckets
+copies, skew, diff     repeated rows, hot keys, and changes between two versions
+components             ids that chains of links join
+"""

@@ -13,6 +13,8 @@ from rollcall.operators.last_seen import QUALIFIED_AGE, SEEN_AGE
 
 # Days are packed in blocks of 32, so that a block and the one before it fill one BIGINT.
 BLOCK_DAYS = 32
+# More dimensions than this make so many combinations that a task with a random share of the ids
+# could add up little before it shuffles.
 FEW_DIMENSIONS = 3
 
 
@@ -47,7 +49,6 @@ def rolling_activity(
     block_end = f"_block + {BLOCK_DAYS - 1}"
     masks = _masks(recent, ids, dimensions, qualifies, once_a_day)
     if len(dimensions) > FEW_DIMENSIONS:
-        # With so many combinations, a task can add up much only if equal ones are brought to it.
         masks = masks.hint("rebalance", *dimensions)
     unfolded = (
         masks.where(f"_block <= {last} AND {block_end} >= {first}")
@@ -63,6 +64,7 @@ def rolling_activity(
         return f"(shiftrightunsigned({mask}, _days_back) & {2**window - 1}L)"
 
     def age(bits: str) -> str:
+        # Subtracting 1 flips the lowest set bit and all the zeros below it.
         return f"if({bits} = 0, NULL, bigint(bit_count(~{bits} & ({bits} - 1))))"
 
     seen, qualified = in_window("_seen"), in_window("_qualified")

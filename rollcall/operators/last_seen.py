@@ -68,6 +68,7 @@ def advance(rule: LastSeenRule, state: DataFrame, daily: DataFrame, day: date) -
         .selectExpr("*", "struct(*) AS _carried")
         .to(StructType([today.schema[rule.id_column], like_today, *ages]).toNullable())
     )
+    # A qualifying day that is unknown or too old comes out as 28 days ago, and is then forgotten.
     merged = today.join(yesterday, rule.id_column, "full").selectExpr(
         f"{sql_date(day)} AS {DAY}",
         rule.id_column,
@@ -107,6 +108,7 @@ def history(
         sightings = with_few_copies(sightings, [rule.id_column, "_seen_on"])
     by_day = f"OVER (PARTITION BY {rule.id_column} ORDER BY _seen_on)"
     ends = f"lead(_seen_on) {by_day} - 1, _seen_on + {OLDEST_AGE}, {sql_date(days.last)}"
+    # _from, _until, _week and _day count days from the first of the range.
     reigns = sightings.selectExpr(
         rule.id_column,
         "_attributes",

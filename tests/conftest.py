@@ -3,7 +3,7 @@ import os
 import pytest
 
 from rollcall import build_session
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import blank_tables, odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -43,6 +43,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("blank"), blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), []))

@@ -51,6 +51,22 @@ def odd_tables(seed=0):
     }
 
 
+def blank_tables():
+    """The odd tables with null in every column that may hold it."""
+    never_null = {
+        "core_pings": ["ingest_id", "submission_date_s3"],
+        "desktop_state": ["client_id", "submission_date", "days_since_seen"],
+        "account_export_events": ["event_date"],
+        "landing_lines": ["line_id", "file_name"],
+        "passive_event_types": ["event_type"],
+    }
+    otherwise = ["submission_date_s3", "entry_id", "log_timestamp", "receive_timestamp"]
+    return {
+        table: [{name: row.get(name) for name in never_null.get(table, otherwise)} for row in rows]
+        for table, rows in odd_tables().items()
+    }
+
+
 def arrow_table(schema, rows):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 

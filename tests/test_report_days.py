@@ -1,5 +1,7 @@
 """A report for some days is the full report's rows of those days."""
 
+from datetime import date
+
 import pytest
 
 from rollcall import reports
@@ -7,7 +9,7 @@ from rollcall.days import DAY, DayRange
 from rollcall.plans.schedule import FAMILIES
 from rollcall.sources.inputs import DELIVERY_DAY
 from tests.helpers import assert_same_rows, defined_rows
-from tests.made_up import DAYS
+from tests.made_up import DAYS, odd_tables, write_tables
 
 # The last day of the export and the first of the live logs.
 WANTED = DayRange(DAYS[7], DAYS[8])
@@ -62,3 +64,11 @@ def test_some_days_from_raw_rows(spark, odd_dir, report):
 def test_some_days_from_the_warehouse_alone(spark, odd_dir, stored_dir, report):
     result = report(spark, "nowhere", days=WANTED, warehouse_dir=stored_dir)
     assert_is_the_wanted_part(result, odd_dir, report.__name__)
+
+
+def test_mobile_figures_start_on_the_first_day_with_a_full_window(spark, tmp_path):
+    ping = {"client_id": "a", "app_name": "Wren", "os": "iOS"}
+    pings = [ping | {"ingest_id": n, DELIVERY_DAY: date(2017, 1, n)} for n in (20, 28)]
+    source = write_tables(tmp_path, dict.fromkeys(odd_tables(), []) | {"core_pings": pings})
+    expected = [(name, date(2017, 1, 28), 1, 1, 1, 0, None) for name in ("mobile", "all_browsers")]
+    assert_same_rows(reports.kpi_all_products(spark, source), expected)
