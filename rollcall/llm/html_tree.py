@@ -99,6 +99,8 @@ def parse(html: str) -> Element:
             builder.start(tag := tag.lower(), _attributes(rest) if rest else {})
             if rest.endswith("/") and builder.in_foreign_content():
                 builder.end(tag)
+            elif tag in ("listing", "pre"):
+                at += html.startswith("\n", at)
             elif tag in _RAW_TEXT or tag == "plaintext":
                 stop = _RAW_TEXT_ENDS[tag].search(html, at).start() if tag in _RAW_TEXT else None
                 builder.text(unescape(html[at:stop]) if tag == "textarea" else html[at:stop])
