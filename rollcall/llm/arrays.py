@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_SPLIT_BYTES = 1 << 20
+_LONG_WORD = 64
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -47,16 +47,29 @@ def merged_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
     return starts[apart[:-1]], stops[apart[1:]]
 
 
-def word_hashes(text: bytes, spelling: bytes) -> np.ndarray:
-    """A 64-bit hash per word. The table ``spelling`` folds case and makes separators spaces."""
-    text = text.translate(spelling)
-    parts, start = [np.empty(0, np.uint64)], 0
-    while start < len(text):
-        stop = text.find(b" ", start + _SPLIT_BYTES) + 1 or len(text)
-        words = text[start:stop].split()
-        parts.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
-        start = stop
-    return np.concatenate(parts)
+def word_hashes(texts: Sequence[bytes], spelling: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, and the offsets of each text's words among them.
+
+    ``spelling`` is a table that folds case and turns all separators into spaces.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).translate(spelling)
+    is_space = np.frombuffer(joined, np.uint8) == 32
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond_end = np.maximum(8 - left, 0).view(np.uint64) << np.uint64(3)
+        return scrambled(scrambled(hashes ^ eight_bytes[at] << beyond_end))
+
+    hashes = absorb(sizes.view(np.uint64) * _GOLDEN_RATIO, starts, sizes)
+    going = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD, 8):
+        hashes[going] = absorb(hashes[going], starts[going] + done, sizes[going] - done)
+        going = going[sizes[going] > done + 8]
+    for word in going:
+        hashes[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + sizes[word]])
+    return hashes, starts.searchsorted(offsets([len(text) + 1 for text in texts]))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

@@ -9,9 +9,10 @@ match. The method is from Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ from rollcall.llm.tasks import (
 # Capitals are lowered, and every ASCII character but letters and digits separates words.
 _SPELLING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _HITS_AT_ONCE = 1 << 16
+# Stands between documents as 0 does between items, so that no match runs on into the next.
+_GAP = 1
 
 
 @dataclass(frozen=True)
@@ -90,19 +93,19 @@ def _with_candidate_items(texts: DataFrame, items: DataFrame, winnowing: Winnowi
     """Add to each text the ``items`` with which it shares a fingerprint."""
 
     def of_items(chunk: list[bytes]) -> Columns:
-        spelt = [word_hashes(text, _SPELLING) for text in chunk]
+        spelt = _words(chunk)
         lengths = [min(max(len(words), 1), winnowing.window) for words in spelt]
         return lengths, [winnowing.fingerprints(*item)[0] for item in zip(spelt, lengths)]
 
-    def of_text(text: bytes) -> np.ndarray:
-        words = word_hashes(text, _SPELLING)
-        return np.unique(np.concatenate([winnowing.fingerprints(words, n)[0] for n in windows]))
+    def of_texts(chunk: list[bytes]) -> Columns:
+        kept = ([winnowing.fingerprints(words, n)[0] for n in windows] for words in _words(chunk))
+        return [[np.unique(np.concatenate(by_window)) for by_window in kept]]
 
     items = written(items.distinct().withColumn("item", F.xxhash64("item_id", "text")))
     tests = written(map_texts(items, ["item"], "text", of_items, "window INT, kept ARRAY<LONG>"))
     windows = [window for (window,) in tests.select("window").distinct().collect()]
     texts = texts.withColumn("doc", F.xxhash64("doc_id"))
-    trains = map_texts(texts, ["doc"], "text", lambda c: [[*map(of_text, c)]], "kept ARRAY<LONG>")
+    trains = map_texts(texts, ["doc"], "text", of_texts, "kept ARRAY<LONG>")
     fingerprint = F.explode("kept").alias("fingerprint")
     hits = trains.select("doc", fingerprint).join(tests.select("item", fingerprint), "fingerprint")
     candidates = written(hits.select("doc", "item").distinct()).join(items, "item").groupBy("doc")
@@ -114,23 +117,28 @@ def _match_texts(
     index: _ItemIndex | None, winnowing: Winnowing, batches: Batches
 ) -> Iterator[Columns]:
     for chunk in chunks(batches, "text", CHUNK_BYTES):
-        found = []
-        for row in chunk.to_pylist():
-            items = index or _ItemIndex(map(dict.values, row["items"] or []), winnowing)
-            words = word_hashes(row["text"], _SPELLING)
-            found.append((len(words), *items.match(words)))
+        texts = chunk["text"].to_pylist()
+        if index:
+            found = index.match(texts)
+        else:
+            own = (_ItemIndex(items or [], winnowing) for items in chunk["items"].to_pylist())
+            found = (next(items.match([text])) for items, text in zip(own, texts))
         yield chunk["doc_id"], *map(list, zip(*found))
 
 
+def _words(texts: list[bytes]) -> list[np.ndarray]:
+    words, bounds = word_hashes(texts, _SPELLING)
+    return [words[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
 class _ItemIndex:
     """The words of some items end to end, and their sorted fingerprints per length of window."""
 
-    def __init__(self, items: Iterable[tuple[object, bytes]], winnowing: Winnowing):
+    def __init__(self, items: Sequence[Mapping], winnowing: Winnowing):
         self.winnowing, self.ids = winnowing, []
         margin = np.zeros(winnowing.window, np.uint64)
         pieces, size, entries = [margin], len(margin), defaultdict(list)
-        for item_id, text in items:
-            words = word_hashes(text, _SPELLING)
+        for item, words in zip(items, _words([item["text"] for item in items])):
             if window := min(len(words), winnowing.window):
                 # A fingerprint that recurs in the same surroundings would add nothing.
                 distinct = {
@@ -138,36 +146,37 @@ class _ItemIndex:
                     for key, at in zip(*winnowing.fingerprints(words, window))
                 }
                 entries[window] += [(key, size + at, len(self.ids)) for key, at in distinct.values()]
-                self.ids.append(item_id)
+                self.ids.append(item["item_id"])
                 pieces += [words, margin]
                 size += len(words) + len(margin)
         self.words = np.concatenate(pieces)
         self.tables = {n: np.array(sorted(rows), np.int64).T.copy() for n, rows in entries.items()}
 
-    def match(self, words: np.ndarray) -> tuple[list[tuple[int, int]], list]:
-        """The spans of ``words`` that windows of items cover, and the ids of those items."""
-        reach, items = np.zeros(len(words), np.int64), set()
+    def match(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int]], list]]:
+        """For each text its number of words, the spans that windows of items cover, and their ids."""
+        words, bounds = word_hashes(texts, _SPELLING)
+        words, bounds = np.insert(words, bounds[1:], _GAP), bounds + np.arange(len(bounds))
+        covered, items = np.zeros(len(words), np.int64), defaultdict(set)
         for window in self.tables:
             for starts, owners in self._occurrences(words, window):
-                reach[starts] = np.maximum(reach[starts], starts + window)
-                items.update(owners.tolist())
-        if not items:
-            return [], []
-        starts = reach.nonzero()[0]
-        starts, stops = merged_spans(starts, np.maximum.accumulate(reach[starts]))
-        ids = {self.ids[item] for item in items} - {None}
-        return list(zip(starts.tolist(), stops.tolist())), sorted(ids)
+                covered[starts] = np.maximum(covered[starts], window)
+                rows = bounds.searchsorted(starts, "right") - 1
+                for row, owner in zip(rows.tolist(), owners.tolist()):
+                    items[row].add(self.ids[owner])
+        for row, (first, following) in enumerate(pairwise(bounds.tolist())):
+            spans = _spans(covered[first:following]) if row in items else []
+            yield following - first - 1, spans, sorted(items[row] - {None})
 
     def _occurrences(self, words: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Join on fingerprints and extend the hits; gives starts of windows and their items."""
         keys, positions, owners = self.tables[window]
         own_keys, own_positions = self.winnowing.fingerprints(words, window)
         first = keys.searchsorted(own_keys)
-        counts = keys.searchsorted(own_keys, "right") - first
-        if not counts.any():
-            return
+        shared = keys.take(first, mode="clip") == own_keys
+        first, own_positions = first[shared], own_positions[shared]
+        counts = keys.searchsorted(own_keys[shared], "right") - first
         slack = window - min(self.winnowing.gram, window)
-        around, padded = np.arange(-slack, window), np.pad(words, window, constant_values=1)
+        around, padded = np.arange(-slack, window), np.pad(words, window, constant_values=_GAP)
         for part in slices(counts, _HITS_AT_ONCE):
             entry = ranges(first[part], counts[part])
             at = np.repeat(own_positions[part], counts[part])
@@ -176,3 +185,10 @@ class _ItemIndex:
             for shift in range(slack + 1):
                 whole = equal[:, shift : shift + window].all(axis=1)
                 yield at[whole] - slack + shift, owners[entry[whole]]
+
+
+def _spans(covered: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal spans, from the length of the window that starts at each word."""
+    starts = covered.nonzero()[0]
+    starts, stops = merged_spans(starts, np.maximum.accumulate(starts + covered[starts]))
+    return list(zip(starts.tolist(), stops.tolist()))

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -199,17 +200,23 @@ def _confirmed(groups: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataF
     return written(map_groups(with_texts, "group", partial(_links, paths), "a LONG, b LONG"))
 
 
-def _shingles(paths: ChosenPaths, text: bytes) -> np.ndarray:
-    """A text's set, as ascending 64-bit hashes."""
-    words = word_hashes(text, _SPELLING)
-    hashes = np.sort(gram_hashes(words, max(min(len(words), paths.shingle_words), 1)))
-    return hashes[run_bounds(hashes)[:-1]]
+def _shingle_sets(paths: ChosenPaths, texts: list[bytes]) -> list[np.ndarray]:
+    """Each text's set, as ascending 64-bit hashes."""
+    words, bounds = word_hashes(texts, _SPELLING)
+    shingles, sets = gram_hashes(words, paths.shingle_words), []
+    for start, stop in pairwise(bounds.tolist()):
+        if stop - start < paths.shingle_words:
+            sets.append(gram_hashes(words[start:stop], max(stop - start, 1)))
+        else:
+            ordered = np.sort(shingles[start : stop - paths.shingle_words + 1])
+            sets.append(ordered[run_bounds(ordered)[:-1]])
+    return sets
 
 
 def _sketch(paths: ChosenPaths, texts: list[bytes]) -> Columns:
     orders = np.random.PCG64(paths.seed).random_raw(paths.minhashes) | np.uint64(1)
     least = np.full((len(texts), paths.minhashes), np.iinfo(np.uint64).max, np.uint64)
-    sets = [_shingles(paths, text) for text in texts]
+    sets = _shingle_sets(paths, texts)
     for row, shingles in zip(least, sets):
         for start in range(0, len(shingles), _SKETCH_STEP):
             ranked = orders[:, None] * shingles[start : start + _SKETCH_STEP]
@@ -272,7 +279,7 @@ def _outside_main_label(labels: np.ndarray) -> np.ndarray:
 def _links(paths: ChosenPaths, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Compare the full sets of a group, skipping pairs that are connected by then."""
     ids, labels = group["doc_id"].to_numpy(), group["label"].to_numpy().copy()
-    sets = [_shingles(paths, text.as_py()) for text in group["text"]]
+    sets = _shingle_sets(paths, group["text"].to_pylist())
     sizes = np.array(list(map(len, sets)))
     known, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     bounds, held = offsets(sizes), np.zeros(len(known), bool)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rollcall.llm.arrays import offsets, run_bounds, slices
 from rollcall.session import materialize, preferring
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _ROW_BYTES = 64
 _LEAN_ON_DISK = {
