@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import offsets, run_bounds, slices
-from rollcall.llm.tasks import map_texts
+from rollcall.llm.tasks import CHUNK_BYTES, map_texts, packed
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +38,8 @@ class Vocabulary:
     """Tokens by rank, and the pair of earlier tokens from which each is merged.
 
     Ranks must be what BPE training produces: all 256 bytes are tokens, and a longer token's own
-    bytes merge into two tokens by the ranks before it. Anything else is refused.
+    bytes merge into two tokens by the ranks before it. Anything else is refused. The split
+    ``pattern`` must have no capturing groups.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -62,9 +64,8 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merges(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these pairs of tokens merge, and into what."""
-        pairs = _pair_keys(left, right)
         slots = self._pairs.searchsorted(pairs)
         found = self._pairs[slots] == pairs
         return found, self._merged[slots[found]]
@@ -107,16 +108,40 @@ def decode(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
 
 def encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> pa.ListArray:
     """The token ids of each text, from one replay over all their distinct words."""
-    split = regex.compile(vocabulary.pattern).finditer
-    numbers = defaultdict(itertools.count().__next__)
-    spelt = []
+    fragments, counts = _fragments(texts, at_spaces=vocabulary.pattern == SPLIT_PATTERN)
+    split = regex.compile(vocabulary.pattern).findall
+    numbers, spelt, sizes = defaultdict(itertools.count().__next__), array("i"), []
+    for part in slices(pc.binary_length(fragments.dictionary).to_numpy(), CHUNK_BYTES):
+        for fragment in fragments.dictionary[part].to_numpy(zero_copy_only=False):
+            words = split(fragment.decode("utf-8", "surrogateescape"), concurrent=False)
+            spelt.extend(map(numbers.__getitem__, words))
+            sizes.append(len(words))
+    replay = _Replay(vocabulary, [word.encode("utf-8", "surrogateescape") for word in numbers])
+    numbers.clear()
+    by_fragment = _joined(replay.run().take(np.asarray(spelt)), sizes)
+    return _joined(by_fragment.take(fragments.indices), counts)
+
+
+def _fragments(texts: list[bytes], at_spaces: bool) -> tuple[pa.DictionaryArray, list[int]]:
+    """The texts in pieces that the pattern splits independently, and how many each text has.
+
+    Under the usual pattern no match runs on from a printable character into a space. Cutting
+    there leaves pieces that mostly repeat, and only the distinct ones need the slow pattern.
+    """
+    pieces = []
     for text in texts:
-        words = map(regex.Match.group, split(text.decode(errors="surrogateescape")))
-        spelt.append(np.fromiter(map(numbers.__getitem__, words), np.int32))
-    distinct = [word.encode(errors="surrogateescape") for word in numbers]
-    encoded = _Replay(vocabulary, distinct).run().take(np.concatenate(spelt))
-    bounds = encoded.offsets.take(offsets(list(map(len, spelt))))
-    return pa.ListArray.from_arrays(bounds, encoded.values)
+        data = np.frombuffer(text, np.uint8)
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = at_spaces and (data[1:] == 32) & (data[:-1].view(np.int8) > 32)
+        bounds = cuts.nonzero()[0]
+        pieces.append(bounds[1:] - bounds[:-1])
+    fragments = packed(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(pieces))
+    return fragments.dictionary_encode(), list(map(len, pieces))
+
+
+def _joined(lists: pa.ListArray, counts: list[int]) -> pa.ListArray:
+    """Join consecutive lists, so many at a time."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets(counts)), lists.values)
 
 
 class _Replay:
@@ -142,11 +167,13 @@ class _Replay:
 
     def _enter(self, at: np.ndarray) -> None:
         """Index the pairs that begin at these positions, under the rank they would merge into."""
-        found, ranks = self.vocabulary.merges(self.tokens[at], self.tokens[self.after[at]])
-        order = ranks.argsort()
-        at, ranks = at[found][order], ranks[order]
-        bounds = run_bounds(ranks).tolist()
-        for rank, start, stop in zip(ranks[bounds[:-1]].tolist(), bounds, bounds[1:]):
+        pairs = _pair_keys(self.tokens[at], self.tokens[self.after[at]])
+        order = pairs.argsort()
+        at, pairs = at[order], pairs[order]
+        bounds = run_bounds(pairs)
+        found, ranks = self.vocabulary.merges(pairs[bounds[:-1]])
+        starts, stops = bounds[:-1][found].tolist(), bounds[1:][found].tolist()
+        for rank, start, stop in zip(ranks.tolist(), starts, stops):
             if rank not in self.index:
                 heapq.heappush(self.due, rank)
             self.index.setdefault(rank, []).append(at[start:stop])
