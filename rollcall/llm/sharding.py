@@ -23,6 +23,8 @@ RANGE_BYTES = 128 << 20
 MAX_RANGES = 1 << 17
 
 _SAMPLES_PER_RANGE = 16
+# A range is cut again if, without its largest document, it has this many times its share.
+_OVERFULL = 3
 _FIRST = -(1 << 63)
 
 Point = tuple[int, int]
@@ -66,13 +68,13 @@ def _cut_ranges(points: DataFrame, shards: int) -> tuple[list[Point], list[Row]]
     splitters: list[Point] = []
     for attempt in count():
         ranged = points.withColumn("range", _range_of(F.col("point"), splitters))
-        measures = "count(*) AS rows", "sum(size) AS bytes", "min(point) < max(point) AS divisible"
+        measures = "count(*) AS rows", "sum(size) AS bytes", "max(size) AS largest"
         measured = sorted(ranged.groupBy("range").agg(*map(F.expr, measures)).collect())
         total = sum(found.bytes for found in measured)
         target = max(min(total / shards / RANGES_PER_SHARD, RANGE_BYTES), total / MAX_RANGES)
         pieces = [0] * (len(splitters) + 1)
         for found in measured:
-            if found.divisible and found.bytes > 3 * target:
+            if found.bytes - found.largest > _OVERFULL * target:
                 pieces[found.range] = math.ceil(found.bytes / target)
         drawn = _quantiles(ranged, pieces, target, attempt) if any(pieces) else set()
         if drawn <= set(splitters):
@@ -95,7 +97,7 @@ def _quantiles(ranged: DataFrame, pieces: list[int], target: float, attempt: int
     marked = sample.select(
         "point.key",
         # A splitter goes before all copies of its text, unless they would fill several ranges.
-        F.when(copies - F.col("weight") > 3 * target, F.col("point.tie")).otherwise(_FIRST),
+        F.when(copies - F.col("weight") > 2 * target, F.col("point.tie")).otherwise(_FIRST),
         (F.floor(reached / step) > F.floor((reached - F.col("weight")) / step)).alias("cuts"),
     )
     return set(map(tuple, marked.where("cuts").drop("cuts").collect()))
@@ -116,12 +118,13 @@ def _deal_ranges(measured: list[Row], ranges: int, shards: int) -> tuple[list[in
 def _range_of(point: Column, splitters: list[Point]) -> Column:
     """How many splitters lie at or before a point, by binary search."""
     keys, ties = (_numbers([splitter[at] for splitter in splitters]) for at in (0, 1))
-    table = F.arrays_zip(keys.alias("key"), ties.alias("tie"))
     steps = _numbers([1 << bit for bit in range(len(splitters).bit_length())][::-1])
 
     def advance(passed: Column, step: Column) -> Column:
         further = (passed + step).cast("int")
-        return F.when(F.get(table, further - 1) <= point, further).otherwise(passed)
+        splitter = F.struct(keys[further - 1].alias("key"), ties[further - 1].alias("tie"))
+        beyond = F.when(further > len(splitters), True).otherwise(splitter > point)
+        return F.when(beyond, passed).otherwise(further)
 
     return F.aggregate(steps, F.lit(0), advance)
 
