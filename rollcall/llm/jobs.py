@@ -154,6 +154,20 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
     return similar_vectors(read_table(spark, source_dir, "embeddings"))
 
 
+JOBS = (
+    page_texts,
+    archive_round_trip,
+    corpus_languages,
+    document_quality,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    repeated_passages,
+    benchmark_overlap,
+    token_round_trip,
+    document_shards,
+)
+
+
 def _size(values: str) -> Column:
     return F.size(values).cast("bigint")
 
