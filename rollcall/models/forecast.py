@@ -14,7 +14,7 @@ from rollcall.plans.desktop import Desktop
 from rollcall.session import materialize
 from rollcall.vocabulary import DEFAULT_DAYS
 
-TRAINING_DAYS = 56
+HALF_LIFE_DAYS = 28
 HORIZON_DAYS = 14
 
 # Each activity state with the fewest and most days since a client in it was last seen.
@@ -26,15 +26,20 @@ def desktop_dau_forecast(
     source_dir: str,
     cutoff: date = shift(DEFAULT_DAYS.last, -HORIZON_DAYS),
     horizon_days: int = HORIZON_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each country's daily users after ``cutoff``, beside the actuals and a flat mean.
 
-    The forecast is the weekday's median over eight weeks, scaled by how the last four weeks ran
-    against those medians. Medians shrug off half-loaded days and holidays, and days that are
-    missing altogether are left out rather than taken for zero.
+    The forecast is the weekday's median over all days up to the cutoff, in which a day's weight
+    halves every ``half_life_days``, scaled by how the last four weeks ran against those medians.
+    Medians shrug off half-loaded days and holidays, and days that are missing altogether are left
+    out rather than taken for zero.
     """
     ahead = DayRange(shift(cutoff, 1), shift(cutoff, horizon_days))
-    past = DayRange.single(cutoff).with_lookback(TRAINING_DAYS - 1)
+    past = DayRange(ALL_DAYS.first, cutoff)
+    age = f"greatest(datediff({sql_date(cutoff)}, {DAY}), 0)"
+    weight = f"1 + bigint(1e6 * pow(0.5, {age} / {half_life_days}))"
+    usual = f"percentile(if({past.holds()}, dau, NULL), 0.5, {weight})"
     recent = DayRange.single(cutoff).with_lookback().holds()
     needed = DayRange(past.first, ahead.last)
     clients = Desktop(spark, source_dir).client_days("country", days=needed)
@@ -50,7 +55,7 @@ def desktop_dau_forecast(
         .repartition("country")
         .groupBy("country", DAY)
         .agg(F.expr("sum(dau) AS dau"))
-        .selectExpr("*", f"median(if({past.holds()}, dau, NULL)) {of_weekday} AS usual")
+        .selectExpr("*", f"{usual} {of_weekday} AS usual")
         .selectExpr(
             "*",
             f"median(if({recent}, try_divide(dau, usual), NULL)) {of_country} AS level",

@@ -15,7 +15,7 @@ STEADY_FIELDS = ("device", "country", "profile_date")
 
 # For each kind of trouble, the counts that point to it and what each ordinarily grows with.
 SIGNALS = {
-    "cloned": {f"{field}_changes": "chances_to_change" for field in STEADY_FIELDS},
+    "cloned": {f"{field}_changes": "pings" for field in STEADY_FIELDS},
     "automated": {"pings": "active_days", "busiest_day": "log2(1 + active_days)"},
     "corrupt": {"out_of_range": "pings", "bad_profile_date": "pings"},
 }
@@ -27,37 +27,43 @@ CANDIDATE_SCORE = 2.5
 def id_profiles(pings: DataFrame) -> DataFrame:
     """One row per id from ``flat_pings``, with the counts behind all signals.
 
-    A field's values are hashed into the 64 bits of a number. That bounds its changes from below,
-    within each day and over all days, in a fixed space however many values a cloned id has.
+    A field has changed at least as often as it has further values, within each day or over all
+    days. The values are counted exactly, in steps that spread those of a cloned id over all tasks.
     """
     faults = ["out_of_range", "bad_profile_date"]
-    marks = [
-        f"if({field} IS NULL, 0, shiftleft(1L, hash({field}) & 63)) AS {field}"
-        for field in STEADY_FIELDS
-    ]
-    days = (
-        pings.where("client_id IS NOT NULL")
-        .withColumns(ping_faults())
-        .selectExpr("ingest_id", "client_id", DAY, *faults, *marks)
+    identified = pings.where("client_id IS NOT NULL")
+    values = f"posexplode(array({', '.join(f'string({field})' for field in STEADY_FIELDS)}))"
+    # Every ping gives a row for each field, so the first field's rows also count the pings.
+    tallies = materialize(
+        identified.withColumns(ping_faults())
+        .select("ingest_id", "client_id", DAY, *faults, *STEADY_FIELDS)
         .distinct()
-        .groupBy("client_id", DAY)
-        .agg(
-            F.expr("count(*) AS pings"),
-            *(F.count_if(fault).alias(fault) for fault in faults),
-            *(F.bit_or(field).alias(field) for field in STEADY_FIELDS),
-        )
+        .selectExpr("client_id", DAY, *faults, f"{values} AS (field, value)")
+        .groupBy("client_id", DAY, "field", "value")
+        .agg(F.expr("count(*) AS pings"), *(F.count_if(fault).alias(fault) for fault in faults))
     )
 
-    def changes(field: str) -> Column:
-        within_days = f"sum(greatest(bit_count({field}) - 1, 0))"
-        return F.expr(f"greatest({within_days}, bit_count(bit_or({field})) - 1) AS {field}_changes")
+    def further_values(name: str) -> list[Column]:
+        return [
+            F.expr(f"greatest(count(value) FILTER (WHERE field = {at}) - 1, 0) AS {field}_{name}")
+            for at, field in enumerate(STEADY_FIELDS)
+        ]
 
-    return days.groupBy("client_id").agg(
+    sums = (F.expr(f"sum({name}) FILTER (WHERE field = 0) AS {name}") for name in ("pings", *faults))
+    days = tallies.groupBy("client_id", DAY).agg(*sums, *further_values("in_days"))
+    clients = days.groupBy("client_id").agg(
         F.expr("count(*) AS active_days"),
         F.expr("max(pings) AS busiest_day"),
-        F.expr("sum(least(pings, 64)) AS chances_to_change"),
-        *(F.sum(name).alias(name) for name in ("pings", *faults)),
-        *map(changes, STEADY_FIELDS),
+        *(F.sum(name).alias(name) for name in days.columns[2:]),
+    )
+    overall = tallies.select("client_id", "field", "value").distinct().groupBy("client_id")
+    return clients.join(overall.agg(*further_values("overall")), "client_id").selectExpr(
+        "client_id",
+        "active_days",
+        "busiest_day",
+        "pings",
+        *faults,
+        *(f"greatest({name}_in_days, {name}_overall) AS {name}_changes" for name in STEADY_FIELDS),
     )
 
 

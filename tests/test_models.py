@@ -7,7 +7,9 @@ import pytest
 
 from rollcall import models
 from rollcall.days import shift
+from rollcall.models.outliers import id_profiles
 from rollcall.models.segments import FEATURES
+from rollcall.plans.mobile import Mobile
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from tests.helpers import assert_same_rows, defined_rows
 from tests.made_up import DAYS, write_tables
@@ -64,6 +66,14 @@ def test_forecast_beats_the_mean_without_seeing_the_future(spark, large_dir, tmp
     assert_same_rows(blind.drop("actual_dau"), forecast.drop("actual_dau"))
 
 
+def test_forecast_learns_a_weekday_that_only_the_oldest_days_show(spark, tmp_path):
+    cutoff = date(2019, 4, 16)
+    users = {shift(cutoff, -139): 9, cutoff: 2}
+    rows = [{DELIVERY_DAY: day, "client_id": str(n)} for day in users for n in range(users[day])]
+    forecast = models.desktop_dau_forecast(spark, write_tables(tmp_path, {"desktop_daily": rows}))
+    assert forecast.where(forecast.forecast_date == shift(cutoff, 1)).first().forecast_dau == 9
+
+
 def test_forecast_copes_with_mostly_missing_days(spark, odd_dir):
     forecast = models.desktop_dau_forecast(spark, odd_dir)
     expected = defined_rows(
@@ -127,6 +137,22 @@ def test_planted_ids_are_flagged_for_the_right_reason(spark, tmp_path):
     }
 
 
+def test_more_devices_score_higher_however_many(spark, tmp_path):
+    # Made-up pings: two clones with a new device for every ping, among ordinary clients.
+    devices = {"small": range(500), "large": range(20_000), **{str(n): [0, 0] for n in range(300)}}
+    pings = [(client, str(device)) for client in devices for device in devices[client]]
+    table = [
+        {"ingest_id": n, DELIVERY_DAY: DAYS[0], "client_id": client, "device": device}
+        for n, (client, device) in enumerate(pings)
+    ]
+    source = write_tables(tmp_path, {"core_pings": table})
+    changes = id_profiles(Mobile(spark, source).all_pings()).where("device_changes > 0")
+    assert_same_rows(changes.select("device_changes"), [(499,), (19_999,)])
+    scored = models.pathological_client_scores(spark, source).select("client_id", "cloned_score")
+    scores = dict(scored.collect())
+    assert scores["large"] > scores["small"] > scores["0"]
+
+
 def test_the_busiest_id_scores_highest_and_few_are_flagged(spark, large_dir):
     scores = models.pathological_client_scores(spark, large_dir).toPandas()
     assert scores.score.idxmax() == scores.pings.idxmax()
