@@ -5,7 +5,6 @@ at any depth takes a walk over every document, which no built-in function offers
 on Arrow batches and counts as it goes, so only a few rows per batch are shuffled.
 """
 
-import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import materialize
+from rollcall.sources.standard_json import ObjectDecoder
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,15 +65,11 @@ def detect_json_schema(lines: DataFrame) -> DataFrame:
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count lines by path and kind. A null kind stands for any kind, a null path for any line."""
-    decoder = json.JSONDecoder(parse_int=_whole_number, parse_constant=_not_standard)
+    decoder = ObjectDecoder()
     for batch in batches:
         counts = Counter()
         for line in batch.column(0).drop_null().to_pylist():
-            try:
-                document = decoder.decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
+            if (document := decoder.object_in(line)) is not None:
                 counts.update(_fields(document))
         # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
         paths = [path and path.encode(errors="replace").decode() for path, _ in counts]
@@ -96,12 +92,3 @@ def _fields(document: dict) -> set[tuple[str | None, str | None]]:
             if isinstance(value, dict):
                 pending.append((f"{path}.", value))
     return found
-
-
-def _whole_number(digits: str) -> int | float:
-    fits_64_bits = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63
-    return int(digits) if fits_64_bits else float(digits)
-
-
-def _not_standard(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rollcall.functions.names import quote
+from rollcall.sources.standard_json import ObjectDecoder, declared_part
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -82,11 +85,18 @@ class _Checks:
 def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Judge the JSON text in column ``line`` by a DDL schema of single values and structs.
 
-    Names are case-sensitive and unknown fields are ignored. Standard JSON lets a name repeat,
-    so this tells the session's JSON parser to allow that; the last value counts.
+    Names are case-sensitive, unknown fields are ignored, and of a repeated name the last value
+    counts. Spark's parser refuses repeated names, deep nesting and very long numbers, which are
+    all standard. So the lines that it refuses, and only those, get a second reading in Python,
+    which cuts the valid ones down to their declared fields.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    checks = _Checks()
+    checks, declared = _Checks(), StructType.fromDDL(schema)
+
+    def cut_down(refused: pa.Array) -> pa.Array:
+        decoder = ObjectDecoder()
+        objects = (decoder.object_in(line) if line else None for line in refused.to_pylist())
+        parts = (None if one is None else declared_part(one, declared) for one in objects)
+        return pa.array(parts, pa.string())
 
     def read(column: StructField, parent_path: str, parent_counts: str) -> str:
         path = f'{parent_path}["{column.name}"]'
@@ -113,13 +123,17 @@ def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
 
     # The parser stops after the first value. Wrapping the line in a list, followed by its own
     # hash, exposes trailing text: only a line with exactly one value leaves the hash second.
+    wrapped = "try_parse_json(concat('[', {}, ',', xxhash64(line), ']'))".format
+    read_twice = lines.selectExpr("*", f"{wrapped('line')} AS _direct").withColumn(
+        "_cut_down", F.arrow_udf(cut_down, "string")(F.expr("if(_direct IS NULL, line, NULL)"))
+    )
     return checks.apply(
-        lines,
-        parsed="try_parse_json(concat('[', line, ',', xxhash64(line), ']'))",
+        read_twice,
+        parsed=f"coalesce(_direct, {wrapped('_cut_down')})",
         well_formed=r"""try_variant_get(_parsed, '$[1]', 'bigint') = xxhash64(line)
             AND line RLIKE r'\A\s*+\{'""",
-        record=read_all(StructType.fromDDL(schema), "$[0]", "true"),
-    )
+        record=read_all(declared, "$[0]", "true"),
+    ).drop("_direct", "_cut_down")
 
 
 def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:

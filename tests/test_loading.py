@@ -19,8 +19,18 @@ from tests.helpers import assert_same_rows, frame
 
 JSON_SCHEMA = "d DATE NOT NULL, n BIGINT, x DOUBLE, o STRUCT<s: STRING NOT NULL>"
 GOOD = '"d": "2020-02-29"'
+# Standard values that are too deep or too long for the usual parsers.
+BEYOND_LIMITS = [
+    '{"a":' * 1100 + "1" + "}" * 1100,
+    '[ {"a": [], "b" :' * 20_000 + "{}" + "}, null]" * 20_000,
+    "9" * 12_000,
+    "0." + "1" * 1200,
+]
+DEEP = "[" * 20_000
 JSON_LINES = {
     "ok": [
+        *(f'{{"other": {value}, {GOOD}, "o": {{"s": "é"}}}}' for value in BEYOND_LIMITS),
+        f'{{{GOOD}, "x": {BEYOND_LIMITS[2]}}}',
         f"{{{GOOD}}}",
         f' \t{{{GOOD}, "n": null, "o": null, "D": 1, "other": [{{"a": 1, "a": 2}}]}}\r',
         f'{{{GOOD}, "n": -0, "x": 1e999, "o": {{"s": ""}}}}',
@@ -42,6 +52,10 @@ JSON_LINES = {
         f'{{{GOOD}, "n": 01}}',
         f'{{{GOOD}, "other": "\t"}}',
         "{'d': '2020-02-29'}",
+        *(
+            f'{{{GOOD}, "other": {DEEP}{inner}{"]" * len(DEEP)}}}'
+            for inner in ["[", "]", "1,", "1 2", "{1: 2}", '{"a"}', '{"a": 1]', "NaN"]
+        ),
     ],
     "missing": ["{}", '{"d": null, "n": "x"}', '{"D": "2020-02-29"}', f'{{{GOOD}, "o": {{}}}}'],
     "bad_type": [
@@ -49,6 +63,7 @@ JSON_LINES = {
         '{"d": "2020-02-29\\n"}',
         '{"d": 20200229}',
         *(f'{{{GOOD}, "n": {n}}}' for n in ["1.0", "1e2", '"1"', "true", "[]", 2**63]),
+        *(f'{{{GOOD}, "n": {value}}}' for value in BEYOND_LIMITS),
         f'{{{GOOD}, "x": "1.5"}}',
         f'{{{GOOD}, "o": {{"s": 1}}}}',
     ],
@@ -176,3 +191,15 @@ def test_csv_files_without_a_schema_have_it_detected(spark, tmp_path):
 def test_an_unknown_extension_is_refused(spark):
     with pytest.raises(ValueError, match="extensions"):
         read_files(spark, "rows.xlsx")
+
+
+def test_detection_counts_lines_of_any_depth(spark):
+    lines = frame(spark, "line STRING", [(f'{{{GOOD}, "x": {value}}}',) for value in BEYOND_LIMITS])
+    found = detect_json_schema(lines).where("field_path = 'd'")
+    assert_same_rows(found, [("d", "string", len(BEYOND_LIMITS), "string", False)])
+
+
+def test_parsing_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    parse_json_lines(frame(spark, "line STRING", [("{}",)]), JSON_SCHEMA).collect()
+    assert spark.conf.getAll == before
