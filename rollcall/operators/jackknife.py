@@ -1,6 +1,6 @@
 """Leave-one-bucket-out standard errors, from counts that are split into id buckets.
 
-Both operators take at most one row per group and bucket; a bucket without a row is empty.
+The operators take at most one row per group and bucket; a bucket without a row is empty.
 """
 
 from __future__ import annotations
@@ -34,17 +34,29 @@ def ratio_with_error(
 
     The error is null if one bucket holds all of ``whole``, as leaving it out leaves no ratio.
     """
-    of_group = f"OVER (PARTITION BY {listed(keys)})"
-    parts, wholes = f"sum({part}) {of_group}", f"sum({whole}) {of_group}"
-    # Leaving out an empty bucket shifts the ratio by 0, so such buckets need no rows.
-    shifts = rows.selectExpr(
-        "*", f"try_divide({parts} - {part}, {wholes} - {whole}) - {parts} / {wholes} AS _shift"
-    )
+    ratio = f"try_divide({{{part}}}, {{{whole}}})"
+    estimated = estimate_with_error(rows, keys, [part, whole], ratio, buckets)
+    return estimated.withColumnRenamed("estimate", "ratio")
+
+
+def estimate_with_error(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], formula: str, buckets: int = ID_BUCKETS
+) -> DataFrame:
+    """Per group an ``estimate``, its ``standard_error`` and the totals of the columns ``sums``.
+
+    ``formula`` is SQL with a place such as ``{dau}`` for each total. The error is null if leaving
+    out some bucket makes the formula null.
+    """
+    totals = {name: f"sum({name}) OVER (PARTITION BY {listed(keys)})" for name in sums}
+    without = {name: f"({total} - {name})" for name, total in totals.items()}
+    # Leaving out an empty bucket shifts the estimate by 0, so such buckets need no rows.
+    shift = f"({formula.format_map(without)}) - ({formula.format_map(totals)})"
+    shifts = rows.selectExpr("*", f"{shift} AS _shift")
     scatter = f"greatest(sum(_shift * _shift) - pow(sum(_shift), 2) / {buckets}, 0)"
     error = f"if(any(_shift IS NULL), NULL, sqrt({scatter} * {buckets - 1} / {buckets}))"
+    summed = {name: f"sum({name})" for name in sums}
     return shifts.groupBy(*keys).agg(
-        F.expr(f"sum({part}) / sum({whole}) AS ratio"),
+        F.expr(f"{formula.format_map(summed)} AS estimate"),
         F.expr(f"{error} AS standard_error"),
-        F.expr(f"sum({part}) AS {part}"),
-        F.expr(f"sum({whole}) AS {whole}"),
+        *(F.expr(f"{total} AS {name}") for name, total in summed.items()),
     )

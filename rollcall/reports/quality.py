@@ -188,15 +188,10 @@ def unknown_app_names(spark: SparkSession, source_dir: str, days: Days = None) -
         )
     )
     folded = F.translate("app_name", string.ascii_uppercase, string.ascii_lowercase)
-    nearest = F.array_min(
-        F.transform(
-            F.lit(list(MOBILE_PRODUCTS)),
-            lambda name, position: F.struct(
-                F.levenshtein(folded, F.lower(name)).alias("edits"), position, name.alias("name")
-            ),
-        )
-    )
-    return names.withColumn("nearest", nearest).selectExpr(
-        "* EXCEPT (nearest)",
-        f"if(nearest.edits <= {MAX_TYPOS}, nearest.name, NULL) AS nearest_known",
-    )
+
+    def candidate(name: Column, position: Column) -> Column:
+        edits = F.levenshtein(folded, F.lower(name), MAX_TYPOS)
+        return F.when(edits >= 0, F.struct(edits, position, name.alias("name")))
+
+    nearest = F.array_min(F.transform(F.lit(list(MOBILE_PRODUCTS)), candidate))
+    return names.withColumn("nearest_known", nearest["name"])

@@ -9,7 +9,7 @@ from rollcall.days import DAY, MONTH_DAYS, DayRange, Days, shift, sql_date
 from rollcall.functions.dimensions import mobile_product
 from rollcall.operators.runs import spells
 from rollcall.plans.desktop import Desktop
-from rollcall.plans.mobile import Mobile
+from rollcall.plans.mobile import Mobile, client_days
 from rollcall.vocabulary import VISITED_5_URI
 
 
@@ -63,21 +63,19 @@ def mobile_new_profile_retention(spark: SparkSession, source_dir: str) -> DataFr
     """Of the profiles that report on the day they are created, the share back in the second week.
 
     A creation date tells a new client from one that is merely new to the data, so this needs no
-    warm-up. A profile counts once its first 14 days have passed, under the product it last used.
+    warm-up. A profile counts once its first 14 days have passed, under the product of its
+    creation day.
     """
-    fortnight = 14
-    users = Mobile(spark, source_dir).activity(
-        dimensions=["app_name", "os"], qualifies=f"profile_date = {DAY}", window=fortnight
-    )
+    mobile = Mobile(spark, source_dir)
+    second_week = f"PARTITION BY client_id ORDER BY {DAY} RANGE BETWEEN 7 FOLLOWING AND 13 FOLLOWING"
     return (
-        users.where(f"getbit(qualified_bits, {fortnight - 1}) = 1")
+        client_days(mobile.pings(), ["app_name", "os"])
+        .selectExpr("*", f"count(*) OVER ({second_week}) > 0 AS came_back")
+        .where(f"profile_date = {DAY} AND {DAY} <= {sql_date(shift(mobile.span().last, -13))}")
         .withColumn("product", mobile_product())
         .where("product IS NOT NULL")
-        .groupBy(F.date_sub(DAY, fortnight - 1).alias("profile_date"), "product")
-        .agg(
-            F.expr("count(*) AS new_profiles"),
-            F.expr("count_if(days_since_seen < 7) AS retained"),
-        )
+        .groupBy("profile_date", "product")
+        .agg(F.expr("count(*) AS new_profiles"), F.expr("count_if(came_back) AS retained"))
         .selectExpr("*", "retained / new_profiles AS retention")
     )
 

@@ -2,7 +2,7 @@
 SELECT created AS profile_date, product, count(*) AS new_profiles,
     count(*) FILTER (last_seen >= created + 7) AS retained, retained / new_profiles AS retention
 FROM (
-    SELECT born.profile_date AS created, later.submission_date AS last_seen, later.app_name, later.os
+    SELECT born.profile_date AS created, later.submission_date AS last_seen, born.app_name, born.os
     FROM mobile_clients_daily born
     JOIN mobile_clients_daily later ON later.client_id = born.client_id
         AND later.submission_date - born.submission_date BETWEEN 0 AND 13
