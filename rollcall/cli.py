@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import models, plans, reports
 from rollcall.days import MONTH_DAYS, DayRange
-from rollcall.functions import register_functions
-from rollcall.plans import loading, restatement, schedule
+from rollcall.functions import register_functions, with_any_types
+from rollcall.plans import catalog, loading, restatement, schedule
 from rollcall.plans.audit import FAULTY, audit_tables
 from rollcall.plans.backfill import backfill_in_chunks
 from rollcall.plans.family import BUCKET_HASHES, Family
@@ -21,6 +23,7 @@ from rollcall.session import build_session, materialize
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.sources.tables import Warehouse
 from rollcall.streaming import STREAMS
+from rollcall.vocabulary import STANDARD, Vocabulary
 
 FAMILIES = {family.name: family for family in schedule.FAMILIES}
 LOADERS = {"desktop": loading.load_desktop_ndjson, "export": loading.load_export_csv}
@@ -29,12 +32,12 @@ JOBS = {name: getattr(part, name) for part in (plans, reports, models) for name
 
 def run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one date of every derived table."""
-    return schedule.scheduled_day_run(spark, args.source, args.date, args.warehouse, args.buckets)
+    return schedule.scheduled_day_run(spark, args.source, args.date, *_settings(args))
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build all derived tables from the whole raw history."""
-    return schedule.warehouse_rebuild(spark, args.source, args.warehouse, args.buckets)
+    return schedule.warehouse_rebuild(spark, args.source, *_settings(args))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,7 +50,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite what some days can reach, after their raw rows have changed or come late."""
     family = _family(spark, args)
-    restatement.repair(family, args.dates, until=max([*family.last_seen.days(), *args.dates]))
+    counted = [day for day in family.active_users.days() if day in family.reported]
+    restatement.repair(family, args.dates, max([*family.last_seen.days(), *counted, *args.dates]))
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,9 +107,26 @@ def jobs() -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the stored tables and their views, with the library's functions."""
-    schedule.publish_views(spark, args.warehouse)
+    catalog.publish_views(spark, args.warehouse, args.source, args.vocabulary, lasting=False)
     register_functions(spark)
-    return spark.sql(args.query)
+    return spark.sql(with_any_types(args.query))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the aggregates up to date, publish all views for good, and show how far they reach."""
+    schedule.update_aggregates(spark, args.source, args.warehouse, args.vocabulary)
+    catalog.publish_views(spark, args.warehouse, args.source, args.vocabulary)
+    return catalog.view_census(spark)
+
+
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL file for one date and store the result as that date's partition."""
+    return plans.custom_sql_job(spark, args.source, args.file, args.table, args.date, args.warehouse)
+
+
+def rebucket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the active-users tables under another hash or number of id buckets."""
+    return schedule.rebucket_aggregates(spark, args.source, *_settings(args))
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +150,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--source": {"required": True, "help": "folder of the input"},
         "--warehouse": {"required": True, "help": "folder of the derived tables"},
         "--buckets": {"choices": BUCKET_HASHES, "help": "hash behind id_bucket, for new tables"},
+        "--bucket-count": {"type": int, "help": "number of id buckets, for new tables"},
+        "--vocabulary": {"type": _vocabulary, "default": STANDARD, "help": "TOML file of definitions"},
         "--output": {"help": "new folder for the result as Parquet, instead of showing its top"},
     }
 
@@ -140,7 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(option, **options[option])
         return added
 
-    folders, writing = ["--source", "--warehouse"], ["--source", "--warehouse", "--buckets"]
+    folders = ["--source", "--warehouse"]
+    writing = [*folders, "--buckets", "--bucket-count", "--vocabulary"]
     command(rebuild, *writing, "--output")
     command(run_day, "date", *writing, "--output")
     chunked = command(backfill, "family", "first", "last", *writing)
@@ -157,7 +181,14 @@ def build_parser() -> argparse.ArgumentParser:
     named.add_argument("name", choices=JOBS, metavar="name")
     named.add_argument("--warehouse", help="folder of the derived tables, for a job that has any")
     command(jobs)
-    command(sql, "--warehouse", "--output").add_argument("query")
+    queried = command(sql, "--warehouse", "--vocabulary", "--output")
+    queried.add_argument("query")
+    queried.add_argument("--source", help="folder of the input, for the views that read it")
+    command(publish, *folders, "--vocabulary", "--output")
+    own = command(run_sql, "date", *folders, "--output")
+    own.add_argument("file")
+    own.add_argument("--table", help="where the result goes; named after the file by default")
+    command(rebucket, *writing, "--output")
     command(unused, "--warehouse").add_argument("table")
     return parser
 
@@ -174,4 +205,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _family(spark: SparkSession, args: argparse.Namespace) -> Family:
-    return FAMILIES[args.family](spark, args.source, args.warehouse, args.buckets)
+    return FAMILIES[args.family](spark, args.source, *_settings(args))
+
+
+def _settings(args: argparse.Namespace) -> tuple[str, str | None, int | None, Vocabulary]:
+    return args.warehouse, args.buckets, args.bucket_count, args.vocabulary
+
+
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(**tomllib.loads(Path(path).read_text(encoding="utf-8")))

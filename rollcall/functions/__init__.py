@@ -1,7 +1,7 @@
 """Column functions. Each takes column names or SQL expressions, and returns a Column."""
 
 from rollcall.functions.arrays import get_key, mode_last
-from rollcall.functions.catalog import register_functions
+from rollcall.functions.catalog import register_functions, with_any_types
 from rollcall.functions.fingerprint import fingerprint64, fingerprint_bucket
 from rollcall.functions.ids import decode_int64, id_bucket, mod_uint128, uuid_bytes
 from rollcall.functions.measures import date_or_null, plausible_count
@@ -18,4 +18,5 @@ __all__ = [
     "plausible_count",
     "register_functions",
     "uuid_bytes",
+    "with_any_types",
 ]

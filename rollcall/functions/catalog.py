@@ -1,5 +1,7 @@
 """The column functions for those who write SQL."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from rollcall.functions.arrays import GET_KEY, MODE_LAST
@@ -7,7 +9,7 @@ from rollcall.functions.fingerprint import fingerprint_udf
 from rollcall.functions.ids import DECODE_INT64, ID_BUCKET, MOD_128
 from rollcall.vocabulary import ID_BUCKETS
 
-# A SQL function has fixed types. For other element types, use the Python functions.
+# A SQL function has fixed types. For other element types, see ``with_any_types``.
 _DEFINITIONS = {
     "mode_last(items ARRAY<STRING>)": MODE_LAST.format(items="items"),
     "get_key(entries ARRAY<STRUCT<key: STRING, value: BIGINT>>, wanted STRING)": GET_KEY.format(
@@ -22,6 +24,48 @@ _DEFINITIONS = {
     ),
 }
 
+# The same two list functions as expressions, which take on the types of their arguments.
+_GENERIC = {
+    "mode_last": f"transform(array({{}}), _items -> {MODE_LAST.format(items='_items')})[0]",
+    "get_key": """zip_with(array({}), array({}),
+        (_entries, _wanted) -> get(filter(_entries, _entry -> _entry.key = _wanted), 0).value)[0]""",
+}
+# Comments and quoted text, which are passed over whole; calls; and what delimits arguments.
+_MARKS = re.compile(
+    r"""(--[^\n]*|/\*.*?\*/|\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+    rf"|(?<![\w.])(?:{'|'.join(_GENERIC)})\s*\(|[(),])",
+    re.DOTALL | re.IGNORECASE,
+)
+
+
+def with_any_types(query: str) -> str:
+    """Inline a query's calls of ``mode_last`` and ``get_key``, so that they work on any type.
+
+    Spark inlines SQL functions in the same way, but only after casting to their declared types.
+    """
+    # For each open bracket, the mark that opened it and the text of its arguments so far.
+    brackets = [("", [""])]
+    for piece in _MARKS.split(query):
+        if re.fullmatch(r"\w*\s*\(", piece):
+            brackets.append((piece, [""]))
+        elif piece == ",":
+            brackets[-1][1].append("")
+        elif piece == ")" and len(brackets) > 1:
+            closed = _closed(*brackets.pop())
+            brackets[-1][1][-1] += closed
+        else:
+            brackets[-1][1][-1] += piece
+    return "".join(opening + ",".join(arguments) for opening, arguments in brackets)
+
+
+def _closed(opening: str, arguments: list[str]) -> str:
+    name = opening[:-1].strip().lower()
+    if not name:
+        return f"({','.join(arguments)})"
+    if len(arguments) != (expected := _GENERIC[name].count("{}")):
+        raise ValueError(f"{name} takes {expected} arguments, not {len(arguments)}")
+    return _GENERIC[name].format(*arguments)
+
 
 def register_functions(spark: SparkSession) -> None:
     """Define the functions in this session. Spark inlines all but ``fingerprint64``."""

@@ -1,33 +1,37 @@
 """Countries and products, as the headline figures define them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.vocabulary import MOBILE_PRODUCTS, MOBILE_SYSTEMS, TIER1_COUNTRIES
+from rollcall.functions.names import is_among, sql_text
+from rollcall.vocabulary import STANDARD, Vocabulary
 
 
-def is_tier1_code(country: str) -> Column:
+def is_tier1_code(country: str, vocabulary: Vocabulary = STANDARD) -> Column:
     """Whether a two-letter country code is in tier 1; never null."""
-    return F.expr(country).isin(*TIER1_COUNTRIES.values()).eqNullSafe(True)
+    return F.expr(is_among(country, vocabulary.tier1_countries.values()))
 
 
-def is_tier1_name(country: str) -> Column:
+def is_tier1_name(country: str, vocabulary: Vocabulary = STANDARD) -> Column:
     """Whether a country's long name is in tier 1; never null."""
-    return F.expr(country).isin(*TIER1_COUNTRIES).eqNullSafe(True)
+    return F.expr(is_among(country, vocabulary.tier1_countries))
 
 
-def tier1_code_or_other(country: str) -> Column:
-    """The code for a tier-1 country's long name; 'Other' for anything else, null included."""
-    return F.coalesce(_translated(country, TIER1_COUNTRIES), F.lit("Other"))
+def tier1_code_or_other(country: str, vocabulary: Vocabulary = STANDARD) -> str:
+    """SQL for the code of a tier-1 country's long name; 'Other' for all else, null included."""
+    return f"coalesce({_translated(country, vocabulary.tier1_countries)}, 'Other')"
 
 
-def mobile_product(app_name: str = "app_name", os: str = "os") -> Column:
+def mobile_product(
+    app_name: str = "app_name", os: str = "os", vocabulary: Vocabulary = STANDARD
+) -> Column:
     """The product that an app on an operating system counts towards; null if there is none."""
-    system = F.expr(os)
-    product = F.replace(_translated(app_name, MOBILE_PRODUCTS), F.lit("{os}"), system)
-    return F.when(system.isin(*MOBILE_SYSTEMS), product)
+    product = f"replace({_translated(app_name, vocabulary.mobile_products)}, '{{os}}', {os})"
+    return F.expr(f"if({is_among(os, vocabulary.mobile_systems)}, {product}, NULL)")
 
 
-def _translated(value: str, translations: dict[str, str]) -> Column:
-    pairs = (F.lit(text) for pair in translations.items() for text in pair)
-    return F.try_element_at(F.create_map(*pairs), F.expr(value))
+def _translated(value: str, translations: Mapping[str, str]) -> str:
+    pairs = ", ".join(sql_text(text) for pair in translations.items() for text in pair)
+    return f"try_element_at(map({pairs}), {value})" if pairs else "string(NULL)"

@@ -16,6 +16,11 @@ def sql_text(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def is_among(value: str, texts: Iterable[str]) -> str:
+    """A SQL condition, never null, for a value being one of some strings."""
+    return f"(({value} IN ({', '.join(map(sql_text, texts)) or 'NULL'})) IS TRUE)"
+
+
 def listed(names: Iterable[str]) -> str:
     """Column names as a quoted, comma-separated SQL list."""
     return ", ".join(map(quote, names))

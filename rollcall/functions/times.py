@@ -14,16 +14,6 @@ def hour_start(time: str) -> Column:
     return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS TIMESTAMP_NTZ))")
 
 
-def time_then_number(time: str, number: str) -> Column:
-    """One decimal that sorts like a time, null first, and then a 64-bit number.
-
-    Spark finds the least of such values by hashing, where the least of pairs would take a sort.
-    """
-    bounded = f"least(greatest({time}, TIMESTAMP_NTZ '-99999-01-01'), TIMESTAMP_NTZ '99999-01-01')"
-    microseconds = f"({bounded} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND"
-    return F.expr(f"({microseconds}) * {2**64}BD + {number}")
-
-
 def count_days(day: str, condition: str = "true") -> Column:
     """Aggregate: the distinct days that meet a SQL condition, in a group at most a month long.
 

@@ -13,9 +13,6 @@ from rollcall.operators.last_seen import QUALIFIED_AGE, SEEN_AGE
 
 # Days are packed in blocks of 32, so that a block and the one before it fill one BIGINT.
 BLOCK_DAYS = 32
-# More dimensions than this make so many combinations that a task with a random share of the ids
-# could add up little before it shuffles.
-FEW_DIMENSIONS = 3
 
 
 def rolling_activity(
@@ -48,8 +45,6 @@ def rolling_activity(
     recent = sightings.where(days.with_lookback(window - 1).holds())
     block_end = f"_block + {BLOCK_DAYS - 1}"
     masks = _masks(recent, ids, dimensions, qualifies, once_a_day)
-    if len(dimensions) > FEW_DIMENSIONS:
-        masks = masks.hint("rebalance", *dimensions)
     unfolded = (
         masks.where(f"_block <= {last} AND {block_end} >= {first}")
         .withColumns({**derived, "_end": F.expr(f"date_from_unix_date({block_end})")})
@@ -141,6 +136,6 @@ def user_totals(prefix: str = "") -> list[Column]:
     return [F.expr(f"sum({prefix}{name}) AS {prefix}{name}") for name in WINDOWS]
 
 
-def user_subtotals(condition: str, prefix: str) -> list[Column]:
-    """Like ``user_totals`` over the rows that meet a SQL condition; 0 if there are none."""
-    return [F.expr(f"sum(if({condition}, {name}, 0)) AS {prefix}{name}") for name in WINDOWS]
+def summed_users(prefix: str = "", counted: str = "{}") -> str:
+    """SQL for sums of mau, wau and dau, of each as much as the template ``counted`` leaves."""
+    return ", ".join(f"sum({counted.format(name)}) AS {prefix}{name}" for name in WINDOWS)

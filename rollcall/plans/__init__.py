@@ -16,6 +16,8 @@ from rollcall.plans.accounts import (
     export_users_daily,
 )
 from rollcall.plans.backfill import backfill_resume, desktop_serial_replay
+from rollcall.plans.compaction import compact_raw_pings
+from rollcall.plans.custom import custom_sql_job
 from rollcall.plans.desktop import (
     desktop_last_seen_backfill,
     desktop_last_seen_init,
@@ -24,6 +26,7 @@ from rollcall.plans.desktop import (
     desktop_mau_total,
     mostly_materialized_view,
 )
+from rollcall.plans.erasure import erase_requested_ids
 from rollcall.plans.loading import detect_landing_schema, load_desktop_ndjson, load_export_csv
 from rollcall.plans.mobile import (
     mobile_clients_daily,
@@ -33,7 +36,7 @@ from rollcall.plans.mobile import (
     mobile_mau_by_product,
 )
 from rollcall.plans.restatement import partition_diff, repair_after_restatement, replace_partitions
-from rollcall.plans.schedule import scheduled_day_run, warehouse_rebuild
+from rollcall.plans.schedule import rebucket_aggregates, scheduled_day_run, warehouse_rebuild
 
 __all__ = [
     "account_all_events",
@@ -43,6 +46,8 @@ __all__ = [
     "account_mau_total",
     "account_users_daily",
     "backfill_resume",
+    "compact_raw_pings",
+    "custom_sql_job",
     "desktop_last_seen_backfill",
     "desktop_last_seen_init",
     "desktop_last_seen_step",
@@ -50,6 +55,7 @@ __all__ = [
     "desktop_mau_total",
     "desktop_serial_replay",
     "detect_landing_schema",
+    "erase_requested_ids",
     "export_last_seen",
     "export_users_daily",
     "load_desktop_ndjson",
@@ -61,6 +67,7 @@ __all__ = [
     "mobile_mau_by_product",
     "mostly_materialized_view",
     "partition_diff",
+    "rebucket_aggregates",
     "repair_after_restatement",
     "replace_partitions",
     "scheduled_day_run",

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import ALL_DAYS, DAY, MONTH_DAYS, DayRange, Days, as_range, shift
-from rollcall.functions.dimensions import is_tier1_code, is_tier1_name, tier1_code_or_other
-from rollcall.operators.activity import user_counts, user_subtotals, user_totals
+from rollcall.functions.dimensions import is_tier1_name, tier1_code_or_other
+from rollcall.functions.names import is_among
+from rollcall.operators.activity import summed_users, user_counts
 from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
 from rollcall.operators.modes import ballot, tallied_modes
 from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import Inputs
-from rollcall.sources.tables import GENERATED_TIME, Table, publish_view
-from rollcall.vocabulary import FIRST_EXPORT_MAU_DAY, FIRST_LIVE_MAU_DAY
+from rollcall.sources.tables import GENERATED_TIME, Table
+from rollcall.sources.views import View, define_view
+from rollcall.vocabulary import STANDARD, Vocabulary
 
 LOGS = {
     "auth": "account_auth_events",
@@ -71,7 +73,7 @@ def only_active(events: DataFrame, inputs: Inputs) -> DataFrame:
     return attributed.where(~F.col("event_type").isin(listed))
 
 
-def user_days(events: DataFrame, weight: str = "1") -> DataFrame:
+def user_days(events: DataFrame, weight: str = "1", vocabulary: Vocabulary = STANDARD) -> DataFrame:
     """Reduce active events to one row per user and day, with the number of ``events``.
 
     ``country`` is the most frequent one, ties going to the first seen and then the smallest.
@@ -82,7 +84,7 @@ def user_days(events: DataFrame, weight: str = "1") -> DataFrame:
         "user_id",
         DAY,
         F.expr(weight).alias("events"),
-        is_tier1_name("country").alias("seen_in_tier1_country"),
+        is_tier1_name("country", vocabulary).alias("seen_in_tier1_country"),
         ballot(["country"], order=F.expr(f"coalesce(event_time, {_BEFORE_ALL_TIME})")),
     )
     totals = {"events": "sum", "seen_in_tier1_country": "max"}
@@ -121,7 +123,7 @@ class Accounts(Family):
         return DayRange.spanning(self.events())
 
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        return user_days(self.active_events(days)).drop("events")
+        return user_days(self.active_events(days), vocabulary=self.vocabulary).drop("events")
 
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return self.daily_rows(days) if dimensions else self.active_events(days)
@@ -135,7 +137,10 @@ class LiveAccounts(Accounts):
     """The live logs, which supply the figures from the cutover on."""
 
     name = "accounts"
-    reported = DayRange(FIRST_LIVE_MAU_DAY, ALL_DAYS.last)
+
+    @cached_property
+    def reported(self) -> DayRange:
+        return DayRange(self.vocabulary.first_live_day, ALL_DAYS.last)
 
     def events(self) -> DataFrame:
         return log_events(self.inputs.read)
@@ -145,7 +150,10 @@ class ExportedAccounts(Accounts):
     """The one-time export, which supplies the figures before the cutover."""
 
     name = "export"
-    reported = DayRange(FIRST_EXPORT_MAU_DAY, shift(FIRST_LIVE_MAU_DAY, -1))
+
+    @cached_property
+    def reported(self) -> DayRange:
+        return DayRange(self.vocabulary.first_export_day, shift(self.vocabulary.first_live_day, -1))
 
     def events(self) -> DataFrame:
         return self.inputs.read("account_export_events").withColumnRenamed("event_date", DAY)
@@ -154,9 +162,14 @@ class ExportedAccounts(Accounts):
 class AllAccounts:
     """Both sources as one series of figures: the export until the cutover, then the live logs."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
-        self.export = ExportedAccounts(spark, source_dir, warehouse_dir)
-        self.live = LiveAccounts(spark, source_dir, warehouse_dir)
+    def __init__(self, *arguments: object, **settings: object):
+        """Takes what ``Family`` takes."""
+        self.export = ExportedAccounts(*arguments, **settings)
+        self.live = LiveAccounts(*arguments, **settings)
+
+    @property
+    def active_users(self) -> Table:
+        return self.live.active_users
 
     def resolve(self, days: Days) -> DayRange:
         """Like ``Family.resolve``. All days are the export's, then the logs' up to their last."""
@@ -171,89 +184,139 @@ class AllAccounts:
         shares = (rows(source, days & source.reported) for source in in_force or [self.live])
         return reduce(DataFrame.unionByName, shares)
 
+    def store_active_users(self, days: DayRange) -> None:
+        """Write the active-users partitions of ``days`` from both sources in one step."""
+        self.live.replace_active_users(self.spliced(Accounts.active_user_rows, days), days)
+
+    def serve(self, view: View, days: DayRange) -> DataFrame:
+        """Like ``Family.serve``."""
+        return self.live.serve(view, days, self.spliced(Accounts.served_active_users, days))
+
+
+def all_events_query(inputs: Inputs) -> str:
+    """SQL for every row that the three logs hold whenever it is run."""
+    return " UNION ALL ".join(
+        f"""SELECT log_timestamp AS submission_timestamp, json_payload.fields.user_id,
+            {"string(NULL)" if log == "bounce" else "json_payload.fields.country"} AS country,
+            json_payload.fields.event_type
+        FROM {inputs.relation(table)}"""
+        for log, table in LOGS.items()
+    )
+
 
 def account_all_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``account_all_events``: every row of the three logs, flat and unfiltered."""
-    events = log_events(Inputs(spark, source_dir).read).selectExpr(
-        "event_time AS submission_timestamp", "user_id", "country", "event_type"
-    )
-    return publish_view("account_all_events", events)
+    define_view(spark, "account_all_events", all_events_query(Inputs(spark, source_dir)))
+    return spark.table("account_all_events")
 
 
 def account_users_daily(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store one row per active user and day of the live logs, with country and tier-1 flag."""
-    return _stored_daily(LiveAccounts(spark, source_dir, warehouse_dir), days)
+    source = LiveAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return _stored_daily(source, days)
 
 
 def export_users_daily(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store one row per active user and day of the export, shaped like the live daily table."""
-    return _stored_daily(ExportedAccounts(spark, source_dir, warehouse_dir), days)
+    source = ExportedAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return _stored_daily(source, days)
 
 
 def account_last_seen(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store the 28-day last-seen rows of the live logs' users, with their last day in tier 1."""
-    return _stored_last_seen(LiveAccounts(spark, source_dir, warehouse_dir), days)
+    source = LiveAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return _stored_last_seen(source, days)
 
 
 def export_last_seen(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store the 28-day last-seen rows of the export's users, with their last day in tier 1."""
-    return _stored_last_seen(ExportedAccounts(spark, source_dir, warehouse_dir), days)
+    source = ExportedAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return _stored_last_seen(source, days)
 
 
 def account_mau_raw(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    bucket_hash: str | None = None,
+    buckets: int | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store exact active users by day, id bucket and country, across the cutover.
 
     Users count under their latest country. ``mau_tier1_inclusive`` instead counts everyone who
     was in a tier-1 country at any time in the window.
     """
-    accounts = AllAccounts(spark, source_dir, warehouse_dir)
+    accounts = AllAccounts(spark, source_dir, warehouse_dir, bucket_hash, buckets, vocabulary)
     days = accounts.resolve(days)
-    accounts.live.replace_active_users(accounts.spliced(Accounts.active_user_rows, days), days)
-    return stored_rows(accounts.live.active_users, days)
+    accounts.store_active_users(days)
+    return stored_rows(accounts.active_users, days)
 
 
-def dimensions_view(active_users: DataFrame) -> DataFrame:
-    """Publish ``account_mau_by_dimensions``: the aggregate with the browsers' country codes.
+def dimensions_view(vocabulary: Vocabulary) -> View:
+    """The aggregate with the browsers' country codes.
 
     Countries outside tier 1 become 'Other'. Their rows are relabelled, not merged.
     """
-    coded = active_users.drop(GENERATED_TIME).withColumn("country", tier1_code_or_other("country"))
-    return publish_view("account_mau_by_dimensions", coded)
+    query = f"""SELECT {DAY}, id_bucket, {tier1_code_or_other("country", vocabulary)} AS country,
+        mau, wau, dau, mau_tier1_inclusive FROM {{source}}"""
+    return View("account_mau_by_dimensions", query)
 
 
 def account_mau_by_dimensions(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Serve the account aggregate as a view with the browsers' two-letter country codes."""
-    accounts = AllAccounts(spark, source_dir, warehouse_dir)
-    return dimensions_view(accounts.spliced(Accounts.served_active_users, accounts.resolve(days)))
+    accounts = AllAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return accounts.serve(dimensions_view(vocabulary), accounts.resolve(days))
 
 
-def totals_view(by_dimensions: DataFrame) -> DataFrame:
-    """Publish ``account_mau_total``: each day's users, overall and in tier 1."""
-    totals = (
-        by_dimensions.withColumn("in_tier1", is_tier1_code("country"))
-        .groupBy(DAY)
-        .agg(*user_totals(), *user_subtotals("in_tier1", prefix="tier1_"))
-    )
-    return publish_view("account_mau_total", totals)
+def totals_view(vocabulary: Vocabulary) -> View:
+    """Each day's users, overall and in tier 1."""
+    in_tier1 = is_among("country", vocabulary.tier1_countries)
+    sums = f"{summed_users()}, {summed_users('tier1_', f'if({in_tier1}, {{}}, 0)')}"
+    return View("account_mau_total", f"SELECT {DAY}, {sums} FROM {{source}} GROUP BY {DAY}")
 
 
 def account_mau_total(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Serve each day's account users, overall and in tier 1, as a view over the aggregate."""
-    return totals_view(account_mau_by_dimensions(spark, source_dir, days, warehouse_dir))
+    accounts = AllAccounts(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return accounts.serve(totals_view(vocabulary), accounts.resolve(days))
 
 
 def _stored_daily(source: Accounts, days: Days) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, DayRange, sql_date
+from rollcall.functions.names import listed
 from rollcall.operators.last_seen import OLDEST_AGE, QUALIFIED_AGE, SEEN_AGE, with_ages
 from rollcall.operators.series import on_every_day
 from rollcall.plans.family import Family, stored_rows
@@ -23,12 +24,20 @@ def audit_tables(family: Family, days: DayRange) -> DataFrame:
 
     ``repeated``      ids with several rows in the daily or the last-seen partition;
     ``out_of_range``  ids last seen, or last qualified, on an impossible day;
-    ``unexplained``   ids whose age does not follow from the day before and the daily rows;
+    ``unexplained``   ids whose ages or attributes do not follow from the day before and
+                      the daily rows;
     ``miscounted``    rows that only the active-users table has, or only a fresh count.
 
-    The day before the first of ``days`` is not read, so ids carried into that day are trusted.
+    If the day before the first of ``days`` is not stored, ids carried into that day are trusted.
     """
-    carried = f"if({DAY} = {sql_date(days.first)}, nullif({SEEN_AGE}, 0), carried_age)"
+    unknown_past = not family.last_seen.covers(DayRange.single(days.first).with_lookback(1))
+    trusted = f"{unknown_past} AND {DAY} = {sql_date(days.first)}"
+    expected = {
+        SEEN_AGE: f"if(daily_rows > 0, 0, if({trusted}, nullif({SEEN_AGE}, 0), carried_age))",
+        QUALIFIED_AGE: f"if(qualified, 0, if({trusted}, nullif({QUALIFIED_AGE}, 0), carried_wait))",
+        "attributes": f"coalesce(daily_attributes, if({trusted}, attributes, carried_attributes))",
+    }
+    explained = " AND ".join(f"{stored} <=> {derived}" for stored, derived in expected.items())
     impossible = (
         f"{SEEN_AGE} NOT BETWEEN 0 AND {OLDEST_AGE}"
         f" OR {QUALIFIED_AGE} NOT BETWEEN {SEEN_AGE} AND {OLDEST_AGE}"
@@ -40,7 +49,7 @@ def audit_tables(family: Family, days: DayRange) -> DataFrame:
             F.expr("sum(state_rows) AS last_seen_rows"),
             F.expr("count_if(state_rows > 1 OR daily_rows > 1) AS repeated"),
             F.expr(f"count_if({impossible}) AS out_of_range"),
-            F.expr(f"count_if(NOT {SEEN_AGE} <=> if(daily_rows > 0, 0, {carried})) AS unexplained"),
+            F.expr(f"count_if(NOT ({explained})) AS unexplained"),
         )
         .join(_miscounted(family, days & family.reported), DAY, "full")
     )
@@ -49,22 +58,35 @@ def audit_tables(family: Family, days: DayRange) -> DataFrame:
 
 def _evidence(family: Family, days: DayRange) -> DataFrame:
     """Per id and day, what its daily rows, its state and its state of the day before say."""
-    identity = family.rule.id_column
-    state = with_ages(family.rule, family.last_seen.read(days))
+    rule, identity = family.rule, family.rule.id_column
+    state = with_ages(rule, family.last_seen.read(days.with_lookback(1)))
+    daily = stored_rows(family.daily, days)
+    # A plain hash skips nulls and would miss a value that moved to a neighbouring column.
+    names = sorted(set(rule.attributes(daily)) & set(state.columns))
+    attributes = f"xxhash64(to_json(struct({listed(names)})))"
     carried = state.where(f"{SEEN_AGE} < {OLDEST_AGE}").selectExpr(
-        identity, f"date_add({DAY}, 1) AS {DAY}", f"{SEEN_AGE} + 1 AS carried_age"
+        identity,
+        f"date_add({DAY}, 1) AS {DAY}",
+        f"{SEEN_AGE} + 1 AS carried_age",
+        f"if({QUALIFIED_AGE} < {OLDEST_AGE}, {QUALIFIED_AGE} + 1, NULL) AS carried_wait",
+        f"{attributes} AS carried_attributes",
     )
-    daily = family.daily.read(days).selectExpr(identity, DAY, "1 AS in_daily")
-    return (
-        state.selectExpr(identity, DAY, "1 AS in_state", SEEN_AGE, QUALIFIED_AGE)
-        .unionByName(carried.where(days.holds()), allowMissingColumns=True)
-        .unionByName(daily, allowMissingColumns=True)
-        .groupBy(identity, DAY)
-        .agg(
-            F.expr("count(in_state) AS state_rows"),
-            F.expr("count(in_daily) AS daily_rows"),
-            *(F.expr(f"min({age}) AS {age}") for age in (SEEN_AGE, QUALIFIED_AGE, "carried_age")),
-        )
+    stored = state.selectExpr(
+        identity, DAY, "1 AS in_state", SEEN_AGE, QUALIFIED_AGE, f"{attributes} AS attributes"
+    )
+    seen = daily.selectExpr(
+        identity,
+        DAY,
+        "1 AS in_daily",
+        f"{rule.qualifies} AS qualified",
+        f"{attributes} AS daily_attributes",
+    )
+    claims = stored.unionByName(carried, True).unionByName(seen, True).where(days.holds())
+    values = claims.drop(identity, DAY, "in_state", "in_daily").columns
+    return claims.groupBy(identity, DAY).agg(
+        F.expr("count(in_state) AS state_rows"),
+        F.expr("count(in_daily) AS daily_rows"),
+        *(F.min(name).alias(name) for name in values),
     )
 
 

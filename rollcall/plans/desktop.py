@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import ALL_DAYS, DAY, DayRange, Days, shift
+from rollcall.days import (
+    ALL_DAYS,
+    DAY,
+    WINDOWS,
+    DayRange,
+    Days,
+    distinct_days,
+    influenced_by,
+    merge_ranges,
+    shift,
+)
 from rollcall.functions.names import spread_struct
-from rollcall.operators.activity import user_counts, user_totals
+from rollcall.operators.activity import summed_users, user_counts
 from rollcall.operators.copies import without_copies
-from rollcall.operators.last_seen import QUALIFIED_AGE, LastSeenRule
+from rollcall.operators.last_seen import OLDEST_AGE, QUALIFIED_AGE, LastSeenRule
 from rollcall.plans.family import Family, stored_rows
-from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.sources.tables import Table, publish_view
+from rollcall.sources.inputs import DELIVERY_DAY, SCHEMAS
+from rollcall.sources.tables import Table
+from rollcall.sources.views import View, define_view
 from rollcall.vocabulary import DEFAULT_DAYS, VISITED_5_URI
 
+# Distinct-count sketches have 2 ** 14 slots, for a standard error of 0.8%.
+SKETCH_BITS = 14
+
+TOTALS_VIEW = View(
+    "desktop_mau_total",
+    f"""SELECT {DAY}, {summed_users()}, {summed_users("visited_5_uri_", "visited_5_uri_{}")}
+    FROM {{source}} GROUP BY {DAY}""",
+)
+COUNTRY_VIEW_NAMES = ("desktop_users_by_country", "mostly_materialized_view")
+
 
 def identified_rows(delivered: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     """The delivered rows of ``days`` that name a client. Copies are still among them."""
@@ -48,23 +69,44 @@ class Desktop(Family):
 
     @cached_property
     def deliveries(self) -> Table:
-        """Days that were accepted into the warehouse. They stand in for those of the source."""
+        """The deliveries as stored in the warehouse: restated days, and copies of the others."""
         return self.warehouse.table("desktop_deliveries", DELIVERY_DAY)
 
-    def delivered(self, all_columns: bool = False) -> DataFrame:
-        """The newest delivery of each day, in its declared columns or in all that it has."""
-        read = self.inputs.read_as_delivered if all_columns else self.inputs.read
-        original = read("desktop_daily")
-        if not (self.warehouse.in_use and self.deliveries.exists()):
+    @cached_property
+    def by_country(self) -> Table:
+        return self.warehouse.table("desktop_users_by_country")
+
+    @cached_property
+    def sketches(self) -> Table:
+        return self.warehouse.table("desktop_client_sketches")
+
+    def restated_days(self) -> list[date]:
+        """The days for which an accepted redelivery stands in for the source."""
+        listed = self.deliveries.note("restated", []) if self.warehouse.in_use else []
+        return list(map(date.fromisoformat, listed))
+
+    def delivered(self, all_columns_of: DayRange | None = None) -> DataFrame:
+        """The newest delivery of each day in its declared columns, or of some days in all."""
+        if all_columns_of is None:
+            original = self.inputs.read("desktop_daily")
+        else:
+            original = self.inputs.read_as_delivered("desktop_daily", all_columns_of)
+        if not (restated := self.restated_days()):
             return original
-        standing = original.where(~F.col(DELIVERY_DAY).isin(self.deliveries.days()))
-        return standing.unionByName(self.deliveries.read(), allowMissingColumns=True)
+        standing = original.where(~F.col(DELIVERY_DAY).isin(restated))
+        return standing.unionByName(self.deliveries.read(restated), allowMissingColumns=True)
 
     def accept(self, delivery: DataFrame) -> list[date]:
-        """Let the days of a delivery replace the earlier ones, all in one step; returns them."""
-        return self.deliveries.replace_delivered(
-            without_copies(delivery, ["client_id", DELIVERY_DAY])
-        )
+        """Let the days of a redelivery replace the earlier ones, all in one step; returns them."""
+        days = distinct_days(delivery, DELIVERY_DAY)
+        restated = sorted(day.isoformat() for day in {*days, *self.restated_days()})
+        rows = without_copies(delivery, ["client_id", DELIVERY_DAY])
+        return self.deliveries.replace_delivered(rows, notes={"restated": restated})
+
+    def store_originals(self, wanted: Column) -> None:
+        """Copy days of the source into the stored deliveries. The source stays their authority."""
+        rows = self.inputs.read_as_delivered("desktop_daily").where(wanted)
+        self.deliveries.replace_delivered(without_copies(rows, ["client_id", DELIVERY_DAY]))
 
     def span(self) -> DayRange:
         return DayRange.spanning(self.delivered(), DELIVERY_DAY)
@@ -77,7 +119,7 @@ class Desktop(Family):
         return without_copies(rows, ["client_id", DAY])
 
     def daily_rows_with_copies(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        return identified_rows(self.delivered(all_columns=True), days)
+        return identified_rows(self.delivered(all_columns_of=days), days)
 
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return identified_rows(self.delivered(), days)
@@ -95,6 +137,62 @@ class Desktop(Family):
             DAY, "id_bucket", *(path.rpartition(".")[2] for path in self.dimensions)
         ).agg(*user_counts(), *user_counts(QUALIFIED_AGE, prefix="visited_5_uri_"))
 
+    def store_sketches(self, days: DayRange) -> None:
+        """Write one HyperLogLog sketch of clients for each of ``days`` and country."""
+        # A sketch ignores the empty string, so it is given the id's hash.
+        sketch = F.expr(f"hll_sketch_agg(xxhash64(client_id), {SKETCH_BITS}) AS clients")
+        self.sketches.replace(self.sightings(days).groupBy(DAY, "country").agg(sketch), days)
+
+    def settle_countries(self) -> None:
+        """Store the users per country of those days before the newest that are not stored yet."""
+        span = self.span()
+        unstored = self.by_country.unfinished(DayRange(span.first, shift(span.last, -1)))
+        if unstored or not self.by_country.exists():
+            live_from = {"live_from": span.last.isoformat()} if unstored else None
+            self.by_country.replace(self._country_counts(unstored), unstored, notes=live_from)
+
+    def countries_query(self) -> str:
+        """SQL for users per country: the stored days, and those after them from the raw rows."""
+        self.deliveries.create(SCHEMAS["desktop_daily"])
+        restated = f"array_contains({self.deliveries.live_note('restated', 'ARRAY<DATE>')}, day)"
+        sighting = f"{DELIVERY_DAY} AS day, client_id, country"
+        first = f"coalesce({self.by_country.live_note('live_from', 'DATE')}, DATE '0001-01-01')"
+        counts = (f"count_if(age < {days}) AS {name}" for name, days in WINDOWS.items())
+        return f"""
+            WITH original AS (SELECT {sighting} FROM {self.inputs.relation("desktop_daily")}),
+            accepted AS (SELECT {sighting} FROM ({self.deliveries.live_query()})),
+            recent AS (
+                SELECT * FROM (
+                    SELECT * FROM original WHERE {restated} IS NOT TRUE
+                    UNION ALL SELECT * FROM accepted WHERE {restated})
+                WHERE day >= (SELECT {first} - {OLDEST_AGE})),
+            reaches AS (
+                SELECT *, greatest(day, {first}) AS since,
+                    least(day + {OLDEST_AGE}, (SELECT max(day) FROM recent)) AS until
+                FROM recent WHERE client_id IS NOT NULL),
+            users AS (
+                SELECT {DAY}, max_by(country, day) AS country, datediff({DAY}, max(day)) AS age
+                FROM (
+                    SELECT *, explode(sequence(since, until)) AS {DAY}
+                    FROM reaches WHERE since <= until)
+                GROUP BY client_id, {DAY})
+            SELECT *, 'stored' AS origin FROM ({self.by_country.live_query()})
+            UNION ALL
+            SELECT {DAY}, country, {", ".join(counts)}, 'live' FROM users GROUP BY {DAY}, country"""
+
+    def refresh_side_tables(self, changed_days: Collection[date]) -> None:
+        if copied := set(changed_days) & set(self.deliveries.days()) - set(self.restated_days()):
+            self.store_originals(F.col(DELIVERY_DAY).isin(copied))
+        for changed in merge_ranges(map(DayRange.single, changed_days)):
+            for days in self.sketches.finished(changed):
+                self.store_sketches(days)
+        for reached in influenced_by(changed_days, ALL_DAYS.last):
+            for days in self.by_country.finished(reached):
+                self.by_country.replace(self._country_counts(days), days)
+
+    def _country_counts(self, days: DayRange) -> DataFrame:
+        return self.users(days, ["country"]).groupBy(DAY, "country").agg(*user_counts())
+
 
 def desktop_last_seen_step(
     spark: SparkSession,
@@ -105,9 +203,10 @@ def desktop_last_seen_step(
     """Merge one day's rows into the last-seen partition of the day before, and store the result.
 
     If the warehouse lacks that partition, the run starts from the handed-over ``desktop_state``.
+    If that is of another day, the result holds this day's clients only and feeds no counts.
     """
     desktop = Desktop(spark, source_dir, warehouse_dir)
-    continues = desktop.last_seen.covers(DayRange.single(shift(submission_date, -1)))
+    continues = desktop.days_behind(shift(submission_date, -1)) > 0
     handed_over = None if continues else desktop.inputs.read_as_delivered("desktop_state")
     desktop.advance_last_seen(submission_date, handed_over)
     return _flat_state(desktop, DayRange.single(submission_date))
@@ -138,31 +237,30 @@ def desktop_last_seen_backfill(
 
 
 def desktop_mau_by_dimensions(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    bucket_hash: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store exact active users by day, id bucket, attribution, country and distribution.
 
     A client counts under the dimensions of its latest row. The ``visited_5_uri`` counts take
     any day of the window with five page visits, which need not be that latest day.
     """
-    desktop = Desktop(spark, source_dir, warehouse_dir)
+    desktop = Desktop(spark, source_dir, warehouse_dir, bucket_hash, buckets)
     days = desktop.resolve(days)
     desktop.store_active_users(days)
     return stored_rows(desktop.active_users, days)
 
 
-def totals_view(active_users: DataFrame) -> DataFrame:
-    """Publish ``desktop_mau_total``: each day's users, summed over all dimensions."""
-    totals = active_users.groupBy(DAY).agg(*user_totals(), *user_totals("visited_5_uri_"))
-    return publish_view("desktop_mau_total", totals)
-
-
 def desktop_mau_total(
     spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Serve each day's total desktop users as a view over the aggregate by dimensions."""
     desktop = Desktop(spark, source_dir, warehouse_dir)
-    return totals_view(desktop.served_active_users(desktop.resolve(days)))
+    return desktop.serve(TOTALS_VIEW, desktop.resolve(days))
 
 
 def mostly_materialized_view(
@@ -170,23 +268,14 @@ def mostly_materialized_view(
 ) -> DataFrame:
     """Publish ``desktop_users_by_country``: stored counts, with the newest day computed on read.
 
-    The newest day may still be filling, so it is never stored. Each call stores just the earlier
-    days that the table does not have yet.
+    The newest day may still be filling, so it is never stored, and the view shows its rows as they
+    land. It shows further days as well, until the next call stores all but the last of them.
     """
     desktop = Desktop(spark, source_dir, warehouse_dir)
-    table = desktop.warehouse.table("desktop_users_by_country")
-
-    def counts(days: DayRange) -> DataFrame:
-        return desktop.users(days, ["country"]).groupBy(DAY, "country").agg(*user_counts())
-
-    span = desktop.span()
-    settled = DayRange(span.first, shift(span.last, -1))
-    unstored = table.unfinished(settled)
-    if unstored or not table.exists():
-        table.replace(counts(unstored), unstored)
-    stored = table.read(settled).selectExpr("*", "'stored' AS origin")
-    live = counts(DayRange.single(span.last)).selectExpr("*", "'live' AS origin")
-    return publish_view("desktop_users_by_country", stored.unionByName(live))
+    desktop.settle_countries()
+    for name in COUNTRY_VIEW_NAMES:
+        define_view(spark, name, desktop.countries_query())
+    return spark.table(COUNTRY_VIEW_NAMES[0])
 
 
 def _flat_state(desktop: Desktop, days: DayRange) -> DataFrame:

@@ -8,10 +8,11 @@ them on the way, so any step can run on its own, for one day or for a range.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -20,8 +21,11 @@ from rollcall.functions.fingerprint import fingerprint_bucket
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity
 from rollcall.operators.last_seen import LastSeenRule, advance, history, snapshot, with_ages
+from rollcall.session import materialize
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import GENERATED_TIME, Notes, Table, Warehouse, stamped
+from rollcall.sources.views import View
+from rollcall.vocabulary import ID_BUCKETS, STANDARD, Vocabulary
 
 BUCKET_HASHES = {"md5": id_bucket, "fingerprint": fingerprint_bucket}
 
@@ -29,8 +33,9 @@ BUCKET_HASHES = {"md5": id_bucket, "fingerprint": fingerprint_bucket}
 class Family(ABC):
     """One family's three tables, and the jobs that fill them.
 
-    A subclass says how raw rows become daily rows and how users are counted. ``bucket_hash`` names
-    one of ``BUCKET_HASHES`` for a new active-users table; an existing one keeps its own.
+    A subclass says how raw rows become daily rows and how users are counted. The active-users
+    table has ``buckets`` id buckets by one of the ``BUCKET_HASHES``. An existing table keeps its
+    own, unless others are asked for by a run that rewrites all its days.
     """
 
     name: str
@@ -48,11 +53,16 @@ class Family(ABC):
         source_dir: str,
         warehouse_dir: str | None = None,
         bucket_hash: str | None = None,
+        buckets: int | None = None,
+        vocabulary: Vocabulary = STANDARD,
     ):
+        if bucket_hash not in (None, *BUCKET_HASHES) or buckets is not None and buckets < 1:
+            raise ValueError(f"there cannot be {buckets} buckets by the hash {bucket_hash}")
         self.spark = spark
         self.inputs = Inputs(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self._wanted_hash = bucket_hash
+        self.vocabulary = vocabulary
+        self._wanted_bucketing = {"bucket_hash": bucket_hash, "buckets": buckets}
 
     @cached_property
     def daily(self) -> Table:
@@ -67,11 +77,15 @@ class Family(ABC):
         return self.warehouse.table(f"{self.name}_active_users")
 
     @cached_property
-    def bucket_hash(self) -> str:
-        stored = self.active_users.note("bucket_hash") if self.warehouse.in_use else None
-        if stored and self._wanted_hash not in (None, stored):
-            raise ValueError(f"{self.active_users.path} has {stored} buckets; they cannot be mixed")
-        return stored or self._wanted_hash or "md5"
+    def handed_over(self) -> Table:
+        """The state from elsewhere that the last-seen table started from, if it did."""
+        return self.warehouse.table(f"{self.name}_handed_over")
+
+    @cached_property
+    def bucketing(self) -> Notes:
+        """The ``bucket_hash`` and number of ``buckets`` that this run counts by."""
+        stored = self._stored_bucketing()
+        return {name: wanted or stored[name] for name, wanted in self._wanted_bucketing.items()}
 
     @abstractmethod
     def span(self) -> DayRange:
@@ -102,6 +116,7 @@ class Family(ABC):
         dimensions: Sequence[str] = (),
         qualifies: str = "false",
         window: int = MONTH_DAYS,
+        buckets: int = ID_BUCKETS,
     ) -> DataFrame:
         """``rolling_activity`` of this family, with each id's ``id_bucket``.
 
@@ -115,13 +130,17 @@ class Family(ABC):
             days,
             dimensions=[path.rpartition(".")[2] for path in dimensions],
             qualifies="_qualifies",
-            derived={"id_bucket": self._id_bucket()},
+            derived={"id_bucket": self._id_bucket(buckets)},
             window=window,
             once_a_day=bool(dimensions) and not self.arrives_reduced,
         )
 
     def users(
-        self, days: Days = None, dimensions: Sequence[str] = (), qualified: bool = False
+        self,
+        days: Days = None,
+        dimensions: Sequence[str] = (),
+        qualified: bool = False,
+        buckets: int = ID_BUCKETS,
     ) -> DataFrame:
         """Each day's monthly users, with ``id_bucket``, ``dimensions`` and ``days_since_seen``.
 
@@ -130,10 +149,11 @@ class Family(ABC):
         """
         days = self.resolve(days)
         if not (self.warehouse.in_use and self.last_seen.covers(days)):
-            return self.activity(days, dimensions, self.rule.qualifies if qualified else "false")
+            qualifies = self.rule.qualifies if qualified else "false"
+            return self.activity(days, dimensions, qualifies, buckets=buckets)
         stored = with_ages(self.rule, self.last_seen.read(days))
         flat = stored.selectExpr("*", *(path for path in dimensions if "." in path))
-        return flat.withColumn("id_bucket", self._id_bucket())
+        return flat.withColumn("id_bucket", self._id_bucket(buckets))
 
     def resolve(self, days: Days) -> DayRange:
         """The range that a job's ``days`` argument stands for."""
@@ -153,40 +173,73 @@ class Family(ABC):
             self.seed_last_seen(days.first)
 
     def backfill_last_seen(self, *ranges: DayRange, notes: Notes | None = None) -> None:
-        """Write the last-seen partitions of some ranges in one step, with no earlier state."""
+        """Write the last-seen partitions of some ranges in one step, without the days before."""
 
         def rows_of(days: DayRange) -> DataFrame:
             daily = self._stored_or(self.daily_rows_with_copies, days.with_lookback())
             return history(self.rule, daily, days, has_copies=self.arrives_reduced)
 
-        rows = reduce(DataFrame.unionByName, map(rows_of, ranges))
+        heirs = self._inheriting_rows(ranges)
+        rest = [part for days in ranges for part in days.without(map(DayRange.single, heirs))]
+        parts = [*map(rows_of, rest if heirs else ranges), *heirs.values()]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         self.last_seen.replace(stamped(rows), *ranges, notes=notes, arranged=True)
 
     def seed_last_seen(self, day: date) -> None:
-        """Write one last-seen partition from 28 days of daily rows, with no earlier state."""
+        """Write one last-seen partition from 28 days of daily rows, without the day before."""
         days = DayRange.single(day)
-        daily = self._stored_or(self.daily_rows_with_copies, days.with_lookback())
-        self.last_seen.replace(stamped(snapshot(self.rule, daily, day)), days)
+        rows = self._inheriting_rows([days]).get(day)
+        if rows is None:
+            daily = self._stored_or(self.daily_rows_with_copies, days.with_lookback())
+            rows = snapshot(self.rule, daily, day)
+        self.last_seen.replace(stamped(rows), days)
 
     def advance_last_seen(self, day: date, state: DataFrame | None = None) -> None:
-        """Write one last-seen partition from the one before, found in ``state`` or the table."""
-        days = DayRange.single(day)
+        """Write one last-seen partition from the one before, found in ``state`` or the table.
+
+        A ``state`` is kept, as later repairs cannot do without it. If it has no rows of the day
+        before, the new partition lacks all earlier users. It and those that build on it are then
+        stored but never counted from, until they span 28 days.
+        """
+        days, yesterday = DayRange.single(day), DayRange.single(shift(day, -1))
+        daily = self._stored_or(self.daily_rows, days)
         if state is None:
-            state = self.last_seen.read({shift(day, -1)})
-        rows = advance(self.rule, state, self._stored_or(self.daily_rows, days), day)
-        self.last_seen.replace(stamped(rows), days)
+            state, spanned = stored_rows(self.last_seen, yesterday), self.days_behind(yesterday.last)
+            # Columns that today's delivery lacks must still be carried for everyone else.
+            carried = state.drop(self.rule.seen_column, self.rule.qualified_column).limit(0)
+            daily = daily.unionByName(carried, allowMissingColumns=True)
+        else:
+            has_rows = self.handed_over.replace_delivered(state.where(yesterday.holds()))
+            spanned = MONTH_DAYS if has_rows else 0
+        rows = stamped(advance(self.rule, state, daily, day))
+        if spanned + 1 >= MONTH_DAYS:
+            self.last_seen.replace(rows, days)
+            return
+        logging.getLogger(__name__).warning(
+            "%s of %s knows only %d days of users", self.last_seen.path, day, spanned + 1
+        )
+        self.last_seen.replace(rows, days, notes={f"days behind {day}": spanned + 1}, complete=False)
+
+    def days_behind(self, day: date) -> int:
+        """How many days of users a last-seen partition holds: 28 if complete, 0 if missing."""
+        complete = self.last_seen.covers(DayRange.single(day))
+        return MONTH_DAYS if complete else self.last_seen.note(f"days behind {day}", 0)
 
     def store_active_users(self, days: DayRange) -> None:
         """Write the active-users partitions of those ``days`` on which this family is reported."""
         self.replace_active_users(self.active_user_rows(days), days & self.reported)
 
     def replace_active_users(self, rows: DataFrame, days: DayRange) -> None:
-        """Store counted rows, and with them the hash that their buckets come from."""
-        self.active_users.replace(stamped(rows), days, notes={"bucket_hash": self.bucket_hash})
+        """Store counted rows, and with them the way in which their buckets were assigned."""
+        table, stored = self.active_users, self._stored_bucketing()
+        if stored != self.bucketing and any(day not in days for day in table.days()):
+            raise ValueError(f"other days of {table.path} have {stored}; they cannot be mixed")
+        table.replace(stamped(rows), days, notes=self.bucketing)
 
     def active_user_rows(self, days: DayRange) -> DataFrame:
         """The active-users rows of those ``days`` on which this family is reported."""
-        return self.count_users(self.users(days & self.reported, self.dimensions, qualified=True))
+        days, buckets = days & self.reported, self.bucketing["buckets"]
+        return self.count_users(self.users(days, self.dimensions, qualified=True, buckets=buckets))
 
     def served_active_users(self, days: DayRange) -> DataFrame:
         """The rows behind a view: stored if the table has all ``days``, else computed on read."""
@@ -195,8 +248,41 @@ class Family(ABC):
             return stored_rows(self.active_users, days)
         return self.active_user_rows(days)
 
-    def _id_bucket(self) -> Column:
-        return BUCKET_HASHES[self.bucket_hash](self.rule.id_column)
+    def serve(self, view: View, days: DayRange, rows: DataFrame | None = None) -> DataFrame:
+        """A view's rows of ``days``. Its name follows the warehouse, if that holds them."""
+        is_stored = self.warehouse.is_lasting and self.active_users.covers(days & self.reported)
+        rows = self.served_active_users(days) if rows is None else rows
+        return view.serve(rows, self.active_users if is_stored else None)
+
+    def refresh_side_tables(self, changed_days: Collection[date]) -> None:
+        """Correct any other table that the family keeps, after the raw rows of some days changed."""
+
+    def _stored_bucketing(self) -> Notes:
+        usual = {"bucket_hash": "md5", "buckets": ID_BUCKETS}
+        if not self.warehouse.in_use:
+            return usual
+        return {name: self.active_users.note(name, value) for name, value in usual.items()}
+
+    def _id_bucket(self, buckets: int) -> Column:
+        return BUCKET_HASHES[self.bucketing["bucket_hash"]](self.rule.id_column, buckets)
+
+    def _inheriting_rows(self, ranges: Sequence[DayRange]) -> dict[date, DataFrame]:
+        """The last-seen rows of those days that still hold ids from a handed-over state.
+
+        No daily rows stand behind such a state, so these days are stepped through again from it.
+        """
+        rows = {}
+        for start in self.handed_over.days():
+            reach = DayRange(shift(start, 1), shift(start, MONTH_DAYS - 1))
+            if not (wanted := {day for days in ranges for day in days & reach}):
+                continue
+            steps, state = DayRange(reach.first, max(wanted)), self.handed_over.read({start})
+            daily = materialize(self._stored_or(self.daily_rows, steps).hint("rebalance", DAY))
+            for day in steps:
+                state = materialize(advance(self.rule, state, daily, day))
+                if day in wanted:
+                    rows[day] = state
+        return rows
 
     def _stored_or(self, compute: Callable[[DayRange], DataFrame], days: DayRange) -> DataFrame:
         """The daily rows of ``days``: as stored where they are, and computed elsewhere."""

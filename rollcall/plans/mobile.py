@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import ALL_DAYS, DAY, DayRange, Days, as_range
-from rollcall.functions.dimensions import is_tier1_code, mobile_product
+from rollcall.functions.dimensions import mobile_product
 from rollcall.functions.measures import date_or_null, plausible_count
-from rollcall.functions.times import time_then_number
-from rollcall.operators.activity import user_counts, user_subtotals, user_totals
+from rollcall.functions.names import is_among
+from rollcall.operators.activity import summed_users, user_counts
 from rollcall.operators.last_seen import LastSeenRule
 from rollcall.operators.modes import ballot, gathered_modes, tallied_modes
 from rollcall.operators.ranking import first_row
 from rollcall.operators.skew import CROWD_ROWS, crowded_keys
 from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.sources.tables import GENERATED_TIME, publish_view
-from rollcall.vocabulary import FIRST_MOBILE_MAU_DAY, PLACEHOLDER_CLIENT, TIER1_COUNTRIES
+from rollcall.sources.views import View
+from rollcall.vocabulary import COUNTER_CAP, PLACEHOLDER_CLIENT, STANDARD, Vocabulary
 
 COUNTERS = ("sessions", "durations", "flash_usage")
 
@@ -50,6 +51,8 @@ CLIENT_DAY = ("client_id", DAY)
 DOCUMENT = ("id_spelling", "document_id")
 PING_ORDER = ("ping_timestamp", "ingest_id")
 
+DIMENSIONS_VIEW = View("mobile_mau_by_dimensions", "SELECT * FROM {source}")
+
 
 def flat_pings(raw: DataFrame) -> DataFrame:
     """Pings with their metadata as plain columns and ``client_id`` in lower case.
@@ -70,9 +73,9 @@ def flat_pings(raw: DataFrame) -> DataFrame:
     )
 
 
-def client_pings(raw: DataFrame) -> DataFrame:
+def client_pings(raw: DataFrame, placeholder: str = PLACEHOLDER_CLIENT) -> DataFrame:
     """The flat pings that stand for a client: those with an id other than the placeholder."""
-    return flat_pings(raw).where(f"client_id != '{PLACEHOLDER_CLIENT}'")
+    return flat_pings(raw).where(F.col("client_id") != placeholder)
 
 
 def latest_versions(pings: DataFrame) -> DataFrame:
@@ -82,7 +85,10 @@ def latest_versions(pings: DataFrame) -> DataFrame:
 
 
 def client_days(
-    pings: DataFrame, fields: Sequence[str] = FIELDS, crowd_rows: int = CROWD_ROWS
+    pings: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    crowd_rows: int = CROWD_ROWS,
+    counter_cap: int = COUNTER_CAP,
 ) -> DataFrame:
     """Reduce ``client_pings`` to one row per client and day, over the documents' last versions.
 
@@ -95,23 +101,23 @@ def client_days(
     """
     totals = {"pings": "sum", "profile_date": "min", **dict.fromkeys(COUNTERS, "sum")}
 
-    def voters(rows: DataFrame, order: Column) -> DataFrame:
+    def voters(rows: DataFrame) -> DataFrame:
         return rows.select(
             *CLIENT_DAY,
             *DOCUMENT,
             *PING_ORDER,
             F.lit(1).alias("pings"),
             "profile_date",
-            *(plausible_count(name).alias(name) for name in COUNTERS),
-            ballot(fields, order),
+            *(plausible_count(name, counter_cap).alias(name) for name in COUNTERS),
+            ballot(fields, order=F.struct(*PING_ORDER)),
         )
 
     crowded = crowded_keys(pings, CLIENT_DAY, crowd_rows)
     ordinary = pings.where(f"NOT ({crowded})") if crowded else pings
-    together = voters(ordinary, F.struct(*PING_ORDER)).repartition(*CLIENT_DAY)
+    together = voters(ordinary).repartition(*CLIENT_DAY)
     reduced = gathered_modes(latest_versions(together), CLIENT_DAY, totals)
     if crowded:
-        apart = voters(pings.where(crowded), time_then_number(*PING_ORDER))
+        apart = voters(pings.where(crowded))
         reduced = reduced.unionByName(tallied_modes(latest_versions(apart), CLIENT_DAY, totals))
     dated = reduced.withColumn("profile_date", date_or_null("profile_date"))
     return dated.selectExpr(DAY, f"* EXCEPT ({DAY})")
@@ -121,15 +127,21 @@ class Mobile(Family):
     """A mobile client is in tier 1 on the days on which its most frequent country is."""
 
     name = "mobile"
-    rule = LastSeenRule(
-        id_column="client_id",
-        qualifies=f"country IN {tuple(TIER1_COUNTRIES.values())}",
-        seen_column="date_last_seen",
-        qualified_column="date_last_seen_in_tier1_country",
-        as_dates=True,
-    )
     dimensions = ("app_name", "os", "normalized_channel", "campaign", "country", "distribution_id")
-    reported = DayRange(FIRST_MOBILE_MAU_DAY, ALL_DAYS.last)
+
+    @cached_property
+    def rule(self) -> LastSeenRule:
+        return LastSeenRule(
+            id_column="client_id",
+            qualifies=is_among("country", self.vocabulary.tier1_countries.values()),
+            seen_column="date_last_seen",
+            qualified_column="date_last_seen_in_tier1_country",
+            as_dates=True,
+        )
+
+    @cached_property
+    def reported(self) -> DayRange:
+        return DayRange(self.vocabulary.first_mobile_day, ALL_DAYS.last)
 
     def span(self) -> DayRange:
         return DayRange.spanning(self.inputs.read("core_pings"), DELIVERY_DAY)
@@ -140,79 +152,95 @@ class Mobile(Family):
 
     def pings(self, days: Days = None) -> DataFrame:
         """The ``client_pings`` of ``days``."""
-        return client_pings(self.inputs.read("core_pings")).where(as_range(days).holds())
+        pings = client_pings(self.inputs.read("core_pings"), self.vocabulary.placeholder_client)
+        return pings.where(as_range(days).holds())
 
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        return client_days(self.pings(days)).drop("pings")
+        return client_days(self.pings(days), counter_cap=self.vocabulary.counter_cap).drop("pings")
 
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return client_days(self.pings(days), dimensions) if dimensions else self.pings(days)
 
     def count_users(self, users: DataFrame) -> DataFrame:
         # Unknown apps are dropped only now: a client that moved to one leaves its old product.
-        known = users.withColumn("product", mobile_product()).where("product IS NOT NULL")
+        product = mobile_product(vocabulary=self.vocabulary)
+        known = users.withColumn("product", product).where("product IS NOT NULL")
         others = [name for name in self.dimensions if name not in ("app_name", "os")]
         return known.groupBy(DAY, "id_bucket", "product", *others).agg(*user_counts())
 
 
 def mobile_clients_daily(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store one row per mobile client and day: safe sums and the most frequent dimensions."""
-    mobile = Mobile(spark, source_dir, warehouse_dir)
+    mobile = Mobile(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
     days = mobile.resolve(days)
     mobile.store_daily(days)
     return stored_rows(mobile.daily, days)
 
 
 def mobile_last_seen_init(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Create the mobile last-seen table with its first partition: the first day of pings."""
-    mobile = Mobile(spark, source_dir, warehouse_dir)
+    mobile = Mobile(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
     first_day = mobile.span().first
     mobile.seed_last_seen(first_day)
     return stored_rows(mobile.last_seen, DayRange.single(first_day))
 
 
 def mobile_last_seen(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store the 28-day last-seen rows of mobile clients, with their last day in tier 1."""
-    mobile = Mobile(spark, source_dir, warehouse_dir)
+    mobile = Mobile(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
     days = mobile.resolve(days)
     mobile.store_last_seen(days)
     return stored_rows(mobile.last_seen, days)
 
 
-def dimensions_view(active_users: DataFrame) -> DataFrame:
-    """Publish ``mobile_mau_by_dimensions``: the stored aggregate without its time stamp."""
-    return publish_view("mobile_mau_by_dimensions", active_users.drop(GENERATED_TIME))
-
-
 def mobile_mau_by_dimensions(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    bucket_hash: str | None = None,
+    buckets: int | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Store exact active users by day, bucket, product, channel, campaign, country and partner."""
-    mobile = Mobile(spark, source_dir, warehouse_dir)
+    mobile = Mobile(spark, source_dir, warehouse_dir, bucket_hash, buckets, vocabulary)
     days = mobile.resolve(days)
     mobile.store_active_users(days)
-    return dimensions_view(mobile.active_users.read(days))
+    return mobile.serve(DIMENSIONS_VIEW, days)
 
 
-def products_view(by_dimensions: DataFrame) -> DataFrame:
-    """Publish ``mobile_mau_by_product``: users per day and product, overall and in tier 1."""
-    totals = (
-        by_dimensions.withColumn("in_tier1", is_tier1_code("country"))
-        .groupBy(DAY, "product")
-        .agg(*user_totals(), *user_subtotals("in_tier1", prefix="tier1_"))
-    )
-    return publish_view("mobile_mau_by_product", totals)
+def products_view(vocabulary: Vocabulary) -> View:
+    """Users per day and product, overall and in tier 1."""
+    in_tier1 = is_among("country", vocabulary.tier1_countries.values())
+    sums = f"{summed_users()}, {summed_users('tier1_', f'if({in_tier1}, {{}}, 0)')}"
+    query = f"SELECT {DAY}, product, {sums} FROM {{source}} GROUP BY {DAY}, product"
+    return View("mobile_mau_by_product", query)
 
 
 def mobile_mau_by_product(
-    spark: SparkSession, source_dir: str, days: Days = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: Days = None,
+    warehouse_dir: str | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Serve users per product, overall and in tier 1, as a view over the aggregate."""
-    mobile = Mobile(spark, source_dir, warehouse_dir)
-    return products_view(dimensions_view(mobile.served_active_users(mobile.resolve(days))))
+    mobile = Mobile(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+    return mobile.serve(products_view(vocabulary), mobile.resolve(days))

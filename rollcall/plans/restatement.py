@@ -39,8 +39,7 @@ def replace_partitions(
     never held are first filled from the original delivery.
     """
     desktop = Desktop(spark, source_dir, warehouse_dir)
-    original = desktop.inputs.read_as_delivered("desktop_daily")
-    desktop.accept(original.where(~F.col(DELIVERY_DAY).isin(desktop.deliveries.days())))
+    desktop.store_originals(~F.col(DELIVERY_DAY).isin(desktop.deliveries.days()))
     restated_days = desktop.accept(desktop.inputs.read_as_delivered("desktop_restated"))
     stored = spread_struct(desktop.deliveries.read(), "attribution")
     return stored.withColumn("restated", F.col(DELIVERY_DAY).isin(restated_days))
@@ -50,7 +49,7 @@ def repair(family: Family, changed_days: Collection[date], until: date) -> None:
     """Rewrite the partitions that a change to the raw rows of some days can reach.
 
     They are the days themselves and the 27 after each, up to ``until``, and they change in one
-    step in the last-seen table. The daily and active-users tables are corrected too if the
+    step in the last-seen table. The family's other tables are corrected too if the
     warehouse has them, so that neither later runs nor the views go on using the old rows.
     """
     if family.daily.exists():
@@ -62,6 +61,7 @@ def repair(family: Family, changed_days: Collection[date], until: date) -> None:
     if family.active_users.exists():
         for days in reached:
             family.store_active_users(days)
+    family.refresh_side_tables(changed_days)
 
 
 def repair_after_restatement(

@@ -1,4 +1,4 @@
-"""Jobs over the whole warehouse: the first build, the daily run, the audit and the views."""
+"""Jobs over the whole warehouse: the first build, the daily run and recounts."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.days import DAY, DayRange, shift, sql_date
+from rollcall.operators.activity import user_totals
 from rollcall.plans import accounts, desktop, mobile
 from rollcall.plans.audit import audit_tables
 from rollcall.plans.family import Family
 from rollcall.session import side_by_side
-from rollcall.sources.tables import Warehouse, publish_view
-from rollcall.vocabulary import DEFAULT_DAYS
+from rollcall.sources.tables import Warehouse
+from rollcall.vocabulary import DEFAULT_DAYS, STANDARD, Vocabulary
 
 LIVE_FAMILIES = (desktop.Desktop, mobile.Mobile, accounts.LiveAccounts)
 FAMILIES = (*LIVE_FAMILIES, accounts.ExportedAccounts)
+# What fills each of the three active-users tables.
+AGGREGATES = {"desktop": desktop.Desktop, "mobile": mobile.Mobile, "accounts": accounts.AllAccounts}
 
 
 def run_day(family: Family, day: date) -> None:
@@ -41,12 +44,15 @@ def scheduled_day_run(
     submission_date: date = DEFAULT_DAYS.last,
     warehouse_dir: str | None = None,
     bucket_hash: str | None = None,
+    buckets: int | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Run all families for one date, and report for each what was written.
 
     ``entered`` and ``expired`` count the ids that joined and left the last-seen table that day.
     """
-    arguments = (spark, source_dir, Warehouse(spark, warehouse_dir).folder, bucket_hash)
+    folder = Warehouse(spark, warehouse_dir).folder
+    arguments = (spark, source_dir, folder, bucket_hash, buckets, vocabulary)
     live = [family(*arguments) for family in LIVE_FAMILIES]
     export = accounts.ExportedAccounts(*arguments)
     due = [*live, export] if submission_date in export.reported else live
@@ -59,12 +65,15 @@ def warehouse_rebuild(
     source_dir: str,
     warehouse_dir: str | None = None,
     bucket_hash: str | None = None,
+    buckets: int | None = None,
+    vocabulary: Vocabulary = STANDARD,
 ) -> DataFrame:
     """Build every table of every family from the whole raw history, and audit each day written.
 
     This is the way to start a warehouse, or to redo it after a change of definitions.
     """
-    arguments = (spark, source_dir, Warehouse(spark, warehouse_dir).folder, bucket_hash)
+    folder = Warehouse(spark, warehouse_dir).folder
+    arguments = (spark, source_dir, folder, bucket_hash, buckets, vocabulary)
 
     def rebuild(family: Family) -> DataFrame:
         days = family.span()
@@ -77,20 +86,57 @@ def warehouse_rebuild(
     return reduce(DataFrame.unionByName, side_by_side(spark, jobs))
 
 
-def publish_views(spark: SparkSession, warehouse_dir: str) -> None:
-    """Publish all stored tables and the views over them in this session, computing nothing."""
-    layers_over = {
-        **{f"{family.name}_{step}": [] for family in FAMILIES for step in ("daily", "last_seen")},
-        "desktop_active_users": [desktop.totals_view],
-        "mobile_active_users": [mobile.dimensions_view, mobile.products_view],
-        "accounts_active_users": [accounts.dimensions_view, accounts.totals_view],
+def update_aggregates(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, vocabulary: Vocabulary = STANDARD
+) -> None:
+    """Count the days that have landed since the aggregates behind the views were last written.
+
+    The newest stored day is counted again, as it may have been filling. For rows that came late
+    to days before that, use ``repair``.
+    """
+
+    def update(counted: Family | accounts.AllAccounts) -> None:
+        days, table = counted.resolve(None), counted.active_users
+        first_missing = (table.unfinished(days) or DayRange.single(shift(days.last, 1))).first
+        counted.store_active_users(DayRange(shift(first_missing, -1), days.last) & days)
+
+    counted = {
+        name: aggregate(spark, source_dir, warehouse_dir, vocabulary=vocabulary)
+        for name, aggregate in AGGREGATES.items()
     }
-    for name, layers in layers_over.items():
-        table = Warehouse(spark, warehouse_dir).table(name)
-        if table.exists():
-            rows = publish_view(name, table.read())
-            for publish in layers:
-                rows = publish(rows)
+    updates = [partial(update, one) for one in counted.values()]
+    side_by_side(spark, [*updates, counted["desktop"].settle_countries])
+
+
+def rebucket_aggregates(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    bucket_hash: str = "fingerprint",
+    buckets: int | None = None,
+    vocabulary: Vocabulary = STANDARD,
+) -> DataFrame:
+    """Rebuild the three active-users tables under another hash or number of id buckets.
+
+    Totals over the buckets stay as they were. The report has one row per family, day and bucket.
+    """
+    folder = Warehouse(spark, warehouse_dir).folder
+    qualified = {"desktop": "visited_5_uri_mau", "accounts": "mau_tier1_inclusive"}
+
+    def rebuild(name: str) -> DataFrame:
+        counted = AGGREGATES[name](spark, source_dir, folder, bucket_hash, buckets, vocabulary)
+        span = counted.resolve(None)
+        ends = [*counted.active_users.days(), *([span.first, span.last] if span else [])]
+        counted.store_active_users(DayRange(min(ends), max(ends)) if ends else span)
+        groups = counted.active_users.read().groupBy(F.lit(name).alias("family"), DAY, "id_bucket")
+        return groups.agg(
+            F.expr("count(*) AS aggregate_rows"),
+            *user_totals(),
+            F.expr(f"sum({qualified.get(name, 'bigint(NULL)')}) AS qualified_mau"),
+        )
+
+    reports = side_by_side(spark, (partial(rebuild, name) for name in AGGREGATES))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _report(family: Family, day: date) -> DataFrame:

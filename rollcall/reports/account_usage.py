@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, Days, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, Days, shift, sql_date
 from rollcall.functions.dimensions import is_tier1_name
 from rollcall.functions.times import count_days
 from rollcall.operators.activity import rolling_activity, user_counts
@@ -18,6 +18,7 @@ from rollcall.operators.runs import spells
 from rollcall.operators.series import on_every_day
 from rollcall.plans.accounts import ExportedAccounts, LiveAccounts
 from rollcall.session import materialize
+from rollcall.vocabulary import FIRST_LIVE_MAU_DAY
 
 DAY_SECONDS = 24 * 60 * 60
 
@@ -31,7 +32,7 @@ SIGNUP_STEPS = {
 }
 
 # From the first stable day of the live logs to the last day of the export.
-OVERLAP_DAYS = DayRange(date(2019, 3, 1), ExportedAccounts.reported.last)
+OVERLAP_DAYS = DayRange(date(2019, 3, 1), shift(FIRST_LIVE_MAU_DAY, -1))
 
 
 def account_calendar_actives(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,13 +9,11 @@ from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, Days, sql_date
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity, user_counts
 from rollcall.operators.copies import without_copies
-from rollcall.plans.desktop import Desktop
+from rollcall.plans.desktop import SKETCH_BITS, Desktop
 from rollcall.plans.mobile import COUNTERS, Mobile
 from rollcall.sources.inputs import Inputs
 from rollcall.vocabulary import COUNTER_CAP, ID_BUCKETS
 
-# Distinct-count sketches have 2 ** 14 slots, for a standard error of 0.8%.
-SKETCH_BITS = 14
 # The largest quantile sketch there is. It places a value within 0.005% of its true rank.
 QUANTILE_SKETCH_SIZE = 65_535
 PERMILLES = (500, 900, 990, 999)
@@ -51,20 +49,16 @@ def approx_mau_sketches(
     """
     desktop = Desktop(spark, source_dir, warehouse_dir)
     days = desktop.resolve(days)
-    table = desktop.warehouse.table("desktop_client_sketches")
     needed = days.with_lookback()
-    unsketched = table.unfinished(needed)
-    due = unsketched if len(unsketched) > len(days) else days
-    # A sketch ignores the empty string, so it is given the id's hash.
-    sketch = F.expr(f"hll_sketch_agg(xxhash64(client_id), {SKETCH_BITS}) AS clients")
-    table.replace(desktop.sightings(due).groupBy(DAY, "country").agg(sketch), due)
+    unsketched = desktop.sketches.unfinished(needed)
+    desktop.store_sketches(unsketched if len(unsketched) > len(days) else days)
 
     def estimate(window: str) -> str:
         merged = f"hll_union_agg(if(age < {WINDOWS[window]}, clients, NULL))"
         return f"hll_sketch_estimate({merged}) AS approx_{window}"
 
     return (
-        table.read(needed)
+        desktop.sketches.read(needed)
         .selectExpr("*", f"explode(sequence(0, {MONTH_DAYS - 1})) AS age")
         .withColumn(DAY, F.expr(f"date_add({DAY}, age)"))
         .where(days.holds())

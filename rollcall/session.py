@@ -32,6 +32,16 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and database, and temporary names of its own."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    sibling.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return sibling
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has left open.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-# A local disk lets a rename replace its target, so threads take turns to test and rename.
+# Some stores let a rename replace its target, so threads take turns to test and rename.
 _RENAME_LOCK = threading.Lock()
 
 # On a mounted disk Hadoop puts a checksum file beside every file, which doubles the files that a
@@ -30,6 +32,17 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString().rstrip("/")
         self.options = _NO_CHECKSUM_FILES if self.path.startswith("file:") else {}
+        self._made: set[str] = set()
+
+    def new_subfolder(self, prefix: str) -> str:
+        """A name that nothing has had before. Only below such a name can ``discard`` delete."""
+        self._made.add(name := f"{prefix}{uuid.uuid4().hex}")
+        return name
+
+    def discard(self, subfolder: str) -> bool:
+        """Delete a folder that this object named, or one directly in it. False for any other."""
+        is_own = subfolder in self._made or subfolder.rpartition("/")[0] in self._made
+        return is_own and self._files.delete(self._locate(subfolder), True)
 
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder, sorted; none if it does not exist."""
@@ -59,6 +72,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.path.startswith("file:"):
+            # On a mounted disk only a link refuses a name that another process has just taken.
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                self._files.delete(draft, False)
+                return True
         with _RENAME_LOCK:
             if self._files.exists(target):
                 return False

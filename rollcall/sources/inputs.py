@@ -5,7 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rollcall.days import ALL_DAYS, DayRange
+from rollcall.functions.names import quote
+from rollcall.session import no_rows
 from rollcall.sources.files import arriving_files
 from rollcall.sources.folders import Folder
 from rollcall.vocabulary import PAGES_VISITED
@@ -51,6 +55,8 @@ SCHEMAS = {
         country STRING, device_id BINARY""",
     "landing_lines": "line_id BIGINT, file_name STRING, line STRING",
     "passive_event_types": "event_type STRING",
+    "deletion_requests": """
+        request_id BIGINT, family STRING, subject_id STRING, requested_at TIMESTAMP_NTZ""",
 }
 
 
@@ -65,9 +71,26 @@ class Inputs:
         """The table's declared columns."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def read_as_delivered(self, table: str) -> DataFrame:
-        """All columns that the files hold, for jobs that carry along whatever upstream adds."""
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet", mergeSchema=True)
+    def read_as_delivered(self, table: str, days: DayRange = ALL_DAYS) -> DataFrame:
+        """All columns that the files hold, for jobs that carry along whatever upstream adds.
+
+        Of a table with a folder for each day, only the folders of ``days`` are listed or opened.
+        """
+        root = Folder(self.spark, f"{self.folder}/{table}.parquet")
+        prefix = f"{DELIVERY_DAY}="
+        names = [] if days == ALL_DAYS else root.names("")
+        filed = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        if not filed:
+            return self.spark.read.parquet(root.path, mergeSchema=True)
+        wanted = [day for day in filed if days.first.isoformat() <= day <= days.last.isoformat()]
+        if not wanted:
+            return no_rows(self.spark, StructType.fromDDL(SCHEMAS[table]))
+        folders = [f"{root.path}/{prefix}{day}" for day in wanted]
+        return self.spark.read.option("basePath", root.path).parquet(*folders, mergeSchema=True)
+
+    def relation(self, table: str) -> str:
+        """The table in SQL, with the files that are there whenever that is run."""
+        return f"parquet.{quote(Folder(self.spark, f'{self.folder}/{table}.parquet').path)}"
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, starting with those already there."""

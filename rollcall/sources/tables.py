@@ -8,14 +8,13 @@ takes effect when a small manifest appears that says which folders make up each
     <table>/manifests/0000000007.json
 
 A stop at any point leaves the table wholly old or wholly new, a DataFrame keeps showing what it
-was read from, and a job may read the table it replaces. Nothing is ever deleted here:
-``unused_paths`` tells a retention job what can go.
+was read from, and a job may read the table it replaces. What earlier runs wrote is never
+deleted here: ``unused_paths`` tells a retention job what can go.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.days import ALL_DAYS, DAY, NO_DAYS, DayRange, merge_ranges
-from rollcall.functions.names import quote
+from rollcall.functions.names import listed, quote
 from rollcall.session import no_rows, preferring, scratch_folder
 from rollcall.sources.folders import Folder
 
 GENERATED_TIME = "generated_time"
 
 _UNPARTITIONED = ""
+# Writes of this name hold no rows. They tell a view the columns, also while the table is empty.
+_COLUMNS = "columns"
 # Up to this many folders are listed sooner directly than by a Spark job with a task for each.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 # Opening a file takes longer than filling it with a small day, so small days are not merged
@@ -85,6 +86,10 @@ class Table:
         """The parts of ``days`` that ``replace`` has never written, not even with no rows."""
         return days.without(self._manifest().finished_ranges)
 
+    def finished(self, days: DayRange) -> list[DayRange]:
+        """The parts of ``days`` that are no gaps."""
+        return days.without(self.gaps(days))
+
     def unfinished(self, days: DayRange) -> DayRange:
         """The rest of ``days``, from their first gap."""
         gaps = self.gaps(days)
@@ -111,27 +116,53 @@ class Table:
         with preferring(self.spark, _DIRECT_LISTING):
             return reader.parquet(*folders).selectExpr(*map(quote, schema.names))
 
+    def live_query(self) -> str:
+        """SQL for the rows of a day-partitioned table as they are whenever it is run.
+
+        Spark looks up the newest manifest first and opens only the folders that it names.
+        """
+        schema = self.read(()).schema
+        # Spark takes the columns from the first file by name, so wider schemas are named lower.
+        sample = self._subfolder(NO_DAYS.last.isoformat(), f"{_COLUMNS}{10**9 - len(schema.json())}")
+        if not self._folder.has(f"{sample}/_SUCCESS"):
+            empty = no_rows(self.spark, schema).drop(self.day_column)
+            empty.write.parquet(f"{self.path}/{sample}", mode="append")
+        writes = self._live_entry("$.writes_by_day", "MAP<STRING, ARRAY<STRING>>")
+        return f"""SELECT {listed(schema.names)} FROM parquet.{quote(f"{self.path}/data")}
+            WHERE array_contains(try_element_at({writes}, string({self.day_column})), _write)"""
+
+    def live_note(self, name: str, sql_type: str) -> str:
+        """SQL for a note as it is whenever that is run."""
+        return self._live_entry(f"$.notes.{name}", sql_type)
+
     def create(self, schema: str) -> None:
         """Declare the table, empty, with a DDL schema, unless it exists already."""
         if not self.exists():
             self._publish(StructType.fromDDL(schema), None, [], lambda day: False, None)
 
     def replace(
-        self, rows: DataFrame, *ranges: DayRange, notes: Notes | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        *ranges: DayRange,
+        notes: Notes | None = None,
+        arranged: bool = False,
+        complete: bool = True,
+        file_rows: int | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the given days, emptying those without rows.
 
         A row of any other day is an error, and then the table stays as it was. Rows that are
         ``arranged`` have only a few days in each task, and are written without another shuffle.
+        Days whose rows are not ``complete`` can be read, but count as gaps.
         """
 
         def in_ranges(day: str) -> bool:
             return any(date.fromisoformat(day) in days for days in ranges)
 
-        write, written = self._write(rows, sum(map(len, ranges)) > 1, arranged)
+        write, written = self._write(rows, sum(map(len, ranges)) > 1, arranged, file_rows)
         if strays := [day for day in written if not in_ranges(day)]:
             raise ValueError(f"rows for {self.path} carry days outside the run: {strays}")
-        self._publish(rows.schema, write, written, in_ranges, notes, finished=ranges)
+        self._publish(rows.schema, write, written, in_ranges, notes, ranges, complete)
 
     def replace_delivered(self, rows: DataFrame, notes: Notes | None = None) -> list[date]:
         """Replace each day that occurs in ``rows``, and no other. Returns those days."""
@@ -147,12 +178,21 @@ class Table:
         """Add ``rows`` to what is there."""
         self._publish(rows.schema, *self._write(rows), lambda day: False, notes)
 
-    def compact(self, max_pieces: int) -> None:
-        """Rewrite the days that appends have left in more than ``max_pieces`` folders."""
+    def scattered(self, max_pieces: int) -> list[date | None]:
+        """The days that appends have left in more than ``max_pieces`` folders; None for no day."""
         pieces = self._manifest().writes_by_day
-        scattered = {day for day, writes in pieces.items() if len(writes) > max_pieces}
-        if scattered:
-            self.replace_delivered(self.read({date.fromisoformat(day) for day in scattered if day}))
+        days = (day for day, writes in pieces.items() if len(writes) > max_pieces)
+        return [date.fromisoformat(day) if day else None for day in days]
+
+    def compact(self, max_pieces: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the ``scattered`` days in one piece, passing their rows through ``fold``."""
+        if days := self.scattered(max_pieces):
+            self.rewrite(fold(self.read(days)) if fold else self.read(days), days)
+
+    def rewrite(self, rows: DataFrame, days: Sequence[date | None]) -> None:
+        """Put back what was made of the stored rows of ``days``. Gaps stay gaps."""
+        names = {day.isoformat() if day else _UNPARTITIONED for day in days}
+        self._publish(rows.schema, *self._write(rows), names.__contains__, None)
 
     def unused_paths(self) -> list[str]:
         """Superseded folders and manifests. A write that is still running is among them."""
@@ -163,6 +203,8 @@ class Table:
         for day, write in self._partitions(manifest):
             days_in_use[self._subfolder(_UNPARTITIONED, write)].add(day)
         for folder in (f"data/{name}" for name in self._folder.names("data")):
+            if folder.startswith(self._subfolder(_UNPARTITIONED, _COLUMNS)):
+                continue
             if folder not in days_in_use:
                 unused.append(folder)
                 continue
@@ -171,13 +213,31 @@ class Table:
                     unused.append(f"{folder}/{name}")
         return [f"{self.path}/{path}" for path in sorted(unused)]
 
+    def discard_superseded(self) -> list[str]:
+        """Delete the superseded rows that this very object wrote; returns the folders of others."""
+        unused = (path.removeprefix(f"{self.path}/") for path in self.unused_paths())
+        data = (path for path in unused if path.startswith("data/"))
+        return [f"{self.path}/{path}" for path in data if not self._folder.discard(path)]
+
+    def _live_entry(self, path: str, sql_type: str) -> str:
+        newest = "parse_json(max_by(value, _metadata.file_name))"
+        manifests = quote(f"{self.path}/manifests")
+        return f"""(SELECT variant_get({newest}, '{path}', '{sql_type}') FROM text.{manifests}
+            WHERE endswith(_metadata.file_name, '.json'))"""
+
     def _write(
-        self, rows: DataFrame, many_days: bool = True, arranged: bool = False
+        self,
+        rows: DataFrame,
+        many_days: bool = True,
+        arranged: bool = False,
+        file_rows: int | None = None,
     ) -> tuple[str, list[str]]:
         """Write ``rows`` to a new folder; returns its id and the days it holds."""
-        write = f"w{uuid.uuid4().hex}"
-        target = f"{self.path}/{self._subfolder(_UNPARTITIONED, write)}"
+        subfolder = self._folder.new_subfolder(self._subfolder(_UNPARTITIONED, "w"))
+        write, target = subfolder.rpartition("=")[2], f"{self.path}/{subfolder}"
         options = {"format": "parquet", "partitionBy": self.day_column, **self._folder.options}
+        if file_rows:
+            options["maxRecordsPerFile"] = file_rows
         if self.day_column and many_days:
             # Rebalancing gives each day few, well-sized files, and a large day many tasks.
             by_day = rows if arranged else rows.hint("rebalance", self.day_column)
@@ -197,13 +257,15 @@ class Table:
         written: list[str],
         is_replaced: Callable[[str], bool],
         notes: Notes | None,
-        finished: Sequence[DayRange] = (),
+        covered: Sequence[DayRange] = (),
+        complete: bool = True,
     ) -> None:
         """Add the next manifest, starting over if another writer adds one first."""
         while True:
             old = self._manifest()
             kept = {day: ids for day, ids in old.writes_by_day.items() if not is_replaced(day)}
-            ranges = merge_ranges([*old.finished_ranges, *finished])
+            others = [part for days in old.finished_ranges for part in days.without(covered)]
+            ranges = merge_ranges([*others, *covered] if complete else others)
             new = _Manifest(
                 version=old.version + 1,
                 schema=(_widened(schema, old.schema) if kept else schema).jsonValue(),
@@ -253,6 +315,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_lasting = bool(folder)
         self._folder = folder
 
     @property
@@ -274,12 +337,6 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(GENERATED_TIME, F.expr("convert_timezone('UTC', localtimestamp())"))
 
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` available to the session's SQL users, and return the view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
 def _widened(schema: StructType, stored: dict) -> StructType:
     """A write's schema, followed by the columns that only the days it leaves alone have."""
     older = [column for column in StructType.fromJson(stored) if column.name not in schema.names]

@@ -1,5 +1,7 @@
 """The business definitions that all jobs share."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from rollcall.days import DayRange
@@ -46,3 +48,23 @@ FIRST_LIVE_MAU_DAY = date(2019, 3, 28)
 # The period for jobs that need dates and are given none. It starts the day after the desktop
 # last-seen state was handed over.
 DEFAULT_DAYS = DayRange(date(2019, 2, 1), date(2019, 4, 30))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The definitions behind the mobile and account tables, for a caller who needs other ones.
+
+    Use one vocabulary for all runs on a warehouse, and rebuild the warehouse to change it.
+    """
+
+    tier1_countries: Mapping[str, str] = field(default_factory=TIER1_COUNTRIES.copy)
+    mobile_products: Mapping[str, str] = field(default_factory=MOBILE_PRODUCTS.copy)
+    mobile_systems: Sequence[str] = MOBILE_SYSTEMS
+    placeholder_client: str = PLACEHOLDER_CLIENT
+    counter_cap: int = COUNTER_CAP
+    first_mobile_day: date = FIRST_MOBILE_MAU_DAY
+    first_export_day: date = FIRST_EXPORT_MAU_DAY
+    first_live_day: date = FIRST_LIVE_MAU_DAY
+
+
+STANDARD = Vocabulary()

@@ -9,11 +9,12 @@ pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone far from UTC, with a change of clocks inside the data, exposes any reliance on it.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

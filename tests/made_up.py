@@ -48,6 +48,7 @@ def odd_tables(seed=0):
         "desktop_state": [_state(rng, client) for client in ids[1::2]],
         "landing_lines": [_line(rng, ids, number) for number in range(200)],
         "passive_event_types": [{"event_type": "email_sent"}],
+        "deletion_requests": [_request(rng, ids, number) for number in range(60)],
     }
 
 
@@ -59,6 +60,7 @@ def blank_tables():
         "account_export_events": ["event_date"],
         "landing_lines": ["line_id", "file_name"],
         "passive_event_types": ["event_type"],
+        "deletion_requests": ["request_id", "requested_at"],
     }
     otherwise = ["submission_date_s3", "entry_id", "log_timestamp", "receive_timestamp"]
     return {
@@ -128,12 +130,23 @@ def _state(rng, client):
     }
 
 
+def _request(rng, ids, number):
+    return {
+        "request_id": number,
+        "family": rng.choice([None, "Desktop", "export", *["desktop", "mobile", "accounts"] * 2]),
+        "subject_id": rng.choice(ids[:30]),
+        "requested_at": datetime.combine(DAYS[-1] + timedelta(rng.randint(-2, 1)), time.max),
+    }
+
+
 def _ping(rng, ids, number):
     client, day = _busy(rng, [*ids[:30], PLACEHOLDER_CLIENT.upper()], DAYS)
     sent = datetime.combine(day - timedelta(rng.choice([0, 0, 2])), rng.choice(_TIMES))
     keys = [None, "", "findit.actionbar", "Findit.actionbar", "seekr.actionbar", "plain", ".x"]
     entry = [{"key": rng.choice(keys), "value": rng.choice(_COUNTS)} for _ in range(4)] + [None]
     created = [None, -719163, -719162, (day - date(1970, 1, 1)).days, 2932896, 2932897, 2**62]
+    branch = "ab"[sum((client or "").encode()) % 2]
+    experiments = [None, "", "e", "E", f"e-{branch}", f"-{branch}", f"x-{'abA'[number % 3]}"]
     return {
         "ingest_id": number,
         "submission_date_s3": day,
@@ -156,7 +169,7 @@ def _ping(rng, ids, number):
         **_texts(rng, "locale", "osversion", "device", "arch", "default_search"),
         **_texts(rng, "distribution_id", "campaign", "campaign_id", "metadata_app_version"),
         "default_browser": rng.choice([None, True, False]),
-        "experiments": _mostly(rng, rng.choices([None, "", "e", "E"], k=rng.randrange(4))),
+        "experiments": _mostly(rng, rng.choices(experiments, k=rng.randrange(4))),
         "searches": _mostly(rng, {"key_value": _mostly(rng, rng.sample(entry, rng.randrange(5)))}),
         "networks": _mostly(rng, rng.choices([None, "", "wifi", "4g"], k=rng.randrange(9))),
     }

@@ -44,7 +44,17 @@ def test_sound_tables_pass(family):
         (
             "last_seen",
             lambda rows: rows.fillna({"days_since_visited_5_uri": 28}),
-            {(DAMAGED, "out_of_range")},
+            {(DAMAGED, "out_of_range"), (DAMAGED, "unexplained")},
+        ),
+        (
+            "last_seen",
+            lambda rows: rows.withColumn("app_version", F.lit("wrong")),
+            {(DAMAGED, "unexplained"), (NEXT, "unexplained")},
+        ),
+        (
+            "last_seen",
+            lambda rows: rows.withColumn("days_since_visited_5_uri", F.expr("bigint(NULL)")),
+            {(DAMAGED, "unexplained"), (DAMAGED, "miscounted"), (NEXT, "unexplained")},
         ),
         (
             "active_users",
@@ -52,7 +62,15 @@ def test_sound_tables_pass(family):
             {(DAMAGED, "miscounted")},
         ),
     ],
-    ids=["loaded twice", "day lost", "nobody carried", "never expired", "other dimensions"],
+    ids=[
+        "loaded twice",
+        "day lost",
+        "nobody carried",
+        "never expired",
+        "wrong attribute",
+        "counter lost",
+        "other dimensions",
+    ],
 )
 def test_damage_is_found(family, table_name, damage, expected):
     table, day = getattr(family, table_name), DayRange.single(DAMAGED)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from rollcall.functions import register_functions
+from rollcall.functions import register_functions, with_any_types
 from rollcall.functions.arrays import get_key, median, mode_last, occurrences
 from rollcall.functions.dimensions import is_tier1_code, mobile_product, tier1_code_or_other
 from rollcall.functions.fingerprint import (
@@ -19,7 +19,7 @@ from rollcall.functions.fingerprint import (
 from rollcall.functions.ids import decode_int64, id_bucket, mod_uint128, uuid_bytes
 from rollcall.functions.measures import date_or_null, plausible_count
 from rollcall.functions.names import sql_text
-from rollcall.functions.times import count_days, hour_start, time_then_number
+from rollcall.functions.times import count_days, hour_start
 from rollcall.reports.ids import fingerprint_id_buckets
 from tests.helpers import assert_same_rows, defined_rows, frame, query
 
@@ -91,14 +91,6 @@ def test_an_hour_that_the_session_zone_skips_still_exists(evaluate):
     assert evaluate(hour_start("x"), "TIMESTAMP_NTZ", times) == [datetime(2019, 3, 10, 2)]
 
 
-def test_one_number_sorts_like_a_time_and_a_number(spark):
-    times = [None, datetime.min, datetime(2019, 3, 10, 2), datetime(2019, 3, 10, 2, 0, 0, 1)]
-    pairs = list(itertools.product([*times, datetime.max], [-(2**63), -1, 0, 2**63 - 1]))
-    rows = frame(spark, "t TIMESTAMP_NTZ, n BIGINT", pairs).select(time_then_number("t", "n"))
-    keys = [key for (key,) in rows.collect()]
-    assert keys == sorted(set(keys))
-
-
 def test_days_are_counted_once(evaluate):
     days = [date(2019, 1, n) for n in (1, 1, 2, 31, 31)]
     assert evaluate(count_days("x"), "DATE", days) == [3]
@@ -128,10 +120,26 @@ def test_the_functions_work_from_sql(spark):
         session.sql(f"SELECT mod_uint128({half_set}, 0)").collect()
 
 
+def test_the_list_functions_keep_any_type_in_sql(spark):
+    calls = {
+        "mode_last(array(true, false, NULL, false, true))": True,
+        "MODE_LAST (array(struct(1.5D), struct(2.5D), struct(1.5D))).col1": 1.5,
+        "mode_last(collect_list(DATE '2019-01-02') -- mode_last(it's a comment\n)": date(2019, 1, 2),
+        "get_key(map_entries(map(1, X'01', 2, X'02')), mode_last(array(2, 1, 2)))": b"\2",
+        "get_key(map_entries(map('a,)', array(1))), /* ) */ 'a,)')": [1],
+        "get_key(map_entries(map(1, 1)), 2)": None,
+        r"'it\'s mode_last(x)' AS `get_key(`": "it's mode_last(x)",
+    }
+    found = spark.sql(with_any_types(f"SELECT {', '.join(calls)}")).first()
+    assert list(found) == list(calls.values())
+    with pytest.raises(ValueError, match="takes 2"):
+        with_any_types("SELECT get_key(entries)")
+
+
 def test_countries_and_products(evaluate):
     assert evaluate(is_tier1_code("x"), "STRING", ["UK", "GB", "us", None]) == [True, *[False] * 3]
     names = ["Germany", "DE", None]
-    assert evaluate(tier1_code_or_other("x"), "STRING", names) == ["DE", "Other", "Other"]
+    assert evaluate(F.expr(tier1_code_or_other("x")), "STRING", names) == ["DE", "Other", "Other"]
     products = evaluate(mobile_product("x", "'iOS'"), "STRING", ["Lumen", "Wren", "wren", None])
     assert products == ["Lumen iOS", "Heron Lite", None, None]
     assert evaluate(mobile_product("'Wren'", "x"), "STRING", ["ios", None]) == [None, None]

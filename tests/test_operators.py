@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from statistics import median
 
 import pytest
 
+from rollcall.days import DAY, DayRange, sql_date
+from rollcall.operators.activity import rolling_activity
 from rollcall.operators.asof import latest_known
 from rollcall.operators.components import connected_components
 from rollcall.operators.copies import with_few_copies, without_copies
@@ -15,7 +18,7 @@ from rollcall.operators.ranking import exact_percentiles
 from rollcall.operators.runs import merge_sessions
 from rollcall.operators.skew import crowded_keys
 from rollcall.plans.mobile import Mobile, client_days
-from tests.helpers import assert_same_rows, defined_rows, frame, rows_of
+from tests.helpers import assert_same_rows, day, defined_rows, frame, rows_of
 
 
 @pytest.fixture
@@ -71,6 +74,27 @@ def test_crowded_client_days_come_out_like_ordinary_ones(spark, odd_dir, crowd_r
     assert_same_rows(reduced, defined_rows(odd_dir, "mobile_clients_daily"))
 
 
+@pytest.mark.parametrize("crowd_rows", [0, 100])
+def test_both_paths_break_ties_alike_at_the_ends_of_time(spark, odd_dir, crowd_rows):
+    sent = "1L, TIMESTAMP_NTZ '200000-01-01', 'later', 2L, TIMESTAMP_NTZ '100000-01-01', 'first'"
+    replaced = ("ingest_id", "ping_timestamp", "os")
+    ping = Mobile(spark, odd_dir).pings().orderBy("ingest_id").limit(1).drop(*replaced)
+    pings = ping.selectExpr("*", f"stack(2, {sent}) AS ({', '.join(replaced)})")
+    reduced = client_days(pings.withColumn("document_id", pings.os), ["os"], crowd_rows)
+    assert_same_rows(reduced.select("os"), [("first",)])
+
+
+def test_one_very_common_set_of_dimensions_is_spread_over_all_tasks(spark):
+    session, dimensions = spark.newSession(), list("abcdef")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = (f"if(id % 2 = 0, NULL, id) AS {name}" for name in dimensions)
+    sightings = session.range(4000).selectExpr("id", f"{sql_date(day(0))} AS {DAY}", *values)
+    users = rolling_activity(sightings, ["id"], DayRange(day(0), day(9)), dimensions)
+    counts = users.selectExpr("*", "spark_partition_id() AS task").groupBy(DAY, "task", *dimensions)
+    work = [total for _, total in counts.count().groupBy("task").sum("count").collect()]
+    assert len(work) > 4 and max(work) < 2 * median(work)
+
+
 def test_copies_are_dropped_everywhere_or_only_in_crowds(spark):
     rows = [(1, "hot")] * 4 + [(2, "hot")] + [(1, None)] * 2
     table, keys = frame(spark, "day INT, id STRING", rows), ["id", "day"]

@@ -8,10 +8,11 @@ from rollcall.days import DAY, DayRange, shift
 from rollcall.functions.names import spread_struct
 from rollcall.plans import accounts, desktop, mobile
 from rollcall.plans.backfill import backfill_in_chunks, replay_day_by_day
+from rollcall.plans.catalog import publish_views
 from rollcall.plans.family import stored_rows
 from rollcall.plans.lifetime import client_lifetimes
 from rollcall.plans.restatement import repair_after_restatement, replace_partitions
-from rollcall.plans.schedule import publish_views, scheduled_day_run
+from rollcall.plans.schedule import scheduled_day_run
 from rollcall.reports.ids import fingerprint_id_buckets
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.sources.tables import GENERATED_TIME, Warehouse
@@ -47,7 +48,7 @@ def test_daily_runs_across_the_cutover_survive_a_stop(spark, odd_dir, warehouse_
         assert (GENERATED_TIME, "timestamp_ntz") in stored(table).read().dtypes
 
     reader = spark.newSession()
-    publish_views(reader, warehouse_dir)
+    publish_views(reader, warehouse_dir, lasting=False)
     for view in ("desktop_mau_total", "mobile_mau_by_product", "account_mau_total"):
         assert_same_rows(reader.table(view), defined_on(odd_dir, view, days))
 
