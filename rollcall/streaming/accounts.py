@@ -7,20 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, DayRange, distinct_days, merge_ranges, shift, sql_date
+from rollcall.days import DAY, MONTH_DAYS, DayRange, merge_ranges, shift, sql_date
 from rollcall.functions.dimensions import is_tier1_name
 from rollcall.functions.times import hour_start
 from rollcall.operators.copies import without_copies
 from rollcall.operators.runs import merge_sessions
 from rollcall.plans.accounts import log_events, only_active, user_days
-from rollcall.sources.tables import Table
 from rollcall.streaming.jobs import (
     LAST_BATCH,
+    Changes,
     KeyedRefresh,
     StreamJob,
     append_unseen,
     has_taken,
-    replace_days,
+    touched_by,
 )
 
 ENTRY = ("entry_id", "log_name")
@@ -49,46 +49,56 @@ class UserDays(KeyedRefresh):
 class MonthlyUsers(StreamJob):
     """One last-seen row per user of the 28 days that end at the newest day in any log.
 
-    Dates only ever move forward, so a user who has left the window can be forgotten for good.
+    A batch adds the latest days of its own users. Only the batch that brings a new day rewrites the
+    table, without those who have left the window: dates never move back, so they are gone for good.
     """
 
     name = "account_monthly_users"
 
+    @property
+    def users(self) -> Changes:
+        return Changes(self.table("users", day_column=None), self._latest)
+
     def source(self) -> DataFrame:
         return log_events(self.stream).selectExpr(DAY, "user_id", "event_type", "country")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        users = self.table("users", day_column=None)
-        if has_taken(users, batch_id):
+        table = self.users.table
+        if has_taken(table, batch_id):
             return
-        so_far = date.fromisoformat(users.note("newest_day", date.min.isoformat()))
-        arrived = DayRange.spanning(batch)
+        so_far, arrived = self._newest_day(), DayRange.spanning(batch)
         today = max(so_far, arrived.last) if arrived else so_far
-        in_window = DayRange.single(today).with_lookback(MONTH_DAYS - 1).holds
-
+        in_window = DayRange.single(today).with_lookback().holds("seen")
         sightings = only_active(batch, self.inputs).select(
             "user_id",
             F.col(DAY).alias("seen"),
             F.when(is_tier1_name("country"), F.col(DAY)).alias("tier1"),
         )
-        if users.exists():
-            stored = users.read().selectExpr(
-                "user_id", "date_last_seen AS seen", "date_last_seen_in_tier1_country AS tier1"
-            )
-            sightings = stored.unionByName(sightings)
-        latest = sightings.where(in_window("seen")).groupBy("user_id")
-        rows = latest.agg(
-            F.expr(f"{sql_date(today)} AS {DAY}"),
-            F.expr("max(seen) AS date_last_seen"),
-            F.expr(f"bigint(datediff({sql_date(today)}, max(seen))) AS days_since_seen"),
-            F.expr(
-                f"max(tier1) FILTER (WHERE {in_window('tier1')}) AS date_last_seen_in_tier1_country"
-            ),
-        )
-        users.overwrite(rows, notes={LAST_BATCH: batch_id, "newest_day": today.isoformat()})
+        if table.exists() and today == so_far:
+            self.users.add(self._latest(sightings.where(in_window)), batch_id)
+            return
+        if table.exists():
+            sightings = table.read().unionByName(sightings)
+        notes = {LAST_BATCH: batch_id, "newest_day": today.isoformat()}
+        table.overwrite(self._latest(sightings.where(in_window)), notes)
 
     def result(self) -> DataFrame:
-        return self.table("users", day_column=None).read()
+        today = sql_date(self._newest_day())
+        recent_tier1 = f"if(datediff({today}, tier1) < {MONTH_DAYS}, tier1, NULL)"
+        return self.users.read().selectExpr(
+            "user_id",
+            f"{today} AS {DAY}",
+            "seen AS date_last_seen",
+            f"bigint(datediff({today}, seen)) AS days_since_seen",
+            f"{recent_tier1} AS date_last_seen_in_tier1_country",
+        )
+
+    def _newest_day(self) -> date:
+        return date.fromisoformat(self.users.table.note("newest_day", date.min.isoformat()))
+
+    @staticmethod
+    def _latest(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("user_id").agg(*(F.max(day).alias(day) for day in ("seen", "tier1")))
 
 
 class HourlyCounts(KeyedRefresh):
@@ -129,43 +139,56 @@ class HourlyCounts(KeyedRefresh):
 class Sessions(StreamJob):
     """Each user's visits, filed under the day on which they end.
 
-    New events can only extend or bridge sessions that come within a day of theirs, so a batch
-    rewrites just the days on which those are filed.
+    New events can only extend or bridge their own user's sessions that come within a day of
+    theirs. A batch withdraws those that change, with a ``sign`` of -1, and adds what they become.
     """
 
     name = "account_sessions"
     gap_seconds = 30 * 60
 
+    @property
+    def sessions(self) -> Changes:
+        return Changes(self.table("sessions"), self._net)
+
     def source(self) -> DataFrame:
         events = only_active(log_events(self.stream), self.inputs)
         return events.selectExpr(DAY, *ENTRY, "user_id", "event_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries, sessions = self.table("entries"), self.table("sessions")
-        if has_taken(sessions, batch_id):
+        entries, sessions = self.table("entries"), self.sessions
+        if has_taken(sessions.table, batch_id):
             return
         pieces = append_unseen(entries, batch, ENTRY, batch_id).selectExpr(
             "user_id", "event_time AS session_start", "event_time AS session_end", "1L AS events"
         )
-        days = set(entries.days(last_write_only=True))
-        if days and sessions.exists():
-            days.update(self._days_within_reach(sessions, days))
-            pieces = pieces.unionByName(sessions.read(days).drop(DAY))
-        merged = merge_sessions(pieces, "user_id", self.gap_seconds)
-        replace_days(sessions, merged.withColumn(DAY, F.to_date("session_end")), days, batch_id)
+        days = entries.days(last_write_only=True)
+        if not (days and sessions.table.exists()):
+            sessions.add(self._merged(pieces), batch_id)
+            return
+        before = self._net(touched_by(pieces, self._within_reach(days), ["user_id"]))
+        after = self._merged(pieces.unionByName(before.drop(DAY, "sign")))
+        sessions.add(self._net(after.unionByName(before.withColumn("sign", F.lit(-1)))), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("sessions").read().drop(DAY)
+        return self.sessions.read().drop(DAY, "sign")
 
-    @staticmethod
-    def _days_within_reach(sessions: Table, event_days: set[date]) -> list[date]:
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        merged = merge_sessions(pieces, "user_id", self.gap_seconds)
+        return merged.selectExpr("*", f"date(session_end) AS {DAY}", "1L AS sign")
+
+    def _within_reach(self, event_days: list[date]) -> DataFrame:
         reach = merge_ranges(DayRange(shift(day, -1), shift(day, 1)) for day in event_days)
         overlaps = (
             f"(date(session_start) <= {sql_date(days.last)} AND {DAY} >= {sql_date(days.first)})"
             for days in reach
         )
-        not_ended_earlier = sessions.read(DayRange(reach[0].first, date.max))
-        return distinct_days(not_ended_earlier.where(" OR ".join(overlaps)))
+        not_ended_earlier = self.sessions.table.read(DayRange(reach[0].first, date.max))
+        return not_ended_earlier.where(" OR ".join(overlaps))
+
+    @staticmethod
+    def _net(changes: DataFrame) -> DataFrame:
+        same = changes.groupBy(*changes.drop("sign").columns)
+        return same.agg(F.expr("sum(sign) AS sign")).where("sign != 0")
 
 
 def stream_account_daily(

@@ -7,49 +7,69 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, NO_DAYS, DayRange, influenced_by, merge_ranges
-from rollcall.operators.activity import rolling_activity, user_counts
+from rollcall.days import ALL_DAYS, DAY, NO_DAYS, WINDOWS, DayRange, influenced_by
+from rollcall.operators.activity import rolling_activity, user_counts, user_totals
 from rollcall.plans.loading import DESKTOP_LINE_SCHEMA
 from rollcall.sources.files import on_all_cores, stream_lines
 from rollcall.sources.inputs import DELIVERY_DAY
 from rollcall.sources.parsing import accepted, parse_json_lines, rejected
 from rollcall.sources.tables import Table
-from rollcall.streaming.jobs import FILES_PER_BATCH, LAST_BATCH, StreamJob, append_once, has_taken
+from rollcall.streaming.jobs import (
+    FILES_PER_BATCH,
+    Changes,
+    StreamJob,
+    append_once,
+    has_taken,
+    touched_by,
+)
 
 
 class UsersByChannel(StreamJob):
     """Exact desktop users per day and channel.
 
-    A batch recounts the 28 days that each of its days can reach, and the days by which it moves
-    the end of the data forward.
+    A batch counts only its own clients, with its rows and without them, and adds the difference.
+    It does so for all 28 days that a row reaches, also those still to come, so a new day needs no
+    count of everyone. Reading stops at the last day that has data.
     """
 
     name = "desktop_users_by_channel"
+    keys = (DAY, "normalized_channel")
+
+    @property
+    def counts(self) -> Changes:
+        return Changes(self.table("counts"), self._added_up)
 
     def source(self) -> DataFrame:
         rows = self.stream("desktop_daily")
         return rows.selectExpr(f"{DELIVERY_DAY} AS {DAY}", "client_id", "normalized_channel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings, counts = self.table("sightings"), self.table("counts")
-        if has_taken(counts, batch_id):
+        sightings, counts = self.table("sightings"), self.counts
+        if has_taken(counts.table, batch_id):
+            return
+        append_once(sightings, batch.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
+        reached = influenced_by(sightings.days(last_write_only=True), ALL_DAYS.last) or [NO_DAYS]
+        known = sightings.read({day for days in reached for day in days.with_lookback()})
+        if not counts.table.exists():
+            counts.add(self._count(known, reached), batch_id)
             return
-        append_once(sightings, batch, batch_id)
-        known = sightings.days()
-        span = DayRange(known[0], known[-1]) if known else NO_DAYS
-        reached = influenced_by(sightings.days(last_write_only=True), span.last)
-        stale = merge_ranges([*reached, *counts.gaps(span)]) or [NO_DAYS]
-        rows = reduce(DataFrame.unionByName, (self._count(sightings, days) for days in stale))
-        counts.replace(rows, *stale, notes={LAST_BATCH: batch_id})
+        known = touched_by(sightings.read(last_write_only=True), known, ["client_id"])
+        before = self._count(known.where(f"NOT batch <=> {batch_id}"), reached)
+        withdrawn = before.withColumns({name: -F.col(name) for name in WINDOWS})
+        counts.add(self._added_up(self._count(known, reached).union(withdrawn)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("counts").read()
+        known = self.table("sightings").days()
+        return self.counts.read(DayRange(known[0], known[-1]) if known else NO_DAYS)
+
+    def _count(self, sightings: DataFrame, ranges: list[DayRange]) -> DataFrame:
+        identified = sightings.where("client_id IS NOT NULL")
+        users = (rolling_activity(identified, ["client_id"], days, self.keys[1:]) for days in ranges)
+        return reduce(DataFrame.union, users).groupBy(*self.keys).agg(*user_counts())
 
-    @staticmethod
-    def _count(sightings: Table, days: DayRange) -> DataFrame:
-        identified = sightings.read(days.with_lookback()).where("client_id IS NOT NULL")
-        users = rolling_activity(identified, ["client_id"], days, ["normalized_channel"])
-        return users.groupBy(DAY, "normalized_channel").agg(*user_counts())
+    def _added_up(self, changes: DataFrame) -> DataFrame:
+        sums = changes.groupBy(*self.keys).agg(*user_totals())
+        return sums.where(" OR ".join(f"{name} != 0" for name in WINDOWS))
 
 
 class LandingIngest(StreamJob):

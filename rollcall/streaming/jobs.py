@@ -2,20 +2,23 @@
 
 Spark delivers a batch again if it stops before the batch is recorded as done. Each table notes
 the last batch it took in the same step that publishes the rows, and passes over a repeat.
+A batch writes only what it changes; reading, and now and then compaction, fold those changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Container, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.days import DAY, DayRange, distinct_days
+from rollcall.days import ALL_DAYS, DAY, distinct_days
 from rollcall.operators.copies import without_copies
-from rollcall.session import materialize, no_rows, preferring
+from rollcall.operators.ranking import first_row
+from rollcall.session import materialize, no_rows
 from rollcall.sources.inputs import Inputs
 from rollcall.sources.tables import Table, Warehouse
 
@@ -24,15 +27,6 @@ FILES_PER_BATCH = 10_000
 # A day that has been appended to more often than this is rewritten in one piece.
 MAX_PIECES = 32
 
-# A job's state, if it has any, lies on disk, and each batch saves only what it changed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream whose batches are applied to stored tables."""
@@ -72,15 +66,9 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint with a trigger such as ``processingTime="5 minutes"``."""
-        writer = (
-            self.source()
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.folder}/{self.name}/checkpoint")
-            .foreachBatch(self.apply)
-            .trigger(**trigger)
-        )
-        with preferring(self.spark, _STATE_ON_DISK):
-            return writer.start()
+        checkpoint = f"{self.warehouse.folder}/{self.name}/checkpoint"
+        writer = self.source().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived, stop, and return the result."""
@@ -93,12 +81,36 @@ class StreamJob(ABC):
             return self.result()
 
 
+@dataclass(frozen=True)
+class Changes:
+    """A table that batches append changes to. ``fold`` turns a day's changes into its rows.
+
+    A day that is in one piece, as after its first batch or a compaction, is read as it is.
+    """
+
+    table: Table
+    fold: Callable[[DataFrame], DataFrame]
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        append_once(self.table, rows, batch_id, self.fold)
+
+    def read(self, days: Container[date] = ALL_DAYS) -> DataFrame:
+        changed = self.table.scattered(max_pieces=1)
+        if not changed:
+            return self.table.read(days)
+        if not self.table.day_column:
+            return self.fold(self.table.read())
+        wanted = {day for day in self.table.days() if day in days}
+        folded = self.fold(self.table.read(wanted.intersection(changed)))
+        return self.table.read(wanted.difference(changed)).unionByName(folded)
+
+
 class KeyedRefresh(StreamJob):
     """Keeps rows that each summarise the facts of one key, where a key lies within one day.
 
     A batch is appended to the stored facts, and only the keys that it touches are summarised
-    again, by the very function that a batch job would use. The work per batch is thus bounded
-    by the days it touches rather than by the history, and old days need no memory.
+    again, by the very function that a batch job would use. The facts of the touched days are
+    scanned for those keys; nothing else is shuffled or written, and old days need no memory.
     """
 
     keys: Sequence[str]
@@ -107,24 +119,23 @@ class KeyedRefresh(StreamJob):
     def summarise(self, facts: DataFrame) -> DataFrame:
         """At most one row per key, from all facts of those keys."""
 
+    @property
+    def summaries(self) -> Changes:
+        keys = list(dict.fromkeys([*self.keys, DAY]))
+        return Changes(self.table("summaries"), lambda rows: first_row(rows, keys, "batch DESC"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger, summaries = self.table("facts"), self.table("summaries")
-        if has_taken(summaries, batch_id):
+        ledger, summaries = self.table("facts"), self.summaries
+        if has_taken(summaries.table, batch_id):
             return
         append_once(ledger, batch, batch_id)
-        days = set(ledger.days(last_write_only=True))
-        facts = ledger.read(days)
-        if not summaries.exists():
-            replace_days(summaries, self.summarise(facts), days, batch_id)
-            return
-        touched = materialize(ledger.read(last_write_only=True).select(*self.keys).distinct())
-        # Summarised straight from the join, a busy key would stay in the one task that joined it.
-        fresh = self.summarise(materialize(facts.join(touched, list(self.keys), "semi")))
-        untouched = summaries.read(days).join(touched, list(self.keys), "anti")
-        replace_days(summaries, fresh.unionByName(untouched), days, batch_id)
+        facts = ledger.read(set(ledger.days(last_write_only=True)))
+        if summaries.table.exists():
+            facts = touched_by(ledger.read(last_write_only=True), facts, self.keys)
+        summaries.add(self.summarise(facts).selectExpr("*", f"{batch_id}L AS batch"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("summaries").read()
+        return self.summaries.read().drop("batch")
 
 
 def has_taken(table: Table, batch_id: int) -> bool:
@@ -135,16 +146,26 @@ def has_taken(table: Table, batch_id: int) -> bool:
     return last == batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Append a batch's rows unless that was done. Afterwards they are the table's last write."""
     if not has_taken(table, batch_id):
-        table.compact(MAX_PIECES)
+        table.compact(MAX_PIECES, fold)
         table.append(rows, notes={LAST_BATCH: batch_id})
 
 
-def replace_days(table: Table, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
-    """Replace ``days`` by ``rows`` and note the batch as taken."""
-    table.replace(rows, *map(DayRange.single, days), notes={LAST_BATCH: batch_id})
+def touched_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch.
+
+    Once written, the keys have a known size, so a small batch filters the scan with no shuffle.
+    The result is written too, or a busy key would stay in the one task that joined it.
+    """
+    touched = materialize(batch.select(*keys).distinct())
+    return materialize(stored.join(touched, list(keys), "semi"))
 
 
 def append_unseen(ledger: Table, batch: DataFrame, ids: Sequence[str], batch_id: int) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, distinct_days
+from rollcall.days import DAY
 from rollcall.plans.mobile import (
     CLIENT_DAY,
     COUNTERS,
@@ -16,57 +16,55 @@ from rollcall.plans.mobile import (
     flat_pings,
 )
 from rollcall.sources.inputs import DELIVERY_DAY
-from rollcall.streaming.jobs import KeyedRefresh, StreamJob, has_taken, replace_days
+from rollcall.streaming.jobs import Changes, KeyedRefresh, StreamJob, append_unseen, has_taken
 
 
 class DistinctDocuments(StreamJob):
-    """One row per document, filed under the day of its first delivery.
+    """One row per document, with its first delivery and the number of all.
 
-    A document can come again on any day, so it is looked up in Spark's state store rather than in
-    the table. Its state names the days it came on, and only those are rewritten.
+    A document can come again on any day. Rather than look it up in the whole history, a batch
+    files what it brings under the day of delivery, and reading puts a document's days together.
+    Copies of a ping share their day and are dropped there, so the job holds no state in memory.
     """
 
     name = "distinct_documents"
-    keys = ["document_id", "client_id"]
+    keys = ("document_id", "client_id")
+
+    @property
+    def documents(self) -> Changes:
+        return Changes(self.table("documents"), self._per_day)
 
     def source(self) -> DataFrame:
-        return (
-            flat_pings(self.stream("core_pings"))
-            .dropna(subset=self.keys)
-            .selectExpr(*self.keys, "ingest_id", DAY, "durations")
-            .dropDuplicates(["ingest_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.expr(f"min(struct(ingest_id, {DAY}, durations)) AS first"),
-                F.expr("count(*) AS deliveries"),
-                F.expr(f"collect_set({DAY}) AS days"),
-            )
-        )
+        pings = flat_pings(self.stream("core_pings")).dropna(subset=self.keys)
+        return pings.selectExpr(*self.keys, "ingest_id", DAY, "durations")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes, documents = self.table("changes", day_column=None), self.table("documents")
-        # Reading the batch is what saves its state, so even a repeated one is read in full.
-        changes.overwrite(batch.selectExpr("*", f"first.{DAY}"))
-        if has_taken(documents, batch_id):
+        if has_taken(self.documents.table, batch_id):
             return
-        rows = changes.read()
-        days = set(distinct_days(rows, "explode(days)"))
-        if documents.exists():
-            rows = rows.unionByName(documents.read(days).join(rows, self.keys, "anti"))
-        replace_days(documents, rows, days, batch_id)
+        pings = append_unseen(self.table("pings"), batch, ["ingest_id"], batch_id).selectExpr(
+            *self.keys, DAY, f"struct(ingest_id, {DAY}, durations) AS first", "1L AS deliveries"
+        )
+        self.documents.add(self._per_day(pings), batch_id)
 
     def result(self) -> DataFrame:
-        documents = self.table("documents").read()
-        return documents.selectExpr(
+        days = self.documents.read().groupBy(*self.keys)
+        return days.agg(*self._deliveries(), F.expr("count(*) AS delivery_days")).selectExpr(
             "client_id",
             "document_id",
             "first.ingest_id",
-            f"{DAY} AS {DELIVERY_DAY}",
+            f"first.{DAY} AS {DELIVERY_DAY}",
             "first.durations",
             "deliveries",
-            "bigint(size(days)) AS delivery_days",
+            "delivery_days",
         )
 
+    def _per_day(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys, DAY).agg(*self._deliveries())
+
+    @staticmethod
+    def _deliveries() -> list[Column]:
+        return [F.expr("min(first) AS first"), F.expr("sum(deliveries) AS deliveries")]
+
 
 class ClientDays(KeyedRefresh):
     """Mobile client-days, equal at all times to what the batch job gives for the pings so far."""

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.days import DAY
 from rollcall.sources.inputs import DELIVERY_DAY, Inputs
 from rollcall.streaming import accounts, desktop, jobs, pings
 from tests.helpers import assert_same_rows, defined_rows, stop_before_publishing
@@ -131,3 +132,30 @@ def test_lines_can_come_from_a_folder_that_starts_empty(spark, tmp_path, warehou
     (folder / "a.ndjson").write_text(f"{good}\n{good}\n{good[:30]}\n")
     files = desktop.stream_landing_ingest(spark, "", str(folder), warehouse_dir)
     assert_same_rows(files.drop("file_name"), [(2, 1, 1)])
+
+
+@pytest.mark.parametrize("job, name, last_table", CASES[:-1], ids=[case[1] for case in CASES[:-1]])
+def test_one_more_row_writes_only_what_it_changes(
+    spark, tmp_path, warehouse_dir, job, name, last_table
+):
+    def deliver_users(numbers, part):
+        # Made-up users of one day. Each has a desktop row, a login and pings from three devices.
+        noon, tables = datetime(2019, 3, 1, 12), {table: [] for table in odd_tables()}
+        for n in numbers:
+            filed = {DELIVERY_DAY: noon.date(), "client_id": str(n)}
+            login = {"fields": {"user_id": str(n), "event_type": "login"}}
+            logged = {"log_timestamp": noon.replace(hour=n % 24), "receive_timestamp": noon}
+            tables["desktop_daily"].append(filed | {"normalized_channel": str(n)})
+            tables["account_auth_events"].append(logged | {"entry_id": n, "json_payload": login})
+            tables["core_pings"] += [
+                filed | {"ingest_id": 3 * n + k, "device": str(k), "metadata": {"document_id": "d"}}
+                for k in range(3)
+            ]
+        return write_tables(tmp_path / "source", tables, part)
+
+    stream = job(spark, deliver_users(range(200), "many"), warehouse_dir)
+    stream.catch_up()
+    source = deliver_users([200], "one")
+    assert_same_rows(stream.catch_up(), defined_rows(source, name))
+    table = stream.table(last_table, None if job is accounts.MonthlyUsers else DAY)
+    assert table.read(last_write_only=True).count() == (28 if job is desktop.UsersByChannel else 1)
