@@ -19,6 +19,7 @@ from rollcall.reports.desktop_clients import (
     desktop_country_moves,
     desktop_usual_dimensions,
 )
+from rollcall.reports.drift import dimension_drift_check
 from rollcall.reports.estimates import (
     approx_cap_quantiles,
     approx_heavy_clients,
@@ -26,6 +27,7 @@ from rollcall.reports.estimates import (
     approx_weekly_overlap,
     sampled_mau_estimate,
 )
+from rollcall.reports.experiments import experiment_branch_effects
 from rollcall.reports.headline import (
     desktop_mau_change_drivers,
     desktop_mau_confidence,
@@ -87,7 +89,9 @@ __all__ = [
     "desktop_survival_curve",
     "desktop_usual_dimensions",
     "device_id_decode",
+    "dimension_drift_check",
     "experiment_active_users",
+    "experiment_branch_effects",
     "extract_search_keys",
     "fingerprint_id_buckets",
     "kpi_all_products",
