@@ -130,9 +130,12 @@ def _write_part(folder: str, block_lines: int, batches: Batches) -> Iterator[Col
     if (first := next(lines, None)) is None:
         return
     store, part = Store(folder), uuid.uuid4().hex
-    with store.create(f"index/{part}.cdx.gz") as blocks, store.create(f"index/{part}.idx") as listed:
+    with (
+        store.create(f"index/{part}.cdx.gz") as blocks,
+        store.create(f"index/{part}.idx") as directory,
+    ):
         for block in batched(chain([first], lines), block_lines):
             member = zlib.compress("\n".join([*block, ""]).encode(), wbits=GZIP)
-            listed.write(f"{block[0]}\t{blocks.tell()}\t{len(member)}\n".encode())
+            directory.write(f"{block[0]}\t{blocks.tell()}\t{len(member)}\n".encode())
             blocks.write(member)
     yield [first], [part]

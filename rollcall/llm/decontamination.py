@@ -145,7 +145,8 @@ class _ItemIndex:
                     (min(at, window), words[max(at - window, 0) : at + window].tobytes()): (key, at)
                     for key, at in zip(*winnowing.fingerprints(words, window))
                 }
-                entries[window] += [(key, size + at, len(self.ids)) for key, at in distinct.values()]
+                for key, at in distinct.values():
+                    entries[window].append((key, size + at, len(self.ids)))
                 self.ids.append(item["item_id"])
                 pieces += [words, margin]
                 size += len(words) + len(margin)
@@ -153,7 +154,7 @@ class _ItemIndex:
         self.tables = {n: np.array(sorted(rows), np.int64).T.copy() for n, rows in entries.items()}
 
     def match(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int]], list]]:
-        """For each text its number of words, the spans that windows of items cover, and their ids."""
+        """For each text its number of words, the spans that items cover, and their ids."""
         words, bounds = word_hashes(texts, _SPELLING)
         words, bounds = np.insert(words, bounds[1:], _GAP), bounds + np.arange(len(bounds))
         covered, items = np.zeros(len(words), np.int64), defaultdict(set)

@@ -45,7 +45,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    order = F.struct(F.xxhash64(F.lit(seed), "text").alias("key"), F.xxhash64("doc_id").alias("tie"))
+    key, tie = F.xxhash64(F.lit(seed), "text"), F.xxhash64("doc_id")
+    order = F.struct(key.alias("key"), tie.alias("tie"))
     points = written(docs.select(order.alias("point"), document_size().alias("size")))
     splitters, measured = _cut_ranges(points, shards)
     shard_of, first_slot = _deal_ranges(measured, len(splitters) + 1, shards)

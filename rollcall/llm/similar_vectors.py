@@ -37,7 +37,7 @@ _QUERIES_AT_ONCE = 256
 class Collisions:
     """A pair exactly at the cosine ``threshold`` is found with probability ``recall``.
 
-    ``projections`` lines are sorted in each tile, which holds two blocks of about ``block`` vectors.
+    A tile holds two blocks of about ``block`` vectors, and sorts them on ``projections`` lines.
     """
 
     threshold: float = 0.98

@@ -62,9 +62,9 @@ def write_archive(pages: DataFrame, folder: str, archiving: Archiving | None = N
     # Pages that cannot share get keys of their own, lest they all meet in one task.
     content = F.when(shareable, F.sha2("payload", 256))
     pages = pages.withColumn("content", F.coalesce(content, F.concat_ws(" ", "page_id", "url")))
-    originals = pages.where(shareable).groupBy("content")
-    originals = originals.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*"))
-    originals = written(originals.where("`count(1)` > 1").select("content", "original"))
+    sharing = F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS pages")
+    originals = pages.where(shareable).groupBy("content").agg(*sharing)
+    originals = written(originals.where("pages > 1").drop("pages"))
     write_records = partial(_write_records, Folder(spark, folder).path, archiving)
     records = pages.join(originals, "content", "left").drop("content")
     lines = written(map_batches(records, write_records, "line STRING"))
@@ -77,7 +77,7 @@ def read_captures(wanted: DataFrame, folder: str, match: str = "url") -> DataFra
     ``match`` is ``url`` for all captures of that column's address, ``page`` for the one that also
     has the row's ``page_id``, or ``prefix`` for all addresses that begin like it. Equal requests
     are answered once and unknown ones not at all. The columns are ``page_id``, ``url``,
-    ``record_type``, ``refers_to`` (the page that a revisit points to), ``captured`` and ``payload``.
+    ``record_type``, ``refers_to`` (the page a revisit points to), ``captured`` and ``payload``.
     A payload that does not match its recorded digest fails the read.
     """
     if match not in ("page", "url", "prefix"):
@@ -88,7 +88,8 @@ def read_captures(wanted: DataFrame, folder: str, match: str = "url") -> DataFra
 
     prefix = F.arrow_udf(keys, "string")("url")
     if match == "page":
-        prefix = F.concat_ws(" ", prefix, F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_ID)))
+        page_id = F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_ID))
+        prefix = F.concat_ws(" ", prefix, page_id)
     if match != "prefix":
         prefix = F.concat(prefix, F.lit(" "))
     requests = written(wanted.select(prefix.alias("prefix")).distinct()).orderBy("prefix")

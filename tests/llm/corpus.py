@@ -12,12 +12,14 @@ CLASHING = """
     group host items kept n_shingles node own point range rejected repeats row score size sketch
     spans token_ids vector weight""".split()
 
-ODD_TEXTS = [None, "", " ", "\n\t \r", "a", "Ünï cödé 😀 漢字", "\x00\x00 \x00", "x" * 5000, "ab " * 3000]
+ODD_TEXTS = [None, "", " ", "\n\t \r", "a", "Ünï cödé 😀 漢字", "\x00\x00 \x00"]
+ODD_TEXTS += ["x" * 5000, "ab " * 3000]
 
 
 def prose(seed, words):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(words))
+    lengths = (rng.randint(2, 8) for _ in range(words))
+    return " ".join("".join(rng.choices("abcdefghijklmnop", k=length)) for length in lengths)
 
 
 def edited(text, changes, seed):

@@ -21,7 +21,9 @@ def tokenizers(name=jobs.RANKS_FILE):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    known = tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding(
+        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return bpe.Vocabulary.from_file(path), known.encode_ordinary
 
 

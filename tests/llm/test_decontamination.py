@@ -69,8 +69,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = table_rows(small_dir, "documents", "doc_id", "text")
-    expected = []
-    for doc_id, words, spans, ids in brute_force(docs, table_rows(small_dir, "benchmark", "item_id", "text")):
+    items, expected = table_rows(small_dir, "benchmark", "item_id", "text"), []
+    for doc_id, words, spans, ids in brute_force(docs, items):
         hit = sum(span["stop"] - span["start"] for span in spans)
         digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         expected.append((doc_id, words, hit, len(ids), digest, hit > 0))

@@ -30,7 +30,7 @@ LAYOUTS = {
         "a  bbb  c\n   d    e\nf       g"
     ),
     "<table><tr><td>a<br>bb<td>c<tr><td>漢字<td>d</table>": "a     c\nbb\n漢字  d",
-    "<table><tfoot><tr><td>z</tfoot><tr><td><table><tr><td>a<td>b</table><td>c</table>": "a  b  c\nz",
+    "<table><tfoot><td>z</tfoot><tr><td><table><td>a<td>b</table><td>c</table>": "a  b  c\nz",
     "<table>stray<tr><td>cell</td></tr></table>": "stray\n\ncell",
     "<table><form><tr><td>a<td>b</tr></form></table>": "a  b",
     "<div style='display:inline'>a</div>b<span style='display: block'>c</span>d": "ab\nc\nd",

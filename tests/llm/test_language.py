@@ -16,7 +16,9 @@ def model(docs):
     return language.train_text_model(docs.where("crc32(text) % 2 = 0"))
 
 
-@pytest.mark.parametrize("text, accuracy", [("text", 0.98), ("substr(text, length(text) / 2, 60)", 0.9)])
+@pytest.mark.parametrize(
+    "text, accuracy", [("text", 0.98), ("substr(text, length(text) / 2, 60)", 0.9)]
+)
 def test_held_out_texts_and_snippets_are_recognised(docs, model, text, accuracy):
     unseen = docs.where("crc32(text) % 2 = 1").withColumn("text", F.expr(text))
     found = language.identify_languages(unseen, model, keep=["lang"])
@@ -52,25 +54,28 @@ def test_odd_rows_all_get_a_verdict(spark, model):
 
 
 def test_without_labels_every_language_is_undetermined(spark):
-    unlabelled = frame(spark, "doc_id LONG, lang STRING, text STRING", [(1, None, "a"), (2, "en", None)])
+    rows = [(1, None, "a"), (2, "en", None)]
+    unlabelled = frame(spark, "doc_id LONG, lang STRING, text STRING", rows)
     found = language.identify_languages(unlabelled, language.train_text_model(unlabelled))
     assert_same_rows(found, [(1, "und", 1.0, "und"), (2, "und", 1.0, None)])
 
 
 def test_hosts_and_declared_languages_are_read(spark):
+    in_meta = "<html data-lang=x><meta content=fr http-equiv=Content-Language>"
     cases = [
         ("https://u:p@A.example.:80/x", "<HTML class=x LANG='de-AT'>", "A.example", "de-AT"),
-        ("//b.example?q", "<html data-lang=x><meta content=fr http-equiv=Content-Language>", "b.example", "fr"),
+        ("//b.example?q", in_meta, "b.example", "fr"),
         ("nonsense", "<p lang=es>", None, None),
         (None, None, None, None),
     ]
     pages = frame(spark, "url STRING, html STRING", [case[:2] for case in cases])
-    assert_same_rows(pages.select("*", language.host_of("url"), language.declared_language("html")), cases)
+    found = pages.select("*", language.host_of("url"), language.declared_language("html"))
+    assert_same_rows(found, cases)
 
 
 def test_the_job_covers_pages_and_documents(spark, small_dir):
     found = jobs.corpus_languages(spark, small_dir)
     pages, docs = (jobs.read_table(spark, small_dir, name) for name in ("pages", "documents"))
     assert found.count() == pages.count() + docs.count()
-    as_declared = found.join(pages, "page_id").where(language.declared_language("html") == found.language)
-    assert as_declared.count() >= 0.95 * pages.count()
+    as_declared = language.declared_language("html") == found.language
+    assert found.join(pages, "page_id").where(as_declared).count() >= 0.95 * pages.count()

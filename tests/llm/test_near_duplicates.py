@@ -19,7 +19,8 @@ def brute_force(rows):
         return common and 100 * common >= 75 * (len(a) + len(b) - common)
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    least = components(sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))))
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    least = components(sets, links)
     return [(one, len(sets[one]), least[one], least[one] == one) for one in sets]
 
 
@@ -36,7 +37,9 @@ def clustered_texts():
     return list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("paths", [ChosenPaths(), ChosenPaths(depth=3, leaf=2, block_shingles=5000)])
+@pytest.mark.parametrize(
+    "paths", [ChosenPaths(), ChosenPaths(depth=3, leaf=2, block_shingles=5000)]
+)
 def test_components_equal_brute_force_however_nodes_are_cut(spark, paths):
     rows = clustered_texts()
     assert_same_rows(near_duplicates(documents(spark, rows), paths), brute_force(rows))

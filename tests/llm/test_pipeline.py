@@ -1,12 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import corpus_pipeline
 from rollcall.llm import cleaning, jobs
+from rollcall.llm.__main__ import main
 from rollcall.llm.language import train_text_model
 from rollcall.llm.tasks import written
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import edited, prose, with_clashes
 
+ALL_JOBS = (corpus_pipeline.run, *jobs.JOBS)
 SCHEMAS = {
     "documents": "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG",
     "pages": "page_id LONG, url STRING, html STRING",
@@ -28,7 +32,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     texts |= {20: None, 21: "", 22: "123 456 !!!", 23: texts[0], 24: edited(texts[1], 2, 0)}
     texts |= {25: f"{prose(25, 90)}.{passage}", 26: f"{prose(26, 90)}é{passage}", 27: passage}
     texts |= {28: f"{prose(28, 90)} {item}"}
-    rows = [(n, text, "xx" if n % 5 else None, "a" if n % 2 else None, -1) for n, text in texts.items()]
+    rows = [(n, texts[n], "xx" if n % 5 else None, "a" if n % 2 else None, -1) for n in texts]
     folder = write_corpus(spark, tmp_path, benchmark=[(1, item), (2, None)])
     docs = with_clashes(frame(spark, SCHEMAS["documents"], [*rows, rows[5]]))
 
@@ -49,22 +53,31 @@ def test_only_wanted_languages_are_kept(spark, small_dir):
     assert rows_of(german.select("lang").distinct()) == [("de",)]
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["page_texts", "--source", small_dir, "--output", f"{tmp_path}/texts"], spark)
+    assert spark.read.parquet(f"{tmp_path}/texts").columns == ["page_id", "url", "text"]
+
+
 def test_the_whole_run_keeps_most_of_a_corpus(spark, small_dir):
     encoded = corpus_pipeline.run(spark, small_dir)
     assert 160 < encoded.count() == encoded.where("round_trips").count() < 190
 
 
 @pytest.fixture(scope="module", params=[0, 2], ids=["no rows", "null rows"])
-def hollow(request, spark, tmp_path_factory):
+def hollow_runs(request, spark, tmp_path_factory):
+    """How many rows of nulls each table has, and every job's run over them, four at a time."""
     tables = dict.fromkeys(SCHEMAS, [(None,) * 5] * request.param)
-    return write_corpus(spark, tmp_path_factory.mktemp("hollow"), **tables), request.param
+    folder = write_corpus(spark, tmp_path_factory.mktemp("hollow"), **tables)
 
+    def run(job):
+        return rows_of(job(spark.newSession(), folder))
 
-@pytest.mark.parametrize("job", jobs.JOBS, ids=lambda job: job.__name__)
-def test_jobs_take_empty_tables_and_rows_of_nulls(spark, hollow, job):
-    folder, rows = hollow
-    assert len(rows_of(job(spark, folder))) == rows * (2 if job is jobs.corpus_languages else 1)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return request.param, {job: pool.submit(run, job) for job in ALL_JOBS}
 
 
-def test_the_pipeline_leaves_nothing_of_an_empty_or_null_corpus(spark, hollow):
-    assert corpus_pipeline.run(spark, hollow[0]).isEmpty()
+@pytest.mark.parametrize("job", ALL_JOBS, ids=lambda job: job.__name__)
+def test_jobs_take_empty_tables_and_rows_of_nulls(hollow_runs, job):
+    rows, runs = hollow_runs
+    per_row = {corpus_pipeline.run: 0, jobs.corpus_languages: 2}.get(job, 1)
+    assert len(runs[job].result()) == rows * per_row

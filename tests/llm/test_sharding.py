@@ -36,7 +36,8 @@ def test_shards_are_even_and_keep_small_groups_of_copies_together(spark):
 
 
 def test_a_group_with_a_third_of_the_rows_is_divided(spark):
-    shards = shards_of(assign_shards(documents(spark, uneven_texts(8000) + ["same" * 30] * 4000), 8))
+    texts = uneven_texts(8000) + ["same" * 30] * 4000
+    shards = shards_of(assign_shards(documents(spark, texts), 8))
     assert len(shards) == 8 and imbalance(shards) < 1.03
 
 

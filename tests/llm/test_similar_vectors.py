@@ -16,7 +16,8 @@ def brute_force(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     least = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(one, n, least[one], least[one] == one) for one, n in zip(least, linked.sum(1).tolist())]
+    counts = dict(zip(least, linked.sum(axis=1).tolist()))
+    return [(one, counts[one], least[one], least[one] == one) for one in least]
 
 
 def planted():

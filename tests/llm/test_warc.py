@@ -42,8 +42,9 @@ def archive(spark, tmp_path_factory):
 
 def test_every_page_comes_back_with_its_full_payload(spark, archive):
     found = read_captures(frame(spark, SCHEMA, PAGES), str(archive), match="page")
+    revisits = dict.fromkeys([1, 2], ("revisit", 30))
     expected = [
-        (page_id, (html or "").encode(), *(("revisit", 30) if page_id in (1, 2) else ("response", None)))
+        (page_id, (html or "").encode(), *revisits.get(page_id, ("response", None)))
         for page_id, _, html in PAGES
     ]
     assert_same_rows(found.select("page_id", "payload", "record_type", "refers_to"), expected)
