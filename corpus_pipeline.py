@@ -17,7 +17,7 @@ from rollcall.llm.tasks import written
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the languages the corpus is labelled in."""
+    """Keep the documents that are recognisably in one of the languages of the labels."""
     return cleaning.keep_languages(docs, train_text_model(docs))
 
 

@@ -121,7 +121,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL file for one date and store the result as that date's partition."""
-    return plans.custom_sql_job(spark, args.source, args.file, args.table, args.date, args.warehouse)
+    return plans.custom_sql_job(
+        spark, args.source, args.file, args.table, args.date, args.warehouse
+    )
 
 
 def rebucket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder of the derived tables"},
         "--buckets": {"choices": BUCKET_HASHES, "help": "hash behind id_bucket, for new tables"},
         "--bucket-count": {"type": int, "help": "number of id buckets, for new tables"},
-        "--vocabulary": {"type": _vocabulary, "default": STANDARD, "help": "TOML file of definitions"},
+        "--vocabulary": {"type": _vocabulary, "default": STANDARD, "help": "as a TOML file"},
         "--output": {"help": "new folder for the result as Parquet, instead of showing its top"},
     }
 

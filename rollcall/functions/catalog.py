@@ -27,8 +27,8 @@ _DEFINITIONS = {
 # The same two list functions as expressions, which take on the types of their arguments.
 _GENERIC = {
     "mode_last": f"transform(array({{}}), _items -> {MODE_LAST.format(items='_items')})[0]",
-    "get_key": """zip_with(array({}), array({}),
-        (_entries, _wanted) -> get(filter(_entries, _entry -> _entry.key = _wanted), 0).value)[0]""",
+    "get_key": """zip_with(array({}), array({}), (_entries, _wanted) ->
+        get(filter(_entries, _entry -> _entry.key = _wanted), 0).value)[0]""",
 }
 # Comments and quoted text, which are passed over whole; calls; and what delimits arguments.
 _MARKS = re.compile(

@@ -49,7 +49,7 @@ def id_profiles(pings: DataFrame) -> DataFrame:
             for at, field in enumerate(STEADY_FIELDS)
         ]
 
-    sums = (F.expr(f"sum({name}) FILTER (WHERE field = 0) AS {name}") for name in ("pings", *faults))
+    sums = (F.expr(f"sum(if(field = 0, {name}, 0)) AS {name}") for name in ("pings", *faults))
     days = tallies.groupBy("client_id", DAY).agg(*sums, *further_values("in_days"))
     clients = days.groupBy("client_id").agg(
         F.expr("count(*) AS active_days"),

@@ -40,7 +40,11 @@ def ratio_with_error(
 
 
 def estimate_with_error(
-    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], formula: str, buckets: int = ID_BUCKETS
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    formula: str,
+    buckets: int = ID_BUCKETS,
 ) -> DataFrame:
     """Per group an ``estimate``, its ``standard_error`` and the totals of the columns ``sums``.
 

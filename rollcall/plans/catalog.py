@@ -54,8 +54,8 @@ def publish_views(
     elif source_dir:
         folder.publish_text(_SOURCE_FILE, Folder(spark, source_dir).path)
     if source_dir:
-        clients, landed = desktop.Desktop(spark, source_dir, warehouse_dir), Folder(spark, source_dir)
-        if all(landed.has(f"{log}.parquet") for log in accounts.LOGS.values()):
+        clients = desktop.Desktop(spark, source_dir, warehouse_dir)
+        if all(Folder(spark, source_dir).has(f"{log}.parquet") for log in accounts.LOGS.values()):
             queries["account_all_events"] = accounts.all_events_query(clients.inputs)
         if clients.by_country.exists():
             queries |= dict.fromkeys(desktop.COUNTRY_VIEW_NAMES, clients.countries_query())

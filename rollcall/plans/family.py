@@ -204,7 +204,8 @@ class Family(ABC):
         days, yesterday = DayRange.single(day), DayRange.single(shift(day, -1))
         daily = self._stored_or(self.daily_rows, days)
         if state is None:
-            state, spanned = stored_rows(self.last_seen, yesterday), self.days_behind(yesterday.last)
+            state = stored_rows(self.last_seen, yesterday)
+            spanned = self.days_behind(yesterday.last)
             # Columns that today's delivery lacks must still be carried for everyone else.
             carried = state.drop(self.rule.seen_column, self.rule.qualified_column).limit(0)
             daily = daily.unionByName(carried, allowMissingColumns=True)
@@ -218,7 +219,8 @@ class Family(ABC):
         logging.getLogger(__name__).warning(
             "%s of %s knows only %d days of users", self.last_seen.path, day, spanned + 1
         )
-        self.last_seen.replace(rows, days, notes={f"days behind {day}": spanned + 1}, complete=False)
+        notes = {f"days behind {day}": spanned + 1}
+        self.last_seen.replace(rows, days, notes=notes, complete=False)
 
     def days_behind(self, day: date) -> int:
         """How many days of users a last-seen partition holds: 28 if complete, 0 if missing."""
@@ -255,7 +257,7 @@ class Family(ABC):
         return view.serve(rows, self.active_users if is_stored else None)
 
     def refresh_side_tables(self, changed_days: Collection[date]) -> None:
-        """Correct any other table that the family keeps, after the raw rows of some days changed."""
+        """Correct any other table of the family, after the raw rows of some days changed."""
 
     def _stored_bucketing(self) -> Notes:
         usual = {"bucket_hash": "md5", "buckets": ID_BUCKETS}

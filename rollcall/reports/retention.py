@@ -67,10 +67,10 @@ def mobile_new_profile_retention(spark: SparkSession, source_dir: str) -> DataFr
     creation day.
     """
     mobile = Mobile(spark, source_dir)
-    second_week = f"PARTITION BY client_id ORDER BY {DAY} RANGE BETWEEN 7 FOLLOWING AND 13 FOLLOWING"
+    second_week = f"ORDER BY {DAY} RANGE BETWEEN 7 FOLLOWING AND 13 FOLLOWING"
     return (
         client_days(mobile.pings(), ["app_name", "os"])
-        .selectExpr("*", f"count(*) OVER ({second_week}) > 0 AS came_back")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY client_id {second_week}) > 0 AS came_back")
         .where(f"profile_date = {DAY} AND {DAY} <= {sql_date(shift(mobile.span().last, -13))}")
         .withColumn("product", mobile_product())
         .where("product IS NOT NULL")

@@ -41,6 +41,7 @@ _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "12
 _PARALLEL_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Notes = Mapping[str, object]
+Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,8 @@ class Table:
         """
         schema = self.read(()).schema
         # Spark takes the columns from the first file by name, so wider schemas are named lower.
-        sample = self._subfolder(NO_DAYS.last.isoformat(), f"{_COLUMNS}{10**9 - len(schema.json())}")
+        write = f"{_COLUMNS}{10**9 - len(schema.json())}"
+        sample = self._subfolder(NO_DAYS.last.isoformat(), write)
         if not self._folder.has(f"{sample}/_SUCCESS"):
             empty = no_rows(self.spark, schema).drop(self.day_column)
             empty.write.parquet(f"{self.path}/{sample}", mode="append")
@@ -184,7 +186,7 @@ class Table:
         days = (day for day, writes in pieces.items() if len(writes) > max_pieces)
         return [date.fromisoformat(day) if day else None for day in days]
 
-    def compact(self, max_pieces: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def compact(self, max_pieces: int, fold: Fold | None = None) -> None:
         """Rewrite the ``scattered`` days in one piece, passing their rows through ``fold``."""
         if days := self.scattered(max_pieces):
             self.rewrite(fold(self.read(days)) if fold else self.read(days), days)

@@ -98,7 +98,8 @@ class MonthlyUsers(StreamJob):
 
     @staticmethod
     def _latest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("user_id").agg(*(F.max(day).alias(day) for day in ("seen", "tier1")))
+        latest = (F.max(day).alias(day) for day in ("seen", "tier1"))
+        return sightings.groupBy("user_id").agg(*latest)
 
 
 class HourlyCounts(KeyedRefresh):

@@ -13,7 +13,6 @@ from rollcall.plans.loading import DESKTOP_LINE_SCHEMA
 from rollcall.sources.files import on_all_cores, stream_lines
 from rollcall.sources.inputs import DELIVERY_DAY
 from rollcall.sources.parsing import accepted, parse_json_lines, rejected
-from rollcall.sources.tables import Table
 from rollcall.streaming.jobs import (
     FILES_PER_BATCH,
     Changes,
@@ -63,8 +62,8 @@ class UsersByChannel(StreamJob):
         return self.counts.read(DayRange(known[0], known[-1]) if known else NO_DAYS)
 
     def _count(self, sightings: DataFrame, ranges: list[DayRange]) -> DataFrame:
-        identified = sightings.where("client_id IS NOT NULL")
-        users = (rolling_activity(identified, ["client_id"], days, self.keys[1:]) for days in ranges)
+        identified, dimensions = sightings.where("client_id IS NOT NULL"), self.keys[1:]
+        users = (rolling_activity(identified, ["client_id"], days, dimensions) for days in ranges)
         return reduce(DataFrame.union, users).groupBy(*self.keys).agg(*user_counts())
 
     def _added_up(self, changes: DataFrame) -> DataFrame:

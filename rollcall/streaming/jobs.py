@@ -8,7 +8,7 @@ A batch writes only what it changes; reading, and now and then compaction, fold
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +20,7 @@ from rollcall.operators.copies import without_copies
 from rollcall.operators.ranking import first_row
 from rollcall.session import materialize, no_rows
 from rollcall.sources.inputs import Inputs
-from rollcall.sources.tables import Table, Warehouse
+from rollcall.sources.tables import Fold, Table, Warehouse
 
 LAST_BATCH = "last_batch"
 FILES_PER_BATCH = 10_000
@@ -89,7 +89,7 @@ class Changes:
     """
 
     table: Table
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Fold
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         append_once(self.table, rows, batch_id, self.fold)
@@ -146,12 +146,7 @@ def has_taken(table: Table, batch_id: int) -> bool:
     return last == batch_id
 
 
-def append_once(
-    table: Table,
-    rows: DataFrame,
-    batch_id: int,
-    fold: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int, fold: Fold | None = None) -> None:
     """Append a batch's rows unless that was done. Afterwards they are the table's last write."""
     if not has_taken(table, batch_id):
         table.compact(MAX_PIECES, fold)

@@ -124,7 +124,7 @@ def test_the_list_functions_keep_any_type_in_sql(spark):
     calls = {
         "mode_last(array(true, false, NULL, false, true))": True,
         "MODE_LAST (array(struct(1.5D), struct(2.5D), struct(1.5D))).col1": 1.5,
-        "mode_last(collect_list(DATE '2019-01-02') -- mode_last(it's a comment\n)": date(2019, 1, 2),
+        "mode_last(collect_list(DATE '2019-01-02') -- it's mode_last(\n)": date(2019, 1, 2),
         "get_key(map_entries(map(1, X'01', 2, X'02')), mode_last(array(2, 1, 2)))": b"\2",
         "get_key(map_entries(map('a,)', array(1))), /* ) */ 'a,)')": [1],
         "get_key(map_entries(map(1, 1)), 2)": None,

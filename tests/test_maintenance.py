@@ -93,7 +93,7 @@ def test_own_sql_replaces_its_day_and_no_other(spark, odd_dir, table, tmp_path,
 
     for on in (day(0), day(1), day(1)):
         run(f"SELECT {DAY}, count(*) AS n FROM visits WHERE {DAY} = :{DAY} GROUP BY ALL;", on)
-    for refused in ("SELECT * FROM visits", f"SELECT date(NULL) AS {DAY}, 1L AS n", "SELECT 1 AS n"):
+    for refused in ("SELECT * FROM visits", f"SELECT date(NULL) AS {DAY}, 1L AS n", "SELECT 1"):
         with pytest.raises(ValueError):
             run(refused, day(1))
     stored = Warehouse(spark, warehouse_dir).table("tally").read()

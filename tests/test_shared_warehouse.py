@@ -30,7 +30,8 @@ def late_desktop_rows(folder, *days):
         rest = [row for row in late if row[DELIVERY_DAY] == day]
         write_tables(folder, {"desktop_daily": rest}, str(day))
 
-    return write_tables(folder, tables | {"desktop_daily": [r for r in rows if r not in late]}), land
+    on_time = [row for row in rows if row not in late]
+    return write_tables(folder, tables | {"desktop_daily": on_time}), land
 
 
 def test_a_repair_keeps_the_clients_of_the_handed_over_state(spark, odd_dir, warehouse_dir):
@@ -83,7 +84,8 @@ def test_the_country_view_follows_new_rows_and_repairs(spark, tmp_path, warehous
     plans.mostly_materialized_view(spark, source, warehouse_dir)
     approx_mau_sketches(spark, source, warehouse_dir=warehouse_dir)
     land(DAYS[2])
-    main(["repair", "desktop", str(DAYS[2]), "--source", source, "--warehouse", warehouse_dir], spark)
+    folders = ["--source", source, "--warehouse", warehouse_dir]
+    main(["repair", "desktop", str(DAYS[2]), *folders], spark)
     land(DAYS[-1])
     name = "mostly_materialized_view"
     assert_same_rows(spark.table(name), defined_rows(source, name))
@@ -92,7 +94,8 @@ def test_the_country_view_follows_new_rows_and_repairs(spark, tmp_path, warehous
 
     newer = [{DELIVERY_DAY: shift(DAYS[-1], 2), "client_id": "new"}]
     write_tables(source, {"desktop_daily": newer}, "newer")
-    assert_same_rows(spark.table(name).drop("origin"), defined_rows(source, name, "* EXCLUDE origin"))
+    expected = defined_rows(source, name, "* EXCLUDE origin")
+    assert_same_rows(spark.table(name).drop("origin"), expected)
 
 
 def test_published_views_outlast_the_session_and_stay_current(spark, tmp_path, warehouse_dir):
@@ -124,8 +127,8 @@ def test_rebucketing_changes_the_buckets_and_no_total(spark, odd_dir, warehouse_
         totals = report.where(report.family == family).groupBy(DAY).sum("mau", "dau")
         expected = defined_rows(odd_dir, name, f"{DAY}, sum(mau), sum(dau)", "GROUP BY ALL")
         assert_same_rows(totals, expected)
-    users = Desktop(spark, odd_dir).activity(DAYS[0]).selectExpr("client_id AS id", "'desktop' family")
-    hashed = fingerprint_id_buckets(spark, odd_dir).join(users, ["id", "family"])
+    users = Desktop(spark, odd_dir).activity(DAYS[0]).selectExpr("client_id AS id")
+    hashed = fingerprint_id_buckets(spark, odd_dir).where("family = 'desktop'").join(users, "id")
     stored = Warehouse(spark, warehouse_dir).table("desktop_active_users").read({DAYS[0]})
     expected = hashed.groupBy(hashed.id_bucket % 5).count()
     assert_same_rows(stored.groupBy("id_bucket").sum("mau"), expected)
@@ -139,7 +142,16 @@ def test_an_aggregate_takes_its_hash_and_number_of_buckets(spark, odd_dir, job):
 
 def test_another_vocabulary_changes_what_counts(spark, tmp_path):
     day = date(2010, 1, 1)
-    words = Vocabulary({"Côte d'Ivoire": "CI"}, {"Ibis": "{os} Ibis"}, ["KaiOS"], "x", 5, day, day, day)
+    words = Vocabulary(
+        tier1_countries={"Côte d'Ivoire": "CI"},
+        mobile_products={"Ibis": "{os} Ibis"},
+        mobile_systems=["KaiOS"],
+        placeholder_client="x",
+        counter_cap=5,
+        first_mobile_day=day,
+        first_export_day=day,
+        first_live_day=day,
+    )
     # Made-up pings of a real client and of the placeholder, and one made-up login.
     ping = {DELIVERY_DAY: day, "app_name": "Ibis", "os": "KaiOS", "sessions": 5, "durations": 6}
     pings = [ping | {"client_id": client, "metadata": {"geo_country": "CI"}} for client in "ax"]

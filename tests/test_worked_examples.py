@@ -90,5 +90,6 @@ def test_a_new_profile_stays_with_the_product_of_its_first_day(spark, tmp_path):
         for client in apps
         for offset, app in apps[client].items()
     ]
-    found = reports.mobile_new_profile_retention(spark, write_tables(tmp_path, {"core_pings": pings}))
+    source = write_tables(tmp_path, {"core_pings": pings})
+    found = reports.mobile_new_profile_retention(spark, source)
     assert_same_rows(found, [(day(0), "Heron Lite", 3, 1, 1 / 3)])
