@@ -132,7 +132,8 @@ def identify_languages(
     odds = F.zip_with(odds, F.coalesce("own", ones), lambda a, b: a * b)
 
     def likeliest(column: str) -> Column:
-        return F.element_at(names, F.array_position(column, F.array_max(column)).cast("int"))
+        place = F.array_position(column, F.array_max(column)).cast("int")
+        return F.when(F.col(column).isNotNull(), F.element_at(names, place))
 
     return fused.withColumn("odds", odds).select(
         "row.*",

@@ -79,5 +79,4 @@ def hollow_runs(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("job", ALL_JOBS, ids=lambda job: job.__name__)
 def test_jobs_take_empty_tables_and_rows_of_nulls(hollow_runs, job):
     rows, runs = hollow_runs
-    per_row = {corpus_pipeline.run: 0, jobs.corpus_languages: 2}.get(job, 1)
-    assert len(runs[job].result()) == rows * per_row
+    assert len(runs[job].result()) == rows * (2 if job is jobs.corpus_languages else 1)
