@@ -17,7 +17,7 @@ Hashes only decide where text goes. Every removal rests on a comparison of the b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -87,7 +87,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
         "doc_id",
         F.length(text).cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
-        _without(text, spans).cast("binary").alias("kept"),
+        _once(text, partial(_without, spans)).cast("binary").alias("kept"),
     )
 
 
@@ -97,14 +97,16 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A character that is only partly inside a span stays, so the text remains valid. Null stays null.
     """
     marked, name = _with_spans(docs, search)
-    text = F.col("text").cast("binary")
 
-    def whole_characters(span: Column) -> Column:
-        start, stop = _boundary(text, span["start"], 1), _boundary(text, span["stop"], -1)
-        return F.struct(start.alias("start"), stop.alias("stop"))
+    def rest(text: Column) -> Column:
+        def whole_characters(span: Column) -> Column:
+            start, stop = _boundary(text, span["start"], 1), _boundary(text, span["stop"], -1)
+            return F.struct(start.alias("start"), stop.alias("stop"))
 
-    rest = _without(text, F.transform(name, whole_characters))
-    return marked.withColumn("text", F.when(text.isNotNull(), rest)).drop(name)
+        return _without(F.transform(name, whole_characters), text)
+
+    cut = F.when(F.size(name) > 0, _once(utf8("text"), rest)).otherwise(F.col("text"))
+    return marked.withColumn("text", cut).drop(name)
 
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]:
@@ -151,7 +153,12 @@ def _joined_up(spans: DataFrame) -> DataFrame:
     return whole.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` ahead of ``use``. A cast inside a loop would copy the text each time."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _without(spans: Column, text: Column) -> Column:
     starts = F.array_prepend(spans["stop"], 0)
     stops = F.array_append(spans["start"], F.length(text))
     pieces = F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))

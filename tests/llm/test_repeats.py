@@ -87,6 +87,13 @@ def test_removal_leaves_whole_characters_and_all_other_columns(spark):
     assert_same_rows(found.select("doc_id", "text"), enumerate([f"aé{passage}éa", "bĩüb", None]))
 
 
+def test_a_long_text_with_very_many_repeats(spark):
+    passage = prose(7, 30)[:100]
+    pieces = [f"{n:05d}x{str(n)[::-1]}" for n in range(12_000)]
+    rows = [(1, passage.join(pieces))]
+    assert_same_rows(find_repeats(documents(spark, rows)), brute_force(rows, 100))
+
+
 def test_the_job_equals_brute_force(spark, small_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
