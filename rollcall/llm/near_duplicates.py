@@ -40,7 +40,17 @@ from rollcall.llm.arrays import (
     word_hashes,
 )
 from rollcall.llm.components import smallest_reachable, with_components
-from rollcall.llm.tasks import Columns, map_groups, map_texts, matrix, tiles, utf8, written
+from rollcall.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    chunks,
+    map_groups,
+    map_texts,
+    matrix,
+    tiles,
+    utf8,
+    written,
+)
 
 # Capitals are lowered, and ASCII white space separates words.
 _SPELLING = bytes.maketrans(
@@ -279,7 +289,8 @@ def _outside_main_label(labels: np.ndarray) -> np.ndarray:
 def _links(paths: ChosenPaths, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Compare the full sets of a group, skipping pairs that are connected by then."""
     ids, labels = group["doc_id"].to_numpy(), group["label"].to_numpy().copy()
-    sets = _shingle_sets(paths, group["text"].to_pylist())
+    parts = chunks(group.to_batches(), "text", CHUNK_BYTES)
+    sets = [one for part in parts for one in _shingle_sets(paths, part["text"].to_pylist())]
     sizes = np.array(list(map(len, sets)))
     known, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     bounds, held = offsets(sizes), np.zeros(len(known), bool)
