@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.decontamination import find_contamination
+from rollcall.llm.joins import unmatched
 from rollcall.llm.language import TextModel, identify_languages
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.repeats import remove_repeats
@@ -60,6 +61,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Writing the ids first tells Spark their size, so few of them cost no shuffle of texts."""
-    ids = written(rejected.select(F.col("doc_id").alias(name := unused_name(docs, "rejected"))))
-    return docs.join(ids, F.col("doc_id") == F.col(name), "anti")
+    return unmatched(docs, written(rejected.select("doc_id")), "doc_id")

@@ -8,9 +8,9 @@ from tests.helpers import frame
 
 # Names that the operators use for columns of their own.
 CLASHING = """
-    _bytes anchor bytes bytes_before checksum component_id content count declared digest first
+    _bytes anchor bits bytes bytes_before checksum component_id content count declared digest first
     group host items kept n_shingles node own point range rejected repeats row score size sketch
-    spans token_ids vector weight""".split()
+    spans token_ids vector weight word""".split()
 
 ODD_TEXTS = [None, "", " ", "\n\t \r", "a", "Ünï cödé 😀 漢字", "\x00\x00 \x00"]
 ODD_TEXTS += ["x" * 5000, "ab " * 3000]

@@ -5,10 +5,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rollcall.llm import arrays
+from rollcall.llm import arrays, joins
 from rollcall.llm.components import smallest_reachable
 from rollcall.llm.tasks import map_groups
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import components
 
 
@@ -41,6 +41,16 @@ def test_components_are_the_same_in_one_task_and_on_the_cluster(spark, task_link
     assert dict(rows_of(found)) == components({*chain, *range(90, 120)}, links[:-1])
 
 
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+def test_sifted_joins_equal_plain_ones_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = frame(spark, "id INT, word INT", [(n, 0) for n in [None, 7, *range(300)]])
+    others = frame(spark, "id LONG, extra INT", [(n, 1) for n in [None, 7, *range(0, 400, 7)]])
+    kinds = {joins.matching: "inner", joins.unmatched: "anti", joins.enriched: "left"}
+    for join, how in kinds.items():
+        assert_same_rows(join(rows, others, "id"), rows.join(others, "id", how))
+
+
 def test_groups_stay_whole_across_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
