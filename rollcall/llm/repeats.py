@@ -36,6 +36,7 @@ from rollcall.llm.arrays import (
     run_bounds,
     window_minima,
 )
+from rollcall.llm.joins import shuffled
 from rollcall.llm.tasks import (
     CHUNK_BYTES,
     Batches,
@@ -116,12 +117,13 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]:
     name = unused_name(docs, "repeats")
     found = _repeated_spans(texts.toDF(*_DOCUMENT, "text"), search)
     same = (doc_id == F.col(name)["doc_id"]) & (checksum == F.col(name)["checksum"])
-    marked = docs.join(found.select(F.struct("*").alias(name)), same, "left")
+    marked = docs.join(shuffled(found.select(F.struct("*").alias(name))), same, "left")
     return marked.withColumn(name, F.coalesce(F.col(name)["spans"], F.array())), name
 
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    suspects = texts.join(_shared_stretches(texts, search), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    stretches = shuffled(_shared_stretches(texts, search))
+    suspects = texts.join(stretches, _DOCUMENT).dropDuplicates(_DOCUMENT)
     sorted_shards = written(map_batches(suspects, partial(_sort_shards, search), _RUN))
     runs = sorted_shards.where("bytes IS NOT NULL")
     runs = runs.withColumn("anchor", F.coalesce("anchor", F.xxhash64("bytes")))
@@ -136,7 +138,7 @@ def _shared_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     schema = f"{_SPAN}, anchor LONG, occurrences LONG"
     stretches = map_batches(texts, partial(_anchor_texts, search), schema)
     totals = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
-    shared = stretches.join(written(totals.where("total > 1")), "anchor")
+    shared = stretches.join(shuffled(written(totals.where("total > 1"))), "anchor")
     listed = F.flatten(F.collect_list(F.array("start", "stop", "anchor", "total")))
     return written(shared.groupBy(_DOCUMENT).agg(listed.alias("stretches")))
 
