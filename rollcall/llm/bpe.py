@@ -1,6 +1,6 @@
 """Byte-level BPE: encoding by replaying the merges over a corpus, and decoding.
 
-A task takes many megabytes of text at a time and lays its distinct words end to end as linked
+A task takes megabytes of text at a time and lays its distinct words end to end as linked
 bytes. An inverted index lists, for each pair of tokens that can merge, the positions where it
 stands. The merges are then applied in rank order, each to all its positions at once, and only
 the neighbours of those positions are entered into the index anew. Nothing is shuffled.
@@ -28,10 +28,10 @@ from rollcall.llm.tasks import CHUNK_BYTES, map_texts, packed
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 5 << 20
 
 _NO_TOKEN = -1
-_DECODE_TOKENS = 1 << 20
+_DECODE_TOKENS = 1 << 18
 
 
 class Vocabulary:
@@ -76,36 +76,47 @@ def encode(
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     replay_bytes: int = REPLAY_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per row of ``docs`` the ``keep`` columns and the ``token_ids`` of its whole ``text``.
 
     Null and empty texts have no tokens, and no string is a special token. Bytes that are not valid
     UTF-8 are encoded like punctuation, so decoding always restores the text. Repeated rows stay.
+    ``round_trip`` adds the ``decoded`` bytes of the ids, which spares ``decode`` a second worker.
     """
 
     def encode_chunk(texts: list[bytes]) -> list[pa.Array]:
-        return [encode_texts(vocabulary, texts)]
+        pa.default_memory_pool().release_unused()
+        token_ids = encode_texts(vocabulary, texts)
+        if not round_trip:
+            return [token_ids]
+        return [token_ids, pa.chunked_array(decode_lists(vocabulary, token_ids))]
 
-    return map_texts(docs, keep, "text", encode_chunk, "token_ids ARRAY<INT>", replay_bytes)
+    schema = "token_ids ARRAY<INT>" + (", decoded BINARY" if round_trip else "")
+    return map_texts(docs, keep, "text", encode_chunk, schema, replay_bytes)
 
 
 def decode(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ids stand for; null if the list is null or holds a null or unknown id."""
-    tokens = vocabulary.tokens
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for part in slices(sizes, _DECODE_TOKENS):
-                ids = lists[part].flatten()
-                known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-                pieces = tokens.take(pc.if_else(known, ids, None))
-                bounds, missing = offsets(sizes[part]), lists[part].is_null()
-                yield pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=missing), b"")
+            yield from decode_lists(vocabulary, lists)
 
     return F.arrow_udf(decode_batches, "binary")(token_ids)
 
 
+def decode_lists(vocabulary: Vocabulary, lists: pa.ListArray) -> Iterator[pa.Array]:
+    """The bytes of each list of ids, for a bounded number of ids at a time."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    for part in slices(sizes, _DECODE_TOKENS):
+        ids = lists[part].flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.tokens)))
+        pieces = vocabulary.tokens.take(pc.if_else(known, ids, None))
+        bounds, missing = offsets(sizes[part]), lists[part].is_null()
+        yield pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=missing), b"")
+
+
 def encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> pa.ListArray:
     """The token ids of each text, from one replay over all their distinct words."""
     fragments, counts = _fragments(texts, at_spaces=vocabulary.pattern == SPLIT_PATTERN)

@@ -20,6 +20,7 @@ from rollcall.llm.repeats import find_repeats
 from rollcall.llm.similar_vectors import similar_vectors
 from rollcall.llm.tasks import utf8
 from rollcall.session import scratch_folder
+from rollcall.sources.files import on_all_cores
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -37,12 +38,12 @@ def token_round_trip(
     spark: SparkSession, source_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again: token counts, and digests of ids and bytes."""
-    vocabulary = load_vocabulary(ranks_path)
-    return bpe.encode(read_table(spark, source_dir, "documents"), vocabulary).select(
+    docs = on_all_cores(read_table(spark, source_dir, "documents"))
+    return bpe.encode(docs, load_vocabulary(ranks_path), round_trip=True).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
