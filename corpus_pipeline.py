@@ -43,11 +43,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary, keep = load_vocabulary(), ("doc_id", "lang", "source")
     docs = docs.select(*keep, "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    return bpe.encode(docs, vocabulary, keep=(*keep, "digest")).select(
+    return bpe.encode(docs, vocabulary, keep=(*keep, "digest"), round_trip=True).select(
         *keep,
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("digest")).alias("round_trips"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips"),
     )
 
 
