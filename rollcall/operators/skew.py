@@ -12,6 +12,8 @@ from rollcall.functions.names import listed
 CROWD_ROWS = 5_000
 # The most crowded keys that are spelled out in a query plan.
 MAX_CROWDED_KEYS = 100_000
+# The rows drawn of a key at the limit, on average. Half as many come up once in 10 ** 7 draws.
+_DRAWN_AT_LIMIT = 100
 
 
 def crowded_keys(
@@ -24,10 +26,13 @@ def crowded_keys(
 
     Callers send such keys down a path that spreads them over the cluster, and the rest down a
     cheaper one. Both paths must give the same answer: the condition may also hold for an
-    ordinary key with the same hash, and it holds for all keys if over ``max_keys`` are crowded.
-    Finding out takes one pass over the key columns, which shuffles only hashes and counts.
+    ordinary key with the same hash or with half as many rows, and it holds for all keys if over
+    ``max_keys`` are crowded. Finding out takes one pass over the key columns, which hashes and
+    shuffles only a sample: one row in fifty at the usual limit.
     """
     key_hash = f"xxhash64({listed(keys)})"
+    if crowd_rows > _DRAWN_AT_LIMIT:
+        rows, crowd_rows = rows.sample(_DRAWN_AT_LIMIT / crowd_rows, seed=0), _DRAWN_AT_LIMIT // 2
     counts = rows.selectExpr(f"{key_hash} AS hash").groupBy("hash").count()
     crowded = counts.where(f"count > {crowd_rows:d}").orderBy("hash").limit(max_keys + 1).collect()
     if not crowded:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, Days, sql_date
+from rollcall.days import DAY, MONTH_DAYS, NO_DAYS, WINDOWS, DayRange, Days, shift, sql_date
 from rollcall.functions.ids import id_bucket
 from rollcall.operators.activity import rolling_activity, user_counts
 from rollcall.operators.copies import without_copies
@@ -68,19 +68,27 @@ def approx_mau_sketches(
 
 
 def approx_weekly_overlap(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, days: Days = None
 ) -> DataFrame:
-    """Store one theta sketch of mobile clients per week, and estimate what any two weeks share."""
+    """Store one theta sketch of mobile clients per week, and estimate what any two weeks share.
+
+    Given ``days``, only their weeks are sketched again, and the others are taken from the table.
+    """
     mobile = Mobile(spark, source_dir, warehouse_dir)
     table = mobile.warehouse.table("mobile_client_sketches", day_column="week")
-    table.overwrite(
-        mobile.pings()
+    days = mobile.resolve(days)
+    whole_weeks = days and DayRange(
+        shift(days.first, -days.first.weekday()), shift(days.last, 6 - days.last.weekday())
+    )
+    sketches = (
+        mobile.pings(whole_weeks)
         .selectExpr("client_id", f"trunc({DAY}, 'week') AS week", MERGE_GROUP)
         .groupBy("week", "merge_group")
         .agg(F.expr(f"theta_sketch_agg(xxhash64(client_id), {SKETCH_BITS}) AS clients"))
         .groupBy("week")
         .agg(F.expr(f"theta_union_agg(clients, {SKETCH_BITS}) AS clients"))
     )
+    table.replace(sketches, whole_weeks)
 
     weeks, last_week = table.read(), sql_date(max(table.days(), default=NO_DAYS.last))
     earlier = weeks.where(f"week < {last_week}").selectExpr(

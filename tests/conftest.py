@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

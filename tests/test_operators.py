@@ -68,6 +68,12 @@ def test_crowded_keys_are_named_unless_there_are_none_or_too_many(spark):
     assert rows.where(crowded_keys(rows, ["key"], crowd_rows=3, max_keys=1)).count() == 11
 
 
+def test_a_sample_tells_crowded_keys_from_ordinary_ones(spark):
+    rows = spark.range(200_020).selectExpr("if(id < 100020, id % 20, id % 100 + 20) AS key")
+    named = rows.where(crowded_keys(rows, ["key"], crowd_rows=5000)).distinct()
+    assert_same_rows(named, zip(range(20)))
+
+
 @pytest.mark.parametrize("crowd_rows", [0, 2])
 def test_crowded_client_days_come_out_like_ordinary_ones(spark, odd_dir, crowd_rows):
     reduced = client_days(Mobile(spark, odd_dir).pings(), crowd_rows=crowd_rows).drop("pings")

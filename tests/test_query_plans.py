@@ -9,7 +9,7 @@ from rollcall.days import DayRange
 from rollcall.operators.last_seen import advance
 from rollcall.plans.accounts import LiveAccounts
 from rollcall.plans.desktop import Desktop, desktop_mau_total
-from rollcall.plans.mobile import Mobile
+from rollcall.plans.mobile import Mobile, client_days
 from tests.made_up import DAYS
 
 TODAY = DayRange.single(DAYS[-1])
@@ -39,6 +39,12 @@ def test_a_day_of_pings_is_deduplicated_and_reduced_in_one_shuffle(spark, odd_di
     assert "networks" not in entries(text, "ReadSchema")[0]
 
 
+def test_crowded_client_days_are_reduced_before_each_of_their_shuffles(spark, odd_dir, plan):
+    text = plan(client_days(Mobile(spark, odd_dir).pings(), crowd_rows=20))
+    assert shuffles(text) == 1 + 3 and len(entries(text, "ReadSchema")) == 2
+    assert "Partial" in text and "partial_min(struct(_rank" in text
+
+
 def test_the_desktop_step_shuffles_each_side_once(spark, odd_dir, plan):
     desktop = Desktop(spark, odd_dir)
     state, daily = desktop.inputs.read("desktop_state"), desktop.daily_rows(TODAY)
