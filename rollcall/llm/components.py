@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import least_connected
+from rollcall.llm.joins import shuffled
 from rollcall.llm.tasks import Batches, Columns, map_batches, written
 from rollcall.operators.components import connected_components
 
@@ -34,7 +35,7 @@ def smallest_reachable(links: DataFrame, name: str, task_links: int = TASK_LINKS
 
 def with_components(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Add ``component_id``, the least id reachable from column ``name``, and ``kept``."""
-    labelled = rows.join(smallest_reachable(links, name), name, "left")
+    labelled = rows.join(shuffled(smallest_reachable(links, name)), name, "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", name))
     return labelled.withColumn("kept", F.col(name).eqNullSafe(F.col("component_id")))
 

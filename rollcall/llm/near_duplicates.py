@@ -40,14 +40,16 @@ from rollcall.llm.arrays import (
     word_hashes,
 )
 from rollcall.llm.components import smallest_reachable, with_components
+from rollcall.llm.joins import matching, shuffled, unmatched
 from rollcall.llm.tasks import (
     CHUNK_BYTES,
     Columns,
     chunks,
     map_groups,
     map_texts,
-    matrix,
+    packed,
     tiles,
+    unpacked,
     utf8,
     written,
 )
@@ -118,21 +120,23 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
     nothing, has a null component and is kept. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    schema = "n_shingles LONG, digest BINARY, sketch ARRAY<INT>"
+    schema = "n_shingles LONG, digest BINARY, tokens ARRAY<INT>, sketch BINARY"
     sketches = written(map_texts(texts, ["doc_id"], "text", partial(_sketch, paths), schema))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = written(linkable.join(written(equal.where("n > 1")), "digest").drop("sketch"))
-    copies = copies.where("doc_id != first")
+    copies = linkable.join(shuffled(written(equal.where("n > 1"))), "digest")
+    copies = written(copies.where("doc_id != first").select("doc_id", "digest", "first"))
     weight = (F.col("n_shingles") + 2 * paths.minhashes).alias("weight")
-    sets = linkable.join(copies, ["doc_id", "digest"], "anti").select("doc_id", weight, "sketch")
+    sets = unmatched(linkable, copies, "doc_id", "digest")
+    sets = sets.select("doc_id", weight, "tokens", "sketch")
 
     members = _first_nodes(sets, paths)
     to_pivots = _confirmed(_pivot_groups(members, paths), texts, paths)
-    members = members.join(smallest_reachable(to_pivots, "doc_id"), "doc_id", "left").select(
+    labels = shuffled(smallest_reachable(to_pivots, "doc_id"))
+    members = members.join(labels, "doc_id", "left").select(
         "node", "doc_id", "weight", F.coalesce("component_id", "doc_id").alias("label")
     )
-    searched = _task_sized_nodes(written(members), sets, paths)
+    searched = _task_sized_nodes(written(members), linkable, paths)
     schema = "group LONG, doc_id LONG, label LONG"
     suspects = map_groups(searched, "tile", partial(_suspects, paths), schema).distinct()
     links = copies.selectExpr("doc_id AS a", "first AS b").union(to_pivots)
@@ -146,8 +150,8 @@ def _branched(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     fanout = F.floor(chance + 1 / paths.threshold)
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1).cast("bigint"), fanout)))
     position = F.pmod(F.xxhash64("node", "branch"), F.lit(paths.minhashes)).cast("int")
-    child = F.xxhash64("node", "branch", F.col("sketch")[position])
-    return branches.withColumn("node", child).drop("branch", "sketch")
+    child = F.xxhash64("node", "branch", F.col("tokens")[position])
+    return branches.withColumn("node", child).drop("branch", "tokens", "sketch")
 
 
 def _first_nodes(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -157,7 +161,7 @@ def _first_nodes(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     nodes = members.groupBy("node").agg(
         F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"), F.count("*").alias("size")
     )
-    return written(members.join(written(nodes.where("size > 1").drop("size")), "node"))
+    return written(matching(members, written(nodes.where("size > 1").drop("size")), "node"))
 
 
 def _pivot_groups(members: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -166,7 +170,7 @@ def _pivot_groups(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     often = met.where(F.col("count") >= 0.6 * paths.trees).groupBy("doc_id", "weight")
     followers = written(often.agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot")))
     blocks = F.ceil(F.sum("weight") / paths.block_shingles).alias("blocks")
-    sized = followers.join(written(followers.groupBy("pivot").agg(blocks)), "pivot")
+    sized = followers.join(shuffled(written(followers.groupBy("pivot").agg(blocks))), "pivot")
     grouped = sized.select(
         F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "doc_id"), "blocks")).alias("group"),
         F.explode(F.array("doc_id", "pivot")).alias("doc_id"),
@@ -189,24 +193,27 @@ def _task_sized_nodes(members: DataFrame, sets: DataFrame, paths: ChosenPaths) -
             F.ceil((F.sum("weight") - F.max("weight")) / paths.block_shingles).alias("outside"),
         )
         nodes = written(nodes.where("outside > 0"))
-        placed = members.join(nodes, "node").join(sets.drop("weight"), "doc_id")
+        placed = members.join(shuffled(nodes), "node")
         too_large = (F.col("outside") > 1) & F.lit(depth < paths.depth)
         levels.append(placed.where(~too_large).withColumn("depth", F.lit(depth)))
         if nodes.where(too_large).isEmpty():
             break
-        members = written(_branched(placed.where(too_large), paths).select(members.columns))
+        members = written(placed.where(too_large).select(members.columns))
+        members = matching(sets.select("doc_id", "tokens"), members, "doc_id")
+        members = written(_branched(members, paths))
 
     spread, is_main = F.xxhash64("node", "doc_id"), F.col("label") == F.col("main")
     inside, outside = F.col("inside"), F.col("outside")
     block = F.when(is_main, outside + F.pmod(spread, inside)).otherwise(F.pmod(spread, outside))
     tile = tiles("node", block, F.when(is_main, outside).otherwise(outside + inside))
-    placed = reduce(DataFrame.unionByName, levels)
+    sketches = shuffled(sets.select("doc_id", "sketch"))
+    placed = reduce(DataFrame.unionByName, levels).join(sketches, "doc_id")
     return placed.select(tile.alias("tile"), "depth", "doc_id", "label", "sketch")
 
 
 def _confirmed(groups: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Links ``(a, b)`` that connect whatever is truly similar within each ``group``."""
-    with_texts = written(groups).join(texts, "doc_id")
+    with_texts = matching(texts, written(groups), "doc_id")
     return written(map_groups(with_texts, "group", partial(_links, paths), "a LONG, b LONG"))
 
 
@@ -233,7 +240,10 @@ def _sketch(paths: ChosenPaths, texts: list[bytes]) -> Columns:
             np.minimum(row, ranked.min(axis=1), out=row)
     # A minimum's upper bits are near zero, so its lower half is what tells tokens apart.
     tokens = pa.FixedSizeListArray.from_arrays(least.astype(np.int32).ravel(), paths.minhashes)
-    return list(map(len, sets)), list(map(xxh3_128_digest, sets)), tokens
+    # Within a node a byte of each token is enough, and a quarter as much to shuffle.
+    briefly = (least >> np.uint64(24)).astype(np.uint8)
+    sketches = packed(briefly.ravel(), np.full(len(texts), paths.minhashes))
+    return list(map(len, sets)), list(map(xxh3_128_digest, sets)), tokens, sketches
 
 
 def _suspects(paths: ChosenPaths, node: pa.Table) -> tuple[np.ndarray, ...]:
@@ -242,7 +252,7 @@ def _suspects(paths: ChosenPaths, node: pa.Table) -> tuple[np.ndarray, ...]:
     A group is named after its members, so that one which several trees find is confirmed once.
     """
     ids, labels = node["doc_id"].to_numpy(), node["label"].to_numpy()
-    sketches, groups = matrix(node["sketch"]), np.arange(len(node))
+    sketches, groups = unpacked(node["sketch"])[0].reshape(len(node), -1), np.arange(len(node))
     dice, levels = random.Random(node["tile"][0].as_py()), paths.depth - node["depth"][0].as_py()
     for rows, outsiders in _leaves(paths, sketches, labels, np.arange(len(node)), levels, dice):
         everyone, step = sketches[rows], max(_PAIRS_AT_ONCE // len(rows), 1)
