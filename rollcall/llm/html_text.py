@@ -21,6 +21,7 @@ from rollcall.llm.tasks import map_texts
 
 # Limits on padding, so that no page can blow up into spaces. They never cut text.
 _WIDEST_COLUMN = 60
+_WIDEST_GAP = 400
 _WIDEST_SPAN = 32
 _DEEPEST_INDENT = 40
 _DEEPEST_TABLE = 8
@@ -238,7 +239,7 @@ def _aligned(row: list[_Cell], pieces: Sequence[str | None], starts: list[int])
     for cell, piece in zip(row, pieces):
         if piece:
             padding = max(starts[cell.column] - reached, len(_COLUMN_GAP) if line else 0)
-            line.append(" " * padding + piece)
+            line.append(" " * min(padding, _WIDEST_GAP) + piece)
             reached += padding + _width(piece)
     return "".join(line)
 

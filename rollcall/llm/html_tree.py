@@ -32,6 +32,8 @@ _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
 _SCOPE = CELLS | _names("applet caption marquee object table template")
 
+# A misplaced end tag reopens at most this many elements, which keeps parsing linear.
+_MOST_REOPENED = 8
 # An open element is closed only from within these walls.
 _WALLS = {
     "table": _names("table template"),
@@ -63,6 +65,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
@@ -90,7 +93,7 @@ def parse(html: str) -> Element:
     builder, at = _Builder(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
-            builder.text(unescape(html[at : markup.start()]))
+            builder.text(_decoded(html[at : markup.start()]))
         at = markup.end()
         closing, tag, rest = markup.groups()
         if tag and closing:
@@ -103,12 +106,17 @@ def parse(html: str) -> Element:
                 at += html.startswith("\n", at)
             elif tag in _RAW_TEXT or tag == "plaintext":
                 stop = _RAW_TEXT_ENDS[tag].search(html, at).start() if tag in _RAW_TEXT else None
-                builder.text(unescape(html[at:stop]) if tag == "textarea" else html[at:stop])
+                builder.text(_decoded(html[at:stop]) if tag == "textarea" else html[at:stop])
                 at = stop or len(html)
-    builder.text(unescape(html[at:]))
+    builder.text(_decoded(html[at:]))
     return builder.open[0]
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Any eight digits are out of range, so more are not read."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     pairs = reversed(_ATTRIBUTE.findall(source))
     return {name.lower(): double or single or bare for name, double, single, bare in pairs}
@@ -188,7 +196,7 @@ class _Builder:
     def _close_across_blocks(self, tag: str) -> None:
         """End ``<b hidden><p>a</b>b``: the blocks inside go on, but outside the hiding tag."""
         depth = (self._depths[tag] or [0])[-1]
-        if len(self.open) - depth <= 8 and not self.open[depth].is_displayed():
+        if len(self.open) - depth <= _MOST_REOPENED and not self.open[depth].is_displayed():
             inner = self.open[depth + 1 :]
             if self._close((tag,), "block"):
                 for element in inner:

@@ -69,6 +69,10 @@ def test_visibility_follows_the_repaired_tree():
     assert render("yes<!-- no") == render("yes<a href='no>no") == render("yes<script>no") == "yes"
 
 
+def test_character_references_of_any_length():
+    assert render(f"&#{'0' * 5000}65;&#{'9' * 5000};&#x{'f' * 5000};") == "A\ufffd\ufffd"
+
+
 @settings(max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(["<%s>", "</%s>"]), st.sampled_from(TAGS)), max_size=30))
 def test_tag_soup_neither_loses_nor_doubles_text(tags):
@@ -83,7 +87,7 @@ def test_deep_nesting_keeps_all_text_in_proportionate_space(opening):
 
 
 def test_odd_pages(spark):
-    rows = [(1, None), (2, ""), (None, "﻿<p>a"), (3, "<"), (3, "<"), (4, "<p>word" * 50_000)]
+    rows = [(1, None), (2, ""), (None, "\ufeff<p>a"), (3, "<"), (3, "<"), (4, "<p>word" * 50_000)]
     found = extract_text(with_clashes(frame(spark, "page_id LONG, html STRING", rows)))
     texts = ["", "", "a", "<", "<", "\n\n".join(["word"] * 50_000)]
     assert_same_rows(found, [(row[0], text) for row, text in zip(rows, texts)])
