@@ -87,7 +87,7 @@ def _layers(family: Family) -> dict[str, Table]:
             others["deliveries"] = family.deliveries
         else:
             layers["daily"] = family.deliveries
-            if not family.deliveries.exists():
+            if not family.deliveries.note("has_originals"):
                 family.store_originals(F.lit(True))
     elif not family.daily.exists():
         family.store_daily(family.span().with_lookback())
