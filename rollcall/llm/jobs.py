@@ -87,10 +87,10 @@ def archive_round_trip(
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality, having learnt from the labels of two thirds of them."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, source_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality.train_quality_model(docs.where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(docs, labels)
     return quality.score_quality(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -43,15 +43,19 @@ class QualityModel:
 
 
 def train_quality_model(
-    labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> QualityModel:
-    """Fit on whole texts with a ``quality`` of 0 or 1; other rows and empty texts are ignored.
+    """Fit on the whole texts whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    The fit uses a sample of at most ``sample_rows`` distinct examples and ``sample_bytes`` of
-    text, drawn by a hash of the text and so the same in every run. Without any example all scores
-    are 0.5, and with examples of one kind they lean that way.
+    The fit uses a sample of at most ``sample_rows`` labels and ``sample_bytes`` of text, drawn by
+    a hash of the id and so the same in every run. Other labels and empty texts are ignored, and
+    repeated rows count once. Without any example all scores are 0.5, and with examples of one
+    kind they lean that way.
     """
-    texts, labels = _sample(labelled, sample_rows, sample_bytes)
+    texts, labels = _sample(docs, labels, sample_rows, sample_bytes)
     savings, folds = np.zeros(len(texts)), np.arange(len(texts)) % _FOLDS
     for unseen in (folds == fold for fold in range(_FOLDS)):
         savings[unseen] = _savings(_dictionaries(texts[~unseen], labels[~unseen]), texts[unseen])
@@ -69,18 +73,21 @@ def score_quality(
     return map_texts(docs, keep, "text", lambda texts: [model.scores(texts)], "score DOUBLE")
 
 
-def _sample(labelled: DataFrame, rows: int, budget: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and labels, ordered by label. Sizes are fetched first, then the texts that fit."""
-    examples = labelled.select(F.col("quality").cast("int"), utf8("text").alias("text"))
-    examples = examples.where("quality IN (0, 1) AND length(text) > 0")
-    examples = examples.withColumn("draw", F.xxhash64("text", "quality"))
-    sizes = written(examples.select("draw", F.length("text").alias("size")).distinct())
+def _sample(
+    docs: DataFrame, labels: DataFrame, rows: int, budget: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and labels, ordered by label. Labels are drawn first, then the texts that fit."""
+    usable = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
+    chosen = written(usable.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(rows))
+    examples = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = examples.withColumn("draw", F.xxhash64("doc_id", "text", "quality"))
+    sizes = examples.select("draw", F.length("text").alias("size")).where("size > 0").distinct()
     drawn = []
     for draw, size in sizes.orderBy("draw").limit(rows).collect():
         if size <= budget:
             drawn.append(draw)
             budget -= size
-    wanted = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(drawn, pa.int64())}))
+    wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(drawn, pa.int64())}))
     sample = examples.join(F.broadcast(wanted), "draw").dropDuplicates(["draw"]).toArrow()
     sample = sample.sort_by([("quality", "ascending"), ("draw", "ascending")])
     return sample["text"].to_numpy(), sample["quality"].to_numpy()

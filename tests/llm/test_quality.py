@@ -14,7 +14,9 @@ def shouted(seed):
 
 
 def examples(spark, rows):
-    return with_clashes(frame(spark, "quality INT, text STRING", rows))
+    labelled = with_clashes(frame(spark, "quality INT, text STRING", rows))
+    labelled = labelled.withColumn("doc_id", F.crc32("text"))
+    return labelled.drop("quality"), labelled.drop("text")
 
 
 def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
@@ -37,7 +39,7 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
 def test_a_small_sample_suffices_and_odd_rows_are_scored(spark):
     rows = [(n % 2, prose(n, 80) if n % 2 else shouted(n)) for n in range(400)]
     rows += [(None, "a"), (7, "b"), (1, None), (0, ""), (1, prose(0, 100_000)), *rows[:5]]
-    model = train_quality_model(examples(spark, rows), sample_rows=100, sample_bytes=30_000)
+    model = train_quality_model(*examples(spark, rows), sample_rows=100, sample_bytes=30_000)
     docs = [*enumerate(ODD_TEXTS), (None, "a"), (4, "a"), (20, prose(999, 80)), (21, shouted(998))]
     scores = rows_of(score_quality(documents(spark, docs), model))
     assert len(scores) == len(docs) and all(0 <= score <= 1 for _, score in scores)
@@ -47,5 +49,5 @@ def test_a_small_sample_suffices_and_odd_rows_are_scored(spark):
 @pytest.mark.parametrize("labels, leaning", [([], 0), ([1] * 9, 1), ([0], -1)])
 def test_too_few_examples_give_a_leaning_at_most(spark, labels, leaning):
     rows = [(label, prose(n, 30)) for n, label in enumerate(labels)]
-    [score] = train_quality_model(examples(spark, rows)).scores([prose(99, 30).encode()])
+    [score] = train_quality_model(*examples(spark, rows)).scores([prose(99, 30).encode()])
     assert np.sign(score - 0.5) == leaning
