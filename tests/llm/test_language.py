@@ -50,7 +50,7 @@ def test_odd_rows_all_get_a_verdict(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "the"), (4, "a"), (20, "the and " * 200_000)]
     found = rows_of(language.identify_languages(documents(spark, rows), model))
     assert len(found) == len(rows) and all(0 < confidence <= 1 for _, _, confidence, _ in found)
-    assert {doc_id for doc_id, *_, by_text in found if by_text is None} == {0, 1, 2, 3}
+    assert {doc_id for doc_id, *_, by_text in found if by_text is None} == {0, 1, 2, 3, 6}
 
 
 def test_without_labels_every_language_is_undetermined(spark):
