@@ -1,8 +1,9 @@
 """A quality classifier that asks which of two dictionaries compresses a text better.
 
 One Zstandard dictionary is built from good examples and one from bad. The bytes that the good one
-saves, as a share of the text's length, go through a logistic curve. That curve is fitted on
-examples which the dictionaries at hand had not seen, so the score can be read as a probability.
+saves, as a share of the text's length, go through a logistic curve. A text that only repeats
+itself needs neither dictionary, so the curve is also told how small the text became. It is fitted
+on examples which the dictionaries at hand had not seen, so the score reads as a probability.
 """
 
 from __future__ import annotations
@@ -35,11 +36,10 @@ class QualityModel:
     """The dictionaries of bad and of good text, and the logistic curve over their difference."""
 
     dictionaries: tuple[bytes, bytes]
-    slope: float
-    intercept: float
+    weights: np.ndarray
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        return _logistic(self.slope * _savings(self.dictionaries, texts) + self.intercept)
+        return _logistic(_evidence(self.dictionaries, texts) @ self.weights)
 
 
 def train_quality_model(
@@ -56,10 +56,10 @@ def train_quality_model(
     kind they lean that way.
     """
     texts, labels = _sample(docs, labels, sample_rows, sample_bytes)
-    savings, folds = np.zeros(len(texts)), np.arange(len(texts)) % _FOLDS
+    evidence, folds = np.zeros((len(texts), 3)), np.arange(len(texts)) % _FOLDS
     for unseen in (folds == fold for fold in range(_FOLDS)):
-        savings[unseen] = _savings(_dictionaries(texts[~unseen], labels[~unseen]), texts[unseen])
-    return QualityModel(_dictionaries(texts, labels), *_calibrate(savings, labels))
+        evidence[unseen] = _evidence(_dictionaries(texts[~unseen], labels[~unseen]), texts[unseen])
+    return QualityModel(_dictionaries(texts, labels), _calibrate(evidence, labels))
 
 
 def score_quality(
@@ -106,11 +106,13 @@ def _dictionary(texts: list[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _savings(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.ndarray:
-    """How much smaller the good dictionary makes each text than the bad one, for its length."""
+def _evidence(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.ndarray:
+    """Per text and for its length, the good dictionary's saving and the size left; then a 1."""
     bad, good = (_compressed_sizes(dictionary, texts) for dictionary in dictionaries)
-    share = (bad - good) / (np.array(list(map(len, texts))) + _DAMPING_BYTES)
-    return np.arcsinh(share / _CLEAR_SAVING)
+    lengths = np.array(list(map(len, texts))) + _DAMPING_BYTES
+    saving = np.arcsinh((bad - good) / lengths / _CLEAR_SAVING)
+    left = np.log((np.minimum(bad, good) + _DAMPING_BYTES / 2) / lengths)
+    return np.column_stack([saving, left, np.ones(len(texts))])
 
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
@@ -119,14 +121,14 @@ def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     return np.array([len(compressor.compress(text)) for text in texts])
 
 
-def _calibrate(savings: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Slope and intercept by Newton's method; a mild penalty keeps both finite on clean splits."""
-    inputs, weights = np.column_stack([savings, np.ones(len(savings))]), np.zeros(2)
+def _calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights by Newton's method; a mild penalty keeps them finite on clean splits."""
+    weights = np.zeros(inputs.shape[1])
     for _ in range(50):
         fitted = _logistic(inputs @ weights)
-        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 0.1 * np.eye(2)
+        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 0.1 * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, inputs.T @ (fitted - labels) + 0.1 * weights)
-    return weights.tolist()
+    return weights
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
