@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import capture_index
 from rollcall.llm.capture_index import GZIP, IndexReader, Store, escaped, url_key
+from rollcall.llm.joins import enriched
 from rollcall.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, map_batches, utf8, written
 from rollcall.sources.folders import Folder
 
@@ -59,14 +60,12 @@ def write_archive(pages: DataFrame, folder: str, archiving: Archiving | None = N
         raise FileExistsError(f"{folder} already holds an archive")
     pages = pages.select(F.col("page_id").cast("bigint"), "url", utf8("html").alias("payload"))
     shareable = (F.length("payload") >= archiving.revisit_bytes) & F.col("page_id").isNotNull()
-    # Pages that cannot share get keys of their own, lest they all meet in one task.
-    content = F.when(shareable, F.sha2("payload", 256))
-    pages = pages.withColumn("content", F.coalesce(content, F.concat_ws(" ", "page_id", "url")))
+    pages = pages.withColumn("content", F.when(shareable, F.sha2("payload", 256)))
     sharing = F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS pages")
     originals = pages.where(shareable).groupBy("content").agg(*sharing)
     originals = written(originals.where("pages > 1").drop("pages"))
     write_records = partial(_write_records, Folder(spark, folder).path, archiving)
-    records = pages.join(originals, "content", "left").drop("content")
+    records = enriched(pages, originals, "content").drop("content")
     lines = written(map_batches(records, write_records, "line STRING"))
     capture_index.write_index(lines, folder, archiving.block_lines)
 
@@ -97,7 +96,10 @@ def read_captures(wanted: DataFrame, folder: str, match: str = "url") -> DataFra
     archive = Folder(spark, folder).path, capture_index.index_parts(spark, folder)
     found = map_batches(requests, partial(_search, *archive), "file STRING, at LONG, length LONG")
     # Reading in file order turns the seeks into a sweep, and spreads a much-captured address.
-    in_order = found.repartition("file", F.shiftright("at", 20)).sortWithinPartitions("file", "at")
+    # The number of tasks is fixed, as Spark would size them by these tiny rows, not the records.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    regions = found.repartition(tasks, "file", F.shiftright("at", 16))
+    in_order = regions.sortWithinPartitions("file", "at")
     return map_batches(in_order, partial(_read_records, *archive), _CAPTURE)
 
 
