@@ -28,7 +28,7 @@ from rollcall.llm.tasks import CHUNK_BYTES, map_texts, packed
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 5 << 20
+REPLAY_BYTES = 3 << 20
 
 _NO_TOKEN = -1
 _DECODE_TOKENS = 1 << 18
