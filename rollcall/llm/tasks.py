@@ -18,8 +18,10 @@ from rollcall.session import materialize, preferring
 CHUNK_BYTES = 1 << 19
 
 _ROW_BYTES = 64
-_LEAN_ON_DISK = {
+_LEAN = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python exists several times outside the heap, and tasks need only a chunk of it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -29,7 +31,7 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
 def written(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffle files that it took."""
-    with preferring(rows.sparkSession, _LEAN_ON_DISK):
+    with preferring(rows.sparkSession, _LEAN):
         return materialize(rows)
 
 
@@ -55,10 +57,20 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(list(columns), schema=fields).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, so that a reused worker does not keep its largest task's size.
+
+    Arrow has an allocator of its own, while numpy and Python use that of the system.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     keep: Sequence[str],
