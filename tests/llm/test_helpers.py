@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from rollcall.llm import arrays, joins
 from rollcall.llm.components import smallest_reachable
-from rollcall.llm.tasks import map_groups
+from rollcall.llm.tasks import CHUNK_BYTES, map_batches, map_groups, written
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import components
 
@@ -60,3 +60,25 @@ def test_groups_stay_whole_across_batches(spark):
         rows, "key", lambda group: (group["key"].to_numpy()[:1], [len(group)]), "key LONG, n LONG"
     )
     assert sorted(rows_of(counted)) == sorted(sizes.items())
+
+
+def test_written_steps_get_small_batches_and_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    texts = session.range(200, numPartitions=1).selectExpr("lpad(string(id), 100000, 'a') AS text")
+    measured = map_batches(
+        texts, lambda batches: (([len(one)], [one.nbytes]) for one in batches), "n LONG, size LONG"
+    )
+    counts, sizes = zip(*rows_of(written(measured)))
+    assert sum(counts) == 200
+    assert max(sizes) < 5 * CHUNK_BYTES
+    assert session.conf.getAll == settings
+
+
+def test_a_text_larger_than_a_batch_arrives_whole(spark):
+    size = 10 * CHUNK_BYTES
+    texts = spark.range(3, numPartitions=1).selectExpr(f"lpad(string(id), {size}, 'a') AS text")
+    lengths = map_batches(
+        texts, lambda batches: ([[*map(len, one[0].to_pylist())]] for one in batches), "size LONG"
+    )
+    assert rows_of(written(lengths)) == [(size,)] * 3
