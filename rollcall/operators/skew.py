@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rollcall.days import sql_date
 from rollcall.functions.names import listed
 
 # The most rows of one key that may be gathered in one place: a few megabytes of pings.
@@ -21,6 +22,7 @@ def crowded_keys(
     keys: Sequence[str],
     crowd_rows: int = CROWD_ROWS,
     max_keys: int = MAX_CROWDED_KEYS,
+    day_key: str | None = None,
 ) -> str | None:
     """A SQL condition that holds for every key with over ``crowd_rows`` rows; None if none has.
 
@@ -29,14 +31,23 @@ def crowded_keys(
     ordinary key with the same hash or with half as many rows, and it holds for all keys if over
     ``max_keys`` are crowded. Finding out takes one pass over the key columns, which hashes and
     shuffles only a sample: one row in fifty at the usual limit.
+
+    ``day_key`` names a date among the keys. The condition then lists the crowded days too, so a
+    scan for the crowded rows skips the files of all other days, which no hash would let it do.
     """
     key_hash = f"xxhash64({listed(keys)})"
     if crowd_rows > _DRAWN_AT_LIMIT:
         rows, crowd_rows = rows.sample(_DRAWN_AT_LIMIT / crowd_rows, seed=0), _DRAWN_AT_LIMIT // 2
-    counts = rows.selectExpr(f"{key_hash} AS hash").groupBy("hash").count()
+    drawn = rows.selectExpr(f"{key_hash} AS hash", f"date({day_key or 'NULL'}) AS day")
+    counts = drawn.groupBy("hash", "day").count()
     crowded = counts.where(f"count > {crowd_rows:d}").orderBy("hash").limit(max_keys + 1).collect()
     if not crowded:
         return None
     if len(crowded) > max_keys:
         return "true"
-    return f"{key_hash} IN ({', '.join(str(row['hash']) for row in crowded)})"
+    by_hash = f"{key_hash} IN ({', '.join(str(row['hash']) for row in crowded)})"
+    days = {row["day"] for row in crowded}
+    if None in days:
+        return by_hash
+    by_day = f"{day_key} IS NOT NULL AND {day_key} IN ({', '.join(map(sql_date, sorted(days)))})"
+    return f"({by_day} AND {by_hash})"

@@ -98,6 +98,7 @@ def client_days(
     An ordinary client-day has a handful of pings, and one shuffle serves both to deduplicate
     and to reduce it. A cloned id can have a good part of the table, so client-days with over
     ``crowd_rows`` pings are split by document and then by value, and never meet in one task.
+    Only the days that have such a client are read a second time.
     """
     totals = {"pings": "sum", "profile_date": "min", **dict.fromkeys(COUNTERS, "sum")}
 
@@ -112,7 +113,7 @@ def client_days(
             ballot(fields, order=F.struct(*PING_ORDER)),
         )
 
-    crowded = crowded_keys(pings, CLIENT_DAY, crowd_rows)
+    crowded = crowded_keys(pings, CLIENT_DAY, crowd_rows, day_key=DAY)
     ordinary = pings.where(f"NOT ({crowded})") if crowded else pings
     together = voters(ordinary).repartition(*CLIENT_DAY)
     reduced = gathered_modes(latest_versions(together), CLIENT_DAY, totals)

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from rollcall import reports
-from rollcall.days import DayRange
+from rollcall.days import DAY, DayRange
 from rollcall.operators.last_seen import advance
 from rollcall.plans.accounts import LiveAccounts
 from rollcall.plans.desktop import Desktop, desktop_mau_total
 from rollcall.plans.mobile import Mobile, client_days
+from tests.helpers import assert_same_rows
 from tests.made_up import DAYS
 
 TODAY = DayRange.single(DAYS[-1])
@@ -45,6 +46,22 @@ def test_crowded_client_days_are_reduced_before_each_of_their_shuffles(spark, od
     assert "Partial" in text and "partial_min(struct(_rank" in text
 
 
+def test_only_days_with_a_crowded_client_are_read_again(spark, odd_dir, tmp_path, plan):
+    ping = Mobile(spark, odd_dir).pings().orderBy("ingest_id").limit(1)
+    ping.drop(DAY, "ingest_id", "document_id").selectExpr(
+        "*", "explode(sequence(1L, 60L)) AS ingest_id"
+    ).selectExpr(
+        "*",
+        "string(ingest_id) AS document_id",
+        f"date_sub(DATE '2019-04-30', int(greatest(ingest_id - 50, 0))) AS {DAY}",
+    ).write.partitionBy(DAY).parquet(str(tmp_path / "pings"))
+    pings = spark.read.parquet(str(tmp_path / "pings"))
+    reduced = client_days(pings, crowd_rows=20)
+    [pruned] = entries(plan(reduced), "PartitionFilters")
+    assert "= 2019-04-30" in pruned
+    assert_same_rows(reduced, client_days(pings, crowd_rows=100))
+
+
 def test_the_desktop_step_shuffles_each_side_once(spark, odd_dir, plan):
     desktop = Desktop(spark, odd_dir)
     state, daily = desktop.inputs.read("desktop_state"), desktop.daily_rows(TODAY)
