@@ -36,3 +36,13 @@ def with_few_copies(
     if not crowded:
         return rows
     return rows.where(f"NOT ({crowded})").unionByName(without_copies(rows.where(crowded), keys))
+
+
+def without_copies_by_day(rows: DataFrame, id_column: str, day_column: str) -> DataFrame:
+    """Exactly one row per id and day, with only a few days in each task, ready to be written.
+
+    One shuffle serves both ends, and spreads a large day over many tasks.
+    """
+    keys = [id_column, day_column]
+    ranges = with_few_copies(rows, keys).repartitionByRange(day_column, id_column)
+    return without_copies(ranges, keys)

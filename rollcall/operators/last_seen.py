@@ -28,8 +28,10 @@ SEEN_AGE = "days_since_seen"
 QUALIFIED_AGE = "days_since_qualified"
 OLDEST_AGE = MONTH_DAYS - 1
 
-# Enough for weeks to rarely share one. Spark then splits or merges them by their real size.
-_WEEK_PARTITIONS = 1024
+# The days that one task writes together. It keeps a file open for each of them.
+_STRETCH_DAYS = 14
+# Enough for stretches to rarely share one. Spark then splits or merges them by their real size.
+_STRETCH_PARTITIONS = 1024
 
 
 @dataclass(frozen=True)
@@ -101,30 +103,39 @@ def history(
 
     A daily row stands for its id until the id's next row, for 28 days at most, so it is simply
     repeated for those days. The repeats are made after the last shuffle, which carries a row once
-    per week rather than per day. An id's rows meet in one task, so say if ``daily`` has copies.
+    per fortnight, next to the id's other rows, so that what they share is compressed away. An id's
+    rows meet in one task, so say if ``daily`` has copies.
     """
     sightings = _sightings(rule, daily, days.with_lookback())
     if has_copies:
         sightings = with_few_copies(sightings, [rule.id_column, "_seen_on"])
     by_day = f"OVER (PARTITION BY {rule.id_column} ORDER BY _seen_on)"
     ends = f"lead(_seen_on) {by_day} - 1, _seen_on + {OLDEST_AGE}, {sql_date(days.last)}"
-    # _from, _until, _week and _day count days from the first of the range.
+    # _seen, _stretch and _day count days from the first of the range. _wait and _lasts count from
+    # the day seen, which makes them equal in most rows.
     reigns = sightings.selectExpr(
         rule.id_column,
         "_attributes",
-        "_seen_on",
-        f"max(_qualified_on) {by_day} AS _qualified_on",
-        f"greatest(datediff(_seen_on, {sql_date(days.first)}), 0) AS _from",
-        f"datediff(least({ends}), {sql_date(days.first)}) AS _until",
-    ).where("_from <= _until")
+        f"datediff(_seen_on, max(_qualified_on) {by_day}) AS _wait",
+        f"datediff(least({ends}), _seen_on) AS _lasts",
+        f"datediff(_seen_on, {sql_date(days.first)}) AS _seen",
+    )
+    first, last = "greatest(_seen, 0)", "_seen + _lasts"
+    stretches = f"sequence({first} - {first} % {_STRETCH_DAYS}, {last}, {_STRETCH_DAYS})"
+    share = f"sequence(greatest(_seen, _stretch), least({last}, _stretch + {_STRETCH_DAYS - 1}))"
     repeated = (
-        reigns.selectExpr("*", "explode(sequence(_from - _from % 7, _until, 7)) AS _week")
-        .hint("rebalance", _WEEK_PARTITIONS, "_week")
-        .selectExpr("*", "sequence(greatest(_from, _week), least(_until, _week + 6)) AS _days")
-        .selectExpr("*", "explode(_days) AS _day")
-        .withColumn(DAY, F.expr(f"date_add({sql_date(days.first)}, _day)"))
+        reigns.where(f"{first} <= {last}")
+        .selectExpr(f"explode({stretches}) AS _stretch", "*")
+        .hint("rebalance", _STRETCH_PARTITIONS, "_stretch")
+        .selectExpr("*", f"explode({share}) AS _day")
+        .selectExpr(
+            "*",
+            f"date_add({sql_date(days.first)}, _day) AS {DAY}",
+            f"_day - _seen AS {SEEN_AGE}",
+            f"_day - _seen + _wait AS {QUALIFIED_AGE}",
+        )
     )
-    return _laid_out(rule, _aged(repeated))
+    return _laid_out(rule, repeated)
 
 
 def with_ages(rule: LastSeenRule, state: DataFrame) -> DataFrame:

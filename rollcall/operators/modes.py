@@ -30,12 +30,16 @@ def tallied_modes(
     totals: Mapping[str, str],
     weight: str = "1",
     votes: Mapping[str, str] | None = None,
+    ranges: Sequence[str] = (),
 ) -> DataFrame:
     """Modes of groups of any size, by counting each value and then keeping the best count.
 
     Both steps aggregate before they shuffle and hold a fixed amount of state per key, so a huge
     group spreads over the cluster. Values that also tie in order go to the smallest. A row counts
     ``weight`` times. ``votes`` maps fields to output columns for the winner's count.
+
+    ``ranges`` names keys of which each task is to end up with one range. The second shuffle sees
+    to that, and then moves a row for each distinct value of a group.
     """
     fields = _field_types(rows)
     as_text = ", ".join(f"string(_ballot.{field})" for field in fields)
@@ -52,6 +56,8 @@ def tallied_modes(
         F.expr("min(_order) AS _order"),
         *_totals(totals, "FILTER (WHERE _field = 0)"),
     )
+    if ranges:
+        tallies = tallies.repartitionByRange(*ranges)
     winners = tallies.groupBy(*keys).agg(
         *_totals(totals),
         *(

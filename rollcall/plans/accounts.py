@@ -73,12 +73,16 @@ def only_active(events: DataFrame, inputs: Inputs) -> DataFrame:
     return attributed.where(~F.col("event_type").isin(listed))
 
 
-def user_days(events: DataFrame, weight: str = "1", vocabulary: Vocabulary = STANDARD) -> DataFrame:
+def user_days(
+    events: DataFrame, weight: str = "1", vocabulary: Vocabulary = STANDARD, by_day: bool = False
+) -> DataFrame:
     """Reduce active events to one row per user and day, with the number of ``events``.
 
     ``country`` is the most frequent one, ties going to the first seen and then the smallest.
     ``seen_in_tier1_country`` looks at all of the day's events, not only at that country. A row
     stands for ``weight`` events, the first of them at its ``event_time``.
+
+    With ``by_day`` each task ends up with only a few days, ready to be written.
     """
     marked = events.select(
         "user_id",
@@ -88,7 +92,8 @@ def user_days(events: DataFrame, weight: str = "1", vocabulary: Vocabulary = STA
         ballot(["country"], order=F.expr(f"coalesce(event_time, {_BEFORE_ALL_TIME})")),
     )
     totals = {"events": "sum", "seen_in_tier1_country": "max"}
-    reduced = tallied_modes(marked, ["user_id", DAY], totals, weight="events")
+    ranges = (DAY, "user_id") if by_day else ()
+    reduced = tallied_modes(marked, ["user_id", DAY], totals, weight="events", ranges=ranges)
     return reduced.selectExpr(DAY, "user_id", "events", "country", "seen_in_tier1_country")
 
 
@@ -125,6 +130,10 @@ class Accounts(Family):
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
         return user_days(self.active_events(days), vocabulary=self.vocabulary).drop("events")
 
+    def daily_rows_by_day(self, days: DayRange) -> DataFrame:
+        events = self.active_events(days)
+        return user_days(events, vocabulary=self.vocabulary, by_day=True).drop("events")
+
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return self.daily_rows(days) if dimensions else self.active_events(days)
 

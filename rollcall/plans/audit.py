@@ -2,18 +2,24 @@
 
 Each table is replaced atomically, but a run can stop between two tables, and a rerun of a past
 day leaves the days after it as they were. The audit finds such days from the tables alone.
+
+Every stored row is checked by way of its day's checksum, which is added up where the rows lie.
+Rows are shuffled only to count the faults of the days whose checksums are off.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.days import DAY, DayRange, sql_date
-from rollcall.functions.names import listed
+from rollcall.days import DAY, MONTH_DAYS, DayRange, distinct_days, shift, sql_date
+from rollcall.functions.names import listed, quote
 from rollcall.operators.last_seen import OLDEST_AGE, QUALIFIED_AGE, SEEN_AGE, with_ages
 from rollcall.operators.series import on_every_day
 from rollcall.plans.family import Family, stored_rows
+from rollcall.session import materialize
 
 # Holds for the days on which the audit found something.
 FAULTY = "repeated + out_of_range + unexplained + miscounted > 0"
@@ -42,48 +48,95 @@ def audit_tables(family: Family, days: DayRange) -> DataFrame:
         f"{SEEN_AGE} NOT BETWEEN 0 AND {OLDEST_AGE}"
         f" OR {QUALIFIED_AGE} NOT BETWEEN {SEEN_AGE} AND {OLDEST_AGE}"
     )
-    findings = (
-        _evidence(family, days)
+    state, daily = _digested(family, days)
+    balances = materialize(_balances(state, daily, days.with_lookback(1)))
+    # A day follows from the day before if both hold just what the daily rows imply.
+    off = distinct_days(balances.where("is_off"))
+    doubtful = [day for day in {*off, *(shift(day, 1) for day in off)} if day in days]
+    faults = (
+        _evidence(state, daily, doubtful)
         .groupBy(DAY)
         .agg(
-            F.expr("sum(state_rows) AS last_seen_rows"),
             F.expr("count_if(state_rows > 1 OR daily_rows > 1) AS repeated"),
             F.expr(f"count_if({impossible}) AS out_of_range"),
             F.expr(f"count_if(NOT ({explained})) AS unexplained"),
         )
+    )
+    findings = (
+        balances.where(days.holds())
+        .select(DAY, "last_seen_rows")
+        .join(faults, DAY, "full")
         .join(_miscounted(family, days & family.reported), DAY, "full")
     )
     return on_every_day(findings, days).selectExpr(f"'{family.name}' AS family", "*")
 
 
-def _evidence(family: Family, days: DayRange) -> DataFrame:
-    """Per id and day, what its daily rows, its state and its state of the day before say."""
-    rule, identity = family.rule, family.rule.id_column
+def _digested(family: Family, days: DayRange) -> tuple[DataFrame, DataFrame]:
+    """The last-seen and the daily rows that bear on ``days``, with their attributes as one hash."""
+    rule = family.rule
     state = with_ages(rule, family.last_seen.read(days.with_lookback(1)))
-    daily = stored_rows(family.daily, days)
+    daily = stored_rows(family.daily, days.with_lookback(MONTH_DAYS))
     # A plain hash skips nulls and would miss a value that moved to a neighbouring column.
     names = sorted(set(rule.attributes(daily)) & set(state.columns))
     attributes = f"xxhash64(to_json(struct({listed(names)})))"
-    carried = state.where(f"{SEEN_AGE} < {OLDEST_AGE}").selectExpr(
-        identity,
+    shared = (f"{rule.id_column} AS id", DAY, f"{attributes} AS attributes")
+    return (
+        state.selectExpr(*shared, SEEN_AGE, QUALIFIED_AGE),
+        daily.selectExpr(*shared, f"{rule.qualifies} AS qualified"),
+    )
+
+
+def _balances(state: DataFrame, daily: DataFrame, days: DayRange) -> DataFrame:
+    """Per day its ``last_seen_rows``, and whether it ``is_off`` from what the daily rows imply.
+
+    A day with repeated daily rows is off too. Ids that share a hash can only add to these days.
+    """
+    content = "xxhash64(id, attributes) AS content"
+    by_day = f"OVER (PARTITION BY id ORDER BY {DAY})"
+    reigns = daily.selectExpr(content, "xxhash64(id) AS id", DAY, "qualified").selectExpr(
+        "content",
+        f"{DAY} AS seen_on",
+        f"max(if(qualified, {DAY}, NULL)) {by_day} AS qualified_on",
+        f"datediff(lead({DAY}) {by_day}, {DAY}) AS gap",
+    )
+    ages = f"sequence(0, greatest(least(gap - 1, {OLDEST_AGE}), 0))"
+    wait = f"datediff(seen_on, qualified_on) + {SEEN_AGE}"
+    implied = reigns.selectExpr("*", f"explode({ages}) AS {SEEN_AGE}").selectExpr(
+        "content",
+        f"date_add(seen_on, {SEEN_AGE}) AS {DAY}",
+        SEEN_AGE,
+        f"if({wait} <= {OLDEST_AGE}, {wait}, NULL) AS {QUALIFIED_AGE}",
+        "gap <=> 0 AS repeats",
+    )
+    stored = state.selectExpr(content, DAY, SEEN_AGE, QUALIFIED_AGE, "false AS repeats")
+    unequal = _sides_differ(["content", SEEN_AGE, QUALIFIED_AGE])
+    return (
+        _sides(stored, implied.where(days.holds()))
+        .groupBy(DAY)
+        .agg(
+            F.expr("count_if(_side = 1) AS last_seen_rows"),
+            F.expr(f"any(repeats) OR {unequal} AS is_off"),
+        )
+    )
+
+
+def _evidence(state: DataFrame, daily: DataFrame, days: list[date]) -> DataFrame:
+    """Per id and day, what its daily rows, its state and its state of the day before say."""
+    on_day, on_eve = F.col(DAY).isin(days), F.col(DAY).isin([shift(day, -1) for day in days])
+    carried = state.where(on_eve & (F.col(SEEN_AGE) < OLDEST_AGE)).selectExpr(
+        "id",
         f"date_add({DAY}, 1) AS {DAY}",
         f"{SEEN_AGE} + 1 AS carried_age",
         f"if({QUALIFIED_AGE} < {OLDEST_AGE}, {QUALIFIED_AGE} + 1, NULL) AS carried_wait",
-        f"{attributes} AS carried_attributes",
-    )
-    stored = state.selectExpr(
-        identity, DAY, "1 AS in_state", SEEN_AGE, QUALIFIED_AGE, f"{attributes} AS attributes"
+        "attributes AS carried_attributes",
     )
-    seen = daily.selectExpr(
-        identity,
-        DAY,
-        "1 AS in_daily",
-        f"{rule.qualifies} AS qualified",
-        f"{attributes} AS daily_attributes",
+    stored = state.where(on_day).selectExpr("*", "1 AS in_state")
+    seen = daily.where(on_day).selectExpr(
+        "id", DAY, "1 AS in_daily", "qualified", "attributes AS daily_attributes"
     )
-    claims = stored.unionByName(carried, True).unionByName(seen, True).where(days.holds())
-    values = claims.drop(identity, DAY, "in_state", "in_daily").columns
-    return claims.groupBy(identity, DAY).agg(
+    claims = stored.unionByName(carried, True).unionByName(seen, True)
+    values = claims.drop("id", DAY, "in_state", "in_daily").columns
+    return claims.groupBy("id", DAY).agg(
         F.expr("count(in_state) AS state_rows"),
         F.expr("count(in_daily) AS daily_rows"),
         *(F.min(name).alias(name) for name in values),
@@ -91,12 +144,23 @@ def _evidence(family: Family, days: DayRange) -> DataFrame:
 
 
 def _miscounted(family: Family, days: DayRange) -> DataFrame:
-    stored, fresh = stored_rows(family.active_users, days), family.active_user_rows(days)
+    fresh = family.active_user_rows(days)
+    rows = _sides(stored_rows(family.active_users, days), fresh)
+    balances = rows.groupBy(DAY).agg(F.expr(f"{_sides_differ(fresh.columns)} AS is_off"))
     return (
-        stored.selectExpr("*", "1 AS _side")
-        .unionByName(fresh.selectExpr("*", "-1 AS _side"))
+        rows.where(F.col(DAY).isin(distinct_days(balances.where("is_off"))))
         .groupBy(*fresh.columns)
         .agg(F.expr("abs(sum(_side)) AS _unmatched"))
         .groupBy(DAY)
         .agg(F.expr("sum(_unmatched) AS miscounted"))
     )
+
+
+def _sides(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    return stored.selectExpr("*", "1 AS _side").unionByName(derived.selectExpr("*", "-1 AS _side"))
+
+
+def _sides_differ(columns: list[str]) -> str:
+    """A SQL aggregate: whether the 64-bit hashes of the rows of two ``_sides`` fail to cancel."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quote, columns))
+    return f"sum(_side * CAST(xxhash64({values}) AS DECIMAL(20))) != 0"

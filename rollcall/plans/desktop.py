@@ -22,7 +22,7 @@ from rollcall.days import (
 )
 from rollcall.functions.names import spread_struct
 from rollcall.operators.activity import summed_users, user_counts
-from rollcall.operators.copies import without_copies
+from rollcall.operators.copies import without_copies, without_copies_by_day
 from rollcall.operators.last_seen import OLDEST_AGE, QUALIFIED_AGE, LastSeenRule
 from rollcall.plans.family import Family, stored_rows
 from rollcall.sources.inputs import DELIVERY_DAY, SCHEMAS
@@ -122,6 +122,9 @@ class Desktop(Family):
     def daily_rows_with_copies(self, days: DayRange = ALL_DAYS) -> DataFrame:
         return identified_rows(self.delivered(all_columns_of=days), days)
 
+    def daily_rows_by_day(self, days: DayRange) -> DataFrame:
+        return without_copies_by_day(self.daily_rows_with_copies(days), "client_id", DAY)
+
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return identified_rows(self.delivered(), days)
 

@@ -110,6 +110,10 @@ class Family(ABC):
         """``daily_rows`` for steps that do not mind copies, where leaving them in is cheaper."""
         return self.daily_rows(days)
 
+    def daily_rows_by_day(self, days: DayRange) -> DataFrame:
+        """``daily_rows`` with only a few days in each task, ready to be written."""
+        return self.daily_rows(days).hint("rebalance", DAY)
+
     def activity(
         self,
         days: Days = None,
@@ -161,7 +165,8 @@ class Family(ABC):
 
     def store_daily(self, days: DayRange, notes: Notes | None = None) -> None:
         """Write the daily partitions of ``days`` from the raw rows."""
-        self.daily.replace(stamped(self.daily_rows(days)), days, notes=notes)
+        rows = self.daily_rows_by_day(days) if len(days) > 1 else self.daily_rows(days)
+        self.daily.replace(stamped(rows), days, notes=notes, arranged=True)
 
     def store_last_seen(self, days: DayRange) -> None:
         """Write the last-seen partitions of ``days`` in the cheapest way that is open."""

@@ -89,6 +89,7 @@ def client_days(
     fields: Sequence[str] = FIELDS,
     crowd_rows: int = CROWD_ROWS,
     counter_cap: int = COUNTER_CAP,
+    by_day: bool = False,
 ) -> DataFrame:
     """Reduce ``client_pings`` to one row per client and day, over the documents' last versions.
 
@@ -99,6 +100,8 @@ def client_days(
     and to reduce it. A cloned id can have a good part of the table, so client-days with over
     ``crowd_rows`` pings are split by document and then by value, and never meet in one task.
     Only the days that have such a client are read a second time.
+
+    With ``by_day`` that same shuffle leaves only a few days in each task, ready to be written.
     """
     totals = {"pings": "sum", "profile_date": "min", **dict.fromkeys(COUNTERS, "sum")}
 
@@ -115,11 +118,14 @@ def client_days(
 
     crowded = crowded_keys(pings, CLIENT_DAY, crowd_rows, day_key=DAY)
     ordinary = pings.where(f"NOT ({crowded})") if crowded else pings
-    together = voters(ordinary).repartition(*CLIENT_DAY)
+    if by_day:
+        together = voters(ordinary).repartitionByRange(DAY, "client_id")
+    else:
+        together = voters(ordinary).repartition(*CLIENT_DAY)
     reduced = gathered_modes(latest_versions(together), CLIENT_DAY, totals)
     if crowded:
-        apart = voters(pings.where(crowded))
-        reduced = reduced.unionByName(tallied_modes(latest_versions(apart), CLIENT_DAY, totals))
+        apart = tallied_modes(latest_versions(voters(pings.where(crowded))), CLIENT_DAY, totals)
+        reduced = reduced.unionByName(apart.hint("rebalance", DAY) if by_day else apart)
     dated = reduced.withColumn("profile_date", date_or_null("profile_date"))
     return dated.selectExpr(DAY, f"* EXCEPT ({DAY})")
 
@@ -159,6 +165,10 @@ class Mobile(Family):
     def daily_rows(self, days: DayRange = ALL_DAYS) -> DataFrame:
         return client_days(self.pings(days), counter_cap=self.vocabulary.counter_cap).drop("pings")
 
+    def daily_rows_by_day(self, days: DayRange) -> DataFrame:
+        cap = self.vocabulary.counter_cap
+        return client_days(self.pings(days), counter_cap=cap, by_day=True).drop("pings")
+
     def sightings(self, days: DayRange = ALL_DAYS, dimensions: Sequence[str] = ()) -> DataFrame:
         return client_days(self.pings(days), dimensions) if dimensions else self.pings(days)
 

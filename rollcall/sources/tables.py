@@ -39,6 +39,10 @@ _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "12
 # Opening a file takes longer than filling it with a small day, so small days are not merged
 # into one task that would open theirs one after another.
 _PARALLEL_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task with few days keeps a file open for each, and need not sort and spill its rows by day.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Ids are most of a table's bytes. They do not repeat within a day, so Snappy cannot shrink them.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 Notes = Mapping[str, object]
 Fold = Callable[[DataFrame], DataFrame]
@@ -238,12 +242,15 @@ class Table:
         subfolder = self._folder.new_subfolder(self._subfolder(_UNPARTITIONED, "w"))
         write, target = subfolder.rpartition("=")[2], f"{self.path}/{subfolder}"
         options = {"format": "parquet", "partitionBy": self.day_column, **self._folder.options}
+        options |= _COMPRESSION
         if file_rows:
             options["maxRecordsPerFile"] = file_rows
         if self.day_column and many_days:
             # Rebalancing gives each day few, well-sized files, and a large day many tasks.
             by_day = rows if arranged else rows.hint("rebalance", self.day_column)
-            with preferring(rows.sparkSession, _PARALLEL_SMALL_DAYS):
+            # Rows to be cut into files keep their order best if written one day after another.
+            settings = _PARALLEL_SMALL_DAYS | ({} if file_rows else _OPEN_DAYS)
+            with preferring(rows.sparkSession, settings):
                 by_day.write.save(target, **options)
         else:
             rows.write.save(target, **options)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.days import DayRange
+from rollcall.days import DayRange, distinct_days
+from rollcall.plans import audit
 from rollcall.plans.audit import FAULTY, audit_tables
 from rollcall.plans.desktop import Desktop
 from tests.made_up import DAYS
@@ -80,3 +81,35 @@ def test_damage_is_found(family, table_name, damage, expected):
         assert faults(family) == expected
     finally:
         table.replace(sound, day)
+
+
+def test_only_the_days_around_a_damage_are_compared_id_by_id(family, monkeypatch):
+    compared, evidence = [], audit._evidence
+
+    def noted(*arguments):
+        compared.append(distinct_days(evidence(*arguments)))
+        return evidence(*arguments)
+
+    monkeypatch.setattr(audit, "_evidence", noted)
+    whole, days = Desktop(family.spark, family.inputs.folder), DayRange(DAYS[0], DAYS[6])
+    whole.store_daily(days)
+    whole.store_last_seen(days)
+    whole.store_active_users(days)
+    report = audit_tables(whole, days)
+    assert report.where(FAULTY).isEmpty() and compared == [[]]
+    assert not any(whole.active_users.path in file for file in report.inputFiles())
+
+    # Two ids trade places, which changes no count and no column's set of values.
+    day = DayRange.single(DAMAGED)
+    sound = whole.last_seen.read(day)
+    [newest], *_, [oldest] = sound.orderBy("days_since_seen").select("client_id").collect()
+    traded = sound.replace({newest: oldest, oldest: newest}, subset="client_id")
+    whole.last_seen.replace(traded, day)
+    assert audit_tables(whole, days).where(day.holds()).first().unexplained == 2
+    assert compared == [[], [DAMAGED, NEXT]]
+
+    # The same repeats in both tables must not cancel each other out.
+    seen = sound.where("days_since_seen = 0")
+    whole.last_seen.replace(sound.union(seen), day)
+    whole.daily.append(whole.daily.read(day))
+    assert audit_tables(whole, days).where(day.holds()).first().repeated == seen.count() > 0

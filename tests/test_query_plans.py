@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollcall import reports
 from rollcall.days import DAY, DayRange
 from rollcall.operators.last_seen import advance
 from rollcall.plans.accounts import LiveAccounts
 from rollcall.plans.desktop import Desktop, desktop_mau_total
+from rollcall.plans.family import stored_rows
 from rollcall.plans.mobile import Mobile, client_days
 from tests.helpers import assert_same_rows
 from tests.made_up import DAYS
@@ -25,6 +27,19 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def table_writes(plan, monkeypatch):
+    """The plans of the rows that are written to tables, in order."""
+    plans, save = [], DataFrameWriter.save
+
+    def explain_and_save(writer, *arguments, **options):
+        plans.append(plan(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    return plans
+
+
 def shuffles(text):
     return len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE))
 
@@ -62,6 +77,16 @@ def test_only_days_with_a_crowded_client_are_read_again(spark, odd_dir, tmp_path
     assert_same_rows(reduced, client_days(pings, crowd_rows=100))
 
 
+@pytest.mark.parametrize("kind, to_reduce", [(Desktop, 1), (Mobile, 1), (LiveAccounts, 2)])
+def test_many_days_are_stored_without_another_shuffle(
+    spark, odd_dir, table_writes, kind, to_reduce
+):
+    family, days = kind(spark, odd_dir), DayRange(DAYS[0], DAYS[-1])
+    family.store_daily(days)
+    assert list(map(shuffles, table_writes)) == [to_reduce]
+    assert_same_rows(stored_rows(family.daily), family.daily_rows(days))
+
+
 def test_the_desktop_step_shuffles_each_side_once(spark, odd_dir, plan):
     desktop = Desktop(spark, odd_dir)
     state, daily = desktop.inputs.read("desktop_state"), desktop.daily_rows(TODAY)
