@@ -106,8 +106,8 @@ class Desktop(Family):
     def store_originals(self, wanted: Column) -> None:
         """Copy days of the source into the stored deliveries. The source stays their authority."""
         rows = self.inputs.read_as_delivered("desktop_daily").where(wanted)
-        rows = without_copies(rows, ["client_id", DELIVERY_DAY])
-        self.deliveries.replace_delivered(rows, notes={"has_originals": True})
+        rows = without_copies_by_day(rows, "client_id", DELIVERY_DAY)
+        self.deliveries.replace_delivered(rows, notes={"has_originals": True}, arranged=True)
 
     def span(self) -> DayRange:
         return DayRange.spanning(self.delivered(), DELIVERY_DAY)

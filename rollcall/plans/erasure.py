@@ -26,6 +26,11 @@ _REQUESTS = {
     "export": ("accounts", "subject_id"),
 }
 
+# The most memory that the ids may take in each executor: over half a million UUIDs.
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What an id takes in a hash table, beside its text.
+_ENTRY_BYTES = 64
+
 
 def erase_requested_ids(
     spark: SparkSession,
@@ -58,18 +63,24 @@ def erase_requested_ids(
     return reduce(DataFrame.unionByName, side_by_side(spark, jobs))
 
 
-def erase(table: Table, ids: DataFrame) -> DataFrame:
+def erase(table: Table, ids: DataFrame, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Rewrite, in one step, the days that hold any of ``ids``; per day, what went and what stays.
 
+    Ids that fit in ``broadcast_bytes`` are sent to the tasks, which filter the stored files and
+    write them back without a shuffle. A longer list takes an ordinary join.
+
     Superseded files that this run wrote are deleted. Those of earlier runs are not the library's
     to delete: they are logged, and the erasure is complete once a retention job has removed them.
     """
+    size = F.sum(F.octet_length(F.concat_ws("", *ids.columns)) + _ENTRY_BYTES)
+    if is_short := (ids.select(size).first()[0] or 0) <= broadcast_bytes:
+        ids = F.broadcast(ids)
     erased = table.read().join(ids, ids.columns, "semi").groupBy(F.col(table.day_column).alias(DAY))
     erased = materialize(erased.agg(F.expr("count(*) AS rows_erased")))
     if days := distinct_days(erased):
         rows = table.read(days)
         rest = rows.join(ids, ids.columns, "anti").selectExpr(*map(quote, rows.columns))
-        table.rewrite(rest, days)
+        table.rewrite(rest, days, arranged=is_short)
     if leftovers := table.discard_superseded():
         logging.getLogger(__name__).warning("erased rows may remain in %s", ", ".join(leftovers))
     left = table.read().groupBy(F.col(table.day_column).alias(DAY))

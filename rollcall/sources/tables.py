@@ -170,9 +170,11 @@ class Table:
             raise ValueError(f"rows for {self.path} carry days outside the run: {strays}")
         self._publish(rows.schema, write, written, in_ranges, notes, ranges, complete)
 
-    def replace_delivered(self, rows: DataFrame, notes: Notes | None = None) -> list[date]:
+    def replace_delivered(
+        self, rows: DataFrame, notes: Notes | None = None, arranged: bool = False
+    ) -> list[date]:
         """Replace each day that occurs in ``rows``, and no other. Returns those days."""
-        write, written = self._write(rows)
+        write, written = self._write(rows, arranged=arranged)
         self._publish(rows.schema, write, written, set(written).__contains__, notes)
         return [date.fromisoformat(day) for day in written if day != _UNPARTITIONED]
 
@@ -195,10 +197,10 @@ class Table:
         if days := self.scattered(max_pieces):
             self.rewrite(fold(self.read(days)) if fold else self.read(days), days)
 
-    def rewrite(self, rows: DataFrame, days: Sequence[date | None]) -> None:
+    def rewrite(self, rows: DataFrame, days: Sequence[date | None], arranged: bool = False) -> None:
         """Put back what was made of the stored rows of ``days``. Gaps stay gaps."""
         names = {day.isoformat() if day else _UNPARTITIONED for day in days}
-        self._publish(rows.schema, *self._write(rows), names.__contains__, None)
+        self._publish(rows.schema, *self._write(rows, arranged=arranged), names.__contains__, None)
 
     def unused_paths(self) -> list[str]:
         """Superseded folders and manifests. A write that is still running is among them."""

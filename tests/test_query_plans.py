@@ -4,15 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rollcall import reports
 from rollcall.days import DAY, DayRange
 from rollcall.operators.last_seen import advance
 from rollcall.plans.accounts import LiveAccounts
 from rollcall.plans.desktop import Desktop, desktop_mau_total
+from rollcall.plans.erasure import erase
 from rollcall.plans.family import stored_rows
 from rollcall.plans.mobile import Mobile, client_days
-from tests.helpers import assert_same_rows
+from rollcall.session import preferring
+from tests.helpers import assert_same_rows, frame
 from tests.made_up import DAYS
 
 TODAY = DayRange.single(DAYS[-1])
@@ -87,6 +90,19 @@ def test_many_days_are_stored_without_another_shuffle(
     assert_same_rows(stored_rows(family.daily), family.daily_rows(days))
 
 
+def test_an_erasure_shuffles_the_table_only_for_a_long_list(spark, odd_dir, table_writes):
+    desktop = Desktop(spark, odd_dir)
+    desktop.store_originals(F.lit(True))
+    short, long = (frame(spark, "client_id STRING", [(one,), (None,)]) for one in "aA")
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase(desktop.deliveries, short)
+        assert list(map(shuffles, table_writes)) == [1, 0]
+        erase(desktop.deliveries, long, broadcast_bytes=100)
+        assert "Broadcast" not in table_writes[2]
+    kept = desktop.delivered().distinct().where("client_id IS NULL OR client_id NOT IN ('a', 'A')")
+    assert_same_rows(desktop.deliveries.read(), kept)
+
+
 def test_the_desktop_step_shuffles_each_side_once(spark, odd_dir, plan):
     desktop = Desktop(spark, odd_dir)
     state, daily = desktop.inputs.read("desktop_state"), desktop.daily_rows(TODAY)
